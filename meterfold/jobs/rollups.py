@@ -7,7 +7,7 @@ from meterfold import schemas
 from meterfold.functions.measures import is_complete
 from meterfold.operators import requests as request_operators
 from meterfold.operators import rollup, tag_rollups, time_rollups
-from meterfold.operators.consolidations import day_folder_lines, lines_of_key
+from meterfold.operators.consolidations import day_folder_lines, lines_of_key, lookup
 from meterfold.periods import Calendar
 from meterfold.scope import Scope, TagFilter, in_channel
 from meterfold.sources.outputs import publish, require_absent
@@ -15,6 +15,7 @@ from meterfold.sources.quarantine import Quarantine
 from meterfold.sources.scratch import materialize
 from meterfold.sources.tables import (
     consolidation_table,
+    read_consolidations,
     read_measurements,
     read_parquet,
     read_tags,
@@ -140,6 +141,13 @@ def read_day_rollups(
     return lines_of_key(quarantine.screen(lines, "rollup_lines"), tag_key)
 
 
+def look_up_consolidations(
+    spark: SparkSession, *, consolidations: str, tag_key: str, scope: Scope
+) -> DataFrame:
+    """Read one tag key's days and months that end in a period, with their mean reading."""
+    return lookup(read_consolidations(spark, consolidations, scope.period.day_ends), tag_key, scope)
+
+
 def run_requests(
     spark: SparkSession,
     *,
@@ -158,7 +166,7 @@ def run_requests(
     quarantine.screen(checked, "requests")
     rows = request_operators.requested_rollups(
         checked,
-        read_measurements(spark, measurements),
+        read_measurements(spark, measurements, request_operators.covered_period(checked)),
         tag_filter.select(read_tags(spark, tags, quarantine)),
     )
     return publish(rows.hint("rebalance", "request_id"), output, partition_by=["request_id"])

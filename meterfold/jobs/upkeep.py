@@ -135,7 +135,8 @@ def reconcile_sinks(
 ) -> DataFrame:
     """List where the text tree and the keyed table disagree in the windows that both hold."""
     listing = read_listing(spark, tree)
-    lines = stored.window_lines(listing, accepted(stored.folder_windows(listing, calendar)), channel)
+    folders = accepted(stored.folder_windows(listing, calendar))
+    lines = stored.window_lines(listing, folders, channel)
     text = materialize(accepted(stored.merge_repeated_lines(accepted(parse_rollup_lines(lines)))))
     table = in_channel(read_consolidations(spark, consolidations), channel)
     return stored.disagreements(text, table)

@@ -5,6 +5,7 @@ import math
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterfold.operators.relational import aggregate
 from meterfold.operators.usage import day_totals
@@ -58,7 +59,8 @@ def mean_profiles(assigned: DataFrame) -> DataFrame:
 def cluster_members(assigned: DataFrame, means: DataFrame) -> DataFrame:
     """Each source's cluster, its share of weekend use and its distance from the cluster's mean."""
     squares = "zip_with(profile, mean_profile, (own, mean) -> pow(own - mean, 2))"
-    return assigned.join(means, "cluster").selectExpr(
+    # There is one mean per cluster, however many sources there are.
+    return assigned.join(F.broadcast(means), "cluster").selectExpr(
         "source_id",
         "profile[5] + profile[6] AS weekend_share",
         "cluster",

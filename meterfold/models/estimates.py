@@ -89,7 +89,9 @@ def estimate_days(
 def _with_peer_activity(days: DataFrame) -> DataFrame:
     """Add the mean ratio of the other sources of the peer group on that day; always positive."""
     group_day = ["peer_group", "usage_day"]
-    groups = aggregate(days, group_day, "sum(coalesce(ratio, 0)) AS ratios", "count(ratio) AS peers")
+    groups = aggregate(
+        days, group_day, "sum(coalesce(ratio, 0)) AS ratios", "count(ratio) AS peers"
+    )
     return spread_join(days, groups, group_day).selectExpr(
         "source_id",
         "usage_day",

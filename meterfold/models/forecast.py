@@ -31,14 +31,14 @@ def forecast_days(
     The forecast is the recent level times the weekday's usual ratio to its week. Both are medians,
     so a spike moves neither. Beside it stand the plain mean (``baseline``) and the ``actual``.
     """
-    week = "OVER (PARTITION BY tag_value ORDER BY usage_day RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING)"
+    week = "PARTITION BY tag_value ORDER BY usage_day RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING"
     usual_ratio = "median(ratio) OVER (PARTITION BY tag_value, weekday)"
     learning = (
         totals.where(f"usage_day <= DATE '{learn_until}'")
         .selectExpr(
             "*",
             "weekday(usage_day) AS weekday",
-            f"try_divide(total, avg(total) {week}) AS ratio",
+            f"try_divide(total, avg(total) OVER ({week})) AS ratio",
             "row_number() OVER (PARTITION BY tag_value ORDER BY usage_day DESC) AS age",
         )
         .selectExpr(

@@ -145,6 +145,8 @@ def _ideal_means(patterns: DataFrame, places: int) -> DataFrame:
 
 
 def _share_within(found: DataFrame, ideal: DataFrame, tolerance: float) -> float:
-    audited = aggregate(found.join(ideal, "source_id"), ["source_id"], "avg(ideal - correlation) AS gap")
+    audited = aggregate(
+        found.join(ideal, "source_id"), ["source_id"], "avg(ideal - correlation) AS gap"
+    )
     # Floating-point noise, and totals too large to correlate, must not keep the search going.
     return audited.selectExpr(f"avg(int(nanvl(gap, 0) <= {float(tolerance)} + 1e-9))").first()[0]

@@ -5,6 +5,7 @@ into folds by their id, and each fold is scored by a model that has seen only th
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterfold.operators.relational import aggregate, top_per_group
 from meterfold.operators.usage import SEGMENT_KEY, finite_use, tags_of_key
@@ -21,7 +22,7 @@ _PRIOR_SQUARES = 0.05
 
 
 def behaviour(measurements: DataFrame, calendar: Calendar, min_rows: int = 14) -> DataFrame:
-    """Per source, ``features`` for its size, its week and the swing of its readings within a day."""
+    """Per source, ``features`` for its size, its week and its swing within a day."""
     rows = finite_use(measurements).withColumn("usage_day", calendar.day_of())
     days = aggregate(
         rows,
@@ -95,14 +96,15 @@ def score(sources: DataFrame, model: DataFrame) -> DataFrame:
     if "fold" not in sources.columns:
         sources = sources.selectExpr("*", f"{ALL_FOLDS} AS fold")
     misfit = """aggregate(
-        zip_with(features, moments, (x, m) -> (pow(x - m.mean, 2) / m.variance + ln(m.variance)) / 2),
-        -ln(sources), (total, part) -> total + part)"""
+        zip_with(features, moments, (x, m) -> pow(x - m.mean, 2) / m.variance + ln(m.variance)),
+        -ln(sources), (total, part) -> total + part / 2)"""
+    # The model has at most _CLASSES rows for each fold, whatever the data.
     ranked = aggregate(
-        sources.join(model, "fold", "left"),
+        sources.join(F.broadcast(model), "fold", "left"),
         sources.columns,
         f"sort_array(collect_list(struct({misfit} AS misfit, segment))) AS ranked",
     )
-    evidence = "aggregate(ranked, 0D, (total, other) -> total + exp(ranked[0].misfit - other.misfit))"
+    evidence = "aggregate(ranked, 0D, (total, one) -> total + exp(ranked[0].misfit - one.misfit))"
     return ranked.selectExpr(
         *sources.columns,
         "ranked[0].segment AS predicted_segment",

@@ -16,7 +16,7 @@ def association_rules(
 ) -> DataFrame:
     """Mine rules over baskets of ``key=value`` texts, one basket per series.
 
-    A set of tags is frequent if at least ``min_share`` of the baskets, and ``min_baskets``, hold it.
+    A set is frequent if at least ``min_share`` of the baskets, and ``min_baskets``, hold all of it.
     Rare tags are taken out before baskets are gathered, which keeps every basket small.
     """
     items = tags.selectExpr(*SERIES, "concat(tag_key, '=', tag_value) AS item").distinct()

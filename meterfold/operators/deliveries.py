@@ -70,7 +70,8 @@ def revisions(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """
     lines = lines.select(*_KEY, "line_id", "received_at", *MEASURES)
     groups = OrderedGroups.of(lines, _KEY, "line_id")
-    entries = lines.unionByName(stored.join(lines, _KEY, "left_semi"), allowMissingColumns=True)
+    corrected = stored.join(lines.select(*_KEY).distinct(), _KEY, "left_semi")
+    entries = lines.unionByName(corrected, allowMissingColumns=True)
 
     def repeats(window: WindowSpec) -> dict[str, Column]:
         measures = F.struct(*MEASURES)

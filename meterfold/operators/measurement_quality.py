@@ -115,7 +115,9 @@ def completeness(measurements: DataFrame, tags: DataFrame, scope: Scope, key: st
         .withColumn("usage_day", scope.calendar.day_of())
     )
     cell = ["tag_value", "usage_day"]
-    reported = aggregate(spread_join(reports, members, SERIES), cell, "count(*) AS reported_sources")
+    reported = aggregate(
+        spread_join(reports, members, SERIES), cell, "count(*) AS reported_sources"
+    )
     return (
         expected.join(reported, cell, "left")
         .fillna(0, ["reported_sources"])

@@ -1,7 +1,8 @@
 """Rollups driven by a table of requests, each with its own granularity, channel and bounds."""
 
+from datetime import MAXYEAR, MINYEAR, UTC
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterfold.functions.instants import (
     instant_label,
@@ -12,6 +13,7 @@ from meterfold.functions.instants import (
 from meterfold.operators.parsing import accepted
 from meterfold.operators.relational import aggregate
 from meterfold.operators.rollup import MERGE, as_summaries, per_tag
+from meterfold.periods import Period
 from meterfold.schemas import ROLLUP_MEASURES, SERIES, TAG
 
 _DAY_SECONDS = 24 * 3600
@@ -42,6 +44,16 @@ def check_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def covered_period(checked: DataFrame) -> Period | None:
+    """The shortest period that holds all valid requests, so that a scan can skip the rest."""
+    bounds = (
+        aggregate(accepted(checked), [], "min(start_at) AS start_at", "max(end_at) AS end_at")
+        .where(f"year(start_at) >= {MINYEAR} AND year(end_at) <= {MAXYEAR}")
+        .first()
+    )
+    return bounds and Period(*(bound.replace(tzinfo=UTC) for bound in bounds))
+
+
 def request_windows(checked: DataFrame) -> DataFrame:
     """The numbered windows of each request, or one row numbered 0 for an invalid one.
 
@@ -64,10 +76,8 @@ def requested_rollups(checked: DataFrame, measurements: DataFrame, tags: DataFra
     requests into an equi-join. A day request takes only rows exactly at the end of a window.
     """
     valid = accepted(checked)
-    by_month = valid.selectExpr(
-        "*",
-        "explode(sequence(trunc(date(start_at), 'month'), date(end_at), INTERVAL 1 MONTH)) AS month",
-    )
+    months = "sequence(trunc(date(start_at), 'month'), date(end_at), INTERVAL 1 MONTH)"
+    by_month = valid.selectExpr("*", f"explode({months}) AS month")
     matched = (
         as_summaries(measurements)
         .selectExpr("*", "trunc(date(measured_at), 'month') AS month")

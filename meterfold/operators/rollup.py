@@ -32,7 +32,9 @@ def as_summaries(measurements: DataFrame) -> DataFrame:
     return measurements.where(is_complete()).withColumnRenamed("reading_count", "counter")
 
 
-def per_series(measurements: DataFrame, *, also: Sequence[str] = (), **windows: Column) -> DataFrame:
+def per_series(
+    measurements: DataFrame, *, also: Sequence[str] = (), **windows: Column
+) -> DataFrame:
     """One summary per series and value of the ``windows`` columns, with further aggregates."""
     rows = as_summaries(measurements).withColumns(windows)
     return aggregate(rows, [*SERIES, *windows], *MERGE, *also)

@@ -85,22 +85,19 @@ def chatty_sources(lines: DataFrame, min_share: float = 0.0045) -> DataFrame:
         f"approx_top_k_accumulate(source_id, {_TRACKED_SOURCES}) AS sketch",
         "count(*) AS lines",
     )
+    # With a constant key, no input gives no group; Spark cannot combine zero sketches.
     whole = aggregate(
         partial,
-        [],
+        [F.lit("all")],
         f"approx_top_k_combine(sketch, {_TRACKED_SOURCES}) AS sketch",
         "sum(lines) AS total_lines",
     )
     # No more than 1 / min_share sources can each have that share; estimates get twice the room.
     candidates = math.ceil(2 / min_share)
-    return (
-        whole.where("total_lines > 0")
-        .selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {candidates})) AS (source_id, line_estimate)",
-            "total_lines",
-        )
-        .where(f"line_estimate >= {float(min_share)} * total_lines")
-    )
+    return whole.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {candidates})) AS (source_id, line_estimate)",
+        "total_lines",
+    ).where(f"line_estimate >= {float(min_share)} * total_lines")
 
 
 def sampled_totals(

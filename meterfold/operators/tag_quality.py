@@ -46,7 +46,8 @@ def tag_changes(old_tags: DataFrame, new_tags: DataFrame) -> DataFrame:
     keys = aggregate(
         sides, series_key, "max(old_copies) > 0 AND max(new_copies) > 0 AS key_on_both_sides"
     )
-    return spread_join(sides.where("old_copies = 0 OR new_copies = 0"), keys, series_key).selectExpr(
+    one_sided = sides.where("old_copies = 0 OR new_copies = 0")
+    return spread_join(one_sided, keys, series_key).selectExpr(
         *TAG_FIELDS, "if(old_copies = 0, 'added', 'removed') AS change", "key_on_both_sides"
     )
 

@@ -4,3 +4,22 @@ Every query takes a session and that folder, and returns a DataFrame. The snapsh
 changed: a query that writes runs its job on copies in scratch space and returns what the job left
 there. Beside the modules, ``sql/`` states the exact results independently, in DuckDB's dialect.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterfold.plans import learning, loading, quality, reports, rollups, streams, tags, upkeep
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (loading, rollups, upkeep, reports, tags, quality, streams, learning)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }

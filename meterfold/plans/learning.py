@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterfold.jobs import learning
 from meterfold.models import neighbours, suspects, tag_rules, temperature
+from meterfold.periods import Calendar
 from meterfold.plans.snapshot import APRIL_GAS, CALENDAR, GAS, Snapshot, by_zip_code
+from meterfold.scope import Scope
 
 LEARN_UNTIL = date(2016, 5, 8)
 
 
-def temperature_response(spark: SparkSession, folder: str) -> DataFrame:
-    """Each source's gas use split into base use and use per degree of cold."""
-    return temperature.temperature_response(Snapshot(spark, folder).measurements(), GAS, CALENDAR)
+def temperature_response(
+    spark: SparkSession, folder: str, channel: str = GAS, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """Each source's use split into base use and use per degree of cold."""
+    rows = Snapshot(spark, folder).measurements()
+    return temperature.temperature_response(rows, channel, calendar)
 
 
 def zip_day_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,16 +76,16 @@ def segment_prediction(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def similar_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """For each gas source, five others whose April days went nearly the same way."""
-    patterns = neighbours.day_patterns(Snapshot(spark, folder).measurements(), APRIL_GAS)
+def similar_sources(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
+    """For each source, five others whose days went nearly the same way."""
+    patterns = neighbours.day_patterns(Snapshot(spark, folder).measurements(), scope)
     return neighbours.nearest_patterns(patterns)
 
 
-def suspect_source_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """The gas sources ranked by how unlike their segment they behaved in April."""
+def suspect_source_ranking(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
+    """The sources ranked by how unlike their segment they behaved."""
     data = Snapshot(spark, folder)
-    return suspects.rank_suspects(data.measurements(), data.tags(), APRIL_GAS)
+    return suspects.rank_suspects(data.measurements(), data.tags(), scope)
 
 
 def tag_association_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,12 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterfold.jobs import loading
 from meterfold.operators import deliveries, sketches
-from meterfold.operators.parsing import accepted, parse_measurement_lines
+from meterfold.operators.parsing import (
+    TAG_FIELDS,
+    accepted,
+    parse_measurement_lines,
+    parse_tag_lines,
+)
 from meterfold.plans.snapshot import Snapshot
 from meterfold.scope import TagFilter
 from meterfold.sources.tables import read_tags
 
 
+def tag_lines_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the tag export with its fields, or with the reason why a load rejects it."""
+    lines = Snapshot(spark, folder).lines("tag_lines")
+    return parse_tag_lines(lines).select("line_id", "problem", *TAG_FIELDS)
+
+
 def load_tags(spark: SparkSession, folder: str) -> DataFrame:
     """The tuple lines that loading the tag export writes."""
     data = Snapshot(spark, folder)
@@ -28,6 +39,14 @@ def stored_tags_read(spark: SparkSession, folder: str) -> DataFrame:
     return TagFilter().select(tags)
 
 
+def tag_lines_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The tags that rollups get once the export has been stored as text files and read again."""
+    data = Snapshot(spark, folder)
+    stored, quarantine = data.output("tags"), data.quarantine()
+    loading.load_tags(spark, export=data.location("tag_lines"), tags=stored, quarantine=quarantine)
+    return TagFilter().select(read_tags(spark, stored, quarantine))
+
+
 def measurement_lines_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered line with its typed fields, or with the reason why it is rejected."""
     data = Snapshot(spark, folder)

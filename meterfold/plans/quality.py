@@ -8,8 +8,9 @@ from meterfold.jobs import exports
 from meterfold.models.temperature import TEMPERATURE_CHANNEL
 from meterfold.operators import measurement_quality, series
 from meterfold.operators.usage import POSTAL_CODE_KEY
+from meterfold.periods import Calendar
 from meterfold.plans.snapshot import APRIL_GAS, CALENDAR, GAS, Snapshot, by_zip_code
-from meterfold.scope import in_channel
+from meterfold.scope import Scope, in_channel
 
 REPORT_DAY = date(2016, 5, 15)
 
@@ -25,33 +26,37 @@ def measurement_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def day_month_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Why a tag's gas days do not add up to its April."""
+def day_month_reconciliation(
+    spark: SparkSession, folder: str, scope: Scope = APRIL_GAS
+) -> DataFrame:
+    """Why a tag's days do not add up to its month."""
     data = Snapshot(spark, folder)
-    return measurement_quality.off_boundary_shares(
-        data.measurements(), data.usable_tags(), APRIL_GAS
-    )
+    return measurement_quality.off_boundary_shares(data.measurements(), data.usable_tags(), scope)
 
 
-def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def reporting_gaps(
+    spark: SparkSession, folder: str, calendar: Calendar = CALENDAR, report_day: date = REPORT_DAY
+) -> DataFrame:
     """Every run of days on which a series sent nothing, up to the report day."""
     rows = Snapshot(spark, folder).measurements()
-    return measurement_quality.reporting_gaps(rows, CALENDAR, REPORT_DAY)
+    return measurement_quality.reporting_gaps(rows, calendar, report_day)
 
 
-def rollup_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    """The share of each postal code's gas sources that each April day holds."""
+def rollup_completeness(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
+    """The share of each postal code's sources that each day's rollup holds."""
     data = Snapshot(spark, folder)
     shares = measurement_quality.completeness(
-        data.measurements(), data.tags(), APRIL_GAS, POSTAL_CODE_KEY
+        data.measurements(), data.tags(), scope, POSTAL_CODE_KEY
     )
     return by_zip_code(shares)
 
 
-def gap_filled_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Each source's gas per day, with gaps of up to a week filled in."""
-    gas = in_channel(Snapshot(spark, folder).measurements(), GAS)
-    return series.fill_gaps(gas, CALENDAR).drop("channel")
+def gap_filled_days(
+    spark: SparkSession, folder: str, channel: str = GAS, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """Each source's use per day, with gaps of up to a week filled in."""
+    gas = in_channel(Snapshot(spark, folder).measurements(), channel)
+    return series.fill_gaps(gas, calendar).drop("channel")
 
 
 def stuck_source_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,12 +64,16 @@ def stuck_source_runs(spark: SparkSession, folder: str) -> DataFrame:
     return series.stuck_runs(Snapshot(spark, folder).measurements())
 
 
-def source_day_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def source_day_outliers(
+    spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """The days on which a series is far from its usual level."""
-    return series.day_outliers(Snapshot(spark, folder).measurements(), CALENDAR)
+    return series.day_outliers(Snapshot(spark, folder).measurements(), calendar)
 
 
-def usage_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+def usage_level_shifts(
+    spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """The series, other than temperatures, that have jumped to a lasting new level."""
     rows = Snapshot(spark, folder).measurements()
-    return series.level_shifts(rows.where(rows.channel != TEMPERATURE_CHANNEL), CALENDAR)
+    return series.level_shifts(rows.where(rows.channel != TEMPERATURE_CHANNEL), calendar)

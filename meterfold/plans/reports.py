@@ -7,18 +7,19 @@ from meterfold.operators import rankings, sketches, tag_rollups, time_rollups
 from meterfold.operators.rollup import day_consolidations
 from meterfold.operators.tag_rollups import has_tag
 from meterfold.operators.usage import POSTAL_CODE_KEY, SEGMENT_KEY, tags_of_key
+from meterfold.periods import Calendar
 from meterfold.plans.snapshot import APRIL_GAS, CALENDAR, GAS, Snapshot, by_zip_code
 from meterfold.schemas import ROLLUP_MEASURES, TAG
-from meterfold.scope import in_channel
+from meterfold.scope import Scope, in_channel
 
 # The channels for gas, power, water and feed-in, and their columns in the wide report.
 _PIVOT_COLUMNS = {"GDT": "gdt_sum", "ELC": "elc_sum", "WTR": "wtr_sum", "SOL": "sol_sum"}
 
 
-def day_rollup_interval(spark: SparkSession, folder: str) -> DataFrame:
-    """April's gas per tag and day, with every row in the day that it falls in."""
+def day_rollup_interval(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
+    """Day rollups that count every row in the day in which it falls."""
     data = Snapshot(spark, folder)
-    days = day_consolidations(data.measurements(), data.usable_tags(), APRIL_GAS, exact=False)
+    days = day_consolidations(data.measurements(), data.usable_tags(), scope, exact=False)
     return days.select("window_end", *TAG, *ROLLUP_MEASURES)
 
 
@@ -35,38 +36,40 @@ def day_rollup_local_zone(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def week_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def week_rollup(spark: SparkSession, folder: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Every channel per tag and calendar week."""
     data = Snapshot(spark, folder)
-    return time_rollups.week_rollup(data.measurements(), data.usable_tags(), CALENDAR)
+    return time_rollups.week_rollup(data.measurements(), data.usable_tags(), calendar)
 
 
-def rolling_week_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Gas per postal code over each trailing seven days."""
+def rolling_week_rollup(
+    spark: SparkSession, folder: str, channel: str = GAS, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """One channel per postal code over each trailing seven days."""
     data = Snapshot(spark, folder)
-    gas, codes = in_channel(data.measurements(), GAS), tags_of_key(data.tags(), POSTAL_CODE_KEY)
-    return by_zip_code(time_rollups.trailing_rollup(gas, codes, CALENDAR))
+    gas, codes = in_channel(data.measurements(), channel), tags_of_key(data.tags(), POSTAL_CODE_KEY)
+    return by_zip_code(time_rollups.trailing_rollup(gas, codes, calendar))
 
 
-def month_to_date_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """April's gas per tag, running up to each day."""
+def month_to_date_rollup(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
+    """Each tag's rollup from the period's start up to each of its days."""
     data = Snapshot(spark, folder)
-    return time_rollups.period_to_date(data.measurements(), data.usable_tags(), APRIL_GAS)
+    return time_rollups.period_to_date(data.measurements(), data.usable_tags(), scope)
 
 
-def zip_channel_pivot(spark: SparkSession, folder: str) -> DataFrame:
+def zip_channel_pivot(spark: SparkSession, folder: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Gas, power, water and feed-in side by side, per postal code and day."""
     data = Snapshot(spark, folder)
     codes = tags_of_key(data.tags(), POSTAL_CODE_KEY)
-    wide = time_rollups.channel_pivot(data.measurements(), codes, CALENDAR, _PIVOT_COLUMNS)
+    wide = time_rollups.channel_pivot(data.measurements(), codes, calendar, _PIVOT_COLUMNS)
     return by_zip_code(wide)
 
 
-def tag_pair_subtotals(spark: SparkSession, folder: str) -> DataFrame:
-    """April's gas by region and segment, with subtotals and a grand total."""
+def tag_pair_subtotals(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
+    """The scope by region and segment, with subtotals and a grand total."""
     data = Snapshot(spark, folder)
     return tag_rollups.pair_subtotals(
-        data.measurements(), data.tags(), APRIL_GAS, "region", SEGMENT_KEY
+        data.measurements(), data.tags(), scope, "region", SEGMENT_KEY
     )
 
 
@@ -111,29 +114,29 @@ def period_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return compared.withColumnsRenamed({"current_sum": "april_sum", "previous_sum": "march_sum"})
 
 
-def top_tag_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten values of each tag key that used most gas in April."""
+def top_tag_values(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
+    """The ten values of each tag key with the greatest use."""
     data = Snapshot(spark, folder)
-    return rankings.top_tag_values(data.measurements(), data.usable_tags(), APRIL_GAS)
+    return rankings.top_tag_values(data.measurements(), data.usable_tags(), scope)
 
 
-def top_sources_per_zip(spark: SparkSession, folder: str) -> DataFrame:
-    """The five sources of each postal code that used most gas in April."""
+def top_sources_per_zip(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
+    """The five sources of each postal code with the greatest use."""
     data = Snapshot(spark, folder)
-    leaders = rankings.top_sources(data.measurements(), data.tags(), APRIL_GAS, POSTAL_CODE_KEY)
+    leaders = rankings.top_sources(data.measurements(), data.tags(), scope, POSTAL_CODE_KEY)
     return by_zip_code(leaders).withColumnRenamed("tag_sum", "zip_sum")
 
 
-def peak_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    """The source and time behind each tag's gas maximum in April, and its busiest day."""
+def peak_attribution(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
+    """The source and time behind each tag's maximum, and its busiest day."""
     data = Snapshot(spark, folder)
-    return rankings.peaks(data.measurements(), data.usable_tags(), APRIL_GAS)
+    return rankings.peaks(data.measurements(), data.usable_tags(), scope)
 
 
-def peer_benchmark(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each source's gas use in April stands within its segment."""
+def peer_benchmark(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
+    """Where each source's use stands within its segment."""
     data = Snapshot(spark, folder)
-    positions = rankings.peer_positions(data.measurements(), data.tags(), APRIL_GAS, SEGMENT_KEY)
+    positions = rankings.peer_positions(data.measurements(), data.tags(), scope, SEGMENT_KEY)
     return positions.withColumnRenamed("tag_value", "segment")
 
 
@@ -156,8 +159,8 @@ def approx_usage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.usage_quantiles(data.measurements(), data.usable_tags())
 
 
-def sampled_month_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """April's gas per tag, previewed from a tenth of the rows."""
+def sampled_month_estimate(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
+    """The use of each tag, previewed from a tenth of the rows."""
     data = Snapshot(spark, folder)
-    rows = APRIL_GAS.select(data.measurements())
+    rows = scope.select(data.measurements())
     return sketches.sampled_totals(rows, data.usable_tags()).drop("channel")

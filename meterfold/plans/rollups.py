@@ -4,13 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterfold import schemas
 from meterfold.jobs import chain, exports, rollups
-from meterfold.operators import measurements, requests
+from meterfold.operators import measurements, requests, rollup
 from meterfold.operators.usage import POSTAL_CODE_KEY
+from meterfold.periods import Calendar
 from meterfold.plans.snapshot import APRIL_GAS, CALENDAR, Snapshot
+from meterfold.scope import Scope
 from meterfold.sources.tables import read_parquet
 from meterfold.sources.text_tree import TextTree, read_listing
 
 
+def day_rollup(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
+    """The scope per registry tag and day, from the rows that end a day. Nothing is written."""
+    data = Snapshot(spark, folder)
+    return rollup.day_consolidations(data.measurements(), data.usable_tags(), scope)
+
+
+def month_rollup(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
+    """The whole scope per registry tag. Nothing is written."""
+    data = Snapshot(spark, folder)
+    return rollup.month_consolidations(data.measurements(), data.usable_tags(), scope)
+
+
 def day_rollup_to_text(spark: SparkSession, folder: str) -> DataFrame:
     """April's gas per tag and day, written to text folders and read back."""
     data = Snapshot(spark, folder)
@@ -74,10 +88,36 @@ def read_day_rollups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def day_rollup_by_tag_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The postal code lines that a reader finds in the text files of a fresh day rollup."""
+    data = Snapshot(spark, folder)
+    tree, quarantine = data.output("tree"), data.quarantine()
+    rollups.days_to_text(
+        spark,
+        measurements=data.location("daily_measurements"),
+        tags=data.location("stored_tag_lines"),
+        tree=tree,
+        scope=APRIL_GAS,
+        quarantine=quarantine,
+    )
+    lines = rollups.read_day_rollups(
+        spark, tree=tree, tag_key=POSTAL_CODE_KEY, quarantine=quarantine
+    )
+    return lines.selectExpr(
+        "window_end",
+        "tag_value AS zip_code",
+        "double(sum_text) AS sum_value",
+        "double(min_text) AS min_value",
+        "double(max_text) AS max_value",
+        "bigint(count_text) AS counter",
+    )
+
+
 def day_rollup_resume(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that finishing April's stopped day rollup adds to the text tree."""
     data = Snapshot(spark, folder)
-    TextTree(spark, data.output("tree")).restore(read_listing(spark, data.location("rollup_lines")))
+    listing = read_listing(spark, data.location("rollup_lines"))
+    TextTree(spark, data.output("tree")).restore(listing)
     return rollups.resume_days_to_text(
         spark,
         measurements=data.location("daily_measurements"),
@@ -138,9 +178,9 @@ def requested_rollups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def measurement_window(spark: SparkSession, folder: str) -> DataFrame:
-    """April's gas rows, with their labels and whether they end a day."""
-    return measurements.labelled_window(Snapshot(spark, folder).measurements(), APRIL_GAS)
+def measurement_window(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
+    """The scope's rows, with their labels and whether they end a day."""
+    return measurements.labelled_window(Snapshot(spark, folder).measurements(), scope)
 
 
 def tagged_measurements(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,6 +196,8 @@ def tagged_measurements(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def source_month_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def source_month_rollup(
+    spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """Every source and channel summarized per calendar month."""
-    return measurements.source_months(Snapshot(spark, folder).measurements(), CALENDAR)
+    return measurements.source_months(Snapshot(spark, folder).measurements(), calendar)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterfold.plans.snapshot import APRIL_GAS, CALENDAR, GAS, Snapshot, by_zip_code
-from meterfold.streaming import alerts, day_close, loading, rollups
+from meterfold.streaming import alerts, day_close, loading, rollups, volume
 
 
 def stream_load_measurements(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +96,10 @@ def stream_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
         alerts=data.output("alerts"),
         state=data.output("state"),
     )
+
+
+def stream_delivery_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted and the rejected lines of each hour of arrival."""
+    data = Snapshot(spark, folder)
+    feed = data.feed("measurement_lines")
+    return volume.stream_volume(spark, feed=feed, volume=data.output("volume"))

@@ -6,8 +6,9 @@ from meterfold.jobs import exports
 from meterfold.operators import hierarchy, tag_quality, tag_rollups
 from meterfold.operators.parsing import tags_after_storage, tags_in_stored_lines
 from meterfold.operators.usage import POSTAL_CODE_KEY
+from meterfold.periods import Calendar, Period
 from meterfold.plans.snapshot import APRIL, APRIL_GAS, CALENDAR, GAS, Snapshot, by_zip_code
-from meterfold.scope import TagFilter
+from meterfold.scope import Scope, TagFilter
 
 
 def tag_roundtrip_losses(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,22 +21,24 @@ def tag_export_diff(spark: SparkSession, folder: str) -> DataFrame:
     return tag_quality.tag_changes(*_old_and_new_tags(Snapshot(spark, folder)))
 
 
-def retag_restatement(spark: SparkSession, folder: str) -> DataFrame:
-    """How April's gas rollups change when the export replaces the stored tags."""
+def retag_restatement(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
+    """How the scope's rollups change when the export replaces the stored tags."""
     data = Snapshot(spark, folder)
-    return tag_rollups.restatement(data.measurements(), *_old_and_new_tags(data), APRIL_GAS)
+    return tag_rollups.restatement(data.measurements(), *_old_and_new_tags(data), scope)
 
 
-def month_rollup_distinct_tags(spark: SparkSession, folder: str) -> DataFrame:
-    """April's gas per tag with repeated tags counted once, and what the repeats would add."""
+def month_rollup_distinct_tags(
+    spark: SparkSession, folder: str, scope: Scope = APRIL_GAS
+) -> DataFrame:
+    """The scope per tag with repeated tags counted once, and what the repeats would add."""
     data = Snapshot(spark, folder)
-    return tag_rollups.distinct_tag_rollup(data.measurements(), data.usable_tags(), APRIL_GAS)
+    return tag_rollups.distinct_tag_rollup(data.measurements(), data.usable_tags(), scope)
 
 
-def tag_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each channel's April every tag key covers."""
+def tag_coverage(spark: SparkSession, folder: str, period: Period = APRIL) -> DataFrame:
+    """How much of each channel's use in a period every tag key covers."""
     data = Snapshot(spark, folder)
-    return tag_quality.coverage(data.measurements().where(APRIL.contains()), data.tags())
+    return tag_quality.coverage(data.measurements().where(period.contains()), data.tags())
 
 
 def unmatched_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,22 +74,24 @@ def asset_groups(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.asset_groups(Snapshot(spark, folder).tags())
 
 
-def meter_tree_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """April's gas of each upstream meter and of all meters below it."""
+def meter_tree_rollup(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
+    """The use of each upstream meter and of all meters below it."""
     data = Snapshot(spark, folder)
-    return hierarchy.tree_rollup(data.measurements(), data.tags(), APRIL_GAS)
+    return hierarchy.tree_rollup(data.measurements(), data.tags(), scope)
 
 
-def submeter_balance(spark: SparkSession, folder: str) -> DataFrame:
-    """The days on which gas submeters report more than the meter that feeds them."""
+def submeter_balance(
+    spark: SparkSession, folder: str, channel: str = GAS, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """The days on which submeters report more than the meter that feeds them."""
     data = Snapshot(spark, folder)
-    return hierarchy.submeter_excess(data.measurements(), data.tags(), GAS, CALENDAR)
+    return hierarchy.submeter_excess(data.measurements(), data.tags(), channel, calendar)
 
 
-def inherited_zip_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """The postal codes that gas submeters without one get from upstream."""
+def inherited_zip_codes(spark: SparkSession, folder: str, channel: str = GAS) -> DataFrame:
+    """The postal codes that submeters without one get from upstream."""
     tags = Snapshot(spark, folder).tags()
-    return by_zip_code(hierarchy.inherited_values(tags, GAS, POSTAL_CODE_KEY))
+    return by_zip_code(hierarchy.inherited_values(tags, channel, POSTAL_CODE_KEY))
 
 
 def _old_and_new_tags(data: Snapshot) -> tuple[DataFrame, DataFrame]:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterfold.jobs import upkeep
+from meterfold.jobs import rollups, upkeep
 from meterfold.operators import consolidations
 from meterfold.operators.usage import POSTAL_CODE_KEY
-from meterfold.periods import Period
+from meterfold.periods import Calendar, Period
 from meterfold.plans.snapshot import APRIL, APRIL_GAS, CALENDAR, GAS, Snapshot
 from meterfold.scope import Scope
 
@@ -14,13 +14,19 @@ WINTER_GAS = Scope(GAS, Period.parse("2015-10-01T00:00:00+02:00", "2016-02-01T00
 
 def consolidation_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Last winter's stored gas rollups per postal code, with the mean reading."""
-    stored = Snapshot(spark, folder).consolidations()
-    return consolidations.lookup(stored, POSTAL_CODE_KEY, WINTER_GAS)
+    return rollups.look_up_consolidations(
+        spark,
+        consolidations=Snapshot(spark, folder).location("consolidations"),
+        tag_key=POSTAL_CODE_KEY,
+        scope=WINTER_GAS,
+    )
 
 
-def months_from_stored_days(spark: SparkSession, folder: str) -> DataFrame:
+def months_from_stored_days(
+    spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """Month rollups merged from the stored day rollups."""
-    return consolidations.months_from_days(Snapshot(spark, folder).consolidations(), CALENDAR)
+    return consolidations.months_from_days(Snapshot(spark, folder).consolidations(), calendar)
 
 
 def late_data_refresh(spark: SparkSession, folder: str) -> DataFrame:

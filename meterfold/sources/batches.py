@@ -37,6 +37,10 @@ class BatchFolder:
         self.spark = spark
         self.root = StoragePath(spark, location)
 
+    def is_begun(self) -> bool:
+        """Whether any write has been started here."""
+        return bool(self._attempts())
+
     def finished(self) -> list[Batch]:
         """The completed batches, oldest first."""
         return [batch for batch in self._attempts() if batch.folder.is_finished()]

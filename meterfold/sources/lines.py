@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterfold.operators.relational import aggregate
 from meterfold.schemas import DELIVERIES, LINES, conform
+from meterfold.sources.batches import BatchFolder
 from meterfold.sources.paths import StoragePath
 from meterfold.sources.scratch import materialize
 
@@ -23,12 +24,17 @@ def holds_parquet(spark: SparkSession, location: str) -> bool:
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """``line_text`` in no order, beside the columns that tell where each line came from."""
+    """``line_text`` in no order, beside the columns that tell where each line came from.
+
+    Of a folder that a stream appends to, only the finished batches are read.
+    """
     if holds_parquet(spark, location):
         table = spark.read.parquet(location)
         conform(table, LINES, location)
         return table
-    return text_files(spark, location).selectExpr(
+    batches = BatchFolder(spark, location)
+    parts = [batch.folder for batch in batches.finished()] if batches.is_begun() else [location]
+    return text_files(spark, *parts).selectExpr(
         f"{FILE_PATH_SQL} AS file_name", "value AS line_text"
     )
 
@@ -43,9 +49,9 @@ def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     return conform(_numbered_lines(text_files(spark, location)), DELIVERIES, location)
 
 
-def text_files(spark: SparkSession, *locations: str) -> DataFrame:
+def text_files(spark: SparkSession, *locations: str | StoragePath) -> DataFrame:
     """The lines of all visible files at or below the locations."""
-    return spark.read.option("recursiveFileLookup", True).text(list(locations))
+    return spark.read.option("recursiveFileLookup", True).text(list(map(str, locations)))
 
 
 def _numbered_lines(text: DataFrame) -> DataFrame:

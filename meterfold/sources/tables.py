@@ -3,6 +3,7 @@
 Jobs write keyed tables. They read those too, or plain Parquet with the same columns.
 """
 
+from collections.abc import Sequence
 from datetime import UTC
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,11 +65,16 @@ def read_measurements(
     return _existing(spark, location, DAILY_LAYOUT).read(wanted).select(*schemas.MEASUREMENTS.names)
 
 
-def read_consolidations(spark: SparkSession, location: str) -> DataFrame:
-    """All stored consolidations."""
+def read_consolidations(
+    spark: SparkSession, location: str, window_ends: Sequence[str] | None = None
+) -> DataFrame:
+    """Stored consolidations, all of them or those whose windows end at the given labels."""
+    wanted = F.lit(True) if window_ends is None else F.col("window_end").isin(list(window_ends))
     if _is_plain(spark, location):
-        return read_parquet(spark, location, schemas.CONSOLIDATIONS)
-    return _existing(spark, location, CONSOLIDATION_LAYOUT).read()
+        return read_parquet(spark, location, schemas.CONSOLIDATIONS).where(wanted)
+    if window_ends is not None:
+        wanted &= F.col("stored_month").isin({end[:7] for end in window_ends})
+    return _existing(spark, location, CONSOLIDATION_LAYOUT).read(wanted)
 
 
 def read_tags(

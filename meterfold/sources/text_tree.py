@@ -74,7 +74,9 @@ class TextTree:
             folder.mark_finished()
         return list(staged)
 
-    def complete(self, granularity: str, window_ends: Iterable[str], rollup: DataFrame) -> list[str]:
+    def complete(
+        self, granularity: str, window_ends: Iterable[str], rollup: DataFrame
+    ) -> list[str]:
         """Like ``write``, for just those of the windows that are not finished.
 
         What an unfinished folder held leaves the tree and is kept under ``_unfinished``.
@@ -138,7 +140,7 @@ class TextTree:
         first = str(self.root).rstrip("/").count("/") + 2
         folder = f"array_join(slice(parts, {first}, size(parts) - {first}), '/')"
         return (
-            text_files(self.spark, *map(str, folders))
+            text_files(self.spark, *folders)
             .selectExpr(f"split({FILE_PATH_SQL}, '/') AS parts", "value")
             .selectExpr(
                 f"replace({folder}, '{self._colon}', ':') AS folder",

@@ -35,7 +35,7 @@ class Feed:
         return reader.parquet(str(path.parent / f"{{{path.name}}}" if path.is_file() else path))
 
     def run(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
-        """Call ``handle`` with each micro-batch and a label that is the same when it is replayed."""
+        """Call ``handle`` with each micro-batch and a label that stays the same on a replay."""
         context = stream.sparkSession.sparkContext
 
         def handle_labelled(batch: DataFrame, batch_id: int) -> None:

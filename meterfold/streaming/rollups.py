@@ -81,7 +81,8 @@ def stream_day_rollups(
 
         arrived = in_channel(winners, channel).where(calendar.closes_day())
         # One value per day, and the parser accepts three centuries at most.
-        day_ends = [end for (end,) in arrived.selectExpr("string(measured_at)").distinct().collect()]
+        touched_days = arrived.selectExpr("string(measured_at)").distinct().collect()
+        day_ends = [end for (end,) in touched_days]
         on_touched_days = (
             (F.col("channel") == channel)
             & F.col("stored_month").isin({end[:7] for end in day_ends})

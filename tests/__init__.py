@@ -1,0 +1 @@
+"""Tests of the library; they need TEST_DATA_DIR to name the folder of the sample snapshots."""

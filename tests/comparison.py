@@ -19,9 +19,9 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(actual: pa.Table, folder: str, statement: str) -> None:
     """Require the same columns, types and rows, in any order of rows."""
-    actual, expected = result.toArrow(), run_sql(folder, statement)
+    expected = run_sql(folder, statement)
     assert actual.column_names == expected.column_names
     assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert_same_rows(_tuples(actual), _tuples(expected))
