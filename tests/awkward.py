@@ -10,7 +10,7 @@ _CHANNELS = ["GDT"] * 6 + ["ELC", "TMP", "gdt", ""]
 _VALUES = {
     "zipCode": ["1000"] * 6 + ["2000"] * 4 + ["", "channel", " 1000", "10,00", "(30)", None],
     "segment": ["office", "office", "shop", "household", "Office", "", None],
-    "region": ["Liège", "Liège", "LIÈGE ", "north  east", "North\teast", None],
+    "region": ["Li\xe8ge", "Lie\N{COMBINING GRAVE ACCENT}ge", "LI\xc8GE\xa0", "a  b", "A\tb", None],
     "tariff": ["night", "day", "day", None],
     "asset": [f"a{number}" for number in range(25)] + ["", None],
     "Asset": ["a1"],

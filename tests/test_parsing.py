@@ -27,7 +27,7 @@ def test_measurement_lines(spark):
         f"\x00 s\t, GDT ,+{STAMP} ,7,.5,1E3, -1 ,extra,,": (*key, 7.0, 0.5, 1000.0, -1),
         f"s,GDT,{STAMP},NaN,Infinity,-Infinity,2147483647": (*key, NAN, INF, -INF, 2**31 - 1),
         f"s,GDT,{STAMP},1.5d,0x1.8p1,5.F,007": (*key, 1.5, 3.0, 5.0, 7),
-        f' s,"GDT",{STAMP},1,1,1e999,1': (" s", '"GDT"', day_end(0), 1.0, 1.0, INF, 1),
+        f'\xa0s,"GDT",{STAMP},1,1,1e999,1': ("\xa0s", '"GDT"', day_end(0), 1.0, 1.0, INF, 1),
         ",,-2208988800000,1,1,1,1": ("", "", datetime(1900, 1, 1), 1.0, 1.0, 1.0, 1),
         None: "fields",
         "": "fields",
