@@ -15,8 +15,8 @@ FOLDS = 5
 # The number of the model that has seen every label, for sources that come later.
 ALL_FOLDS = FOLDS
 
-# The model tells this many labels apart, the commonest ones; stray spellings cannot be learned.
-_CLASSES = 32
+# A label that fewer than one in this many sources carry is a stray spelling and is not learned.
+_RAREST_LABEL = 1000
 # Keeps a class of a few like sources from claiming no variance at all.
 _PRIOR_SQUARES = 0.05
 
@@ -85,7 +85,13 @@ def fit(sources: DataFrame) -> DataFrame:
         ["fold", "segment", "sources"],
         "sort_array(collect_list(struct(feature_no, mean, variance))) AS moments",
     )
-    return top_per_group(classes, ["fold"], "sources DESC, segment", _CLASSES).drop("place")
+    labelled = aggregate(classes, ["fold"], "sum(sources) AS labelled")
+    return (
+        top_per_group(classes, ["fold"], "sources DESC, segment", _RAREST_LABEL)
+        .join(labelled, "fold")
+        .where(f"place = 1 OR sources * {_RAREST_LABEL} >= labelled")
+        .drop("place", "labelled")
+    )
 
 
 def score(sources: DataFrame, model: DataFrame) -> DataFrame:
@@ -98,7 +104,7 @@ def score(sources: DataFrame, model: DataFrame) -> DataFrame:
     misfit = """aggregate(
         zip_with(features, moments, (x, m) -> pow(x - m.mean, 2) / m.variance + ln(m.variance)),
         -ln(sources), (total, part) -> total + part / 2)"""
-    # The model has at most _CLASSES rows for each fold, whatever the data.
+    # The model has at most _RAREST_LABEL rows for each fold, whatever the data.
     ranked = aggregate(
         sources.join(F.broadcast(model), "fold", "left"),
         sources.columns,

@@ -1,88 +1,124 @@
-"""Rank sources for inspection by how unlike their peers they behave."""
+"""Rank series for inspection by how unlike their peers they behave."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from meterfold.functions.measures import is_finite
 from meterfold.operators.ordered import OrderedGroups
 from meterfold.operators.relational import aggregate, spread_join
-from meterfold.operators.usage import SEGMENT_KEY, day_totals, with_least_value
-from meterfold.scope import Scope
+from meterfold.operators.usage import SEGMENT_KEY, tags_of_key
+from meterfold.periods import Calendar
+from meterfold.schemas import SERIES
 from meterfold.sources.scratch import materialize
 
 # Each sign of a fault, with the least spread that is assumed among peers. Without such a floor,
 # one missing day would be an infinite deviation where all peers report every day.
 _SIGNS = {"level": 0.25, "pattern": 0.05, "gaps": 0.05, "stuck": 0.03}
 
+_PEERS = ["channel", "peer_group"]
+
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 # No single sign counts for more than this many deviations.
 _MAX_DEVIATION = 20
+# A day's ratio to its series' median is cut off here, so that one spike is no pattern.
 _MAX_RATIO = 5
 
 
 def rank_suspects(
-    measurements: DataFrame, tags: DataFrame, scope: Scope, peer_key: str = SEGMENT_KEY
+    measurements: DataFrame,
+    tags: DataFrame,
+    calendar: Calendar,
+    peer_key: str = SEGMENT_KEY,
+    min_peers: int = 5,
 ) -> DataFrame:
-    """Every source with use in the scope, with its ``place`` by falling ``suspicion``.
+    """Every series that has sent anything, with its ``place`` by falling ``suspicion``.
 
-    Four signs are set against the source's peers, in robust standard deviations: its ``level`` of
+    Four signs are set against the series' peers, in robust standard deviations: its ``level`` of
     use (too high or too low), how far its ``pattern`` of days is from theirs, its share of
-    ``gaps``, and its share of days ``stuck`` at the total of the day before. Suspicion is their
-    Euclidean length, and ``main_sign`` names the largest. Equal suspicion gives equal places.
+    ``gaps`` since its first day, and its share of days ``stuck`` at the total before. Suspicion is
+    their Euclidean length, and ``main_sign`` names the largest. Equal suspicion gives equal places.
+
+    Peers share a channel and a value of ``peer_key``. Series without a value, or with one that
+    fewer than ``min_peers`` carry, are compared with each other in the ``peer_group`` ''.
     """
-    signs = materialize(_signs(measurements, tags, scope, peer_key))
+    signs = materialize(_signs(measurements, _peer_groups(tags, peer_key, min_peers), calendar))
     quartiles = aggregate(
         signs,
-        ["peer_group"],
+        _PEERS,
         *(f"percentile_approx({sign}, array(0.25, 0.5, 0.75)) AS usual_{sign}" for sign in _SIGNS),
     )
     scores = [f"{sign}_score" for sign in _SIGNS]
     named = ", ".join(f"struct({sign}_score AS score, '{sign}' AS sign)" for sign in _SIGNS)
     scored = materialize(
-        spread_join(signs, quartiles, ["peer_group"])
-        .selectExpr("source_id", "channel", "peer_group", *map(_deviation, _SIGNS))
+        spread_join(signs, quartiles, _PEERS)
+        .selectExpr(*SERIES, "peer_group", *map(_deviation, _SIGNS))
         .selectExpr(
             "*",
             f"round(sqrt({' + '.join(f'pow({score}, 2)' for score in scores)}), 4) AS suspicion",
             f"greatest({named}).sign AS main_sign",
         )
     )
-    levels = aggregate(scored, ["channel", "suspicion"], "-suspicion AS trust", "count(*) AS ties")
-    places = OrderedGroups.of(levels, ["channel"], "trust").with_running_total(
-        levels, "through", "ties"
-    )
-    return spread_join(scored, places, ["channel", "suspicion"]).selectExpr(
-        "through - ties + 1 AS place", "source_id", "peer_group", "suspicion", "main_sign", *scores
+    return spread_join(scored, _places(scored), ["suspicion"]).select(
+        "place", *SERIES, "peer_group", "suspicion", "main_sign", *scores
     )
 
 
-def _signs(measurements: DataFrame, tags: DataFrame, scope: Scope, peer_key: str) -> DataFrame:
-    totals = day_totals(scope.select(measurements), scope.calendar, decimals=6)
-    of_source = "PARTITION BY source_id, channel"
-    days = (
-        with_least_value(totals, tags, peer_key, "peer_group")
-        .selectExpr(
-            "*",
-            f"median(total) OVER ({of_source}) AS usual",
-            f"total = lag(total) OVER ({of_source} ORDER BY usage_day) AS repeats",
-        )
+def _peer_groups(tags: DataFrame, peer_key: str, min_peers: int) -> DataFrame:
+    members = aggregate(tags_of_key(tags, peer_key), SERIES, "min(tag_value) AS peer_group")
+    large = aggregate(members, _PEERS, "count(*) AS peers").where(f"peers >= {min_peers:d}")
+    return spread_join(members, large, _PEERS, "left_semi")
+
+
+def _signs(measurements: DataFrame, peer_groups: DataFrame, calendar: Calendar) -> DataFrame:
+    """The four signs of each series. A day without any finite sum counts as a gap."""
+    use = F.when(is_finite("sum_value"), F.col("sum_value"))
+    totals = aggregate(
+        measurements.withColumns({"usage_day": calendar.day_of(), "sum_value": use}),
+        [*SERIES, "usage_day"],
+        "round(sum(sum_value), 6) AS total",
+    )
+    of_series = f"PARTITION BY {', '.join(SERIES)}"
+    ratio = f"least(greatest(coalesce(try_divide(total, usual), 1), 0), {_MAX_RATIO})"
+    days = materialize(
+        totals.join(peer_groups, list(SERIES), "left")
+        .selectExpr("*", f"median(total) OVER ({of_series}) AS usual")
         .selectExpr(
-            "*", f"least(greatest(coalesce(try_divide(total, usual), 1), 0), {_MAX_RATIO}) AS ratio"
+            *SERIES,
+            "coalesce(peer_group, '') AS peer_group",
+            "usage_day",
+            "usual",
+            f"total = lag(total) OVER ({of_series} ORDER BY usage_day) AS repeats",
+            f"if(total IS NULL, NULL, {ratio}) AS ratio",
         )
     )
-    group_day = ["peer_group", "usage_day"]
-    peers = aggregate(days, group_day, "avg(ratio) AS peer_ratio")
+    peer_days = aggregate(days, [*_PEERS, "usage_day"], "avg(ratio) AS peer_ratio").selectExpr(
+        "*", f"rank() OVER (PARTITION BY {', '.join(_PEERS)} ORDER BY usage_day DESC) AS days_left"
+    )
     return aggregate(
-        spread_join(days, peers, group_day),
-        ["source_id", "channel", "peer_group"],
+        spread_join(days, peer_days, [*_PEERS, "usage_day"]),
+        [*SERIES, "peer_group"],
         "asinh(max(usual)) AS level",
         "sqrt(avg(pow(ratio - peer_ratio, 2))) AS pattern",
-        f"1 - count(*) / {len(scope.period.days)} AS gaps",
+        "1 - count(ratio) / max(days_left) AS gaps",
         "count_if(repeats) / count(*) AS stuck",
     )
 
 
 def _deviation(sign: str) -> str:
     spread = f"greatest((usual_{sign}[2] - usual_{sign}[0]) / {_QUARTILE_SPAN}, {_SIGNS[sign]})"
-    excess = f"({sign} - usual_{sign}[1]) / {spread}"
+    excess = f"coalesce(({sign} - usual_{sign}[1]) / {spread}, 0)"
     size = f"abs({excess})" if sign == "level" else f"greatest({excess}, 0)"
     return f"round(least({size}, {_MAX_DEVIATION}), 4) AS {sign}_score"
+
+
+def _places(scored: DataFrame) -> DataFrame:
+    """The ``place`` of each suspicion, found without sorting all series in one task."""
+    levels = aggregate(
+        scored, ["suspicion"], "'all' AS ranking", "-suspicion AS trust", "count(*) AS ties"
+    )
+    return (
+        OrderedGroups.of(levels, ["ranking"], "trust")
+        .with_running_total(levels, "through", "ties")
+        .selectExpr("suspicion", "through - ties + 1 AS place")
+    )

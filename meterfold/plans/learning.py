@@ -82,10 +82,12 @@ def similar_sources(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS)
     return neighbours.nearest_patterns(patterns)
 
 
-def suspect_source_ranking(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
-    """The sources ranked by how unlike their segment they behaved."""
+def suspect_source_ranking(
+    spark: SparkSession, folder: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """The series of all channels, ranked by how unlike their segment they have behaved."""
     data = Snapshot(spark, folder)
-    return suspects.rank_suspects(data.measurements(), data.tags(), scope)
+    return suspects.rank_suspects(data.measurements(), data.tags(), calendar)
 
 
 def tag_association_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -219,7 +219,7 @@ def test_planted_faults_lead_the_suspect_ranking(spark):
             total = faults[source](day, total) if source in faults else total
             rows.append(measurement(source, day_end(day), total))
     tags = frame(spark, [(source, "GDT", "segment", "shop") for source in sources], schemas.TAGS)
-    ranking = suspects.rank_suspects(frame(spark, rows, schemas.MEASUREMENTS), tags, APRIL_GAS)
+    ranking = suspects.rank_suspects(frame(spark, rows, schemas.MEASUREMENTS), tags, CALENDAR)
     ranked = ranking.orderBy("place").collect()
     assert {row.source_id: row.main_sign for row in ranked[:4]} == {sign: sign for sign in faults}
     suspicions = [row.suspicion for row in ranked]
