@@ -1,50 +1,50 @@
-"""Fields of comma text without quoting, and the tuple lines ``(a,b,c)`` built from them."""
+"""Fields of comma text without quoting, and the tuple lines ``(a,b,c)`` built from them.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-# Number syntax of the text formats: ASCII integers, and doubles as Java writes and reads them.
-# Possessive quantifiers keep matching linear on long junk.
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_HEXADECIMAL = r"0[xX](?:[0-9a-fA-F]++\.?[0-9a-fA-F]*+|\.[0-9a-fA-F]++)[pP][+-]?[0-9]++"
-_DOUBLE = rf"\A[+-]?(?:(?:{_DECIMAL}|{_HEXADECIMAL})[fFdD]?|NaN|Infinity)\z"
+Each function takes SQL expressions and returns one, so that they can be nested. A pattern match
+costs more than splitting and casting a whole line, so patterns only see text that looks odd.
+"""
 
 _PADDING = r"\A[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
 
+# Spark reads these words as doubles in any case, but the text formats know only two spellings.
+_MISSPELLED_DOUBLE = r"\A[\x00-\x20]*+[+-]?(?!NaN|Infinity)[IiNn]"
+
 
-def comma_fields(text: str) -> Column:
+def comma_fields(text: str) -> str:
     """The fields between commas, without the empty ones at the end of the line."""
-    return F.expr(f"split(trim(TRAILING ',' FROM {text}), ',')")
+    return f"split(if(endswith({text}, ','), trim(TRAILING ',' FROM {text}), {text}), ',')"
 
 
-def tuple_fields(text: str) -> Column:
-    """The fields of a tuple line. Every parenthesis is dropped, inside values too."""
-    return comma_fields(f"replace(replace({text}, '('), ')')")
+def without_parentheses(text: str) -> str:
+    """Text with every parenthesis dropped, inside values too."""
+    return f"replace(replace({text}, '('), ')')"
 
 
-def trimmed(text: str) -> Column:
+def trimmed(text: str) -> str:
     """Text without the spaces and control characters (up to U+0020) at its ends."""
-    # Most fields are clean, and a look at both ends is much cheaper than the pattern.
-    return F.expr(
-        f"CASE WHEN {text} >= '!' AND substring({text}, -1) >= '!' THEN {text} "
-        f"ELSE regexp_replace({text}, r'{_PADDING}', '') END"
-    )
+    is_clean = f"{text} >= '!' AND substring({text}, -1) >= '!'"
+    return f"if({is_clean}, {text}, regexp_replace({text}, r'{_PADDING}', ''))"
+
+
+def has_line_break(text: str) -> str:
+    """Whether text holds CR or LF."""
+    return rf"(contains({text}, '\r') OR contains({text}, '\n'))"
 
 
-def parse_integer(text: str, sql_type: str = "BIGINT") -> Column:
-    """A field as a bigint; null if it is no integer or does not fit ``sql_type``."""
-    return F.expr(
-        f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN bigint(try_cast({text} AS {sql_type})) END"
-    )
+def parse_integer(text: str, sql_type: str = "BIGINT") -> str:
+    """ASCII digits with an optional sign as a bigint; null if they do not fit ``sql_type``."""
+    # Beyond the usual padding, Spark's cast would also skip the control character U+007F.
+    return rf"if(contains({text}, '\u007f'), NULL, bigint(try_cast({text} AS {sql_type})))"
 
 
-def parse_double(text: str) -> Column:
-    """A field as a double; null for anything else, including spellings such as ``inf``."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_DOUBLE}' THEN try_cast({text} AS DOUBLE) END")
+def parse_double(text: str) -> str:
+    """A double as Java reads it; null for anything else, including spellings such as ``inf``."""
+    starts_with_digit = f"{text} >= '0' AND {text} < ':'"
+    is_misspelled = f"NOT ({starts_with_digit}) AND {text} RLIKE r'{_MISSPELLED_DOUBLE}'"
+    return f"if({is_misspelled}, NULL, try_cast({text} AS DOUBLE))"
 
 
-def tuple_line(*columns: str) -> Column:
+def tuple_line(*columns: str) -> str:
     """Columns written as ``(a,b,c)``. Doubles keep every bit when they are read back."""
     fields = ", ".join(f"CAST({column} AS STRING)" for column in columns)
-    return F.expr(f"concat('(', concat_ws(',', {fields}), ')')")
+    return f"concat('(', concat_ws(',', {fields}), ')')"

@@ -7,6 +7,10 @@ These expressions use only zone-free arithmetic.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECOND_MICROS = 1_000_000
+HOUR_MICROS = 3600 * SECOND_MICROS
+DAY_MICROS = 24 * HOUR_MICROS
+
 # Epoch milliseconds of 1900-01-01 and 2200-01-01; stamps outside these years are not believed.
 _EARLIEST_MILLIS = -2_208_988_800_000
 _LATEST_MILLIS = 7_258_118_400_000
@@ -24,9 +28,19 @@ def from_epoch_millis(millis: str) -> Column:
     )
 
 
-def seconds_between(earlier: str, later: str) -> Column:
-    """The exact time from one instant to another, as a decimal number of seconds."""
-    return F.expr(f"CAST({later} - {earlier} AS DECIMAL(20, 6))")
+def micros_between(earlier: str, later: str) -> Column:
+    """The exact time from one instant to another, as a number of microseconds."""
+    return F.expr(f"({later} - {earlier}) DIV INTERVAL 1 MICROSECOND")
+
+
+def epoch_micros(instant: str) -> Column:
+    """An instant as the microseconds since 1970."""
+    return micros_between("TIMESTAMP_NTZ '1970-01-01'", instant)
+
+
+def whole_seconds(micros: str) -> Column:
+    """A number of microseconds as seconds, rounded down."""
+    return F.expr(f"({micros} - pmod({micros}, {SECOND_MICROS})) DIV {SECOND_MICROS}")
 
 
 def parse_offset_minutes(text: str) -> Column:

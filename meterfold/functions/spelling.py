@@ -22,4 +22,4 @@ def folded(text: str) -> Column:
 
     beyond_ascii = F.expr(f"CASE WHEN octet_length({text}) > length({text}) THEN {text} END")
     lowered = F.coalesce(composed_lower(beyond_ascii), F.lower(text))
-    return F.trim(F.regexp_replace(lowered, r"[ \t ]+", " "))
+    return F.trim(F.regexp_replace(lowered, r"[ \t\xa0]+", " "))

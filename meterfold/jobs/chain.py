@@ -16,7 +16,7 @@ from meterfold.sources.lines import text_files
 from meterfold.sources.outputs import publish, require_absent
 from meterfold.sources.paths import StoragePath
 from meterfold.sources.quarantine import Quarantine
-from meterfold.sources.tables import consolidation_table
+from meterfold.sources.tables import consolidation_table, daily_table
 from meterfold.sources.text_tree import TextTree
 
 _log = logging.getLogger(__name__)
@@ -63,9 +63,8 @@ def raw_to_consolidations(
         return text_files(spark, tags)
 
     def store_measurements() -> DataFrame:
-        return loading.load_measurements(
-            spark, lines=lines, measurements=measurements, quarantine=quarantine
-        )
+        daily = daily_table(spark, measurements)
+        return daily.written_by(daily.upsert(loading.read_winning_lines(spark, lines, quarantine)))
 
     def roll_up() -> DataFrame:
         if not rollup_folder.exists():

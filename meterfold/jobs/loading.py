@@ -80,12 +80,13 @@ def gate_deliveries(
     verdicts = materialize(deliveries.file_verdicts(parse_measurement_lines(delivered)))
 
     def lines_of_files(condition: str) -> DataFrame:
-        files = verdicts.where(condition)
-        return parse_measurement_lines(delivered.join(files, "file_name", "left_semi"))
+        files = verdicts.where(condition).select("file_name", "file_no")
+        return parse_measurement_lines(delivered.join(files, "file_name"))
 
-    quarantine.hold(lines_of_files("NOT loaded").drop(*MEASUREMENT_FIELDS), "refused_files")
-    winners = materialize(deliveries.winning_lines(lines_of_files("loaded")))
-    draft = drafts.append(deliveries.delivery_ledger(verdicts, winners, delivered, table.read()))
+    refused = lines_of_files("NOT loaded").select(*delivered.columns, "problem")
+    quarantine.hold(refused, "refused_files")
+    winners = materialize(deliveries.winning_lines(lines_of_files("loaded"), "file_no"))
+    draft = drafts.append(deliveries.delivery_ledger(verdicts, winners, table.read()))
     table.upsert(winners.drop("line_id"), draft.label)
     _enter_applied_drafts(drafts, table, entries)
     return drafts.read(LEDGER, [draft]).drop("batch_no")
@@ -97,9 +98,9 @@ def _enter_applied_drafts(drafts: BatchFolder, table: KeyedTable, entries: Batch
     A draft is written before the upsert, while the table still shows which keys are new. A run
     that stopped after its upsert is thus entered, with the right counts, by the next one.
     """
-    for draft in drafts.finished()[-1:]:
-        if table.has_applied(draft.label):
-            entries.append(drafts.read(LEDGER, [draft]).drop("batch_no"), draft.label)
+    draft = drafts.last()
+    if draft and table.has_applied(draft.label):
+        entries.append(drafts.read(LEDGER, [draft]).drop("batch_no"), draft.label)
 
 
 def record_revisions(

@@ -160,9 +160,7 @@ def run_requests(
 ) -> DataFrame:
     """Run a table of rollup requests at once, with a folder for each; quarantine invalid ones."""
     require_absent(spark, output)
-    checked = materialize(
-        request_operators.check_requests(read_parquet(spark, requests, schemas.REQUESTS))
-    )
+    checked = request_operators.check_requests(read_parquet(spark, requests, schemas.REQUESTS))
     quarantine.screen(checked, "requests")
     rows = request_operators.requested_rollups(
         checked,

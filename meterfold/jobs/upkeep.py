@@ -1,6 +1,6 @@
 """Keep the stored tables right: refreshes, reruns, imports, repairs and retention."""
 
-from datetime import date
+from datetime import UTC, date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from meterfold.sources.scratch import materialize
 from meterfold.sources.tables import (
     consolidation_table,
     daily_table,
+    months_of_labels,
     read_consolidations,
     read_measurements,
     read_tags,
@@ -70,7 +71,7 @@ def refresh_late_data(
     usable_tags = tag_filter.select(read_tags(spark, tags, quarantine))
     winners = materialize(read_winning_lines(spark, lines, quarantine))
     before = scope.select(read_measurements(spark, measurements, scope.period))
-    after = after_load(before, scope.select(winners))
+    after = after_load(before, materialize(scope.select(winners)))
     groups = scope_consolidations(after, usable_tags, scope, flags=["changed"])
     refreshed = materialize(groups.where("changed").drop("changed"))
     rollups.upsert(refreshed)
@@ -96,7 +97,8 @@ def replace_windows(
     """
     table = consolidation_table(spark, consolidations)
     inputs = read_inputs(spark, measurements, tags, scope, quarantine, tag_filter)
-    old = table.read(stored.in_scope_windows(scope))
+    months = months_of_labels([*scope.period.day_ends, *scope.period.labels])
+    old = table.read(months).where(stored.in_scope_windows(scope))
     planned = stored.window_changes(old, scope_consolidations(*inputs, scope))
     changes = _logged(planned, change_log)
     table.apply(changes.selectExpr("*", "action = 'delete' AS deleted"))
@@ -160,19 +162,22 @@ def apply_retention(
     """Replace the rows of months before that of ``cutoff`` by one summary per series and month.
 
     The originals are first upserted into the daily table ``archive``, which a repeat cannot
-    double. Month rollups stay the same. Returns the table with the flag ``compacted``.
+    double. Month rollups stay the same, and the files of newer months are not touched. Returns the
+    table with the flag ``compacted``.
     """
     table = daily_table(spark, measurements)
-    rows = table.read()
-    is_old = F.col("measured_at") <= calendar.opening_instant(f"DATE '{cutoff.replace(day=1)}'")
+    first_kept = cutoff.replace(day=1)
+    last_old = calendar.opening(first_kept).astimezone(UTC).date()
+    old_months = [month for month in table.months() if month <= last_old]
+    rows = table.read(old_months)
+    is_old = F.col("measured_at") <= calendar.opening_instant(f"DATE '{first_kept}'")
     originals = rows.where(is_old).where("compacted IS NOT TRUE")
     if not originals.isEmpty():
         daily_table(spark, archive).upsert(originals)
         summaries = month_end_summaries(rows.where(is_old), calendar)
-        table.replace_all(
-            rows.where(~is_old).unionByName(
-                summaries.withColumn("compacted", F.lit(True)), allowMissingColumns=True
-            )
+        marked = summaries.withColumn("compacted", F.lit(True))
+        table.replace_months(
+            old_months, rows.where(~is_old).unionByName(marked, allowMissingColumns=True)
         )
     return table.read().selectExpr(*MEASUREMENTS.names, "compacted IS TRUE AS compacted")
 

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from meterfold.operators.relational import aggregate, spread_join
-from meterfold.operators.usage import day_totals, values_of_key
+from meterfold.operators.usage import day_total_parts, values_of_key
 from meterfold.periods import Calendar
 from meterfold.schemas import SERIES
 
@@ -19,7 +19,7 @@ def tag_day_totals(
 ) -> DataFrame:
     """The ``total`` of each value of a key per day; a source counts once under each value."""
     members = values_of_key(tags, key, "tag_value")
-    joined = spread_join(day_totals(measurements, calendar), members, SERIES)
+    joined = spread_join(day_total_parts(measurements, calendar), members, SERIES)
     return aggregate(joined, ["tag_value", "usage_day"], "sum(total) AS total")
 
 

@@ -6,40 +6,49 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from meterfold.functions.instants import seconds_between
+from meterfold.functions.instants import DAY_MICROS, micros_between, whole_seconds
 from meterfold.operators.ordered import OrderedGroups
-from meterfold.operators.relational import aggregate, latest_per_key
+from meterfold.operators.relational import aggregate, latest_per_key, spread_join
 from meterfold.schemas import MEASUREMENT_KEY, MEASURES
+from meterfold.sources.scratch import materialize
 
 _KEY = list(MEASUREMENT_KEY)
-_DAY_SECONDS = 24 * 3600
-_WEEK_SECONDS = 7 * _DAY_SECONDS
+_WEEK_MICROS = 7 * DAY_MICROS
 
 
-def winning_lines(lines: DataFrame) -> DataFrame:
+def winning_lines(lines: DataFrame, *passed_on: str) -> DataFrame:
     """For each key, the ``line_id`` and measures of the line that was delivered last."""
-    return latest_per_key(lines, _KEY, "line_id", MEASURES)
+    return latest_per_key(lines, _KEY, "line_id", [*MEASURES, *passed_on])
+
+
+def stored_rows_of(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored rows that have the key of a line.
+
+    Most lines are for days that the table does not hold yet. Only the late ones are looked up,
+    and while these are few, Spark broadcasts them and the table is not shuffled.
+    """
+    day = "date(measured_at) AS day"
+    late = spread_join(lines.selectExpr(*_KEY, day), stored.selectExpr(day).distinct(), ["day"])
+    return stored.join(materialize(late.select(*_KEY).distinct()), _KEY, "left_semi")
 
 
 def after_load(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The rows that an upsert would leave; ``changed`` marks new keys and different measures."""
-    measures = f"struct({', '.join(MEASURES)})"
-    return (
-        stored.selectExpr(*_KEY, f"{measures} AS old")
-        .join(winners.selectExpr(*_KEY, f"{measures} AS new"), _KEY, "full")
-        .selectExpr(
-            *_KEY,
-            *(f"coalesce(new, old).{name} AS {name}" for name in MEASURES),
-            "new IS NOT NULL AND new IS DISTINCT FROM old AS changed",
-        )
-    )
+    confirmed = stored.join(winners, [*_KEY, *MEASURES], "left_semi")
+    changes = materialize(winners.join(confirmed, _KEY, "left_anti"))
+    kept = stored.join(changes, _KEY, "left_anti").selectExpr("*", "false AS changed")
+    return kept.unionByName(changes.selectExpr("*", "true AS changed"))
 
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:
-    """Per file, its lines and bad lines. Only a file without a bad line may be ``loaded``."""
+    """Per file, its lines and bad lines. Only a file without a bad line may be ``loaded``.
+
+    ``file_no`` stands for the file where its name would make millions of rows wide.
+    """
     return aggregate(
         parsed,
         ["file_name"],
+        "min(line_id) AS file_no",
         "count(*) AS line_count",
         "count(problem) AS bad_lines",
         "min(line_id) FILTER (WHERE problem IS NOT NULL) AS first_bad_line_id",
@@ -47,19 +56,20 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def delivery_ledger(
-    verdicts: DataFrame, winners: DataFrame, deliveries: DataFrame, stored: DataFrame
-) -> DataFrame:
+def delivery_ledger(verdicts: DataFrame, winners: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to each file's verdict how many keys its winning lines insert and replace."""
+    known = stored_rows_of(stored, winners).selectExpr(*_KEY, "true AS known")
     effects = aggregate(
-        winners.join(stored.selectExpr(*_KEY, "true AS known"), _KEY, "left").join(
-            deliveries.select("line_id", "file_name"), "line_id"
-        ),
-        ["file_name"],
+        winners.join(known, _KEY, "left"),
+        ["file_no"],
         "count_if(known IS NULL) AS inserted",
         "count(known) AS replaced",
     )
-    return verdicts.join(effects, "file_name", "left").fillna(0, ["inserted", "replaced"])
+    return (
+        verdicts.join(effects, "file_no", "left")
+        .fillna(0, ["inserted", "replaced"])
+        .drop("file_no")
+    )
 
 
 def revisions(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -70,8 +80,7 @@ def revisions(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """
     lines = lines.select(*_KEY, "line_id", "received_at", *MEASURES)
     groups = OrderedGroups.of(lines, _KEY, "line_id")
-    corrected = stored.join(lines.select(*_KEY).distinct(), _KEY, "left_semi")
-    entries = lines.unionByName(corrected, allowMissingColumns=True)
+    entries = lines.unionByName(stored_rows_of(stored, lines), allowMissingColumns=True)
 
     def repeats(window: WindowSpec) -> dict[str, Column]:
         measures = F.struct(*MEASURES)
@@ -99,17 +108,18 @@ def lateness(lines: DataFrame) -> DataFrame:
     ).withColumns(
         {
             "received_day": F.expr("date(received_at)"),
-            "delay": seconds_between("measured_at", "received_at"),
+            "delay": micros_between("measured_at", "received_at"),
         }
     )
-    return aggregate(
+    days = aggregate(
         first_arrivals,
         ["channel", "received_day"],
         "count(*) AS key_count",
         "count_if(delay < 0) AS early",
-        f"count_if(delay >= 0 AND delay <= {_DAY_SECONDS}) AS within_day",
-        f"count_if(delay > {_DAY_SECONDS} AND delay <= {_WEEK_SECONDS}) AS within_week",
-        f"count_if(delay > {_WEEK_SECONDS}) AS later",
+        f"count_if(delay >= 0 AND delay <= {DAY_MICROS}) AS within_day",
+        f"count_if(delay > {DAY_MICROS} AND delay <= {_WEEK_MICROS}) AS within_week",
+        f"count_if(delay > {_WEEK_MICROS}) AS later",
         "count_if(lines > 1) AS resent",
-        "bigint(floor(max(delay))) AS max_delay_seconds",
+        "max(delay) AS max_delay",
     )
+    return days.withColumn("max_delay_seconds", whole_seconds("max_delay")).drop("max_delay")

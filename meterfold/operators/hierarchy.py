@@ -24,20 +24,20 @@ def submeter_excess(
 ) -> DataFrame:
     """The days on which a meter's direct submeters together report more than it does."""
     links = parent_links(tags, channel).where("node != parent").toDF("source_id", "parent_id")
+    parents = aggregate(links, ["parent_id"], "count(*) AS child_count")
+    # A parent is listed beside its own children, and only its entry has a ``child_count``.
+    families = links.unionByName(
+        parents.selectExpr("*", "parent_id AS source_id"), allowMissingColumns=True
+    )
     totals = day_totals(in_channel(measurements, channel), calendar)
-    children = aggregate(
-        spread_join(totals, links, ["source_id"]),
+    return aggregate(
+        spread_join(totals, families, ["source_id"]),
         ["parent_id", "usage_day"],
-        "sum(total) AS children_sum",
-        "count(*) AS reporting_children",
-    )
-    parents = totals.selectExpr("source_id AS parent_id", "usage_day", "total AS parent_sum")
-    return (
-        parents.join(children, ["parent_id", "usage_day"])
-        .where("round(children_sum, 4) > round(parent_sum, 4)")
-        .join(aggregate(links, ["parent_id"], "count(*) AS child_count"), "parent_id")
-        .select(*parents.columns, "children_sum", "child_count", "reporting_children")
-    )
+        "sum(total) FILTER (WHERE child_count IS NOT NULL) AS parent_sum",
+        "sum(total) FILTER (WHERE child_count IS NULL) AS children_sum",
+        "max(child_count) AS child_count",
+        "count_if(child_count IS NULL) AS reporting_children",
+    ).where("round(children_sum, 4) > round(parent_sum, 4)")
 
 
 def tree_rollup(measurements: DataFrame, tags: DataFrame, scope: Scope) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterfold.functions.measures import is_complete
+from meterfold.operators.measurements import reported_days
 from meterfold.operators.relational import aggregate, spread_join
 from meterfold.operators.rollup import as_summaries, with_tags
 from meterfold.operators.usage import values_of_key
@@ -84,17 +85,23 @@ def off_boundary_shares(measurements: DataFrame, tags: DataFrame, scope: Scope)
 def reporting_gaps(measurements: DataFrame, calendar: Calendar, report_day: date) -> DataFrame:
     """Each run of days without a row, from a series' first report up to ``report_day``."""
     today = f"DATE '{report_day}'"
-    reported = (
-        measurements.select(*SERIES, calendar.day_of().alias("usage_day"))
-        .where(f"usage_day <= {today}")
-        .distinct()
+    so_far = F.col("measured_at") <= calendar.opening_instant(f"date_add({today}, 1)")
+
+    def days_without(neighbour_bits: str) -> str:
+        return f"filter(sequence(1, 31), day -> getbit(day_bits & ~{neighbour_bits}, day) = 1)"
+
+    # A stretch of reports starts where the day before has none, and ends where the next has none.
+    starts, ends = days_without("shiftleft(day_bits, 1)"), days_without("shiftright(day_bits, 1)")
+    stretches = reported_days(measurements.where(so_far), calendar).selectExpr(
+        "*", f"inline(arrays_zip({starts}, {ends})) AS (start_day, end_day)"
     )
-    next_report = f"lead(usage_day) OVER (PARTITION BY {', '.join(SERIES)} ORDER BY usage_day)"
+    in_order = f"PARTITION BY {', '.join(SERIES)} ORDER BY month_start, start_day"
+    before_next = f"lead(date_add(month_start, start_day - 2)) OVER ({in_order})"
     return (
-        reported.selectExpr(
+        stretches.selectExpr(
             *SERIES,
-            "date_add(usage_day, 1) AS first_day",
-            f"coalesce(date_sub({next_report}, 1), {today}) AS last_day",
+            "date_add(month_start, end_day) AS first_day",
+            f"coalesce({before_next}, {today}) AS last_day",
         )
         .where("first_day <= last_day")
         .selectExpr(

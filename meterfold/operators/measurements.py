@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from meterfold.functions.instants import instant_label
 from meterfold.functions.measures import is_complete
+from meterfold.operators.relational import aggregate
 from meterfold.operators.rollup import per_series
 from meterfold.periods import Calendar
 from meterfold.schemas import MEASUREMENT_KEY, MEASURES, SERIES, TAG
 from meterfold.scope import Scope
 
+# The distinct days of a month as an aggregate with one bit for each.
+_DAY_BITS = "bit_or(shiftleft(1L, day(usage_day)))"
+
 
 def labelled_window(measurements: DataFrame, scope: Scope) -> DataFrame:
     """The scope's rows with their instant as a label and whether a day rollup would take them."""
@@ -35,15 +39,26 @@ def tagged(measurements: DataFrame, tags: DataFrame) -> DataFrame:
 
 def source_months(measurements: DataFrame, calendar: Calendar) -> DataFrame:
     """One summary per series and month, with its number of rows and of distinct days."""
-    # One bit per day of the month counts distinct days without a second shuffle.
-    day_count = "bit_count(bit_or(shiftleft(1L, day(usage_day)))) AS day_count"
     return per_series(
         measurements.withColumn("usage_day", calendar.day_of()),
-        also=["count(*) AS row_count", day_count],
+        also=["count(*) AS row_count", f"bit_count({_DAY_BITS}) AS day_count"],
         month_start=F.trunc("usage_day", "month"),
     )
 
 
+def reported_days(measurements: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per series and month, the days with any row as ``day_bits``: bit 1 is the first day.
+
+    This shuffles a row for each month where a list of distinct days would shuffle thirty.
+    """
+    days = measurements.withColumn("usage_day", calendar.day_of())
+    return aggregate(
+        days.withColumn("month_start", F.trunc("usage_day", "month")),
+        [*SERIES, "month_start"],
+        f"{_DAY_BITS} AS day_bits",
+    )
+
+
 def month_end_summaries(measurements: DataFrame, calendar: Calendar) -> DataFrame:
     """One measurement per series and month that stands for all its complete rows."""
     return (

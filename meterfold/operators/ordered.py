@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterfold.functions.instants import seconds_between
+from meterfold.functions.instants import epoch_micros
 from meterfold.operators.relational import aggregate
 
 # The block number of rows whose group is not cut.
@@ -132,9 +132,6 @@ def _bucket(keys: Sequence[str], count: int) -> Column:
 
 def _position(rows: DataFrame, order: str) -> Column:
     """A double that never falls as ``order`` rises, with null first and NaN last."""
-    if dict(rows.dtypes)[order] == "timestamp_ntz":
-        number = seconds_between("TIMESTAMP_NTZ '1970-01-01'", order)
-    else:
-        number = F.col(order)
+    number = epoch_micros(order) if dict(rows.dtypes)[order] == "timestamp_ntz" else F.col(order)
     known = F.nanvl(number.cast("double"), F.lit(math.inf))
     return F.coalesce(known, F.lit(-math.inf)).alias("position")

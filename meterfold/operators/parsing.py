@@ -5,18 +5,19 @@ and a one-word reason otherwise, and the line's fields, which are null where the
 ``accepted`` drops the bad lines, and a ``Quarantine`` keeps them or fails on them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from meterfold.functions.fields import (
     comma_fields,
+    has_line_break,
     parse_double,
     parse_integer,
     trimmed,
-    tuple_fields,
     tuple_line,
+    without_parentheses,
 )
 from meterfold.functions.instants import from_epoch_millis
 from meterfold.schemas import MEASUREMENT_KEY, MEASURES, ROLLUP_MEASURES, SERIES, TAG
@@ -27,9 +28,9 @@ TAG_FIELDS = (*SERIES, *TAG)
 ROLLUP_FIELDS = (*TAG, *ROLLUP_MEASURES)
 ROLLUP_TEXT_FIELDS = (*TAG, "sum_text", "min_text", "max_text", "count_text")
 
-_DOUBLES = ("sum_value", "min_value", "max_value")
+_DOUBLES = dict.fromkeys(("sum_value", "min_value", "max_value"), parse_double)
 _BAD_DOUBLE = " OR ".join(f"{name} IS NULL" for name in _DOUBLES)
-_LINE_BREAK = rf"concat({', '.join(TAG_FIELDS)}) RLIKE r'[\r\n]'"
+_LINE_BREAK = " OR ".join(map(has_line_break, TAG_FIELDS))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -47,17 +48,13 @@ def parse_measurement_lines(lines: DataFrame) -> DataFrame:
 
     The problem is the first of ``fields``, ``time``, ``number`` and ``count`` that applies.
     """
-    typed = (
-        _with_fields(lines, comma_fields("line_text"), MEASUREMENT_FIELDS)
-        .withColumns(
-            {
-                "measured_at": parse_integer("measured_at"),
-                "reading_count": parse_integer("reading_count", "INT"),
-                **{name: parse_double(name) for name in _DOUBLES},
-            }
-        )
-        .withColumn("measured_at", from_epoch_millis("measured_at"))
-    )
+    typed = _named(
+        _split(lines),
+        MEASUREMENT_FIELDS,
+        measured_at=parse_integer,
+        reading_count=partial(parse_integer, sql_type="INT"),
+        **_DOUBLES,
+    ).withColumn("measured_at", from_epoch_millis("measured_at"))
     checks = {
         "time": "measured_at IS NULL",
         "number": _BAD_DOUBLE,
@@ -72,40 +69,38 @@ def parse_tag_lines(lines: DataFrame) -> DataFrame:
     Besides short lines (``fields``) this rejects what the stored form could not give back: a
     value that is empty or only parentheses (``value``) and CR or LF in a field (``line_break``).
     """
-    named = _with_fields(lines, F.split("line_text", ","), TAG_FIELDS)
-    checks = {"value": "replace(replace(tag_value, '('), ')') = ''", "line_break": _LINE_BREAK}
+    named = _named(lines.selectExpr("*", "split(line_text, ',') AS fields"), TAG_FIELDS)
+    checks = {"value": f"{without_parentheses('tag_value')} = ''", "line_break": _LINE_BREAK}
     return _checked(named, lines.columns, TAG_FIELDS, checks)
 
 
 def parse_stored_tag_lines(lines: DataFrame) -> DataFrame:
     """Parse ``(source,channel,key,value)``; the problems are ``fields`` and ``line_break``."""
-    named = _with_fields(lines, tuple_fields("line_text"), TAG_FIELDS)
+    named = _named(_split_tuples(lines), TAG_FIELDS)
     return _checked(named, lines.columns, TAG_FIELDS, {"line_break": _LINE_BREAK})
 
 
 def split_rollup_lines(lines: DataFrame) -> DataFrame:
     """Split ``(key,value,sum,min,max,count)``, leaving the numbers as they were written."""
-    named = _with_fields(lines, tuple_fields("line_text"), ROLLUP_TEXT_FIELDS)
+    named = _named(_split_tuples(lines), ROLLUP_TEXT_FIELDS)
     return _checked(named, lines.columns, ROLLUP_TEXT_FIELDS, {})
 
 
 def parse_rollup_lines(lines: DataFrame) -> DataFrame:
     """Parse ``(key,value,sum,min,max,count)``; problems are ``fields``, ``number``, ``count``."""
-    typed = _with_fields(lines, tuple_fields("line_text"), ROLLUP_FIELDS).withColumns(
-        {"counter": parse_integer("counter"), **{name: parse_double(name) for name in _DOUBLES}}
-    )
+    typed = _named(_split_tuples(lines), ROLLUP_FIELDS, counter=parse_integer, **_DOUBLES)
     checks = {"number": _BAD_DOUBLE, "count": "counter IS NULL"}
     return _checked(typed, lines.columns, ROLLUP_FIELDS, checks)
 
 
 def stored_tag_lines(tags: DataFrame) -> DataFrame:
     """Tags as the tuple lines in which they are stored."""
-    return tags.select(tuple_line(*TAG_FIELDS).alias("line_text"))
+    return tags.selectExpr(f"{tuple_line(*TAG_FIELDS)} AS line_text")
 
 
 def rollup_lines(rollup: DataFrame) -> DataFrame:
     """Rollup rows as tuple lines, each beside the ``window_end`` that names its folder."""
-    return rollup.select("window_end", tuple_line(*ROLLUP_FIELDS).alias("line_text"))
+    return rollup.selectExpr("window_end", f"{tuple_line(*ROLLUP_FIELDS)} AS line_text")
 
 
 def tags_in_stored_lines(lines: DataFrame) -> DataFrame:
@@ -118,11 +113,21 @@ def tags_after_storage(export: DataFrame) -> DataFrame:
     return tags_in_stored_lines(stored_tag_lines(accepted(parse_tag_lines(export))))
 
 
-def _with_fields(lines: DataFrame, fields: Column, names: Sequence[str]) -> DataFrame:
-    """Add the array ``fields`` and a trimmed column for each of its leading items."""
-    return lines.withColumn("fields", fields).withColumns(
-        {name: trimmed(f"get(fields, {index})") for index, name in enumerate(names)}
+def _split(lines: DataFrame, text: str = "line_text") -> DataFrame:
+    return lines.selectExpr("*", f"{comma_fields(text)} AS fields")
+
+
+def _split_tuples(lines: DataFrame) -> DataFrame:
+    return _split(lines.selectExpr("*", f"{without_parentheses('line_text')} AS bare"), "bare")
+
+
+def _named(split: DataFrame, names: Sequence[str], **readers: Callable[[str], str]) -> DataFrame:
+    """Add a column for each leading item of ``fields``: trimmed text unless it has a reader."""
+    columns = (
+        f"{readers.get(name, trimmed)(f'get(fields, {index})')} AS {name}"
+        for index, name in enumerate(names)
     )
+    return split.selectExpr("*", *columns)
 
 
 def _checked(

@@ -9,7 +9,7 @@ from meterfold.functions.measures import is_finite
 from meterfold.operators.ordered import OrderedGroups
 from meterfold.operators.relational import aggregate, spread_join, top_per_group
 from meterfold.operators.rollup import with_tags
-from meterfold.operators.usage import series_totals, values_of_key
+from meterfold.operators.usage import day_total_parts, series_totals, values_of_key
 from meterfold.schemas import SERIES, TAG
 from meterfold.scope import Scope
 from meterfold.sources.scratch import materialize
@@ -60,17 +60,13 @@ def top_sources(
 
 def peaks(measurements: DataFrame, tags: DataFrame, scope: Scope) -> DataFrame:
     """Per tag, the row behind its maximum and its day of greatest use; the earliest on ties."""
-    rows = (
-        scope.select(measurements)
-        .where(is_finite("sum_value", "max_value"))
-        .withColumn("usage_day", scope.calendar.day_of())
-    )
+    rows = scope.select(measurements).where(is_finite("sum_value", "max_value"))
     series_peaks = aggregate(
         rows, SERIES, "min(struct(-max_value, measured_at, source_id, max_value)) AS peak"
     )
     tag_peaks = aggregate(with_tags(series_peaks, tags), TAG, "min(peak) AS peak")
 
-    series_days = aggregate(rows, [*SERIES, "usage_day"], "sum(sum_value) AS total")
+    series_days = day_total_parts(rows, scope.calendar)
     tag_days = aggregate(
         with_tags(series_days, tags), [*TAG, "usage_day"], "sum(total * copies) AS total"
     )

@@ -38,12 +38,12 @@ def spread_join(
 
     Spark splits a skewed partition only if both sides come straight from a shuffle. A side that
     was just grouped by the join keys does not, and its hot key would stay in one task. Joining on
-    a hash of the keys as well gives that side a shuffle of its own. Small sides are still
-    broadcast, after Spark has checked their size.
+    a hash of the keys as well gives that side a shuffle of its own, and a number sorts faster than
+    text. Small sides are still broadcast, after Spark has checked their size.
     """
     key_hash = f"hash({', '.join(keys)}) AS key_hash"
     return (
         left.selectExpr("*", key_hash)
-        .join(right.selectExpr("*", key_hash), [*keys, "key_hash"], how)
+        .join(right.selectExpr("*", key_hash), ["key_hash", *keys], how)
         .drop("key_hash")
     )

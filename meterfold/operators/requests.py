@@ -1,25 +1,25 @@
 """Rollups driven by a table of requests, each with its own granularity, channel and bounds."""
 
+from collections.abc import Callable
 from datetime import MAXYEAR, MINYEAR, UTC
 
 from pyspark.sql import DataFrame
 
 from meterfold.functions.instants import (
+    DAY_MICROS,
     instant_label,
+    micros_between,
     parse_instant,
     parse_offset_minutes,
-    seconds_between,
 )
 from meterfold.operators.parsing import accepted
-from meterfold.operators.relational import aggregate
+from meterfold.operators.relational import aggregate, spread_join
 from meterfold.operators.rollup import MERGE, as_summaries, per_tag
 from meterfold.periods import Period
-from meterfold.schemas import ROLLUP_MEASURES, SERIES, TAG
+from meterfold.schemas import ROLLUP_MEASURES, TAG
+from meterfold.sources.scratch import materialize
 
-_DAY_SECONDS = 24 * 3600
-
-# The number of the window that holds the instant ``elapsed`` seconds after the request's start.
-_WINDOW_NO = f"if(granularity = 'day', int(ceil(elapsed / {_DAY_SECONDS})), 1)"
+_SPAN = ["channel", "opens_at", "closes_at"]
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -60,42 +60,56 @@ def request_windows(checked: DataFrame) -> DataFrame:
     A month request is one window. A day request is cut into 24 hours from its start on, and its
     last window may reach beyond its end.
     """
-    numbers = f"explode(if(problem IS NULL, sequence(1, {_WINDOW_NO}), array(0))) AS window_no"
-    numbered = checked.withColumn("elapsed", seconds_between("start_at", "end_at")).selectExpr(
-        "*", numbers
-    )
-    return _with_labels(numbered).select(
+    return _windows(checked).select(
         "request_id", "window_no", "window_start", "window_end", "problem"
     )
 
 
 def requested_rollups(checked: DataFrame, measurements: DataFrame, tags: DataFrame) -> DataFrame:
-    """The rollups of all valid requests, from one pass over the measurements.
+    """The rollups of all valid requests. A day request takes only rows at the end of a window.
+
+    A window is rolled up once, however many requests ask for it.
+    """
+    windows = materialize(_windows(checked).where("problem IS NULL AND closes_at <= end_at"))
+    rows = as_summaries(measurements)
+
+    def answered(granularity: str, summarize: Callable[..., DataFrame]) -> DataFrame:
+        wanted = windows.where(f"granularity = '{granularity}'")
+        summaries = summarize(rows, wanted.select(*_SPAN).distinct())
+        return spread_join(per_tag(summaries, tags, "opens_at", "closes_at"), wanted, _SPAN).select(
+            "request_id", "window_start", "window_end", *TAG, *ROLLUP_MEASURES
+        )
+
+    return answered("day", _rows_closing).union(answered("month", _series_within))
 
-    Requests are listed under each month that they touch, which turns the search for a row's
-    requests into an equi-join. A day request takes only rows exactly at the end of a window.
+
+def _rows_closing(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows that are stamped with the end of a span; a series has at most one per span."""
+    stamped = rows.withColumnRenamed("measured_at", "closes_at")
+    return spread_join(stamped, spans, ["channel", "closes_at"])
+
+
+def _series_within(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """One summary per series and span.
+
+    Spans are listed under each month that they touch, which makes this an equi-join.
     """
-    valid = accepted(checked)
-    months = "sequence(trunc(date(start_at), 'month'), date(end_at), INTERVAL 1 MONTH)"
-    by_month = valid.selectExpr("*", f"explode({months}) AS month")
+    months = "sequence(trunc(date(opens_at), 'month'), date(closes_at), INTERVAL 1 MONTH)"
     matched = (
-        as_summaries(measurements)
-        .selectExpr("*", "trunc(date(measured_at), 'month') AS month")
-        .join(by_month, ["channel", "month"])
-        .where("measured_at > start_at AND measured_at <= end_at")
-        .withColumn("elapsed", seconds_between("start_at", "measured_at"))
-        .where(f"granularity = 'month' OR mod(elapsed, {_DAY_SECONDS}) = 0")
-        .selectExpr("*", f"{_WINDOW_NO} AS window_no")
-    )
-    summaries = aggregate(matched, [*SERIES, "request_id", "window_no"], *MERGE)
-    rollup = per_tag(summaries, tags, "request_id", "window_no")
-    return _with_labels(rollup.join(valid, ["request_id", "channel"])).select(
-        "request_id", "window_start", "window_end", *TAG, *ROLLUP_MEASURES
+        rows.selectExpr("*", "trunc(date(measured_at), 'month') AS month")
+        .join(spans.selectExpr("*", f"explode({months}) AS month"), ["channel", "month"])
+        .where("measured_at > opens_at AND measured_at <= closes_at")
     )
+    return aggregate(matched, ["source_id", *_SPAN], *MERGE)
 
 
-def _with_labels(windows: DataFrame) -> DataFrame:
-    bounds = windows.selectExpr(
+def _windows(checked: DataFrame) -> DataFrame:
+    """Each request once per window, with the window's number, instants and labels."""
+    count = f"if(granularity = 'day', int((length - 1) DIV {DAY_MICROS}) + 1, 1)"
+    numbered = checked.withColumn("length", micros_between("start_at", "end_at")).selectExpr(
+        "*", f"explode(if(problem IS NULL, sequence(1, {count}), array(0))) AS window_no"
+    )
+    bounds = numbered.selectExpr(
         "*",
         "if(window_no > 0, start_at + INTERVAL 24 HOURS * (window_no - 1), NULL) AS opens_at",
         """CASE WHEN window_no = 0 THEN NULL WHEN granularity = 'month' THEN end_at

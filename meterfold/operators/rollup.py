@@ -1,7 +1,7 @@
 """The core: merge measurement summaries per series, join them to tags and merge again per tag.
 
-Both sides shrink before they meet. A source that floods the table becomes one row per window, and
-a tag row that is repeated becomes one row with a weight. The last merge is a partial aggregate,
+Both sides shrink before they meet. A source that floods the table becomes a few rows per window,
+and a tag row that is repeated becomes one row with a weight. The last merge is a partial aggregate,
 so a tag that most sources carry sends one row per task through the shuffle.
 
 NaN ranks above every number and carries into sums, and counters have 64 bits.
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterfold.functions.instants import HOUR_MICROS, epoch_micros
 from meterfold.functions.measures import is_complete
 from meterfold.operators.relational import aggregate, spread_join
 from meterfold.periods import Calendar, Period
@@ -40,6 +41,23 @@ def per_series(
     return aggregate(rows, [*SERIES, *windows], *MERGE, *also)
 
 
+def merge_floods(rows: DataFrame, day: str, *merges: str) -> DataFrame:
+    """Cut each series' day down to at most a row per hour and one more, by SQL aggregates.
+
+    Most series send one row a day, on the hour, and merging those would shuffle the whole table
+    to save nothing. Only rows off the hour are merged, which is where a gateway's flood lies.
+    """
+    on_the_hour = epoch_micros("measured_at") % HOUR_MICROS == 0
+    merged = aggregate(rows.where(~on_the_hour), [*SERIES, day], *merges)
+    return rows.where(on_the_hour).select(*merged.columns).union(merged)
+
+
+def day_parts(measurements: DataFrame, day: Column) -> DataFrame:
+    """A few summaries per series and ``usage_day`` that add up to the series' day."""
+    rows = as_summaries(measurements).withColumn("usage_day", day)
+    return merge_floods(rows, "usage_day", *MERGE)
+
+
 def with_tags(series_rows: DataFrame, tags: DataFrame) -> DataFrame:
     """Each row once per distinct tag of its series; ``copies`` says how often the tag is listed.
 
@@ -58,87 +76,61 @@ def per_tag(
 
 
 def day_rollup(
-    measurements: DataFrame, tags: DataFrame, calendar: Calendar, *, exact: bool = True
+    measurements: DataFrame, tags: DataFrame, calendar: Calendar, *, also: Sequence[str] = ()
 ) -> DataFrame:
-    """Roll up per tag, channel and ``usage_day``, all days in one pass.
+    """Roll up the rows stamped exactly at a day's end, per tag, channel and ``usage_day``.
 
-    With ``exact``, a day consists of the rows stamped exactly at its end; there is at most one of
-    them per series. Otherwise every row counts for the day in which it falls.
+    A series has at most one such row per day, so even a gateway is no hot key in the join.
     """
-    if exact:
-        at_day_end = as_summaries(measurements).where(calendar.closes_day())
-        summaries = at_day_end.withColumn("usage_day", calendar.day_of())
-    else:
-        summaries = per_series(measurements, usage_day=calendar.day_of())
-    return per_tag(summaries, tags, "usage_day")
+    at_day_end = as_summaries(measurements).where(calendar.closes_day())
+    summaries = at_day_end.withColumn("usage_day", calendar.day_of())
+    return per_tag(summaries, tags, "usage_day", also=also)
+
+
+def interval_day_rollup(measurements: DataFrame, tags: DataFrame, calendar: Calendar) -> DataFrame:
+    """Like ``day_rollup``, but every row counts for the day in which it falls."""
+    return per_tag(day_parts(measurements, calendar.day_of()), tags, "usage_day")
 
 
 def day_consolidations(
     measurements: DataFrame, tags: DataFrame, scope: Scope, *, exact: bool = True
 ) -> DataFrame:
-    """The scope's day rollups as rows of the consolidation table."""
-    rollup = day_rollup(scope.select(measurements), tags, scope.calendar, exact=exact)
-    return _consolidations(rollup, _day_window(scope.calendar))
+    """The scope's day rollups, ``exact`` or by interval, as rows of the consolidation table."""
+    roll_up = day_rollup if exact else interval_day_rollup
+    days = roll_up(scope.select(measurements), tags, scope.calendar)
+    return _consolidations(days, _day_window(scope.calendar))
 
 
 def month_consolidations(measurements: DataFrame, tags: DataFrame, scope: Scope) -> DataFrame:
     """The rollup of the scope's whole period, at any time of day, as consolidation rows."""
-    rollup = per_tag(per_series(scope.select(measurements)), tags)
-    return _consolidations(rollup, _period_window(scope.period))
+    month = per_tag(per_series(scope.select(measurements)), tags)
+    return _consolidations(month, _period_window(scope.period))
 
 
 def scope_consolidations(
     measurements: DataFrame, tags: DataFrame, scope: Scope, *, flags: Sequence[str] = ()
 ) -> DataFrame:
-    """``day_consolidations`` and ``month_consolidations`` from one scan and one join.
+    """The rows of both ``day_consolidations`` and ``month_consolidations``.
 
     Each boolean column in ``flags`` is passed on, true if it is for any row of the group.
     """
-    month = _period_window(scope.period)
-    return _days_and_months(scope.select(measurements), tags, scope.calendar, month, flags)
+    rows, also = scope.select(measurements), [f"bool_or({name}) AS {name}" for name in flags]
+    days = day_rollup(rows, tags, scope.calendar, also=also)
+    month = per_tag(per_series(rows, also=also), tags, also=also)
+    return _consolidations(days, _day_window(scope.calendar), *flags).union(
+        _consolidations(month, _period_window(scope.period), *flags)
+    )
 
 
 def history_consolidations(
     measurements: DataFrame, tags: DataFrame, calendar: Calendar
 ) -> DataFrame:
     """Day and month consolidations of every channel and calendar month."""
-    month = {
-        "granularity": F.lit("month"),
-        "window_start": calendar.opening_label("month_start"),
-        "window_end": calendar.opening_label("add_months(month_start, 1)"),
-    }
-    return _days_and_months(measurements, tags, calendar, month, month_start=calendar.month_of())
-
-
-def _days_and_months(
-    measurements: DataFrame,
-    tags: DataFrame,
-    calendar: Calendar,
-    month_window: dict[str, Column],
-    flags: Sequence[str] = (),
-    **months: Column,
-) -> DataFrame:
-    """Roll up slices of a month, then report each day slice alone and all slices together.
-
-    The rows that are off the day boundary form one slice with a null ``usage_day``.
-    """
-    also = [f"bool_or({name}) AS {name}" for name in flags]
-    exact_day = F.when(calendar.closes_day(), calendar.day_of())
-    summaries = per_series(measurements, also=also, usage_day=exact_day, **months)
-    slices = per_tag(summaries, tags, "usage_day", *months, also=also)
-    counted_for = "explode(if(usage_day IS NULL, array(NULL), array(usage_day, NULL)))"
-    merged = aggregate(
-        slices.withColumn("usage_day", F.expr(counted_for)),
-        [*TAG, "channel", "usage_day", *months],
-        *MERGE,
-        *also,
+    days = day_rollup(measurements, tags, calendar)
+    months = per_tag(per_series(measurements, month_start=calendar.month_of()), tags, "month_start")
+    return _consolidations(days, _day_window(calendar)).union(
+        _consolidations(months, _month_window(calendar))
     )
-    is_month = F.expr("usage_day IS NULL")
-    window = {
-        name: F.when(is_month, month_window[name]).otherwise(of_day)
-        for name, of_day in _day_window(calendar).items()
-    }
-    return _consolidations(merged, window, *flags)
 
 
 def _day_window(calendar: Calendar) -> dict[str, Column]:
@@ -149,6 +141,14 @@ def _day_window(calendar: Calendar) -> dict[str, Column]:
     }
 
 
+def _month_window(calendar: Calendar) -> dict[str, Column]:
+    return {
+        "granularity": F.lit("month"),
+        "window_start": calendar.opening_label("month_start"),
+        "window_end": calendar.opening_label("add_months(month_start, 1)"),
+    }
+
+
 def _period_window(period: Period) -> dict[str, Column]:
     start, end = period.labels
     return {"granularity": F.lit("month"), "window_start": F.lit(start), "window_end": F.lit(end)}

@@ -1,7 +1,5 @@
 """Patterns within a single series: gaps, stuck values, outliers and changes of level."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from meterfold.operators.relational import aggregate
 from meterfold.operators.usage import day_totals
 from meterfold.periods import Calendar
 from meterfold.schemas import SERIES
+from meterfold.sources.scratch import materialize
 
 _OF_SERIES = f"PARTITION BY {', '.join(SERIES)}"
 
@@ -44,41 +43,67 @@ def stuck_runs(measurements: DataFrame, min_rows: int = 5) -> DataFrame:
 
     A hot series is searched block by block, and the runs that touch a cut are joined afterwards.
     """
+    if min_rows < 2:
+        raise ValueError("a run has at least two rows")
     rows = measurements.select(
         *SERIES, "measured_at", F.when(is_finite("sum_value"), F.col("sum_value")).alias("value")
     )
     groups = OrderedGroups.of(rows, SERIES, "measured_at")
-    pieces = groups.with_blocks(rows).selectExpr(
-        "*", "measured_at AS first_at", "measured_at AS last_at", "1L AS row_count"
-    )
-    runs = _join_pieces(pieces, [*SERIES, "block"], "value <=> lag(value) {over}")
+    is_long = f"row_count >= {min_rows:d}"
+    runs = _runs_in_blocks(groups.with_blocks(rows)).where(f"{is_long} OR at_cut")
     if groups.cuts:
-        at_cut = f"block != {WHOLE} AND at_edge"
-        # Two runs of one block never join, even if all the runs between them are left out here.
-        continues = "value <=> lag(value) {over} AND block != lag(block) {over}"
-        across = _join_pieces(runs.where(at_cut), SERIES, continues)
-        runs = runs.where(f"NOT ({at_cut})").drop("block").unionByName(across)
-    return runs.where(f"value IS NOT NULL AND row_count >= {min_rows:d}").selectExpr(
+        runs = materialize(runs)
+        across = _joined_across_cuts(runs.where("at_cut"))
+        runs = runs.where("NOT at_cut").select(*across.columns).union(across)
+    return runs.where(f"value IS NOT NULL AND {is_long}").selectExpr(
         *SERIES, "first_at", "last_at", "row_count", "value AS stuck_value"
     )
 
 
-def _join_pieces(pieces: DataFrame, keys: Sequence[str], continues: str) -> DataFrame:
-    """Merge each piece of a run that ``continues`` the piece before it."""
-    over = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY first_at)"
-    numbered = pieces.selectExpr(
+def _runs_in_blocks(blocked: DataFrame) -> DataFrame:
+    """The runs of equal values in each block; ``at_cut`` marks those that may go on beyond it.
+
+    Only the first and the last row of a run are kept, and the first looks ahead to the last. Most
+    rows are a run of their own, and these are dropped at once unless they lie at a block's edge.
+    """
+    over = f"OVER ({_OF_SERIES}, block ORDER BY measured_at)"
+    edges = blocked.selectExpr(
         "*",
-        f"if({continues.format(over=over)}, 0, 1) AS starts",
-        f"lag(first_at) {over} IS NULL OR lead(first_at) {over} IS NULL AS is_outermost",
-    ).selectExpr("*", f"sum(starts) {over} AS run_no")
+        f"bigint(row_number() {over}) AS row_no",
+        f"(value = lag(value) {over}) IS NOT TRUE AS opens_run",
+        f"(value = lead(value) {over}) IS NOT TRUE AS closes_run",
+        f"lead(measured_at) {over} IS NULL AS closes_block",
+    ).where("opens_run != closes_run OR row_no = 1 OR closes_block")
+
+    def at_close(column: str) -> str:
+        return f"if(closes_run, {column}, lead({column}) {over})"
+
+    return edges.selectExpr(
+        *SERIES,
+        "block",
+        "value",
+        "opens_run",
+        "measured_at AS first_at",
+        f"{at_close('measured_at')} AS last_at",
+        f"{at_close('row_no')} - row_no + 1 AS row_count",
+        f"block != {WHOLE} AND (row_no = 1 OR {at_close('closes_block')}) AS at_cut",
+    ).where("opens_run")
+
+
+def _joined_across_cuts(pieces: DataFrame) -> DataFrame:
+    """Merge the last run of each block with the first run of the next if they have one value."""
+    over = f"OVER ({_OF_SERIES} ORDER BY first_at)"
+    continues = f"value = lag(value) {over} AND block != lag(block) {over}"
+    numbered = pieces.selectExpr("*", f"if({continues}, 0, 1) AS starts").selectExpr(
+        "*", f"sum(starts) {over} AS run_no"
+    )
     return aggregate(
         numbered,
-        [*keys, "run_no"],
+        [*SERIES, "run_no"],
         "min(first_at) AS first_at",
         "max(last_at) AS last_at",
         "sum(row_count) AS row_count",
         "min(value) AS value",
-        "bool_or(is_outermost) AS at_edge",
     ).drop("run_no")
 
 

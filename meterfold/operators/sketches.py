@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterfold.functions.fields import trimmed
+from meterfold.operators.measurements import reported_days
 from meterfold.operators.relational import aggregate
 from meterfold.operators.rollup import with_tags
 from meterfold.operators.usage import finite_use
@@ -22,13 +23,26 @@ _MERGE_GROUPS = 64
 
 
 def source_day_sketches(measurements: DataFrame, tags: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per tag, channel and day, a HyperLogLog sketch of the ``sources`` that sent any row."""
-    active = measurements.select(*SERIES, calendar.day_of().alias("usage_day")).distinct()
-    return aggregate(
-        with_tags(active, tags),
-        [*TAG, "channel", "usage_day"],
-        # The sketch skips empty text, so it is given a hash of the id.
-        f"hll_sketch_agg(xxhash64(source_id), {_HLL_PRECISION}) AS sources",
+    """Per tag, channel and day, a HyperLogLog sketch of the ``sources`` that sent any row.
+
+    A series meets its tags once per month, and that one row feeds the sketches of all its days.
+    """
+    # The sketch skips empty text, so it is given a hash of the id.
+    months = reported_days(measurements, calendar).selectExpr("*", "xxhash64(source_id) AS item")
+    sketches = ", ".join(
+        f"hll_sketch_agg(if(getbit(day_bits, {day}) = 1, item, NULL), {_HLL_PRECISION})"
+        for day in range(1, 32)
+    )
+    per_month = aggregate(
+        with_tags(months, tags),
+        [*TAG, "channel", "month_start"],
+        "bit_or(day_bits) AS day_bits",
+        f"array({sketches}) AS sketches",
+    )
+    return (
+        per_month.selectExpr("*", "posexplode(sketches) AS (days_in, sources)")
+        .where("getbit(day_bits, days_in + 1) = 1")
+        .selectExpr(*TAG, "channel", "date_add(month_start, days_in) AS usage_day", "sources")
     )
 
 
@@ -74,11 +88,8 @@ def chatty_sources(lines: DataFrame, min_share: float = 0.0045) -> DataFrame:
     Each task keeps a frequent-items sketch. They are merged in two steps so that no task has to
     read the sketches of all others.
     """
-    sources = (
-        lines.where("contains(line_text, ',')")
-        .selectExpr("substring_index(line_text, ',', 1) AS source_id")
-        .withColumn("source_id", trimmed("source_id"))
-    )
+    first_field = trimmed("substring_index(line_text, ',', 1)")
+    sources = lines.where("contains(line_text, ',')").selectExpr(f"{first_field} AS source_id")
     partial = aggregate(
         sources.selectExpr("*", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group"),
         ["merge_group"],

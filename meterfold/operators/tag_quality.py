@@ -5,13 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterfold.functions.fields import trimmed
+from meterfold.functions.fields import trimmed, without_parentheses
 from meterfold.functions.spelling import folded
 from meterfold.operators.parsing import TAG_FIELDS, parse_tag_lines
 from meterfold.operators.relational import aggregate, spread_join
 from meterfold.operators.usage import series_totals
 from meterfold.periods import Period
 from meterfold.schemas import SERIES, TAG
+from meterfold.sources.scratch import materialize
 
 _TEXT_AFTER_FOURTH_FIELD = r"\A(?:[^,]*+,){4}[\x00-\x20,]*+[^\x00-\x20,]"
 
@@ -21,11 +22,11 @@ def storage_losses(export: DataFrame) -> DataFrame:
     loss = f"""CASE WHEN problem IS NOT NULL THEN 'rejected'
                     WHEN line_text RLIKE r'{_TEXT_AFTER_FOURTH_FIELD}' THEN 'cut'
                     WHEN concat({", ".join(TAG_FIELDS)}) RLIKE '[()]' THEN 'parentheses' END"""
+    value_read = trimmed(without_parentheses("tag_value"))
     return (
         parse_tag_lines(export)
-        .selectExpr("line_id", f"{loss} AS loss", "translate(tag_value, '()', '') AS value_read")
+        .selectExpr("line_id", f"{loss} AS loss", f"{value_read} AS value_read")
         .where("loss IS NOT NULL")
-        .withColumn("value_read", trimmed("value_read"))
     )
 
 
@@ -58,7 +59,7 @@ def coverage(measurements: DataFrame, tags: DataFrame) -> DataFrame:
     What a key leaves out is the channel's total minus what it covers. So that a small difference
     of large sums stays accurate, totals are added as decimals, with the rest kept as a double.
     """
-    totals = (
+    totals = materialize(
         series_totals(measurements)
         .selectExpr("*", "coalesce(try_cast(total AS DECIMAL(26, 9)), 0) AS exact")
         .selectExpr("*", "total - double(exact) AS rest")
@@ -112,7 +113,7 @@ def unmatched_series(measurements: DataFrame, tags: DataFrame, period: Period) -
 def conflicts(tags: DataFrame) -> DataFrame:
     """The series with several values for a key, and the one of them that most sources carry."""
     series_key, channel_tag = [*SERIES, "tag_key"], ["channel", *TAG]
-    distinct = tags.distinct()
+    distinct = materialize(tags.distinct())
     disputed = aggregate(distinct, series_key, "count(*) AS value_count").where("value_count > 1")
     popularity = aggregate(distinct, channel_tag, "count(*) AS sources")
     return aggregate(
@@ -126,9 +127,13 @@ def conflicts(tags: DataFrame) -> DataFrame:
 def spelling_variants(tags: DataFrame) -> DataFrame:
     """Map tags that differ only in case, blanks or Unicode form to their commonest spelling."""
     family = ["folded_key", "folded_value"]
-    spellings = aggregate(
+    counted = aggregate(
         tags.where("tag_value IS NOT NULL"), TAG, "count(DISTINCT source_id) AS source_count"
-    ).withColumns({"folded_key": folded("tag_key"), "folded_value": folded("tag_value")})
+    )
+    # Written down so that each distinct spelling is folded once, and no tag row is.
+    spellings = materialize(
+        counted.withColumns({"folded_key": folded("tag_key"), "folded_value": folded("tag_value")})
+    )
     families = aggregate(
         spellings,
         family,

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from meterfold.functions.measures import mean_reading
 from meterfold.operators.relational import aggregate
-from meterfold.operators.rollup import MERGE, day_rollup, per_series, per_tag, with_tags
+from meterfold.operators.rollup import (
+    MERGE,
+    day_parts,
+    interval_day_rollup,
+    per_series,
+    per_tag,
+    with_tags,
+)
 from meterfold.periods import Calendar
 from meterfold.schemas import ROLLUP_MEASURES, TAG
 from meterfold.scope import Scope
@@ -24,7 +31,8 @@ def local_day_rollup(measurements: DataFrame, tags: DataFrame, zone: str) -> Dat
     local_day = F.convert_timezone(utc, local, last_moment).cast("date")
     length = opening("date_add(local_day, 1)") - opening("local_day")
     return (
-        per_tag(per_series(measurements, local_day=local_day), tags, "local_day")
+        per_tag(day_parts(measurements, local_day), tags, "usage_day")
+        .withColumnRenamed("usage_day", "local_day")
         .withColumn("day_hours", length.cast("interval hour").cast("int"))
         .select("local_day", *TAG, "channel", "day_hours", *ROLLUP_MEASURES)
     )
@@ -46,7 +54,7 @@ def trailing_rollup(
 
     Days are rolled up first, so only tag rows and not measurements are repeated per window.
     """
-    windows = day_rollup(measurements, tags, calendar, exact=False).selectExpr(
+    windows = interval_day_rollup(measurements, tags, calendar).selectExpr(
         "*", f"explode(sequence(usage_day, date_add(usage_day, {days - 1:d}))) AS last_day"
     )
     return aggregate(windows, [*TAG, "channel", "last_day"], *MERGE, "int(count(*)) AS day_count")
@@ -54,7 +62,7 @@ def trailing_rollup(
 
 def period_to_date(measurements: DataFrame, tags: DataFrame, scope: Scope) -> DataFrame:
     """Each tag's running rollup for every ``through_day`` from its first data to the last day."""
-    days = day_rollup(scope.select(measurements), tags, scope.calendar, exact=False)
+    days = interval_day_rollup(scope.select(measurements), tags, scope.calendar)
     so_far = f"OVER (PARTITION BY {', '.join(TAG)} ORDER BY usage_day)"
     running = days.selectExpr(
         *TAG,
@@ -74,7 +82,7 @@ def channel_pivot(
 ) -> DataFrame:
     """One row per tag and day with a sum per channel; ``columns`` maps channels to their names."""
     wanted = F.col("channel").isin(list(columns))
-    summaries = per_series(measurements.where(wanted), usage_day=calendar.day_of())
+    summaries = day_parts(measurements.where(wanted), calendar.day_of())
     weighted = F.expr("sum_value * copies")
     sums = [
         F.sum(F.when(F.col("channel") == channel, weighted)).alias(name)

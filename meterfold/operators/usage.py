@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterfold.functions.measures import is_finite
 from meterfold.operators.relational import aggregate
+from meterfold.operators.rollup import merge_floods
 from meterfold.periods import Calendar
 from meterfold.schemas import SERIES
 
@@ -38,6 +39,13 @@ def day_totals(
     return aggregate(rows, [*SERIES, "usage_day"], f"{total} AS total")
 
 
+def day_total_parts(measurements: DataFrame, calendar: Calendar) -> DataFrame:
+    """A cheaper ``day_totals`` for sums over sources: a day's total may come in a few parts."""
+    rows = finite_use(measurements).withColumn("usage_day", calendar.day_of())
+    totals = rows.withColumnRenamed("sum_value", "total")
+    return merge_floods(totals, "usage_day", "sum(total) AS total")
+
+
 def tags_of_key(tags: DataFrame, key: str) -> DataFrame:
     """The tag rows of one key that have a value, repeats included."""
     return tags.where(F.col("tag_key") == key).where("tag_value IS NOT NULL")

@@ -12,6 +12,8 @@ from datetime import UTC, date, datetime, time, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterfold.functions.instants import DAY_MICROS, micros_between
+
 DAY = timedelta(days=1)
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -71,8 +73,8 @@ class Calendar:
 
     def closes_day(self, instant: str = "measured_at") -> Column:
         """Whether an instant is exactly the end of a day."""
-        shifted = f"{instant} + {_interval_sql(self._shift)}"
-        return F.expr(f"{shifted} - CAST({shifted} AS DATE) = INTERVAL 0 SECONDS")
+        any_day_end = _instant_sql(self.closing(date(2000, 1, 1)))
+        return micros_between(any_day_end, instant) % DAY_MICROS == 0
 
     def opening_instant(self, day: str) -> Column:
         """The instant that opens a day, in UTC."""
@@ -134,6 +136,13 @@ class Period:
         whole, rest = divmod(self.end.astimezone(UTC) - self.start.astimezone(UTC), DAY)
         return [self.start.date() + step * DAY for step in range(whole + bool(rest))]
 
+    @property
+    def utc_months(self) -> list[date]:
+        """The first date of each UTC month that the period touches."""
+        start, end = (bound.astimezone(UTC) for bound in (self.start, self.end))
+        numbers = range(12 * start.year + start.month - 1, 12 * end.year + end.month)
+        return [date(number // 12, number % 12 + 1, 1) for number in numbers]
+
     @property
     def labels(self) -> tuple[str, str]:
         """The labels of both bounds, each at its own offset."""

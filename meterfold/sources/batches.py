@@ -8,7 +8,7 @@ A folder takes one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -36,6 +36,7 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, location: str | StoragePath) -> None:
         self.spark = spark
         self.root = StoragePath(spark, location)
+        self._seen_finished: set[int] = set()
 
     def is_begun(self) -> bool:
         """Whether any write has been started here."""
@@ -43,19 +44,32 @@ class BatchFolder:
 
     def finished(self) -> list[Batch]:
         """The completed batches, oldest first."""
-        return [batch for batch in self._attempts() if batch.folder.is_finished()]
+        return list(filter(self._is_finished, self._attempts()))
+
+    def last(self) -> Batch | None:
+        """The newest completed batch, if any."""
+        return next(filter(self._is_finished, reversed(self._attempts())), None)
 
     def find(self, label: str) -> Batch | None:
         """The completed batch with this label, if any."""
         labelled = (batch for batch in self._attempts() if batch.label == label)
-        return next((batch for batch in labelled if batch.folder.is_finished()), None)
+        return next(filter(self._is_finished, labelled), None)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Batch:
         """Add rows as a batch of Parquet files."""
         return self.save(rows.write.format("parquet"), label)
 
-    def save(self, writer: DataFrameWriter, label: str | None = None, kind: str = "rows") -> Batch:
-        """Run a prepared write as the next batch, unless its label has been completed before."""
+    def save(
+        self,
+        writer: DataFrameWriter,
+        label: str | None = None,
+        kind: str = "rows",
+        subfolders: Iterable[str] = (),
+    ) -> Batch:
+        """Run a prepared write as the next batch, unless its label has been completed before.
+
+        The batch gets the given ``subfolders`` even if no row is written to them.
+        """
         if label is None:
             label = unique_name()
         elif not _LABEL.fullmatch(label):
@@ -64,7 +78,9 @@ class BatchFolder:
             return done
         number = max((batch.number for batch in self._attempts()), default=0) + 1
         batch = Batch(number, kind, label, self.root / f"batch={number:08d}.{kind}.{label}")
-        writer.save(str(batch.folder))
+        for name in subfolders:
+            (batch.folder / name).make_folder()
+        writer.mode("append").save(str(batch.folder))
         batch.folder.mark_finished()
         return batch
 
@@ -79,6 +95,11 @@ class BatchFolder:
             *schema.names, "int(substring_index(batch, '.', 1)) AS batch_no"
         )
 
+    def _is_finished(self, batch: Batch) -> bool:
+        if batch.number not in self._seen_finished and batch.folder.is_finished():
+            self._seen_finished.add(batch.number)
+        return batch.number in self._seen_finished
+
     def _attempts(self) -> list[Batch]:
         return [
             Batch(int(name["number"]), name["kind"], name["label"], folder)

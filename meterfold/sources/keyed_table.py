@@ -1,53 +1,61 @@
 """Parquet tables with one row per key, changed by all-or-nothing upserts.
 
-A table is a ``BatchFolder``: a full copy followed by batches of changes. An upsert writes only the
-changed rows, so its cost does not depend on the size of the table, and a read lets the newest
-change of each key replace the full copy's row. Nothing is ever overwritten or removed.
+Plain Parquet has no ``MERGE``, and overwriting partitions in place loses rows when a run stops.
+So a table is a ``BatchFolder`` with a subfolder per month in each batch. An upsert writes only the
+rows that it is given, and a read lets the newest row of each key win. Only months that have been
+written more than once need a join for that, and compaction rewrites only those.
+
+Nothing is ever overwritten or removed.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterfold.operators.relational import latest_per_key
-from meterfold.sources.batches import Batch, BatchFolder, no_rows
+from meterfold.sources.batches import Batch, BatchFolder
 from meterfold.sources.paths import StoragePath
 
+# A full batch takes the place of all earlier batches in the months that it holds.
 _FULL = "full"
 _CHANGES = "changes"
+_MONTH = "stored_month"
 
-# Changes are folded into a new full copy once there are this many and they outweigh the old copy.
-_CHANGE_BATCHES_BEFORE_COMPACTION = 8
+# A month is compacted once it has a few changes that outweigh its first copy, or many of any size.
+_FEW_CHANGES = 8
+_MANY_CHANGES = 64
 
 
 @dataclass(frozen=True)
 class Layout:
     """The columns of a keyed table and the arrangement of its files.
 
-    ``month`` is a SQL expression on key columns. Its value, ``stored_month``, partitions the full
-    copy into folders. Within files, rows are sorted by it and by ``sort``, so that filters on
-    these columns skip whole pages.
+    ``day`` is SQL for a date that follows from the key; its month names a row's folder. Within
+    files, rows are sorted by ``sort``, so that filters on these columns skip whole pages.
     """
 
     schema: StructType
     key: Sequence[str]
-    month: str | None = None
+    day: str | None = None
     sort: Sequence[str] = ()
 
 
 class KeyedTable:
     """A keyed table at a location. Keys are never null, and each write has one row per key.
 
-    A write that is given a ``label`` takes effect once, however often it is repeated.
+    A write that is given a ``label`` takes effect once, however often it is repeated. A month is
+    named by any of its dates.
     """
 
     def __init__(self, spark: SparkSession, location: str | StoragePath, layout: Layout) -> None:
-        self.spark = spark
         self.layout = layout
         self._batches = BatchFolder(spark, location)
-        self._partitions = ["stored_month"] if layout.month else []
+        self._stored = StructType([*layout.schema]).add("deleted", "boolean")
+        self._known_parts: dict[int, dict[str, Batch]] = {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -57,93 +65,131 @@ class KeyedTable:
         """Whether a write with this label has completed."""
         return self._batches.find(label) is not None
 
-    def version(self) -> int:
-        """A number that rises with every completed write."""
-        return max((batch.number for batch in self._batches.finished()), default=0)
-
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The rows as they are now; later writes do not show in the result.
-
-        ``where`` may use key columns and ``stored_month``, and prunes files before any join.
-        """
-        schema, key = self.layout.schema, list(self.layout.key)
-        current = self._current()
-        if not current:
-            return no_rows(self.spark, schema)
-        stored = StructType([*schema]).add("deleted", "boolean").add("stored_month", "string")
-        full = self.spark.read.schema(stored).parquet(str(current[0].folder))
-        if where is not None:
-            full = full.where(where)
-        if len(current) == 1:
-            return full.select(*schema.names)
-        changes = self._batches.read(stored, current[1:])
-        if where is not None:
-            changes = changes.where(where)
-        if len(current) > 2:
-            values = [name for name in schema.names if name not in key]
-            changes = latest_per_key(changes, key, "batch_no", [*values, "deleted"])
-        unchanged = full.join(changes, key, "left_anti").select(*schema.names)
-        return unchanged.unionByName(changes.where("NOT deleted").select(*schema.names))
+    def months(self) -> list[date]:
+        """The first dates of the months that have been written."""
+        values = (name.removeprefix(f"{_MONTH}=") for name in self._histories())
+        return sorted(date.fromisoformat(value) for value in values if "0001" <= value < ":")
 
-    def replace_all(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows`` the table's whole content."""
-        writer = self._arranged(rows).write.format("parquet").partitionBy(*self._partitions)
-        self._batches.save(writer, label, _FULL)
+    def read(self, months: Iterable[date] | None = None) -> DataFrame:
+        """The rows of the given months, or all, as they are now; later writes do not show."""
+        histories = self._histories()
+        names = histories if months is None else set(map(_folder_name, months))
+        return self._current_rows([histories[name] for name in histories if name in names])
+
+    def written_by(self, write: Batch) -> DataFrame:
+        """The rows that one write has put into the table."""
+        return self._visible(self._batches.read(self._stored, [write]))
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, label: str | None = None) -> Batch:
         """Insert rows, replacing the stored rows that have the same keys."""
-        self.apply(rows.selectExpr("*", "false AS deleted"), label)
+        return self.apply(rows.drop("deleted"), label)
 
-    def apply(self, changes: DataFrame, label: str | None = None) -> None:
+    def apply(self, changes: DataFrame, label: str | None = None) -> Batch:
         """Delete the keys whose ``deleted`` is true and upsert the other rows, in one step."""
-        if not self.exists():
-            self.replace_all(changes.where("NOT deleted"), label)
-            return
-        writer = self._arranged(changes, "deleted").write.format("parquet")
-        self._batches.save(writer, label, _CHANGES)
-        if self._outweighed_by_changes():
-            self.compact()
+        write = self._write(changes, _CHANGES, label)
+        self._compact({name: past for name, past in self._histories().items() if _is_due(past)})
+        return write
 
     def replace_where(self, where: Column, rows: DataFrame) -> None:
-        """Let ``rows`` take the place of all stored rows that meet a condition on the key."""
-        outdated = self.read(where).join(rows, list(self.layout.key), "left_anti")
-        self.apply(
-            rows.selectExpr("*", "false AS deleted").unionByName(
-                outdated.selectExpr("*", "true AS deleted"), allowMissingColumns=True
-            )
-        )
+        """Let ``rows`` take the place of all stored rows that meet a condition."""
+        outdated = self.read().where(where).join(rows, list(self.layout.key), "left_anti")
+        deletions = outdated.selectExpr("*", "true AS deleted")
+        self.apply(rows.unionByName(deletions, allowMissingColumns=True))
+
+    def replace_months(self, months: Iterable[date], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the given months and of all that they fall in."""
+        self._write(rows, _FULL, emptied=set(map(_folder_name, months)))
+
+    def replace_all(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make ``rows`` the table's whole content."""
+        self._write(rows, _FULL, label, emptied=self._histories())
 
     def compact(self) -> None:
-        """Fold all changes into a new full copy, so that reads are plain scans again."""
-        if len(self._current()) > 1:
-            self.replace_all(self.read())
+        """Rewrite the months that have changes, so that all reads are plain scans again."""
+        self._compact({name: past for name, past in self._histories().items() if len(past) > 1})
 
     def superseded(self) -> list[str]:
         """The folders that new reads no longer use, for the storage's own clean-up."""
-        finished = self._batches.finished()
-        return [str(batch.folder) for batch in finished[: len(finished) - len(self._current())]]
-
-    def _current(self) -> list[Batch]:
-        """The newest full copy and the changes after it."""
-        finished = self._batches.finished()
-        fulls = [index for index, batch in enumerate(finished) if batch.kind == _FULL]
-        return finished[fulls[-1] :] if fulls else []
-
-    def _outweighed_by_changes(self) -> bool:
-        full, *changes = self._current()
-        if len(changes) < _CHANGE_BATCHES_BEFORE_COMPACTION:
-            return False
-        return sum(batch.folder.size() for batch in changes) > full.folder.size()
-
-    def _arranged(self, rows: DataFrame, *extra: str) -> DataFrame:
-        """Rows in the table's column types and file order. Absent values become null."""
+        in_use = {str(part.folder) for history in self._histories().values() for part in history}
+        unused = []
+        for batch in self._batches.finished()[:-1]:
+            parts = {str(part.folder) for part in self._parts(batch).values()}
+            unused += sorted(parts - in_use) if parts & in_use else [str(batch.folder)]
+        return unused
+
+    def _histories(self) -> dict[str, list[Batch]]:
+        """For the folder name of each month, the writes that still count, oldest first."""
+        histories: dict[str, list[Batch]] = {}
+        for batch in self._batches.finished():
+            for name, part in self._parts(batch).items():
+                earlier = [] if batch.kind == _FULL else histories.get(name, [])
+                histories[name] = [*earlier, part]
+        return histories
+
+    def _parts(self, batch: Batch) -> dict[str, Batch]:
+        """A finished batch cut into its months; a table without months is one nameless part."""
+        if self.layout.day is None:
+            return {"": batch}
+        if batch.number not in self._known_parts:
+            self._known_parts[batch.number] = {
+                folder.name: replace(batch, folder=folder) for folder in batch.folder.children()
+            }
+        return self._known_parts[batch.number]
+
+    def _current_rows(self, histories: Collection[list[Batch]]) -> DataFrame:
+        settled = [history[0] for history in histories if len(history) == 1]
+        changed = sorted((history for history in histories if len(history) > 1), key=_change_bytes)
+        # The busiest month is joined apart, so that Spark can broadcast the others' few late rows.
+        merged = (self._merged(group) for group in (changed[:-1], changed[-1:]) if group)
+        parts = [self._batches.read(self._stored, settled), *merged]
+        return self._visible(reduce(DataFrame.unionByName, parts))
+
+    def _merged(self, histories: Sequence[list[Batch]]) -> DataFrame:
+        key = list(self.layout.key)
+        first = self._batches.read(self._stored, [history[0] for history in histories])
+        later = [part for history in histories for part in history[1:]]
+        changes = self._batches.read(self._stored, later)
+        if len(later) > len(histories):
+            values = [name for name in self._stored.names if name not in key]
+            changes = latest_per_key(changes, key, "batch_no", values)
+        return first.join(changes, key, "left_anti").unionByName(changes)
+
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        return stored.where("NOT coalesce(deleted, false)").select(*self.layout.schema.names)
+
+    def _compact(self, histories: dict[str, list[Batch]]) -> None:
+        if histories:
+            self._write(self._current_rows(histories.values()), _FULL, emptied=histories)
+
+    def _write(
+        self, rows: DataFrame, kind: str, label: str | None = None, emptied: Iterable[str] = ()
+    ) -> Batch:
+        """Write rows in the table's types and file order. Absent values become null."""
         given = {*rows.columns, *self.layout.key}
         columns = [
-            f"CAST({field.name if field.name in given else 'NULL'} "
-            f"AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in self.layout.schema
+            f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in self._stored
+            if field.name in given
         ]
-        columns += [f"{self.layout.month} AS {name}" for name in self._partitions]
-        typed = rows.selectExpr(*columns, *extra)
-        order = [*self._partitions, *self.layout.sort]
-        return typed.sortWithinPartitions(*order) if order else typed
+        partitions = [_MONTH] if self.layout.day else []
+        columns += [f"trunc({self.layout.day}, 'month') AS {name}" for name in partitions]
+        typed = rows.selectExpr(*columns)
+        if order := [*partitions, *self.layout.sort]:
+            typed = typed.sortWithinPartitions(*order)
+        writer = typed.write.format("parquet").partitionBy(*partitions)
+        return self._batches.save(writer, label, kind, subfolders=filter(None, emptied))
+
+
+def _folder_name(month: date) -> str:
+    return f"{_MONTH}={month.replace(day=1)}"
+
+
+def _change_bytes(history: Sequence[Batch]) -> int:
+    return sum(part.folder.size() for part in history[1:])
+
+
+def _is_due(history: Sequence[Batch]) -> bool:
+    changes = len(history) - 1
+    return changes >= _MANY_CHANGES or (
+        changes >= _FEW_CHANGES and _change_bytes(history) > history[0].folder.size()
+    )

@@ -9,7 +9,7 @@ from meterfold.errors import OutputExists
 from meterfold.sources.paths import StoragePath, unique_name
 
 _BUCKET = "key_bucket"
-_BUCKET_COUNT = 16
+_BUCKET_COUNT = 32
 
 
 def require_absent(spark: SparkSession, *locations: str) -> None:
@@ -44,9 +44,9 @@ def publish_by_key(rows: DataFrame, location: str, key: str) -> DataFrame:
     """Like ``publish``, arranged for ``read_key`` to fetch one value of a text column alone.
 
     Free text makes poor folder names and may have any number of values. So rows go to a fixed
-    number of folders by a hash of the key, and are sorted by the key within the files.
+    number of folders by a hash of the key.
     """
-    arranged = rows.withColumn(_BUCKET, _bucket_of(F.col(key))).sortWithinPartitions(_BUCKET, key)
+    arranged = rows.withColumn(_BUCKET, _bucket_of(F.col(key)))
     return publish(arranged, location, partition_by=[_BUCKET]).drop(_BUCKET)
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import copy
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from meterfold.errors import OutputExists
@@ -23,8 +24,7 @@ class StoragePath:
     """A file or folder of a Hadoop file system; ``str()`` gives the location for Spark."""
 
     def __init__(self, spark: SparkSession, location: str | StoragePath) -> None:
-        self._jvm = spark._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         path = self._path_class(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(path).toString()
@@ -62,6 +62,10 @@ class StoragePath:
         """Whether this folder holds the marker of a completed write."""
         return (self / SUCCESS_MARKER).exists()
 
+    def make_folder(self) -> None:
+        """Create this folder, unless it is there."""
+        self._files.mkdirs(self._path)
+
     def mark_finished(self) -> None:
         """Put the marker of a completed write in this folder, unless it is there."""
         self._files.createNewFile((self / SUCCESS_MARKER)._path)
@@ -81,7 +85,7 @@ class StoragePath:
     def read_text(self) -> str:
         """The content of a small file."""
         with closing(self._files.open(self._path)) as stream:
-            return bytes(self._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+            return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
         """Create a small file that appears with its whole content."""
@@ -101,12 +105,22 @@ class StoragePath:
     def new_temporary_child(self, prefix: str) -> StoragePath:
         """Make a folder with a new name in this one; it is removed when the application ends."""
         child = self / f"{prefix}-{unique_name()}"
-        self._files.mkdirs(child._path)
+        child.make_folder()
         self._files.deleteOnExit(child._path)
         return child
 
+    @contextmanager
+    def borrowed_child(self, prefix: str) -> Iterator[StoragePath]:
+        """Like ``new_temporary_child``, but the folder is removed when the block ends."""
+        child = self.new_temporary_child(prefix)
+        try:
+            yield child
+        finally:
+            self._files.delete(child._path, True)
+            self._files.cancelDeleteOnExit(child._path)
+
     @property
-    def _path(self):
+    def _path(self) -> JavaObject:
         return self._path_class(self._location)
 
     def _visible_names(self) -> Iterator[str]:

@@ -2,18 +2,40 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterfold.errors import MeterfoldError
-from meterfold.sources.paths import StoragePath
+from meterfold.sources.paths import StoragePath, unique_name
 
 _SETTING = "spark.checkpoint.dir"
+_PREFIX = "meterfold"
+
+_open_scope: ContextVar[StoragePath | None] = ContextVar("open_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> StoragePath:
-    """A new, empty folder that every executor can reach. It lasts as long as the application."""
-    return StoragePath(spark, _shared_root(spark)).new_temporary_child("meterfold")
+    """A new folder that every executor can reach.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
+    """
+    if scope := _open_scope.get():
+        return scope / unique_name()
+    return _shared_root(spark).new_temporary_child(_PREFIX)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes when it ends, as an endless stream must."""
+    with _shared_root(spark).borrowed_child(_PREFIX) as folder:
+        outer = _open_scope.set(folder)
+        try:
+            yield
+        finally:
+            _open_scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,12 +56,12 @@ def materialize_counting(rows: DataFrame, condition: str) -> tuple[DataFrame, in
     return written, written.where(condition).count()
 
 
-def _shared_root(spark: SparkSession) -> str:
+def _shared_root(spark: SparkSession) -> StoragePath:
     context = spark.sparkContext
     root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise MeterfoldError(f"set {_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meterfold-"))
-    return context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise MeterfoldError(f"set {_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix=f"{_PREFIX}-"))
+        root = context.getCheckpointDir()
+    return StoragePath(spark, root)

@@ -4,7 +4,7 @@ Jobs write keyed tables. They read those too, or plain Parquet with the same col
 """
 
 from collections.abc import Sequence
-from datetime import UTC
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +24,14 @@ from meterfold.sources.quarantine import Quarantine
 DAILY_LAYOUT = Layout(
     schemas.schema_of(**schemas.MEASUREMENT_COLUMNS, line_id=schemas.LONG, compacted=schemas.FLAG),
     key=schemas.MEASUREMENT_KEY,
-    month="left(string(date(measured_at)), 7)",
+    day="date(measured_at)",
     sort=("channel",),
 )
 
 CONSOLIDATION_LAYOUT = Layout(
     schemas.CONSOLIDATIONS,
     key=schemas.CONSOLIDATION_KEY,
-    month=r"if(window_end RLIKE r'\A\d{4}-\d\d', left(window_end, 7), 'other')",
+    day="try_cast(left(window_end, 7) AS DATE)",
     sort=("channel", "tag_key", "window_end"),
 )
 
@@ -57,24 +57,27 @@ def read_measurements(
     """Daily measurements, all of them or those of a period."""
     if _is_plain(spark, location):
         rows = read_parquet(spark, location, schemas.MEASUREMENTS)
-        return rows if period is None else rows.where(period.contains())
-    wanted = None
-    if period is not None:
-        months = (f"{bound.astimezone(UTC).date()}"[:7] for bound in (period.start, period.end))
-        wanted = F.col("stored_month").between(*months) & period.contains()
-    return _existing(spark, location, DAILY_LAYOUT).read(wanted).select(*schemas.MEASUREMENTS.names)
+    else:
+        table = _existing(spark, location, DAILY_LAYOUT)
+        rows = table.read(period and period.utc_months).select(*schemas.MEASUREMENTS.names)
+    return rows if period is None else rows.where(period.contains())
 
 
 def read_consolidations(
     spark: SparkSession, location: str, window_ends: Sequence[str] | None = None
 ) -> DataFrame:
     """Stored consolidations, all of them or those whose windows end at the given labels."""
-    wanted = F.lit(True) if window_ends is None else F.col("window_end").isin(list(window_ends))
     if _is_plain(spark, location):
-        return read_parquet(spark, location, schemas.CONSOLIDATIONS).where(wanted)
-    if window_ends is not None:
-        wanted &= F.col("stored_month").isin({end[:7] for end in window_ends})
-    return _existing(spark, location, CONSOLIDATION_LAYOUT).read(wanted)
+        rows = read_parquet(spark, location, schemas.CONSOLIDATIONS)
+    else:
+        months = None if window_ends is None else months_of_labels(window_ends)
+        rows = _existing(spark, location, CONSOLIDATION_LAYOUT).read(months)
+    return rows if window_ends is None else rows.where(F.col("window_end").isin(list(window_ends)))
+
+
+def months_of_labels(window_ends: Sequence[str]) -> set[date]:
+    """The months of the consolidation table that hold the windows with these ends."""
+    return {date.fromisoformat(f"{label[:7]}-01") for label in window_ends}
 
 
 def read_tags(

@@ -5,7 +5,8 @@ with the ``folder``, ``file_name`` and ``line_text`` of each line and a row for
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,11 +68,12 @@ class TextTree:
         One Spark job writes all windows to a hidden place. Each folder then moves to its name and
         gets its marker last.
         """
-        staged = self._stage(rollup_lines(rollup).withColumnRenamed("window_end", "destination"))
-        for window_end, files in staged.items():
-            folder = self.folder(granularity, window_end)
-            files.move_to(folder)
-            folder.mark_finished()
+        lines = rollup_lines(rollup).withColumnRenamed("window_end", "destination")
+        with self._staged(lines) as staged:
+            for window_end, files in staged.items():
+                folder = self.folder(granularity, window_end)
+                files.move_to(folder)
+                folder.mark_finished()
         return list(staged)
 
     def complete(
@@ -110,8 +112,9 @@ class TextTree:
             "line_text",
         )
         lines = placed.where("line_text IS NOT NULL AND left(file_name, 1) NOT IN ('_', '.')")
-        for destination, files in self._stage(lines.drop("file_name")).items():
-            files.move_to(self._path_of(destination))
+        with self._staged(lines.drop("file_name")) as staged:
+            for destination, files in staged.items():
+                files.move_to(self._path_of(destination))
         finished = placed.where(f"file_name = '{SUCCESS_MARKER}'").select("destination").distinct()
         for (destination,) in finished.collect():
             self._path_of(destination).mark_finished()
@@ -125,14 +128,15 @@ class TextTree:
     def _path_of(self, folder: str) -> StoragePath:
         return self.root / folder.replace(":", self._colon)
 
-    def _stage(self, lines: DataFrame) -> dict[str, StoragePath]:
+    @contextmanager
+    def _staged(self, lines: DataFrame) -> Iterator[dict[str, StoragePath]]:
         """Write ``line_text`` to one hidden folder per ``destination``, sorted by the latter."""
-        staging = self.root.new_temporary_child("_staging")
-        # Rebalancing gives a small window one file and spreads a large one over many tasks.
-        balanced = lines.hint("rebalance", "destination")
-        balanced.write.mode("append").partitionBy("destination").text(str(staging))
-        folders = {unquote(files.name.partition("=")[2]): files for files in staging.children()}
-        return dict(sorted(folders.items()))
+        with self.root.borrowed_child("_staging") as staging:
+            # Rebalancing gives a small window one file and spreads a large one over many tasks.
+            balanced = lines.hint("rebalance", "destination")
+            balanced.write.mode("append").partitionBy("destination").text(str(staging))
+            folders = {unquote(files.name.partition("=")[2]): files for files in staging.children()}
+            yield dict(sorted(folders.items()))
 
     def _lines(self, folders: Sequence[StoragePath]) -> DataFrame:
         if not folders:

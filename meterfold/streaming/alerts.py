@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from meterfold import schemas
-from meterfold.functions.instants import seconds_between
+from meterfold.functions.instants import HOUR_MICROS, micros_between, whole_seconds
 from meterfold.functions.measures import is_finite
 from meterfold.operators.ordered import OrderedGroups
 from meterfold.operators.parsing import accepted, parse_measurement_lines
@@ -67,11 +67,12 @@ def stream_silences(
         arrivals = OrderedGroups.of(new, SERIES, "received_at").with_neighbours(
             new.union(last_arrivals.read()).distinct(), next_arrival
         )
-        length = seconds_between("received_at", f"coalesce(resumed_at, TIMESTAMP_NTZ '{now}')")
+        length = micros_between("received_at", f"coalesce(resumed_at, TIMESTAMP_NTZ '{now}')")
         found = (
             arrivals.withColumn("length", length)
-            .where(f"length > {silent_hours * 3600:d}")
-            .selectExpr("*", "received_at AS silent_since", "floor(length) AS silent_seconds")
+            .where(f"length > {silent_hours * HOUR_MICROS:d}")
+            .withColumn("silent_seconds", whole_seconds("length"))
+            .withColumnRenamed("received_at", "silent_since")
         )
         silences.upsert(found, label)
         last_arrivals.upsert(aggregate(new, SERIES, "max(received_at) AS received_at"), label)

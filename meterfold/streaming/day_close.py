@@ -1,28 +1,26 @@
 """Publish each day's rollup once, when its grace period is over."""
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterfold import schemas
-from meterfold.operators.deliveries import winning_lines
-from meterfold.operators.parsing import MEASUREMENT_FIELDS, parse_measurement_lines
+from meterfold.operators.parsing import parse_measurement_lines
 from meterfold.operators.rollup import day_rollup
 from meterfold.operators.usage import POSTAL_CODE_KEY, tags_of_key
-from meterfold.periods import Calendar
+from meterfold.periods import DAY, Calendar
 from meterfold.sources.batches import BatchFolder
+from meterfold.sources.keyed_table import KeyedTable
 from meterfold.sources.quarantine import Quarantine
-from meterfold.sources.tables import read_tags
+from meterfold.sources.tables import daily_table, read_tags
 from meterfold.sources.text_tree import TextTree
 from meterfold.streaming.feed import Feed
+from meterfold.streaming.loading import least_line_id, upsert_unless_outdated
 
-_WAITING = schemas.schema_of(line_id=schemas.LONG, **schemas.MEASUREMENT_COLUMNS)
 _CLOSED = schemas.schema_of(
-    day_end=schemas.INSTANT,
-    window_end=schemas.TEXT,
-    **schemas.TAG_COLUMNS,
-    **schemas.ROLLUP_COLUMNS,
+    window_end=schemas.TEXT, **schemas.TAG_COLUMNS, **schemas.ROLLUP_COLUMNS
 )
 
 
@@ -48,7 +46,7 @@ def stream_day_close(
     a replay. Returns the rollups of all closed days.
     """
     days = _Days(
-        waiting=BatchFolder(spark, f"{state}/waiting"),
+        on_time=daily_table(spark, f"{state}/on_time"),
         closed=BatchFolder(spark, f"{state}/closed"),
         tree=TextTree(spark, tree),
         tags=tags_of_key(read_tags(spark, tags, quarantine), tag_key),
@@ -57,65 +55,69 @@ def stream_day_close(
     )
     grace = f"INTERVAL {grace_hours:d} HOURS"
 
-    def collect(batch: DataFrame, label: str) -> None:
+    def take_in(batch: DataFrame, label: str) -> None:
         counts = (F.col("channel") == channel) & calendar.closes_day()
-        timing = F.expr(
-            f"""CASE WHEN received_at < measured_at THEN 'early'
-                     WHEN received_at > measured_at + {grace} THEN 'late'
-                     WHEN NOT ({days.still_open()}) THEN 'late' END"""
-        )
+        is_late = F.expr(f"received_at > measured_at + {grace}") | ~days.is_open()
+        timing = F.when(F.expr("received_at < measured_at"), "early").when(is_late, "late")
         judged = parse_measurement_lines(batch).withColumn(
             "problem", F.coalesce("problem", F.when(counts, timing))
         )
-        on_time = quarantine.screen(judged, "measurement_lines", label).where(counts)
-        days.waiting.append(on_time.select("line_id", *MEASUREMENT_FIELDS), label)
-        if due_before := batch.selectExpr(f"string(max(received_at) - {grace})").first()[0]:
-            days.close(f"measured_at < TIMESTAMP_NTZ '{due_before}'")
+        lines = quarantine.screen(judged, "measurement_lines", label).where(counts)
+        upsert_unless_outdated(days.on_time, lines, least_line_id(batch), label)
+        last_due = F.date_sub(calendar.day_of(f"max(received_at) - {grace}"), 1)
+        days.close_through(batch.select(last_due).first()[0])
 
     days.publish_last()
-    feed.run(feed.read(spark, schemas.DELIVERIES), collect)
+    feed.run(feed.read(spark, schemas.DELIVERIES), take_in)
     if close_all:
-        days.close("true")
-    return days.closed.read(_CLOSED).select("window_end", *schemas.TAG, *schemas.ROLLUP_MEASURES)
+        days.close_through(days.open_rows().select(calendar.day_of("max(measured_at)")).first()[0])
+    return days.closed.read(_CLOSED).drop("batch_no")
 
 
 @dataclass(frozen=True)
 class _Days:
-    """The lines that wait for their day to close, and the rollups of the closed days.
+    """The rows that came on time, and the rollups of the closed days.
 
-    Days close in order, so the latest closed day divides the two. A day is closed once its rollup
-    is in ``closed``; its text folder follows from there, after a restart if need be.
+    Days close in order, and each batch of ``closed`` is labelled with the last date that it
+    closes. Text folders follow from these batches, after a restart if need be.
     """
 
-    waiting: BatchFolder
+    on_time: KeyedTable
     closed: BatchFolder
     tree: TextTree
     tags: DataFrame
     calendar: Calendar
     quarantine: Quarantine
 
-    def still_open(self) -> str:
-        """A SQL test for lines of days after the latest closed one."""
-        latest = self.closed.read(_CLOSED).selectExpr("string(max(day_end))").first()[0]
-        return f"measured_at > TIMESTAMP_NTZ '{latest}'" if latest else "true"
+    def last_closed(self) -> date:
+        """The date of the latest closed day."""
+        last = self.closed.last()
+        return date.fromisoformat(last.label) if last else date.min
+
+    def is_open(self) -> Column:
+        """Whether a row is of a day that has not been closed."""
+        return self.calendar.day_of() > F.expr(f"DATE '{self.last_closed()}'")
+
+    def open_rows(self) -> DataFrame:
+        """The rows of the open days, from only the months that can hold any."""
+        last = self.last_closed()
+        months = [month for month in self.on_time.months() if month + 31 * DAY >= last]
+        return self.on_time.read(months).where(self.is_open())
 
-    def close(self, due: str) -> None:
-        """Close the open days whose lines meet a SQL test."""
-        lines = self.waiting.read(_WAITING).where(due).where(self.still_open())
-        if lines.isEmpty():
+    def close_through(self, day: date | None) -> None:
+        """Close the open days up to and including a date."""
+        if day is None or day <= self.last_closed():
             return
-        rollup = day_rollup(winning_lines(lines), self.tags, self.calendar).withColumns(
-            {
-                "day_end": self.calendar.opening_instant("date_add(usage_day, 1)"),
-                "window_end": self.calendar.closing_label("usage_day"),
-            }
+        due = self.open_rows().where(self.calendar.day_of() <= F.expr(f"DATE '{day}'"))
+        rollup = day_rollup(due, self.tags, self.calendar).withColumn(
+            "window_end", self.calendar.closing_label("usage_day")
         )
-        self.closed.append(rollup.select(*_CLOSED.names))
+        self.closed.append(rollup.select(*_CLOSED.names), day.isoformat())
         self.publish_last()
 
     def publish_last(self) -> None:
         """Write the text folders that the last closing has not finished."""
-        for batch in self.closed.finished()[-1:]:
+        if batch := self.closed.last():
             rollup = self.closed.read(_CLOSED, [batch])
             window_ends = [end for (end,) in rollup.select("window_end").distinct().collect()]
             checked = rollup.selectExpr(

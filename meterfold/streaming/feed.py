@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterfold.sources.paths import StoragePath
+from meterfold.sources.scratch import scratch_scope
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -36,10 +37,12 @@ class Feed:
 
     def run(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
         """Call ``handle`` with each micro-batch and a label that stays the same on a replay."""
-        context = stream.sparkSession.sparkContext
+        spark = stream.sparkSession
 
         def handle_labelled(batch: DataFrame, batch_id: int) -> None:
-            handle(batch, f"{context.getLocalProperty('sql.streaming.queryId')}_{batch_id}")
+            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with scratch_scope(spark):
+                handle(batch, f"{query_id}_{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (

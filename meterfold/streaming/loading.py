@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterfold.operators.deliveries import winning_lines
 from meterfold.operators.parsing import parse_measurement_lines
 from meterfold.schemas import DELIVERIES, MEASUREMENT_KEY, MEASURES
+from meterfold.sources.batches import Batch
 from meterfold.sources.keyed_table import KeyedTable
 from meterfold.sources.quarantine import Quarantine
 from meterfold.sources.tables import daily_table
@@ -22,7 +23,7 @@ def stream_measurements(
 
     def load(batch: DataFrame, label: str) -> None:
         lines = quarantine.screen(parse_measurement_lines(batch), "measurement_lines", label)
-        upsert_unless_outdated(table, winning_lines(lines), least_line_id(batch), label)
+        upsert_unless_outdated(table, lines, least_line_id(batch), label)
 
     feed.run(feed.read(spark, DELIVERIES), load)
     return table.read().where("line_id IS NOT NULL").select(*MEASUREMENT_KEY, "line_id", *MEASURES)
@@ -33,13 +34,13 @@ def least_line_id(lines: DataFrame) -> int:
     return lines.selectExpr("coalesce(min(line_id), 0)").first()[0]
 
 
-def upsert_unless_outdated(table: KeyedTable, winners: DataFrame, least: int, label: str) -> None:
-    """Upsert winning lines except where the table holds a later line of the same key.
+def upsert_unless_outdated(table: KeyedTable, lines: DataFrame, least: int, label: str) -> Batch:
+    """Upsert each key's last line except where the table holds a later line of the same key.
 
     Only stored lines after the batch's ``least`` one can be later. When lines come in order there
     are none, and the statistics of the files show that without reading them.
     """
     key = list(MEASUREMENT_KEY)
     later = table.read().where(f"line_id > {least:d}").selectExpr(*key, "line_id AS stored_id")
-    current = winners.join(later, key, "left").where("stored_id IS NULL OR line_id > stored_id")
-    table.upsert(current, label)
+    compared = winning_lines(lines).join(later, key, "left")
+    return table.upsert(compared.where("stored_id IS NULL OR line_id > stored_id"), label)

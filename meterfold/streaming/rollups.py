@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterfold import schemas
-from meterfold.operators.deliveries import winning_lines
 from meterfold.operators.parsing import (
     parse_measurement_lines,
     parse_tag_lines,
@@ -14,7 +13,7 @@ from meterfold.operators.parsing import (
     tags_in_stored_lines,
 )
 from meterfold.operators.relational import aggregate
-from meterfold.operators.rollup import MERGE, as_summaries, per_series, per_tag
+from meterfold.operators.rollup import MERGE, day_rollup, per_series, per_tag
 from meterfold.periods import Calendar
 from meterfold.scope import Scope, TagFilter, in_channel
 from meterfold.sources.batches import BatchFolder
@@ -34,6 +33,7 @@ DAY_ROLLUPS = Layout(
         **schemas.ROLLUP_COLUMNS,
     ),
     key=("window_end", *schemas.TAG, "channel"),
+    day="date(left(window_end, 10))",
     sort=("window_end", "tag_key"),
 )
 
@@ -46,7 +46,8 @@ MONTH_ROLLUPS = Layout(
         latest_at=schemas.INSTANT,
     ),
     key=(*schemas.TAG, "channel", "month_start"),
-    sort=("month_start", "tag_key"),
+    day="month_start",
+    sort=("tag_key",),
 )
 
 PERIOD_ROLLUPS = Layout(
@@ -76,22 +77,16 @@ def stream_day_rollups(
 
     def restate(batch: DataFrame, label: str) -> None:
         lines = quarantine.screen(parse_measurement_lines(batch), "measurement_lines", label)
-        winners = materialize(winning_lines(lines))
-        upsert_unless_outdated(daily, winners, least_line_id(winners), label)
+        least = least_line_id(batch)
+        arrived = daily.written_by(upsert_unless_outdated(daily, lines, least, label))
 
-        arrived = in_channel(winners, channel).where(calendar.closes_day())
         # One value per day, and the parser accepts three centuries at most.
-        touched_days = arrived.selectExpr("string(measured_at)").distinct().collect()
-        day_ends = [end for (end,) in touched_days]
-        on_touched_days = (
-            (F.col("channel") == channel)
-            & F.col("stored_month").isin({end[:7] for end in day_ends})
-            & F.expr("string(measured_at)").isin(day_ends)
-        )
-        flags = arrived.selectExpr(*schemas.MEASUREMENT_KEY, "true AS arrived")
-        current = daily.read(on_touched_days).join(flags, list(schemas.MEASUREMENT_KEY), "left")
-        summaries = as_summaries(current).withColumn("usage_day", calendar.day_of())
-        days = per_tag(summaries, usable_tags, "usage_day", also=["bool_or(arrived) AS touched"])
+        utc_date = F.expr("date(measured_at)")
+        day_ends = in_channel(arrived, channel).where(calendar.closes_day())
+        dates = [day for (day,) in day_ends.select(utc_date).distinct().collect()]
+        current = in_channel(daily.read(dates), channel).where(utc_date.isin(dates))
+        touched = f"bool_or(line_id >= {least:d}) AS touched"
+        days = day_rollup(current, usable_tags, calendar, also=[touched])
         window_end = calendar.closing_label("usage_day")
         table.upsert(days.where("touched").withColumn("window_end", window_end), label)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterfold import schemas
-from meterfold.functions.instants import seconds_between
+from meterfold.functions.instants import epoch_micros
 from meterfold.operators.parsing import parse_measurement_lines
 from meterfold.operators.relational import aggregate
 from meterfold.sources.keyed_table import KeyedTable, Layout
@@ -31,7 +31,7 @@ def stream_volume(
     """
     table = KeyedTable(spark, volume, VOLUME)
     # A watermark needs a timestamp with a zone.
-    arrival = F.timestamp_seconds(seconds_between("TIMESTAMP_NTZ '1970-01-01'", "received_at"))
+    arrival = F.timestamp_micros(epoch_micros("received_at"))
     lines = (
         parse_measurement_lines(feed.read(spark, schemas.DELIVERIES))
         .withColumns({"arrival": arrival, "outcome": F.expr("coalesce(problem, 'accepted')")})

@@ -72,7 +72,7 @@ def test_many_changes_are_compacted_without_removing_a_file(spark, table):
 def test_a_period_is_read_from_its_months_alone(spark, at):
     rows = [measurement("a", day) for day in (-40, 0, 1, 30, 31)]
     daily_table(spark, at("daily")).upsert(frame(spark, rows, schemas.MEASUREMENTS))
-    (february,) = Path(at("daily")).glob("*/stored_month=2016-02/*.parquet")
+    (february,) = Path(at("daily")).glob("*/stored_month=2016-02-01/*.parquet")
     # Made-up damage: reading this file would fail.
     february.write_text("not Parquet")
     assert_same_rows(read_measurements(spark, at("daily"), APRIL_GAS.period), rows[2:4])
