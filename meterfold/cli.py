@@ -55,6 +55,7 @@ JOBS = (
     upkeep.reconcile_sinks,
     upkeep.repair_extremes,
     upkeep.apply_retention,
+    exports.export_consolidations,
     exports.export_tagged_measurements,
     exports.export_postal_totals,
     exports.export_tag_profiles,

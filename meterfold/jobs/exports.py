@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterfold.operators import measurement_quality, sketches, tag_quality, tag_rollups
+from meterfold.operators.consolidations import in_scope_windows
 from meterfold.operators.measurements import tagged
 from meterfold.operators.usage import POSTAL_CODE_KEY
 from meterfold.periods import Calendar
 from meterfold.scope import Scope, TagFilter
+from meterfold.sources.catalog import insert_into
 from meterfold.sources.outputs import publish, publish_by_key
 from meterfold.sources.quarantine import Quarantine
-from meterfold.sources.tables import read_measurements, read_tags
+from meterfold.sources.tables import read_consolidations, read_measurements, read_tags
 
 # The tag keys that get a column of their own in the wide table, and the names of these columns.
 PROFILE_COLUMNS = {
@@ -21,6 +23,15 @@ PROFILE_COLUMNS = {
 }
 
 
+def export_consolidations(
+    spark: SparkSession, *, consolidations: str, target: str, scope: Scope
+) -> None:
+    """Insert a period's stored days and month into a catalog table like ``table:serving.tags``."""
+    period = scope.period
+    rows = read_consolidations(spark, consolidations, [*period.day_ends, *period.labels])
+    insert_into(rows.where(in_scope_windows(scope)), target)
+
+
 def export_tagged_measurements(
     spark: SparkSession,
     *,

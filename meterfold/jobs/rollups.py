@@ -15,9 +15,9 @@ from meterfold.sources.quarantine import Quarantine
 from meterfold.sources.scratch import materialize
 from meterfold.sources.tables import (
     consolidation_table,
+    read_checked,
     read_consolidations,
     read_measurements,
-    read_parquet,
     read_tags,
 )
 from meterfold.sources.text_tree import TextTree, read_listing
@@ -160,7 +160,7 @@ def run_requests(
 ) -> DataFrame:
     """Run a table of rollup requests at once, with a folder for each; quarantine invalid ones."""
     require_absent(spark, output)
-    checked = request_operators.check_requests(read_parquet(spark, requests, schemas.REQUESTS))
+    checked = request_operators.check_requests(read_checked(spark, requests, schemas.REQUESTS))
     quarantine.screen(checked, "requests")
     rows = request_operators.requested_rollups(
         checked,

@@ -3,10 +3,15 @@
 Every step is written to shared storage, so plans stay short and a lost executor costs one step.
 """
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterfold.operators.relational import aggregate, spread_join
-from meterfold.sources.scratch import materialize_counting
+from meterfold.sources.scratch import materialize, materialize_counting
+
+_MERGE_BRANCHES = ("sum(size) AS size", "max(depth) AS depth", "sum(total) AS total")
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -46,23 +51,85 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return aggregate(tied, ["high", "low"], "bool_or(moved) AS moved")
 
 
-def ancestry(links: DataFrame) -> DataFrame:
-    """For ``node`` to ``parent`` links, each ``node``, ``ancestor`` and the fewest ``hops``.
+def descendant_totals(links: DataFrame, totals: DataFrame) -> DataFrame:
+    """For distinct ``node`` to ``parent`` links, what lies below each ``node`` that has a child.
 
-    Loops and several parents are allowed. Each step extends only the paths of the greatest length
-    so far by the known paths, which doubles the reach and finds a path in a tree just once.
+    ``size`` counts its descendants, ``depth`` is the most links that any of them needs to reach it
+    and ``total`` adds their ``totals``. Loops and several parents are allowed.
+
+    Listing every node under all its ancestors would take the square of a chain's length. Only a
+    *junction*, a node that has several parents or lies on a loop, can reach an ancestor in two
+    ways. So the trees that hang between junctions are added up as sums, with one row per node,
+    and only junctions are listed under their ancestors, each standing for its whole tree.
     """
-    first = links.where("node != parent").selectExpr("node", "parent AS ancestor", "1 AS hops")
-    reach = 1
-    paths, longest = materialize_counting(first.distinct(), "true")
-    while longest:
-        heads = paths.where(f"hops = {reach}").selectExpr("node", "ancestor AS via")
-        tails = paths.selectExpr("node AS via", "ancestor", f"hops + {reach} AS hops")
-        longer = heads.join(tails, "via").where("node != ancestor").drop("via")
-        reach *= 2
-        shortest = aggregate(paths.unionByName(longer), ["node", "ancestor"], "min(hops) AS hops")
-        paths, longest = materialize_counting(shortest, f"hops = {reach}")
-    return paths
+    links = links.where("node != parent").withColumnRenamed("parent", "target")
+    forks = aggregate(links, ["node"], "count(*) > 1 AS forked")
+    steps = materialize(spread_join(links, forks, ["node"]))
+    jump_tables, looped = _jump_tables(steps)
+    junctions = steps.where("forked").select("node").union(looped).distinct()
+    tree_steps = steps.join(junctions, "node", "left_anti")
+
+    def alone(nodes: DataFrame) -> DataFrame:
+        weighed = nodes.join(totals, "node", "left")
+        return weighed.selectExpr("node", "1L AS size", "0 AS depth", "total")
+
+    # Sums that climb into a loop go round it, but those of looped nodes are never read.
+    branches = alone(tree_steps)
+    reached = junctions.selectExpr("node AS junction", "node", "0 AS depth")
+    for level, jumps in enumerate(jump_tables):
+        climbed = _stay_and_jump(branches, jumps.where("NOT forked"), 2**level)
+        branches = aggregate(climbed, ["node"], *_MERGE_BRANCHES)
+        climbed = _stay_and_jump(reached, jumps, 2**level)
+        reached = aggregate(climbed, ["junction", "node"], "min(depth) AS depth")
+
+    children = branches.join(tree_steps, "node").selectExpr(
+        "target AS node", "size", "depth + 1 AS depth", "total"
+    )
+    in_own_tree = materialize(aggregate(children, ["node"], *_MERGE_BRANCHES))
+    through_junctions = (
+        reached.where("node != junction")
+        .selectExpr("junction AS node", "node AS ancestor", "depth AS hops")
+        .join(alone(junctions).union(in_own_tree), "node")
+        .selectExpr("ancestor AS node", "size", "depth + hops AS depth", "total")
+    )
+    return aggregate(in_own_tree.union(through_junctions), ["node"], *_MERGE_BRANCHES)
+
+
+def _jump_tables(steps: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Where walks of 1, 2, 4, ... links end, enough of them to add up to any path's length.
+
+    Also returns the nodes on or between loops, which both start and end walks of every length.
+    """
+    tables, longest_path, count_before = [steps], math.inf, None
+    while True:
+        jumps, reach = tables[-1], 2 ** len(tables) - 1
+        inner = jumps.select("node").intersect(jumps.select("target"))
+        count = inner.count()
+        # Each link by which a path exceeds the reach makes one more of its nodes an inner one.
+        longest_path = min(longest_path, reach + count)
+        if count in (0, count_before) and reach >= longest_path:
+            return tables, inner
+        onward = jumps.selectExpr("node AS target", "target AS beyond", "forked AS forked_later")
+        doubled = jumps.join(onward, "target").selectExpr(
+            "node", "beyond AS target", "forked OR forked_later AS forked"
+        )
+        tables.append(materialize(doubled.distinct()))
+        count_before = count
+
+
+def _stay_and_jump(rows: DataFrame, jumps: DataFrame, length: int) -> DataFrame:
+    """Each row as it is, and once more at each ``target`` of its node, ``length`` links deeper."""
+    copies = rows.selectExpr("*", "explode(array(false, true)) AS moves")
+    return (
+        copies.join(jumps.selectExpr("node", "target", "true AS moves"), ["node", "moves"], "left")
+        .where("NOT moves OR target IS NOT NULL")
+        .withColumns(
+            {
+                "node": F.coalesce("target", "node"),
+                "depth": F.expr(f"depth + if(moves, {length:d}, 0)"),
+            }
+        )
+    )
 
 
 def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from meterfold.operators.graph import ancestry, component_roots, nearest_targets
+from meterfold.operators.graph import component_roots, descendant_totals, nearest_targets
 from meterfold.operators.relational import aggregate, spread_join
 from meterfold.operators.usage import day_totals, series_totals, tags_of_key
 from meterfold.periods import Calendar
@@ -42,16 +42,12 @@ def submeter_excess(
 
 def tree_rollup(measurements: DataFrame, tags: DataFrame, scope: Scope) -> DataFrame:
     """For each upstream meter, its own use and that of all meters below it, each counted once."""
-    totals = series_totals(scope.select(measurements)).selectExpr("source_id AS node", "total")
-    below = aggregate(
-        ancestry(parent_links(tags, scope.channel)).join(totals, "node", "left"),
-        ["ancestor"],
-        "count(*) AS descendant_count",
-        "max(hops) AS depth",
-        "sum(total) AS below_sum",
-    ).withColumnRenamed("ancestor", "node")
-    return below.join(totals, "node", "left").selectExpr(
-        "node AS parent_id", "descendant_count", "depth", "total AS own_sum", "below_sum"
+    totals = materialize(
+        series_totals(scope.select(measurements)).selectExpr("source_id AS node", "total")
+    )
+    below = descendant_totals(parent_links(tags, scope.channel), totals)
+    return below.join(totals.withColumnRenamed("total", "own_sum"), "node", "left").selectExpr(
+        "node AS parent_id", "size AS descendant_count", "depth", "own_sum", "total AS below_sum"
     )
 
 

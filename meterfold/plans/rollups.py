@@ -9,7 +9,7 @@ from meterfold.operators.usage import POSTAL_CODE_KEY
 from meterfold.periods import Calendar
 from meterfold.plans.snapshot import APRIL_GAS, CALENDAR, Snapshot
 from meterfold.scope import Scope
-from meterfold.sources.tables import read_parquet
+from meterfold.sources.tables import read_checked
 from meterfold.sources.text_tree import TextTree, read_listing
 
 
@@ -161,7 +161,7 @@ def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def day_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The windows that each run request covers, or what is wrong with it."""
     location = Snapshot(spark, folder).location("run_requests")
-    checked = requests.check_requests(read_parquet(spark, location, schemas.REQUESTS))
+    checked = requests.check_requests(read_checked(spark, location, schemas.REQUESTS))
     return requests.request_windows(checked)
 
 

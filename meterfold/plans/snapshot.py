@@ -12,7 +12,7 @@ from meterfold.sources.lines import read_lines
 from meterfold.sources.paths import StoragePath
 from meterfold.sources.quarantine import Quarantine
 from meterfold.sources.scratch import scratch_folder
-from meterfold.sources.tables import read_consolidations, read_measurements, read_parquet
+from meterfold.sources.tables import read_checked, read_consolidations, read_measurements
 from meterfold.streaming.feed import Feed
 
 # Reports cover gas in April 2016, and their days turn at midnight at +02:00.
@@ -43,7 +43,7 @@ class Snapshot:
 
     def tags(self) -> DataFrame:
         """Every row of the tag registry."""
-        return read_parquet(self._spark, self.location("source_tags"), schemas.TAGS)
+        return read_checked(self._spark, self.location("source_tags"), schemas.TAGS)
 
     def usable_tags(self) -> DataFrame:
         """The registry's tags that rollups use."""

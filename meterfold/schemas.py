@@ -54,14 +54,15 @@ REQUESTS = schema_of(
     request_id=LONG, granularity=TEXT, channel=TEXT, start_text=TEXT, end_text=TEXT
 )
 
+# Turns a timestamp with a zone into an instant; a cast would go by the session's zone.
+AS_UTC_SQL = "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros({})"
+
 # Stored types that are read as a wanted type without loss, and the SQL that converts them.
 _CONVERSIONS = {
     ("smallint", "bigint"): "CAST({} AS BIGINT)",
     ("int", "bigint"): "CAST({} AS BIGINT)",
     ("float", "double"): "CAST({} AS DOUBLE)",
-    ("timestamp", "timestamp_ntz"): (
-        "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros({})"
-    ),
+    ("timestamp", "timestamp_ntz"): AS_UTC_SQL,
 }
 
 

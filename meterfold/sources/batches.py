@@ -36,7 +36,7 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, location: str | StoragePath) -> None:
         self.spark = spark
         self.root = StoragePath(spark, location)
-        self._seen_finished: set[int] = set()
+        self._seen_finished: set[str] = set()
 
     def is_begun(self) -> bool:
         """Whether any write has been started here."""
@@ -96,9 +96,10 @@ class BatchFolder:
         )
 
     def _is_finished(self, batch: Batch) -> bool:
-        if batch.number not in self._seen_finished and batch.folder.is_finished():
-            self._seen_finished.add(batch.number)
-        return batch.number in self._seen_finished
+        name = batch.folder.name
+        if name not in self._seen_finished and batch.folder.is_finished():
+            self._seen_finished.add(name)
+        return name in self._seen_finished
 
     def _attempts(self) -> list[Batch]:
         return [

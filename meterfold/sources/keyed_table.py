@@ -55,7 +55,7 @@ class KeyedTable:
         self.layout = layout
         self._batches = BatchFolder(spark, location)
         self._stored = StructType([*layout.schema]).add("deleted", "boolean")
-        self._known_parts: dict[int, dict[str, Batch]] = {}
+        self._known_parts: dict[str, dict[str, Batch]] = {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -130,11 +130,11 @@ class KeyedTable:
         """A finished batch cut into its months; a table without months is one nameless part."""
         if self.layout.day is None:
             return {"": batch}
-        if batch.number not in self._known_parts:
-            self._known_parts[batch.number] = {
+        if batch.folder.name not in self._known_parts:
+            self._known_parts[batch.folder.name] = {
                 folder.name: replace(batch, folder=folder) for folder in batch.folder.children()
             }
-        return self._known_parts[batch.number]
+        return self._known_parts[batch.folder.name]
 
     def _current_rows(self, histories: Collection[list[Batch]]) -> DataFrame:
         settled = [history[0] for history in histories if len(history) == 1]

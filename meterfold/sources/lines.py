@@ -1,11 +1,11 @@
-"""Raw lines, from headerless text files or from a Parquet table that holds one row per line."""
+"""Raw lines, from headerless text files or from a table that holds one row per line."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterfold.operators.relational import aggregate
-from meterfold.schemas import DELIVERIES, LINES, conform
+from meterfold.schemas import AS_UTC_SQL, DELIVERIES, LINES, conform
 from meterfold.sources.batches import BatchFolder
+from meterfold.sources.catalog import in_catalog, read_table
 from meterfold.sources.paths import StoragePath
 from meterfold.sources.scratch import materialize
 
@@ -13,8 +13,10 @@ from meterfold.sources.scratch import materialize
 FILE_PATH_SQL = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
 
-def holds_parquet(spark: SparkSession, location: str) -> bool:
-    """Whether a location, or the first file below it, is named ``*.parquet``."""
+def holds_table(spark: SparkSession, location: str) -> bool:
+    """Whether a location is in the catalog, or it or its first file is named ``*.parquet``."""
+    if in_catalog(location):
+        return True
     path = StoragePath(spark, location)
     while not path.name.endswith(".parquet"):
         path = path.first_child()
@@ -28,8 +30,8 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
     Of a folder that a stream appends to, only the finished batches are read.
     """
-    if holds_parquet(spark, location):
-        table = spark.read.parquet(location)
+    if holds_table(spark, location):
+        table = read_table(spark, location)
         conform(table, LINES, location)
         return table
     batches = BatchFolder(spark, location)
@@ -44,9 +46,9 @@ def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
 
     A text file arrives at its modification time; files of the same time go by name.
     """
-    if holds_parquet(spark, location):
-        return conform(spark.read.parquet(location), DELIVERIES, location)
-    return conform(_numbered_lines(text_files(spark, location)), DELIVERIES, location)
+    if holds_table(spark, location):
+        return conform(read_table(spark, location), DELIVERIES, location)
+    return conform(numbered_lines(with_origin(text_files(spark, location))), DELIVERIES, location)
 
 
 def text_files(spark: SparkSession, *locations: str | StoragePath) -> DataFrame:
@@ -54,25 +56,28 @@ def text_files(spark: SparkSession, *locations: str | StoragePath) -> DataFrame:
     return spark.read.option("recursiveFileLookup", True).text(list(map(str, locations)))
 
 
-def _numbered_lines(text: DataFrame) -> DataFrame:
-    """Number lines from 1 without sorting them, so that a large file is read by many tasks.
+def with_origin(text: DataFrame) -> DataFrame:
+    """The lines of a text scan with their file, its arrival and the split that holds them."""
+    return text.selectExpr(
+        f"{AS_UTC_SQL.format('_metadata.file_modification_time')} AS received_at",
+        f"{FILE_PATH_SQL} AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "value AS line_text",
+    )
+
+
+def numbered_lines(lines: DataFrame, after: int = 0) -> DataFrame:
+    """Number lines ``with_origin`` without sorting them, so that many tasks read a large file.
 
     A task numbers the lines of its file splits as it reads them. Only the list of splits, one row
     each, is put in order to find out how many lines come before each. The lines are written down
     first because both steps must see the same splits and numbers.
     """
     split = ["received_at", "file_name", "split_start"]
-    landed = materialize(
-        text.selectExpr(
-            "_metadata.file_modification_time AS received_at",
-            f"{FILE_PATH_SQL} AS file_name",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS read_no",
-            "value AS line_text",
-        )
-    )
+    landed = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS read_no"))
     splits = aggregate(landed, split, "count(*) AS lines", "max(read_no) AS last_read_no")
     shifts = splits.selectExpr(
         *split, f"sum(lines) OVER (ORDER BY {', '.join(split)}) - last_read_no AS shift"
     )
-    return landed.join(materialize(shifts), split).withColumn("line_id", F.expr("read_no + shift"))
+    shifted = landed.join(materialize(shifts), split)
+    return shifted.selectExpr("*", f"{after:d} + read_no + shift AS line_id")

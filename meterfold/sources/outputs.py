@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterfold.errors import OutputExists
-from meterfold.sources.paths import StoragePath, unique_name
+from meterfold.sources.paths import StoragePath
 
 _BUCKET = "key_bucket"
 _BUCKET_COUNT = 32
@@ -33,9 +33,10 @@ def publish(
     spark = rows.sparkSession
     require_absent(spark, location)
     target = StoragePath(spark, location)
-    staging = target.parent / f"_{target.name}-{unique_name()}"
-    rows.write.format(file_format).partitionBy(*partition_by).save(str(staging))
-    staging.move_to(target)
+    with target.parent.borrowed_child("_staging") as staging:
+        draft = staging / "rows"
+        rows.write.format(file_format).partitionBy(*partition_by).save(str(draft))
+        draft.move_to(target)
     written = spark.read.format(file_format).schema(rows.schema).load(str(target))
     return written.select(*rows.columns)
 

@@ -1,6 +1,6 @@
 """The daily measurement table, the consolidation table and the tags.
 
-Jobs write keyed tables. They read those too, or plain Parquet with the same columns.
+Jobs write keyed tables. They read those too, or Parquet or catalog tables with the same columns.
 """
 
 from collections.abc import Sequence
@@ -14,8 +14,9 @@ from meterfold import schemas
 from meterfold.errors import MeterfoldError
 from meterfold.operators.parsing import TAG_FIELDS, parse_stored_tag_lines
 from meterfold.periods import Period
+from meterfold.sources.catalog import in_catalog, read_table
 from meterfold.sources.keyed_table import KeyedTable, Layout
-from meterfold.sources.lines import holds_parquet, read_lines
+from meterfold.sources.lines import holds_table, read_lines
 from meterfold.sources.paths import StoragePath
 from meterfold.sources.quarantine import Quarantine
 
@@ -46,9 +47,9 @@ def consolidation_table(spark: SparkSession, location: str) -> KeyedTable:
     return _writable(spark, location, CONSOLIDATION_LAYOUT)
 
 
-def read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Plain Parquet, checked against a schema."""
-    return schemas.conform(spark.read.parquet(location), schema, location)
+def read_checked(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Plain Parquet or a catalog table, checked against a schema."""
+    return schemas.conform(read_table(spark, location), schema, location)
 
 
 def read_measurements(
@@ -56,7 +57,7 @@ def read_measurements(
 ) -> DataFrame:
     """Daily measurements, all of them or those of a period."""
     if _is_plain(spark, location):
-        rows = read_parquet(spark, location, schemas.MEASUREMENTS)
+        rows = read_checked(spark, location, schemas.MEASUREMENTS)
     else:
         table = _existing(spark, location, DAILY_LAYOUT)
         rows = table.read(period and period.utc_months).select(*schemas.MEASUREMENTS.names)
@@ -68,7 +69,7 @@ def read_consolidations(
 ) -> DataFrame:
     """Stored consolidations, all of them or those whose windows end at the given labels."""
     if _is_plain(spark, location):
-        rows = read_parquet(spark, location, schemas.CONSOLIDATIONS)
+        rows = read_checked(spark, location, schemas.CONSOLIDATIONS)
     else:
         months = None if window_ends is None else months_of_labels(window_ends)
         rows = _existing(spark, location, CONSOLIDATION_LAYOUT).read(months)
@@ -84,8 +85,8 @@ def read_tags(
     spark: SparkSession, location: str, quarantine: Quarantine, label: str | None = None
 ) -> DataFrame:
     """Tags from stored tuple lines, or from a table that has a column for each field."""
-    if holds_parquet(spark, location):
-        table = spark.read.parquet(location)
+    if holds_table(spark, location):
+        table = read_table(spark, location)
         if "line_text" not in table.columns:
             return schemas.conform(table, schemas.TAGS, location)
     parsed = parse_stored_tag_lines(read_lines(spark, location))
@@ -93,6 +94,8 @@ def read_tags(
 
 
 def _is_plain(spark: SparkSession, location: str) -> bool:
+    if in_catalog(location):
+        return True
     path = StoragePath(spark, location)
     entry = path.first_child()
     return path.is_file() or (entry is not None and not entry.name.startswith("batch="))

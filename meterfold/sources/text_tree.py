@@ -16,7 +16,8 @@ from meterfold.errors import OutputExists
 from meterfold.operators.parsing import ROLLUP_FIELDS, accepted, parse_rollup_lines, rollup_lines
 from meterfold.schemas import TREE_LISTING, conform
 from meterfold.sources.batches import no_rows
-from meterfold.sources.lines import FILE_PATH_SQL, holds_parquet, text_files
+from meterfold.sources.catalog import read_table
+from meterfold.sources.lines import FILE_PATH_SQL, holds_table, text_files
 from meterfold.sources.paths import SUCCESS_MARKER, StoragePath, unique_name
 
 GRANULARITIES = ("day", "month")
@@ -31,9 +32,9 @@ _PLAIN_FOLDER = r"\A(?:[A-Za-z0-9][A-Za-z0-9_.:+-]{0,59}(?:/(?!\z)|\z)){1,3}\z"
 def read_listing(
     spark: SparkSession, location: str, granularities: Iterable[str] = GRANULARITIES
 ) -> DataFrame:
-    """The listing of the tree at a location, or a listing that was saved there as Parquet."""
-    if holds_parquet(spark, location):
-        return conform(spark.read.parquet(location), TREE_LISTING, location)
+    """The listing of the tree at a location, or a listing that was saved there as a table."""
+    if holds_table(spark, location):
+        return conform(read_table(spark, location), TREE_LISTING, location)
     tree = TextTree(spark, location)
     if not tree.root.exists():
         raise FileNotFoundError(f"there is no text tree at {location}")

@@ -77,7 +77,7 @@ def stream_silences(
         silences.upsert(found, label)
         last_arrivals.upsert(aggregate(new, SERIES, "max(received_at) AS received_at"), label)
 
-    feed.run(feed.read(spark, schemas.DELIVERIES), watch)
+    feed.each_batch(spark, schemas.DELIVERIES, watch)
     return silences.read()
 
 
@@ -116,5 +116,5 @@ def stream_spikes(
         spikes.append(found.select(*SPIKES.names), label)
         recent.upsert(top_per_group(known, SERIES, "line_id DESC", recent_lines), label)
 
-    feed.run(feed.read(spark, schemas.DELIVERIES), watch)
+    feed.each_batch(spark, schemas.DELIVERIES, watch)
     return spikes.read(SPIKES).drop("batch_no")

@@ -68,7 +68,7 @@ def stream_day_close(
         days.close_through(batch.select(last_due).first()[0])
 
     days.publish_last()
-    feed.run(feed.read(spark, schemas.DELIVERIES), take_in)
+    feed.each_batch(spark, schemas.DELIVERIES, take_in)
     if close_all:
         days.close_through(days.open_rows().select(calendar.day_of("max(measured_at)")).first()[0])
     return days.closed.read(_CLOSED).drop("batch_no")

@@ -6,47 +6,76 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from meterfold.schemas import conform
+from meterfold.sources.lines import numbered_lines, with_origin
 from meterfold.sources.paths import StoragePath
 from meterfold.sources.scratch import scratch_scope
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+# The range of line ids that each micro-batch of text owns: room for 69 billion lines in each of
+# 134 million batches.
+_IDS_PER_BATCH = 2**36
+
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder into which Parquet files are dropped, and the checkpoint of one job that reads it.
+    """A folder into which files are dropped, and the checkpoint of one job that reads it.
 
-    Files are read in the order of their modification times, at most ``files_per_batch`` at once.
-    With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped; without one it
-    handles the files that are there and returns.
+    The files are Parquet, or raw lines if ``text`` is set. They are read in the order of their
+    modification times, at most ``files_per_batch`` at once. With an ``interval`` such as
+    ``"1 minute"`` the job runs until it is stopped; without one it handles the files that are
+    there and returns.
     """
 
     location: str
     checkpoint: str
     files_per_batch: int | None = None
     interval: str | None = None
+    text: bool = False
+
+    def each_batch(self, spark: SparkSession, schema: StructType, handle: BatchHandler) -> None:
+        """Call ``handle`` with each micro-batch and a label that stays the same on a replay.
+
+        Lines of text files get ids that rise in order of delivery, and the same ones on a replay.
+        """
+
+        def handle_rows(batch: DataFrame, batch_id: int) -> None:
+            if self.text:
+                numbered = numbered_lines(batch, after=batch_id * _IDS_PER_BATCH)
+                batch = conform(numbered, schema, self.location)
+            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            handle(batch, f"{query_id}_{batch_id}")
+
+        self.run(self.read(spark, schema), handle_rows)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The files as a stream with a declared schema."""
-        reader = spark.readStream.schema(schema)
+        """The files as a stream with a declared schema. Lines of text are not numbered yet."""
+        reader = spark.readStream
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         path = StoragePath(spark, self.location)
         # A stream takes a folder or a pattern, so a single file is named by a pattern.
-        return reader.parquet(str(path.parent / f"{{{path.name}}}" if path.is_file() else path))
+        files = str(path.parent / f"{{{path.name}}}" if path.is_file() else path)
+        if self.text:
+            return with_origin(reader.option("recursiveFileLookup", True).text(files))
+        return reader.schema(schema).parquet(files)
 
-    def run(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
-        """Call ``handle`` with each micro-batch and a label that stays the same on a replay."""
-        spark = stream.sparkSession
+    def run(
+        self,
+        stream: DataFrame,
+        write: Callable[[DataFrame, int], None],
+        output_mode: str = "append",
+    ) -> None:
+        """Run a stream under this feed's checkpoint, freeing each micro-batch's scratch space."""
 
-        def handle_labelled(batch: DataFrame, batch_id: int) -> None:
-            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with scratch_scope(spark):
-                handle(batch, f"{query_id}_{batch_id}")
+        def write_in_scope(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(stream.sparkSession):
+                write(batch, batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
-            stream.writeStream.foreachBatch(handle_labelled)
+            stream.writeStream.foreachBatch(write_in_scope)
             .outputMode(output_mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)

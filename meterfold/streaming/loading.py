@@ -25,7 +25,7 @@ def stream_measurements(
         lines = quarantine.screen(parse_measurement_lines(batch), "measurement_lines", label)
         upsert_unless_outdated(table, lines, least_line_id(batch), label)
 
-    feed.run(feed.read(spark, DELIVERIES), load)
+    feed.each_batch(spark, DELIVERIES, load)
     return table.read().where("line_id IS NOT NULL").select(*MEASUREMENT_KEY, "line_id", *MEASURES)
 
 

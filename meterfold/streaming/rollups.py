@@ -90,7 +90,7 @@ def stream_day_rollups(
         window_end = calendar.closing_label("usage_day")
         table.upsert(days.where("touched").withColumn("window_end", window_end), label)
 
-    feed.run(feed.read(spark, schemas.DELIVERIES), restate)
+    feed.each_batch(spark, schemas.DELIVERIES, restate)
     return in_channel(table.read(), channel).drop("channel")
 
 
@@ -115,7 +115,7 @@ def stream_month_rollups(
         increments = per_tag(summaries, usable_tags, "month_start", also=latest)
         _merge_into(table, increments, label, also=latest)
 
-    feed.run(feed.read(spark, schemas.MEASUREMENTS), add)
+    feed.each_batch(spark, schemas.MEASUREMENTS, add)
     return table.read()
 
 
@@ -144,7 +144,7 @@ def stream_tags(
         new_tags = tags_in_stored_lines(read_lines(spark, str(appended.folder)))
         _merge_into(table, per_tag(summaries, tag_filter.select(new_tags)), label)
 
-    feed.run(feed.read(spark, schemas.NUMBERED_LINES), add)
+    feed.each_batch(spark, schemas.NUMBERED_LINES, add)
     return table.read()
 
 

@@ -44,7 +44,7 @@ def stream_volume(
         "sum(coalesce(octet_length(line_text), 0)) AS byte_count",
     ).withColumn("hour_start", F.col("window.start"))
 
-    def store(changed: DataFrame, _label: str) -> None:
+    def store(changed: DataFrame, _batch_id: int) -> None:
         # Spark saves its state only when a batch is read, so a replay is written and not skipped.
         table.upsert(changed)
 

@@ -73,6 +73,18 @@ def test_totals_below_each_meter(spark, links):
     )
 
 
+def test_a_long_chain_is_added_up_without_listing_its_pairs(spark):
+    """Its 20,000 meters form 200 million pairs; the lowest two feed each other."""
+    length = 20_000
+    chain = spark.range(length).selectExpr("id AS node", "id + 1 AS parent")
+    links = chain.union(spark.sql("SELECT 1L, 0L"))
+    below = graph.descendant_totals(links, chain.selectExpr("node", "2D AS total"))
+    assert_same_rows(
+        below,
+        [(0, 1, 1, 2.0), *((node, node, node, 2.0 * node) for node in range(1, length + 1))],
+    )
+
+
 def test_nearest_targets(spark, links):
     targets = {links[69][1], *(parent for _, parent in links[-8:])}
     expected = []
