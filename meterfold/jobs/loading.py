@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterfold import schemas
 from meterfold.operators import deliveries
+from meterfold.operators.mending import mended_lines
 from meterfold.operators.parsing import (
     MEASUREMENT_FIELDS,
     accepted,
@@ -47,6 +48,11 @@ def validate_measurements(spark: SparkSession, *, lines: str, quarantine: Quaran
     return parsed.select("line_id", "problem", *MEASUREMENT_FIELDS)
 
 
+def mend_lines(spark: SparkSession, *, lines: str, output: str) -> DataFrame:
+    """Write the lines that known repairs put right, to be looked over and loaded from there."""
+    return publish(mended_lines(read_deliveries(spark, lines)).drop(*MEASUREMENT_FIELDS), output)
+
+
 def load_measurements(
     spark: SparkSession, *, lines: str, measurements: str, quarantine: Quarantine
 ) -> DataFrame:

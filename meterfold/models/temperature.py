@@ -1,10 +1,13 @@
 """Split a source's use into base use and heating by fitting it against outside cold."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterfold.operators.relational import aggregate
+from meterfold.operators.rollup import with_tags
 from meterfold.operators.usage import day_totals, finite_use
 from meterfold.periods import Calendar
+from meterfold.schemas import SERIES, TAG
 from meterfold.scope import in_channel
 from meterfold.sources.scratch import materialize
 
@@ -32,8 +35,45 @@ def temperature_response(
     """Per source, the least-squares line of day total on cold and the variance it explains."""
     # Once written, the few day rows have a known size and are joined without a shuffle.
     cold = materialize(cold_by_day(measurements, calendar, heating_limit))
+    totals = day_totals(in_channel(measurements, channel), calendar)
+    return _fitted_lines(totals.join(cold, "usage_day"), min_days)
+
+
+def weather_adjusted_months(
+    measurements: DataFrame,
+    tags: DataFrame,
+    channel: str,
+    calendar: Calendar,
+    heating_limit: float = 18.0,
+    min_days: int = 14,
+) -> DataFrame:
+    """Each tag's use per month, and what it would have been had every day been averagely cold.
+
+    This makes a cold month comparable with a mild one. Days without a temperature, and sources
+    whose use is not known to rise with the cold, count as they were reported.
+    """
+    cold = materialize(cold_by_day(measurements, calendar, heating_limit))
+    usual_cold = cold.selectExpr("coalesce(avg(cold), 0)").first()[0]
+    totals = day_totals(in_channel(measurements, channel), calendar)
+    days = materialize(totals.join(cold, "usage_day", "left"))
+    months = aggregate(
+        days.withColumn("extra_cold", days.cold - usual_cold),
+        [*SERIES, F.trunc("usage_day", "month").alias("month_start")],
+        "sum(total) AS total",
+        "coalesce(sum(extra_cold), 0) AS extra_cold",
+    )
+    return aggregate(
+        with_tags(months.join(_fitted_lines(days, min_days), "source_id", "left"), tags),
+        [*TAG, "month_start"],
+        "count(*) AS source_count",
+        "sum(total) AS sum_value",
+        "sum(total - greatest(use_per_degree, 0) * extra_cold) AS adjusted_sum",
+    )
+
+
+def _fitted_lines(days: DataFrame, min_days: int) -> DataFrame:
     fits = aggregate(
-        day_totals(in_channel(measurements, channel), calendar).join(cold, "usage_day"),
+        days.where("cold IS NOT NULL"),
         ["source_id"],
         "int(count(*)) AS day_count",
         "min(cold) < max(cold) AS cold_varies",

@@ -66,7 +66,7 @@ def descendant_totals(links: DataFrame, totals: DataFrame) -> DataFrame:
     forks = aggregate(links, ["node"], "count(*) > 1 AS forked")
     steps = materialize(spread_join(links, forks, ["node"]))
     jump_tables, looped = _jump_tables(steps)
-    junctions = steps.where("forked").select("node").union(looped).distinct()
+    junctions = materialize(steps.where("forked").select("node").union(looped).distinct())
     tree_steps = steps.join(junctions, "node", "left_anti")
 
     def alone(nodes: DataFrame) -> DataFrame:

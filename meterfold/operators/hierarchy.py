@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 
 from meterfold.operators.graph import component_roots, descendant_totals, nearest_targets
 from meterfold.operators.relational import aggregate, spread_join
+from meterfold.operators.rollup import with_tags
 from meterfold.operators.usage import day_totals, series_totals, tags_of_key
 from meterfold.periods import Calendar
+from meterfold.schemas import TAG
 from meterfold.scope import Scope, in_channel
 from meterfold.sources.scratch import materialize
 
@@ -40,6 +42,31 @@ def submeter_excess(
     ).where("round(children_sum, 4) > round(parent_sum, 4)")
 
 
+def net_rollup(
+    measurements: DataFrame, tags: DataFrame, links: DataFrame, scope: Scope
+) -> DataFrame:
+    """Per tag, the use of its meters before and after what they pass on to their submeters.
+
+    A plain rollup counts use twice where a meter and its submeter carry the same tag; ``net_sum``
+    does not. A submeter with several parents is taken to draw equally from each.
+    """
+    totals = materialize(series_totals(scope.select(measurements)))
+    links = links.where("node != parent").withColumnRenamed("node", "source_id")
+    submeters = totals.join(aggregate(links, ["source_id"], "count(*) AS parents"), "source_id")
+    passed_on = aggregate(
+        spread_join(links, submeters, ["source_id"]), ["parent"], "sum(total / parents)"
+    ).toDF("source_id", "passed_on")
+    meters = totals.join(passed_on, "source_id", "left").fillna(0, ["passed_on"])
+    return aggregate(
+        with_tags(meters, tags),
+        TAG,
+        "count(*) AS source_count",
+        "sum(total) AS gross_sum",
+        "sum(passed_on) AS passed_on_sum",
+        "sum(total - passed_on) AS net_sum",
+    )
+
+
 def tree_rollup(measurements: DataFrame, tags: DataFrame, scope: Scope) -> DataFrame:
     """For each upstream meter, its own use and that of all meters below it, each counted once."""
     totals = materialize(

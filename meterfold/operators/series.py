@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from meterfold.functions.measures import is_finite
 from meterfold.operators.ordered import WHOLE, OrderedGroups
 from meterfold.operators.relational import aggregate
+from meterfold.operators.rollup import with_tags
 from meterfold.operators.usage import day_totals
 from meterfold.periods import Calendar
-from meterfold.schemas import SERIES
+from meterfold.schemas import SERIES, TAG
 from meterfold.sources.scratch import materialize
 
 _OF_SERIES = f"PARTITION BY {', '.join(SERIES)}"
@@ -38,6 +39,24 @@ def fill_gaps(measurements: DataFrame, calendar: Calendar, longest_gap: int = 7)
     )
 
 
+def filled_months(measurements: DataFrame, tags: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per tag, channel and month, the use and days reported and those that ``fill_gaps`` adds."""
+    months = aggregate(
+        fill_gaps(measurements, calendar),
+        [*SERIES, F.trunc("usage_day", "month").alias("month_start")],
+        "sum(if(estimated, 0, sum_value)) AS reported_sum",
+        "sum(if(estimated, sum_value, 0)) AS estimated_sum",
+        "count_if(NOT estimated) AS reported_days",
+        "count_if(estimated) AS estimated_days",
+    )
+    figures = ("reported_sum", "estimated_sum", "reported_days", "estimated_days")
+    return aggregate(
+        with_tags(months, tags),
+        [*TAG, "channel", "month_start"],
+        *(f"sum({name}) AS {name}" for name in figures),
+    )
+
+
 def stuck_runs(measurements: DataFrame, min_rows: int = 5) -> DataFrame:
     """Runs of at least ``min_rows`` consecutive reports with the same finite sum.
 

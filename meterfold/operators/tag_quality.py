@@ -145,6 +145,19 @@ def spelling_variants(tags: DataFrame) -> DataFrame:
     )
 
 
+def respelled(tags: DataFrame) -> DataFrame:
+    """The distinct tags of each series once all are written in their commonest spelling."""
+    return (
+        spread_join(tags, spelling_variants(tags), TAG, "left")
+        .selectExpr(
+            *SERIES,
+            "coalesce(best_key, tag_key) AS tag_key",
+            "coalesce(best_value, tag_value) AS tag_value",
+        )
+        .distinct()
+    )
+
+
 def series_profiles(tags: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row per series. ``columns`` maps keys to the columns that hold their least value.
 

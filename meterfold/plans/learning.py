@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterfold.jobs import learning
 from meterfold.models import neighbours, suspects, tag_rules, temperature
+from meterfold.operators.usage import POSTAL_CODE_KEY, tags_of_key
 from meterfold.periods import Calendar
 from meterfold.plans.snapshot import APRIL_GAS, CALENDAR, GAS, Snapshot, by_zip_code
 from meterfold.scope import Scope
@@ -21,6 +22,15 @@ def temperature_response(
     return temperature.temperature_response(rows, channel, calendar)
 
 
+def weather_adjusted_months(
+    spark: SparkSession, folder: str, channel: str = GAS, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """Each postal code's months as reported, and as they would have been in average weather."""
+    data = Snapshot(spark, folder)
+    rows, codes = data.measurements(), tags_of_key(data.tags(), POSTAL_CODE_KEY)
+    return by_zip_code(temperature.weather_adjusted_months(rows, codes, channel, calendar))
+
+
 def zip_day_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """A week's gas forecast per postal code, beside what happened."""
     data = Snapshot(spark, folder)

@@ -57,6 +57,14 @@ def measurement_lines_parse(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def mended_measurement_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered lines with a fault that can be repaired, each beside its repaired text."""
+    data = Snapshot(spark, folder)
+    return loading.mend_lines(
+        spark, lines=data.location("measurement_lines"), output=data.output("mended")
+    )
+
+
 def load_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """The daily table after the delivered lines have been upserted."""
     data = Snapshot(spark, folder)

@@ -59,6 +59,15 @@ def gap_filled_days(
     return series.fill_gaps(gas, calendar).drop("channel")
 
 
+def gap_filled_months(
+    spark: SparkSession, folder: str, channel: str = GAS, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """How much use short outages have kept out of each tag's months."""
+    data = Snapshot(spark, folder)
+    rows = in_channel(data.measurements(), channel)
+    return series.filled_months(rows, data.usable_tags(), calendar).drop("channel")
+
+
 def stuck_source_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of five or more reports with the very same sum."""
     return series.stuck_runs(Snapshot(spark, folder).measurements())

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from meterfold.jobs import exports
 from meterfold.operators import hierarchy, tag_quality, tag_rollups
 from meterfold.operators.parsing import tags_after_storage, tags_in_stored_lines
+from meterfold.operators.rollup import month_consolidations
 from meterfold.operators.usage import POSTAL_CODE_KEY
 from meterfold.periods import Calendar, Period
 from meterfold.plans.snapshot import APRIL, APRIL_GAS, CALENDAR, GAS, Snapshot, by_zip_code
+from meterfold.schemas import ROLLUP_MEASURES, TAG
 from meterfold.scope import Scope, TagFilter
 
 
@@ -58,6 +60,13 @@ def tag_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return tag_quality.spelling_variants(Snapshot(spark, folder).tags())
 
 
+def respelled_month_rollup(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
+    """The scope per tag, with the groups that spelling variants split joined again."""
+    data = Snapshot(spark, folder)
+    tags = TagFilter().select(tag_quality.respelled(data.tags()))
+    return month_consolidations(data.measurements(), tags, scope).select(*TAG, *ROLLUP_MEASURES)
+
+
 def source_tag_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The tags as one wide row per series."""
     data = Snapshot(spark, folder)
@@ -80,6 +89,13 @@ def meter_tree_rollup(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS
     return hierarchy.tree_rollup(data.measurements(), data.tags(), scope)
 
 
+def net_month_rollup(spark: SparkSession, folder: str, scope: Scope = APRIL_GAS) -> DataFrame:
+    """Each tag's use without what its meters pass on to submeters, so that none counts twice."""
+    data = Snapshot(spark, folder)
+    links = hierarchy.parent_links(data.tags(), scope.channel)
+    return hierarchy.net_rollup(data.measurements(), data.usable_tags(), links, scope)
+
+
 def submeter_balance(
     spark: SparkSession, folder: str, channel: str = GAS, calendar: Calendar = CALENDAR
 ) -> DataFrame:

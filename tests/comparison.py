@@ -1,6 +1,8 @@
 """Compare a query's result with that of its SQL statement."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -38,6 +40,13 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _kind(column_type: pa.DataType) -> str:
     if pa.types.is_list(column_type):
         return f"list of {column_type.value_type}"

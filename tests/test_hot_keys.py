@@ -1,8 +1,5 @@
 """Hot groups are split over tasks, and splitting changes no result."""
 
-from contextlib import redirect_stdout
-from io import StringIO
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,17 +7,11 @@ from meterfold.operators import ordered
 from meterfold.operators.ordered import WHOLE, OrderedGroups
 from meterfold.operators.relational import aggregate, spread_join
 from meterfold.plans import named_queries, sql
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
 
 FORBIDDEN_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython"]
 
 
-def plan_of(rows) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 @pytest.fixture
 def everything_is_hot(monkeypatch, settings):
     monkeypatch.setattr(ordered, "MIN_HOT_ROWS", 2)

@@ -71,6 +71,23 @@ def test_a_strict_load_leaves_the_table_unchanged(spark, at, daily):
     assert files_below(daily) == before
 
 
+def test_mended_lines_load_as_if_they_had_never_been_damaged(spark, at):
+    damaged = {
+        line('"a"', 1): ["quotes"],
+        line("\ufeffb", 1) + "\xa0": ["invisible_characters"],
+        line("c", 1).replace("000,", ",", 1): ["stamp_in_seconds"],
+        line("d", 1).replace("000,", "000.0,", 1) + ".00": ["decimal_stamp", "decimal_count"],
+    }
+    beyond_repair = [line("e", 1) + ".5", '"source","channel"', ""]
+    lines = write_text(at("drop.csv"), line("sound", 1), *damaged, *beyond_repair)
+    mended = loading.mend_lines(spark, lines=lines, output=at("mended"))
+    assert_same_rows(mended.select("delivered_text", "repairs"), damaged.items())
+    table = loading.load_measurements(
+        spark, lines=at("mended"), measurements=at("daily"), quarantine=STRICT
+    )
+    assert_same_rows(table, [measurement(source, 1) for source in "abcd"])
+
+
 @pytest.fixture
 def gate(spark, at, daily, quarantine):
     write_text(at("drop/good.csv"), line("a", 1, 2.0), line("b", 1), arrival=1)

@@ -1,5 +1,7 @@
 """The line formats. The broken lines are made up for these tests."""
 
+import random
+import re
 from datetime import datetime
 
 from meterfold import schemas
@@ -48,6 +50,25 @@ def test_measurement_lines(spark):
     assert_outcomes(spark, parsing.parse_measurement_lines, parsing.MEASUREMENT_FIELDS, cases)
 
 
+def test_random_numbers_are_judged_by_the_grammar_of_the_format(spark):
+    integer = r"[+-]?[0-9]+"
+    decimal = r"([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    hexadecimal = r"0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+"
+    double = rf"[+-]?(({decimal}|{hexadecimal})[fFdD]?|NaN|Infinity)"
+    pieces = [*"0117.+-eEdfLp_ \t\n\x00\x7f\x85\xa0٣", "0x", "NaN", "nan", "Infinity", "INF", "inf"]
+    rng = random.Random(2)
+    texts = {"".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(20_000)}
+
+    def outcome(text, grammar, problem):
+        return None if re.fullmatch(rf"[\x00-\x20]*{grammar}[\x00-\x20]*", text) else problem
+
+    expected = [(f"s,c,{STAMP},1,{text},1,1", outcome(text, double, "number")) for text in texts]
+    expected += [(f"s,c,{STAMP},1,1,1,{text}", outcome(text, integer, "count")) for text in texts]
+    lines = frame(spark, [(text,) for text, _ in expected], schemas.LINES)
+    judged = parsing.parse_measurement_lines(lines)
+    assert_same_rows(judged.select("line_text", "problem"), expected)
+
+
 def test_raw_tag_lines(spark):
     cases = {
         "12345, GDT ,zipCode,3452": ("12345", "GDT", "zipCode", "3452"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterfold import MeterfoldError, OutputExists, RejectedInput, Scope, schemas
-from meterfold.jobs import chain, rollups
+from meterfold.jobs import chain, exports, rollups
 from meterfold.sources.keyed_table import KeyedTable
 from meterfold.sources.paths import StoragePath
 from meterfold.sources.tables import consolidation_table
@@ -103,6 +103,19 @@ def test_days_and_the_month_share_a_table_and_other_rows_stay(spark, at, inputs)
     assert sorted(row.mean_value for row in found.collect()) == [0.25, 2.5, 2.5, 2.5, 2.5]
 
 
+def test_rollups_go_from_catalog_views_to_a_catalog_table(spark, at, inputs):
+    spark.read.parquet(inputs["measurements"]).createOrReplaceTempView("daily")
+    frame(spark, [("a", "GDT", "zipCode", "1")], schemas.TAGS).createOrReplaceTempView("registry")
+    reordered = frame(spark, [], schemas.CONSOLIDATIONS).select(schemas.CONSOLIDATIONS.names[::-1])
+    reordered.write.option("path", at("served")).saveAsTable("served")
+    stored = {"consolidations": at("table"), "scope": APRIL_GAS}
+
+    views = {**inputs, "measurements": "table:daily", "tags": "table:registry"}
+    rollups.days_to_table(spark, **views, **stored)
+    exports.export_consolidations(spark, target="table:served", **stored)
+    assert_same_rows(spark.table("served").select(schemas.CONSOLIDATIONS.names), DAYS)
+
+
 def test_resuming_keeps_finished_days_and_replaces_the_others(spark, at, inputs, day_folder):
     for day in (1, 2, 5, 40):
         write_text(day_folder(day) / "part-00000", "leftover")

@@ -1,7 +1,9 @@
 """Keyed tables, line files, the text tree and scratch space."""
 
-from datetime import UTC
+import shutil
+from datetime import UTC, date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +13,11 @@ from meterfold.sources import text_tree
 from meterfold.sources.keyed_table import KeyedTable, Layout
 from meterfold.sources.lines import read_deliveries
 from meterfold.sources.outputs import publish, publish_by_key, read_key
-from meterfold.sources.scratch import materialize
+from meterfold.sources.scratch import materialize, scratch_scope
 from meterfold.sources.tables import daily_table, read_measurements
 from meterfold.sources.text_tree import TextTree
 from tests.builders import APRIL_GAS, day_end, frame, label, measurement, write_table, write_text
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 
 PAIRS = schemas.schema_of(name=schemas.TEXT, amount=schemas.LONG)
 
@@ -78,6 +80,23 @@ def test_a_period_is_read_from_its_months_alone(spark, at):
     assert_same_rows(read_measurements(spark, at("daily"), APRIL_GAS.period), rows[2:4])
 
 
+def test_only_months_with_changes_are_joined_and_compacted(spark, at):
+    table = daily_table(spark, at("daily"))
+    rows = [measurement("a", day) for day in (-40, -10, 1)]
+    table.upsert(frame(spark, rows, schemas.MEASUREMENTS))
+    table.upsert(frame(spark, [measurement("a", 1, 7.0)], schemas.MEASUREMENTS))
+    table.apply(frame(spark, [rows[1]], schemas.MEASUREMENTS).withColumn("deleted", F.lit(True)))
+    assert "Join" not in plan_of(table.read([date(2016, 2, 20)]))
+    february_files = table.read([date(2016, 2, 1)]).inputFiles()
+
+    table.compact()
+    assert "Join" not in plan_of(table.read())
+    assert set(february_files) < set(table.read().inputFiles())
+    for folder in table.superseded():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert_same_rows(read_measurements(spark, at("daily")), [rows[0], measurement("a", 1, 7.0)])
+
+
 def test_columns_are_checked_by_name_and_type(spark, at):
     schema = schemas.schema_of(source_id=schemas.LONG, channel=schemas.TEXT)
     with pytest.raises(SchemaMismatch, match="source_id should be string but is bigint.*missing"):
@@ -143,6 +162,15 @@ def test_a_tree_is_restored_from_its_listing(spark, at, monkeypatch, colon):
     assert not Path(at("outside")).exists()
 
 
+def test_a_scope_frees_only_the_scratch_space_taken_within_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        files = [Path(urlparse(name).path) for name in materialize(spark.range(3)).inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+    assert outside.count() == 3
+
+
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

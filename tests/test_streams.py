@@ -14,6 +14,8 @@ from meterfold.sources.text_tree import TextTree
 from meterfold.streaming.alerts import stream_silences
 from meterfold.streaming.day_close import stream_day_close
 from meterfold.streaming.feed import Feed
+from meterfold.streaming.loading import stream_measurements
+from meterfold.streaming.volume import stream_volume
 from tests.awkward import awkward_tables
 from tests.builders import (
     CALENDAR,
@@ -24,6 +26,7 @@ from tests.builders import (
     label,
     line,
     lines_in,
+    measurement,
     stopped_at,
     write_table,
     write_text,
@@ -74,6 +77,22 @@ def test_three_batches_with_a_stop(spark, snapshots, at, monkeypatch, query, tab
         assert_matches_sql(stored.toArrow(), folder, sql.statement("load_tags"))
 
 
+def test_text_files_are_streamed_in_order_of_delivery(spark, at, quarantine):
+    # The line of junk is made up.
+    write_text(at("drop/z.csv"), line("a", 1, 1.0), line("b", 1, 2.0), "junk", arrival=1)
+    write_text(at("drop/may/a.csv"), line("a", 1, 3.0), line("a", 1, 4.0), arrival=2)
+    feed = Feed(at("drop"), at("checkpoint"), files_per_batch=1, text=True)
+    arguments = {"feed": feed, "measurements": at("daily"), "quarantine": quarantine}
+    with stopped_at(BatchFolder, "save", call=3, after=True):
+        stream_measurements(spark, **arguments)
+    loaded = stream_measurements(spark, **arguments).drop("line_id")
+    assert_same_rows(loaded, [measurement("a", 1, 4.0), measurement("b", 1, 2.0)])
+    assert_same_rows(quarantine.read(spark, "measurement_lines").select("line_text"), [("junk",)])
+
+    counts = stream_volume(spark, feed=Feed(at("drop"), at("other"), text=True), volume=at("hours"))
+    assert_same_rows(counts.select("outcome", "line_count"), [("accepted", 4), ("fields", 1)])
+
+
 @pytest.fixture
 def deliver(at):
     """Drops a file of lines that arrive some hours after the end of 1 April."""
