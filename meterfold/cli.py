@@ -32,6 +32,7 @@ JOBS = (
     loading.load_tags,
     loading.load_measurements,
     loading.validate_measurements,
+    loading.mend_lines,
     loading.gate_deliveries,
     loading.record_revisions,
     rollups.days_to_text,
