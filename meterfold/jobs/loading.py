@@ -92,7 +92,7 @@ def gate_deliveries(
     refused = lines_of_files("NOT loaded").select(*delivered.columns, "problem")
     quarantine.hold(refused, "refused_files")
     winners = materialize(deliveries.winning_lines(lines_of_files("loaded"), "file_no"))
-    draft = drafts.append(deliveries.delivery_ledger(verdicts, winners, table.read()))
+    draft = drafts.append(deliveries.delivery_ledger(verdicts, winners, table.read_near(winners)))
     table.upsert(winners.drop("line_id"), draft.label)
     _enter_applied_drafts(drafts, table, entries)
     return drafts.read(LEDGER, [draft]).drop("batch_no")

@@ -13,6 +13,8 @@ _SETTINGS = {
     # Splitting a hot join key is worth it even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Micro-batches and iterations repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,6 +29,15 @@ _LOCAL_JVM_OPTIONS = (
     "-Djdk.lang.Process.launchMechanism=VFORK",
 )
 
+_LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
+    # No checksum file beside each local file, and memory pages that suit small tasks.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.buffer.pageSize": "4m",
+    # With one class loader, tasks reuse the code that was compiled while planning.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -37,6 +48,6 @@ def build_session(
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.driver.extraJavaOptions", " ".join(_LOCAL_JVM_OPTIONS))
+            .config(map=_LOCAL_SETTINGS)
         )
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -7,6 +7,7 @@ batch with a label is written at most once, which makes replays harmless.
 A folder takes one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from meterfold.sources.paths import StoragePath, unique_name
 
+_log = logging.getLogger(__name__)
+
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 _FOLDER = re.compile(rf"batch=(?P<number>\d+)\.(?P<kind>[a-z]+)\.(?P<label>{_LABEL.pattern})")
 
@@ -75,6 +78,7 @@ class BatchFolder:
         elif not _LABEL.fullmatch(label):
             raise ValueError(f"a batch label holds letters, digits, '-' and '_', not {label!r}")
         elif done := self.find(label):
+            _log.info("skipped a write that %s has done before", done.folder)
             return done
         number = max((batch.number for batch in self._attempts()), default=0) + 1
         batch = Batch(number, kind, label, self.root / f"batch={number:08d}.{kind}.{label}")
@@ -82,6 +86,7 @@ class BatchFolder:
             (batch.folder / name).make_folder()
         writer.mode("append").save(str(batch.folder))
         batch.folder.mark_finished()
+        _log.info("wrote %s", batch.folder)
         return batch
 
     def read(self, schema: StructType, batches: Sequence[Batch] | None = None) -> DataFrame:

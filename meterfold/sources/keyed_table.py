@@ -24,6 +24,7 @@ from meterfold.sources.paths import StoragePath
 _FULL = "full"
 _CHANGES = "changes"
 _MONTH = "stored_month"
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 # A month is compacted once it has a few changes that outweigh its first copy, or many of any size.
 _FEW_CHANGES = 8
@@ -72,9 +73,20 @@ class KeyedTable:
 
     def read(self, months: Iterable[date] | None = None) -> DataFrame:
         """The rows of the given months, or all, as they are now; later writes do not show."""
-        histories = self._histories()
-        names = histories if months is None else set(map(_folder_name, months))
-        return self._current_rows([histories[name] for name in histories if name in names])
+        return self._read(None if months is None else set(map(_folder_name, months)))
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The rows of just those months that can hold any of the given keys."""
+        if self.layout.day is None:
+            return self.read()
+        months = keys.selectExpr(f"trunc({self.layout.day}, 'month') AS month").distinct()
+        values = months.selectExpr(f"coalesce(string(month), '{_NO_MONTH}')").collect()
+        return self._read({f"{_MONTH}={value}" for (value,) in values})
+
+    def versions(self) -> DataFrame:
+        """The current rows and the replaced ones that are still kept, by a scan without a join."""
+        parts = [part for history in self._histories().values() for part in history]
+        return self._visible(self._batches.read(self._stored, parts))
 
     def written_by(self, write: Batch) -> DataFrame:
         """The rows that one write has put into the table."""
@@ -136,6 +148,11 @@ class KeyedTable:
             }
         return self._known_parts[batch.folder.name]
 
+    def _read(self, folder_names: Collection[str] | None) -> DataFrame:
+        histories = self._histories()
+        wanted = histories if folder_names is None else folder_names
+        return self._current_rows([histories[name] for name in histories if name in wanted])
+
     def _current_rows(self, histories: Collection[list[Batch]]) -> DataFrame:
         settled = [history[0] for history in histories if len(history) == 1]
         changed = sorted((history for history in histories if len(history) > 1), key=_change_bytes)
@@ -167,9 +184,9 @@ class KeyedTable:
         """Write rows in the table's types and file order. Absent values become null."""
         given = {*rows.columns, *self.layout.key}
         columns = [
-            f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in self._stored
-            if field.name in given
+            f"CAST({field.name if field.name in given else 'NULL'} "
+            f"AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in (self._stored if "deleted" in given else self.layout.schema)
         ]
         partitions = [_MONTH] if self.layout.day else []
         columns += [f"trunc({self.layout.day}, 'month') AS {name}" for name in partitions]

@@ -1,5 +1,6 @@
 """Folders that are written once and appear whole or not at all."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from meterfold.errors import OutputExists
 from meterfold.sources.paths import StoragePath
 
+_log = logging.getLogger(__name__)
+
 _BUCKET = "key_bucket"
 _BUCKET_COUNT = 32
 
@@ -37,6 +40,7 @@ def publish(
         draft = staging / "rows"
         rows.write.format(file_format).partitionBy(*partition_by).save(str(draft))
         draft.move_to(target)
+    _log.info("wrote %s", target)
     written = spark.read.format(file_format).schema(rows.schema).load(str(target))
     return written.select(*rows.columns)
 

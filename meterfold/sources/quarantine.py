@@ -1,5 +1,6 @@
 """Where rows go that a job cannot use."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from meterfold.errors import RejectedInput
 from meterfold.operators.parsing import accepted, rejected
 from meterfold.sources.batches import BatchFolder
 
+_log = logging.getLogger(__name__)
+
 _EXAMPLE_CHARACTERS = 300
 
 
@@ -34,7 +37,11 @@ class Quarantine:
     def hold(self, bad_rows: DataFrame, subject: str, label: str | None = None) -> None:
         """Keep bad rows, once per ``label`` if there is one."""
         if not self.strict:
-            self._folder(bad_rows.sparkSession, subject).append(bad_rows, label)
+            folder = self._folder(bad_rows.sparkSession, subject)
+            batch = folder.append(bad_rows, label)
+            if _log.isEnabledFor(logging.INFO):
+                counts = folder.read(bad_rows.schema, [batch]).groupBy("problem").count()
+                _log.info("quarantined %s: %s", subject, dict(counts.collect()) or "none")
         elif example := bad_rows.first():
             shown = {"problem": example["problem"], **example.asDict()}
             raise RejectedInput(f"bad {subject}, such as {str(shown):.{_EXAMPLE_CHARACTERS}}")

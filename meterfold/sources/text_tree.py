@@ -5,6 +5,7 @@ with the ``folder``, ``file_name`` and ``line_text`` of each line and a row for
 """
 
 import json
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -20,6 +21,8 @@ from meterfold.sources.catalog import read_table
 from meterfold.sources.lines import FILE_PATH_SQL, holds_table, text_files
 from meterfold.sources.paths import SUCCESS_MARKER, StoragePath, unique_name
 
+_log = logging.getLogger(__name__)
+
 GRANULARITIES = ("day", "month")
 
 # These file systems refuse a colon in a name, so there it is written as %3A.
@@ -75,6 +78,7 @@ class TextTree:
                 folder = self.folder(granularity, window_end)
                 files.move_to(folder)
                 folder.mark_finished()
+        _log.info("wrote %d %s folders under %s", len(staged), granularity, self.root)
         return list(staged)
 
     def complete(

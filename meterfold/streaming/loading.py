@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterfold.operators.deliveries import winning_lines
 from meterfold.operators.parsing import parse_measurement_lines
+from meterfold.operators.relational import aggregate
 from meterfold.schemas import DELIVERIES, MEASUREMENT_KEY, MEASURES
 from meterfold.sources.batches import Batch
 from meterfold.sources.keyed_table import KeyedTable
@@ -41,6 +42,7 @@ def upsert_unless_outdated(table: KeyedTable, lines: DataFrame, least: int, labe
     are none, and the statistics of the files show that without reading them.
     """
     key = list(MEASUREMENT_KEY)
-    later = table.read().where(f"line_id > {least:d}").selectExpr(*key, "line_id AS stored_id")
-    compared = winning_lines(lines).join(later, key, "left")
+    later = table.versions().where(f"line_id > {least:d}")
+    latest = aggregate(later, key, "max(line_id) AS stored_id")
+    compared = winning_lines(lines).join(latest, key, "left")
     return table.upsert(compared.where("stored_id IS NULL OR line_id > stored_id"), label)

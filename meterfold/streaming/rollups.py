@@ -156,6 +156,6 @@ def _merge_into(
     increments = increments.select(*table.layout.schema.names)
     if table.exists():
         increments = materialize(increments)
-        stored = table.read().join(increments, key, "left_semi")
+        stored = table.read_near(increments).join(increments, key, "left_semi")
         increments = aggregate(stored.unionByName(increments), key, *MERGE, *also)
     table.upsert(increments, label)
