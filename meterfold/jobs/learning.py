@@ -1,6 +1,6 @@
 """Fit models, and write their results beside a report of how well they do.
 
-Each job fills a new ``output`` folder with one subfolder per part.
+Each job writes a new ``output`` folder with one subfolder per part. It appears whole or not at all.
 """
 
 from datetime import date
@@ -12,7 +12,7 @@ from meterfold.models.evaluation import absolute_errors
 from meterfold.operators.usage import POSTAL_CODE_KEY
 from meterfold.periods import Calendar
 from meterfold.scope import Scope, in_channel
-from meterfold.sources.outputs import publish
+from meterfold.sources.outputs import drafting, publish
 from meterfold.sources.quarantine import Quarantine
 from meterfold.sources.scratch import materialize
 from meterfold.sources.tables import read_measurements, read_tags
@@ -33,10 +33,11 @@ def forecast_use(
     """Forecast a week of use per value of a tag key; writes ``forecasts`` and ``errors``."""
     rows = in_channel(read_measurements(spark, measurements), channel)
     totals = forecast.tag_day_totals(rows, read_tags(spark, tags, quarantine), tag_key, calendar)
-    forecasts = forecast.forecast_days(materialize(totals), learn_until)
-    written = publish(forecasts, f"{output}/forecasts")
-    publish(absolute_errors(written, "actual", "forecast", "baseline"), f"{output}/errors")
-    return written
+    with drafting(spark, output) as draft:
+        days = forecast.forecast_days(materialize(totals), learn_until)
+        written = publish(days, f"{draft}/forecasts")
+        publish(absolute_errors(written, "actual", "forecast", "baseline"), f"{draft}/errors")
+    return spark.read.parquet(f"{output}/forecasts")
 
 
 def estimate_missing_days(
@@ -50,10 +51,11 @@ def estimate_missing_days(
 ) -> DataFrame:
     """Estimate every day of every source from the rest; writes ``estimates`` and ``errors``."""
     rows = read_measurements(spark, measurements, scope.period)
-    days = estimates.estimate_days(rows, read_tags(spark, tags, quarantine), scope)
-    written = publish(days, f"{output}/estimates")
-    publish(absolute_errors(written, "observed", "estimate", "baseline"), f"{output}/errors")
-    return written
+    with drafting(spark, output) as draft:
+        days = estimates.estimate_days(rows, read_tags(spark, tags, quarantine), scope)
+        written = publish(days, f"{draft}/estimates")
+        publish(absolute_errors(written, "observed", "estimate", "baseline"), f"{draft}/errors")
+    return spark.read.parquet(f"{output}/estimates")
 
 
 def cluster_profiles(
@@ -67,9 +69,11 @@ def cluster_profiles(
 ) -> DataFrame:
     """Cluster sources by the shape of their week; writes ``mean_profiles`` and ``members``."""
     rows = in_channel(read_measurements(spark, measurements), channel)
-    assigned = clusters.assign_clusters(clusters.week_profiles(rows, calendar), cluster_count)
-    means = publish(clusters.mean_profiles(assigned), f"{output}/mean_profiles")
-    return publish(clusters.cluster_members(assigned, means), f"{output}/members")
+    with drafting(spark, output) as draft:
+        assigned = clusters.assign_clusters(clusters.week_profiles(rows, calendar), cluster_count)
+        means = publish(clusters.mean_profiles(assigned), f"{draft}/mean_profiles")
+        publish(clusters.cluster_members(assigned, means), f"{draft}/members")
+    return spark.read.parquet(f"{output}/members")
 
 
 def learn_segments(
@@ -85,11 +89,13 @@ def learn_segments(
     """Learn segments from behaviour; writes the ``model``, ``predictions`` and ``accuracy``."""
     rows = in_channel(read_measurements(spark, measurements), channel)
     labels = in_channel(read_tags(spark, tags, quarantine), channel)
-    sources = materialize(segments.with_known_segments(segments.behaviour(rows, calendar), labels))
-    model = publish(segments.fit(sources), f"{output}/model")
-    predictions = publish(segments.score(sources, model), f"{output}/predictions")
-    publish(segments.accuracy(predictions), f"{output}/accuracy")
-    return predictions
+    described = segments.with_known_segments(segments.behaviour(rows, calendar), labels)
+    with drafting(spark, output) as draft:
+        sources = materialize(described)
+        model = publish(segments.fit(sources), f"{draft}/model")
+        predictions = publish(segments.score(sources, model), f"{draft}/predictions")
+        publish(segments.accuracy(predictions), f"{draft}/accuracy")
+    return spark.read.parquet(f"{output}/predictions")
 
 
 def score_segments(

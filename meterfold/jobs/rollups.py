@@ -12,7 +12,6 @@ from meterfold.periods import Calendar
 from meterfold.scope import Scope, TagFilter, in_channel
 from meterfold.sources.outputs import publish, require_absent
 from meterfold.sources.quarantine import Quarantine
-from meterfold.sources.scratch import materialize
 from meterfold.sources.tables import (
     consolidation_table,
     read_checked,

@@ -1,10 +1,11 @@
 """Keep the stored tables right: refreshes, reruns, imports, repairs and retention."""
 
-from datetime import UTC, date
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterfold.errors import MeterfoldError
 from meterfold.jobs.loading import read_winning_lines
 from meterfold.jobs.rollups import read_inputs
 from meterfold.operators import consolidations as stored
@@ -121,9 +122,9 @@ def import_text_tree(
     """
     table = consolidation_table(spark, consolidations)
     listing = read_listing(spark, tree)
-    folders = quarantine.screen(stored.folder_windows(listing, calendar), "folders")
+    folders = quarantine.screen(materialize(stored.folder_windows(listing, calendar)), "folders")
     parsed = materialize(parse_rollup_lines(stored.window_lines(listing, folders, channel)))
-    known = table.read().selectExpr(*_KEY, "true AS known")
+    known = table.read_near(folders).selectExpr(*_KEY, "true AS known")
     rows = materialize(stored.merge_repeated_lines(accepted(parsed)).join(known, _KEY, "left"))
     conflicting = spread_join(accepted(parsed), rejected(rows).select(*_KEY, "problem"), _KEY)
     quarantine.hold(rejected(parsed).unionByName(conflicting), "rollup_lines")
@@ -162,23 +163,26 @@ def apply_retention(
     """Replace the rows of months before that of ``cutoff`` by one summary per series and month.
 
     The originals are first upserted into the daily table ``archive``, which a repeat cannot
-    double. Month rollups stay the same, and the files of newer months are not touched. Returns the
-    table with the flag ``compacted``.
+    double. Summaries are made from there, so a late correction of an archived day takes that day's
+    place in its summary at the next run. Month rollups stay the same, and only months with
+    originals are rewritten. Returns the table with the flag ``compacted``.
     """
-    table = daily_table(spark, measurements)
-    first_kept = cutoff.replace(day=1)
-    last_old = calendar.opening(first_kept).astimezone(UTC).date()
-    old_months = [month for month in table.months() if month <= last_old]
-    rows = table.read(old_months)
-    is_old = F.col("measured_at") <= calendar.opening_instant(f"DATE '{first_kept}'")
-    originals = rows.where(is_old).where("compacted IS NOT TRUE")
-    if not originals.isEmpty():
-        daily_table(spark, archive).upsert(originals)
-        summaries = month_end_summaries(rows.where(is_old), calendar)
+    table, archived = daily_table(spark, measurements), daily_table(spark, archive)
+    old = table.read(month for month in table.months() if month <= cutoff).where(
+        F.col("measured_at") <= calendar.opening_instant(f"DATE '{cutoff.replace(day=1)}'")
+    )
+    if not archived.exists() and not old.where("compacted = true").isEmpty():
+        raise MeterfoldError(f"{archive} is not the archive that earlier runs have written")
+    originals = old.where("compacted IS NOT TRUE")
+    due = [month for (month,) in originals.select(calendar.month_of()).distinct().collect()]
+    if due:
+        archived.upsert(originals)
+        months = {held for one in due for held in calendar.month(one.year, one.month).utc_months}
+        is_due = calendar.month_of().isin(due)
+        summaries = month_end_summaries(archived.read(months).where(is_due), calendar)
         marked = summaries.withColumn("compacted", F.lit(True))
-        table.replace_months(
-            old_months, rows.where(~is_old).unionByName(marked, allowMissingColumns=True)
-        )
+        kept = table.read(months).where(~is_due)
+        table.replace_months(months, kept.unionByName(marked, allowMissingColumns=True))
     return table.read().selectExpr(*MEASUREMENTS.names, "compacted IS TRUE AS compacted")
 
 

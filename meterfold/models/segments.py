@@ -19,35 +19,29 @@ ALL_FOLDS = FOLDS
 _RAREST_LABEL = 1000
 # Keeps a class of a few like sources from claiming no variance at all.
 _PRIOR_SQUARES = 0.05
+# Day totals are cut off here, so that features stay finite.
+_LARGEST_TOTAL = 10**12
 
 
 def behaviour(measurements: DataFrame, calendar: Calendar, min_rows: int = 14) -> DataFrame:
-    """Per source, ``features`` for its size, its week and its swing within a day."""
-    rows = finite_use(measurements).withColumn("usage_day", calendar.day_of())
+    """Per source, ``features`` for its level of use and for how each weekday differs from that.
+
+    They are means of logarithms, which a spike hardly moves.
+    """
     days = aggregate(
-        rows,
+        finite_use(measurements).withColumn("usage_day", calendar.day_of()),
         ["source_id", "usage_day"],
         "count(*) AS row_count",
-        "round(sum(sum_value), 6) AS total",
-        "avg(try_divide(max_value * reading_count, sum_value)) AS peak",
-        "avg(try_divide(min_value * reading_count, sum_value)) AS trough",
+        f"ln(least(round(sum(sum_value), 6), {_LARGEST_TOTAL})) AS log_total",
     )
-    weekdays = ", ".join(f"median(if(weekday(usage_day) = {day}, total, NULL))" for day in range(7))
-    sources = aggregate(
-        days,
-        ["source_id"],
-        "sum(row_count) AS row_count",
-        "median(total) AS level",
-        f"array({weekdays}) AS weekdays",
-        "array(median(peak), median(trough)) AS swing",
+    weekdays = (
+        f"avg(if(weekday(usage_day) = {day}, log_total, NULL)) - avg(log_total)" for day in range(7)
     )
-    ratios = "concat(transform(weekdays, usual -> try_divide(usual, level)), swing)"
-    return sources.where(f"row_count >= {min_rows:d}").selectExpr(
-        "source_id",
-        f"""array_append(
-                transform({ratios}, ratio -> log1p(least(greatest(coalesce(ratio, 1), 0), 10))),
-                log1p(least(greatest(level, 0), 1e12))) AS features""",
+    features = ", ".join(f"round(coalesce({one}, 0), 9)" for one in ["avg(log_total)", *weekdays])
+    sources = aggregate(
+        days, ["source_id"], "sum(row_count) AS row_count", f"array({features}) AS features"
     )
+    return sources.where(f"row_count >= {min_rows:d}").drop("row_count")
 
 
 def with_known_segments(sources: DataFrame, tags: DataFrame) -> DataFrame:

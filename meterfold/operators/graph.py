@@ -73,7 +73,7 @@ def descendant_totals(links: DataFrame, totals: DataFrame) -> DataFrame:
         weighed = nodes.join(totals, "node", "left")
         return weighed.selectExpr("node", "1L AS size", "0 AS depth", "total")
 
-    # Sums that climb into a loop go round it, but those of looped nodes are never read.
+    # Sums that climb into a loop keep circling, but those of looped nodes are never read.
     branches = alone(tree_steps)
     reached = junctions.selectExpr("node AS junction", "node", "0 AS depth")
     for level, jumps in enumerate(jump_tables):

@@ -1,7 +1,8 @@
 """Folders that are written once and appear whole or not at all."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,21 @@ def require_absent(spark: SparkSession, *locations: str) -> None:
             raise OutputExists(f"{location} already exists")
 
 
+@contextmanager
+def drafting(spark: SparkSession, location: str) -> Iterator[str]:
+    """A hidden location to write to, which becomes the new folder ``location`` on success.
+
+    A stopped run thus leaves nothing that would block the next one.
+    """
+    require_absent(spark, location)
+    target = StoragePath(spark, location)
+    with target.parent.borrowed_child("_staging") as staging:
+        draft = staging / "draft"
+        yield str(draft)
+        draft.move_to(target)
+    _log.info("wrote %s", target)
+
+
 def publish(
     rows: DataFrame,
     location: str,
@@ -29,19 +45,11 @@ def publish(
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write rows to a new folder and return them as read from there.
-
-    The files are written under a hidden name first, so a stopped run does not block the next one.
-    """
+    """Write rows to a new folder and return them as read from there."""
     spark = rows.sparkSession
-    require_absent(spark, location)
-    target = StoragePath(spark, location)
-    with target.parent.borrowed_child("_staging") as staging:
-        draft = staging / "rows"
-        rows.write.format(file_format).partitionBy(*partition_by).save(str(draft))
-        draft.move_to(target)
-    _log.info("wrote %s", target)
-    written = spark.read.format(file_format).schema(rows.schema).load(str(target))
+    with drafting(spark, location) as draft:
+        rows.write.format(file_format).partitionBy(*partition_by).save(draft)
+    written = spark.read.format(file_format).schema(rows.schema).load(location)
     return written.select(*rows.columns)
 
 

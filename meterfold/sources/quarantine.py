@@ -38,7 +38,8 @@ class Quarantine:
         """Keep bad rows, once per ``label`` if there is one."""
         if not self.strict:
             folder = self._folder(bad_rows.sparkSession, subject)
-            batch = folder.append(bad_rows, label)
+            # Without rebalancing, every task of a large scan would leave a tiny file.
+            batch = folder.append(bad_rows.hint("rebalance"), label)
             if _log.isEnabledFor(logging.INFO):
                 counts = folder.read(bad_rows.schema, [batch]).groupBy("problem").count()
                 _log.info("quarantined %s: %s", subject, dict(counts.collect()) or "none")

@@ -13,7 +13,7 @@ from tests.builders import write_snapshot
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         # A zone with summer time, so that every test also shows that the zone does not matter.
         "spark.sql.session.timeZone": "Europe/Brussels",
     }

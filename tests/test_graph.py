@@ -89,7 +89,8 @@ def test_nearest_targets(spark, links):
     targets = {links[69][1], *(parent for _, parent in links[-8:])}
     expected = []
     for node in set(nodes_of(links)) - targets:
-        reached = [(hops, other) for other, hops in distances(links, node).items() if other in targets]
+        ahead = distances(links, node)
+        reached = [(hops, other) for other, hops in ahead.items() if other in targets]
         if reached:
             expected.append((node, *min(reached)[::-1]))
     found = graph.nearest_targets(

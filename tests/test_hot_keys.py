@@ -79,7 +79,9 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS name", "md5(string(id)) AS text")
+    rows = spark.range(90_000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS name", "md5(string(id)) AS text"
+    )
     joined = spread_join(rows, aggregate(rows, ["name"], "count(*) AS size"), ["name"])
     assert joined.toArrow().num_rows == 90_000
     assert "skew=true" in plan_of(joined)
@@ -87,7 +89,17 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark, settings):
 
 @pytest.mark.parametrize(
     "name",
-    ["day_rollup", "month_rollup", "week_rollup", "tag_coverage", "delivery_lateness", "day_windows"],
+    [
+        "day_rollup",
+        "day_rollup_interval",
+        "month_rollup",
+        "week_rollup",
+        "tag_coverage",
+        "delivery_lateness",
+        "day_windows",
+        "reporting_gaps",
+        "submeter_balance",
+    ],
 )
 def test_plans_stay_parallel_and_in_the_jvm(spark, snapshots, settings, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

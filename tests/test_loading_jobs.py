@@ -31,7 +31,8 @@ def daily(spark, at):
 
 
 def test_tags_are_stored_once_and_bad_lines_kept(spark, at, quarantine, tmp_path):
-    export = write_text(at("export.csv"), " s ,GDT,name,Hall (east)", "s,GDT,k,v", "s,GDT,k,v", "s,GDT")
+    texts = [" s ,GDT,name,Hall (east)", "s,GDT,k,v", "s,GDT,k,v", "s,GDT"]
+    export = write_text(at("export.csv"), *texts)
     loading.load_tags(spark, export=export, tags=at("tags"), quarantine=quarantine)
     assert lines_in(at("tags")) == ["(s,GDT,k,v)", "(s,GDT,k,v)", "(s,GDT,name,Hall (east))"]
     assert read_tags(spark, at("tags"), STRICT).where("tag_value = 'Hall east'").count() == 1
@@ -51,7 +52,9 @@ def test_a_strict_tag_load_publishes_nothing(spark, at):
     assert not Path(at("tags")).exists()
 
 
-def test_the_last_delivered_line_wins_and_a_second_load_changes_nothing(spark, at, daily, quarantine):
+def test_the_last_delivered_line_wins_and_a_second_load_changes_nothing(
+    spark, at, daily, quarantine
+):
     write_text(at("drop/z.csv"), line("a", 1, 9.0), line("b", 1, 8.0), line("b", 1, 7.0), arrival=1)
     write_text(at("drop/a.csv"), line("a", 1, 2.0), "a,GDT,yesterday,1,1,1,1", arrival=2)
     expected = [measurement("a", 1, 2.0), measurement("b", 1, 7.0), STORED[1]]
@@ -97,7 +100,9 @@ def gate(spark, at, daily, quarantine):
     ).selectExpr("substring_index(file_name, '/', -1)", "loaded", "inserted", "replaced")
 
 
-def test_a_refused_file_is_kept_whole_and_loads_once_it_is_mended(spark, at, daily, quarantine, gate):
+def test_a_refused_file_is_kept_whole_and_loads_once_it_is_mended(
+    spark, at, daily, quarantine, gate
+):
     assert_same_rows(gate(), [("good.csv", True, 1, 1), ("bad.csv", False, 0, 0)])
     assert quarantine.read(spark, "refused_files").count() == 2
     assert read_measurements(spark, daily).where("source_id = 'a'").first().sum_value == 2.0

@@ -11,12 +11,23 @@ from meterfold.jobs import learning
 from meterfold.models import clusters, estimates, forecast, neighbours, segments, suspects
 from meterfold.plans.snapshot import Snapshot
 from meterfold.scope import in_channel
-from tests.builders import APRIL_GAS, CALENDAR, NAN, STRICT, day_end, frame, measurement
+from tests.builders import (
+    APRIL_GAS,
+    CALENDAR,
+    NAN,
+    STRICT,
+    day_end,
+    files_below,
+    frame,
+    measurement,
+    stopped_at,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 LEARN_UNTIL = date(2016, 5, 8)
 GAS_DAYS = """(
-    SELECT source_id, CAST(measured_at + INTERVAL 2 HOUR - INTERVAL 1 MICROSECOND AS DATE) AS usage_day,
+    SELECT source_id,
+           CAST(measured_at + INTERVAL 2 HOUR - INTERVAL 1 MICROSECOND AS DATE) AS usage_day,
            sum(sum_value) AS total
     FROM daily_measurements WHERE channel = 'GDT' AND isfinite(sum_value) GROUP BY ALL)"""
 APRIL_DAYS = f"(FROM {GAS_DAYS} WHERE usage_day BETWEEN '2016-04-01' AND '2016-04-30')"
@@ -71,6 +82,15 @@ def test_forecasts_beat_the_mean(spark, at, folder, inputs):
     assert_same_rows(rows.drop("forecast"), sql_rows(folder, statement))
 
 
+def test_a_job_stopped_between_its_outputs_can_be_run_again(spark, at, inputs):
+    arguments = {**inputs, "channel": "GDT", "learn_until": LEARN_UNTIL, "calendar": CALENDAR}
+    with stopped_at(learning, "absolute_errors"):
+        learning.forecast_use(spark, **arguments)
+    assert files_below(at(".")) == {}
+    learning.forecast_use(spark, **arguments)
+    assert set(total_errors(spark, at)) == {"forecast", "baseline"}
+
+
 def test_later_days_do_not_affect_a_forecast(data):
     gas = in_channel(data.measurements(), "GDT")
     totals = forecast.tag_day_totals(gas, data.tags(), "zipCode", CALENDAR)
@@ -89,7 +109,8 @@ def test_estimates_beat_the_mean_of_the_other_days(spark, at, folder, inputs):
     statement = f"""
         SELECT source_id, CAST(wanted AS DATE), max(total) FILTER (usage_day = wanted),
                avg(total) FILTER (usage_day <> wanted)
-        FROM (SELECT *, unnest(range(DATE '2016-04-01', DATE '2016-05-01', INTERVAL 1 DAY)) AS wanted
+        FROM (SELECT *, unnest(range(DATE '2016-04-01', DATE '2016-05-01', INTERVAL 1 DAY))
+                        AS wanted
               FROM {APRIL_DAYS})
         GROUP BY ALL HAVING count(*) >= 10"""
     assert_same_rows(rows.drop("estimate"), sql_rows(folder, statement))

@@ -15,8 +15,9 @@ STAMP = "1459461600000"
 def assert_outcomes(spark, parser, fields, cases):
     """Each case maps a line to its fields or to the name of its problem."""
     parsed = parser(frame(spark, [(text,) for text in cases], schemas.LINES))
+    blank = [None] * len(fields)
     expected = [
-        (text, outcome, *[None] * len(fields)) if isinstance(outcome, str) else (text, None, *outcome)
+        (text, outcome, *blank) if isinstance(outcome, str) else (text, None, *outcome)
         for text, outcome in cases.items()
     ]
     assert_same_rows(parsed.select("line_text", "problem", *fields), expected)

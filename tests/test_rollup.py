@@ -91,9 +91,8 @@ def test_a_negated_condition_also_selects_untagged_series(spark):
 def test_the_day_on_which_summer_time_ends_has_25_hours(spark):
     opening = day_end(219) + 6 * HOUR
     rows = [measurement("a", opening + hours * HOUR) for hours in (0, 1, 25, 26)]
-    days = time_rollups.local_day_rollup(
-        frame(spark, rows, schemas.MEASUREMENTS), postal_codes(spark, ("a", "1")), "America/New_York"
-    )
+    inputs = frame(spark, rows, schemas.MEASUREMENTS), postal_codes(spark, ("a", "1"))
+    days = time_rollups.local_day_rollup(*inputs, "America/New_York")
     assert_same_rows(
         days.selectExpr("string(local_day)", "day_hours", "sum_value"),
         [("2016-11-05", 24, 10.0), ("2016-11-06", 25, 20.0), ("2016-11-07", 24, 10.0)],
@@ -101,5 +100,6 @@ def test_the_day_on_which_summer_time_ends_has_25_hours(spark):
 
 
 def test_a_small_uncovered_sum_is_accurate_beside_a_large_covered_one(spark):
-    rows = frame(spark, [measurement("a", 1, 1e15), measurement("b", 1, 0.01)], schemas.MEASUREMENTS)
+    uses = [measurement("a", 1, 1e15), measurement("b", 1, 0.01)]
+    rows = frame(spark, uses, schemas.MEASUREMENTS)
     assert coverage(rows, postal_codes(spark, ("a", "1"))).first().uncovered_sum == 0.01

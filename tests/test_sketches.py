@@ -93,7 +93,8 @@ def test_chatty_sources(spark, folder):
 def test_chatty_sources_among_more_sources_than_a_sketch_tracks(spark):
     source = "CASE WHEN id % 190 = 0 THEN 'loud' WHEN id % 260 = 1 THEN 'busy' ELSE string(id) END"
     lines = spark.range(400_000).selectExpr(f"concat({source}, ',') AS line_text")
-    (found,) = sketches.chatty_sources(lines.union(frame(spark, [(None,)], schemas.LINES))).collect()
+    null_line = frame(spark, [(None,)], schemas.LINES)
+    (found,) = sketches.chatty_sources(lines.union(null_line)).collect()
     assert (found.source_id, found.total_lines) == ("loud", 400_000)
     assert found.line_estimate == pytest.approx(400_000 / 190, abs=400)
 

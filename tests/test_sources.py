@@ -30,7 +30,8 @@ def table(spark, at):
 
 
 def failing_rows(spark):
-    return spark.range(8).selectExpr("string(id) AS name", "if(id < 7, id, raise_error('x')) AS amount")
+    amount = "if(id < 7, id, raise_error('x')) AS amount"
+    return spark.range(8).selectExpr("string(id) AS name", amount)
 
 
 def test_the_newest_change_of_a_key_wins_even_if_it_is_null(spark, table):

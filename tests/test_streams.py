@@ -52,7 +52,9 @@ def by_line_id(row):
         (streams.stream_delivery_volume, "measurement_lines", by_line_id, 2),
     ],
 )
-def test_three_batches_with_a_stop(spark, snapshots, at, monkeypatch, query, table, order, write_no):
+def test_three_batches_with_a_stop(
+    spark, snapshots, at, monkeypatch, query, table, order, write_no
+):
     rows = awkward_tables()[table]
     rows = sorted(rows, key=order) if order else rows
     for number, part in enumerate(batched(rows, len(rows) // 3 + 7)):
@@ -130,7 +132,8 @@ def test_a_day_is_published_once_when_its_grace_is_over(spark, at, deliver, quar
     assert (folder.name, lines_in(folder)) == (label(1), ["(zipCode,1,2.0,1.0,2.0,4)"])
 
     before = files_below(folder)
-    closed = stream_day_close(spark, feed=deliver(1, line("a", 1, 4.0)), **arguments, close_all=True)
+    deliver(1, line("a", 1, 4.0))
+    closed = stream_day_close(spark, feed=feed, **arguments, close_all=True)
     assert_same_rows(closed.select("window_end", "sum_value"), [(label(1), 2.0), (label(2), 10.0)])
     assert files_below(folder) == before
     set_aside = quarantine.read(spark, "measurement_lines").select("problem", "sum_value")

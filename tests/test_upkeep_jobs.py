@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from meterfold import schemas
+from meterfold import MeterfoldError, schemas
 from meterfold.jobs import exports, upkeep
 from meterfold.sources.keyed_table import KeyedTable
 from meterfold.sources.tables import read_consolidations, read_measurements
@@ -149,6 +149,19 @@ def test_retention_neither_loses_nor_doubles_a_row(spark, at, daily_with):
     assert files_below(at(".")) == before
 
 
+def test_a_correction_of_an_archived_day_replaces_it_in_the_summary(spark, at, daily_with):
+    daily = daily_with(measurement("a", -3), measurement("a", -2), measurement("a", 0))
+    arguments = {"measurements": daily, "cutoff": date(2016, 4, 1), "calendar": CALENDAR}
+    upkeep.apply_retention(spark, **arguments, archive=at("archive"))
+    daily_with(measurement("a", -3, 1.0), measurement("a", -40))
+    with pytest.raises(MeterfoldError, match="not the archive"):
+        upkeep.apply_retention(spark, **arguments, archive=at("elsewhere"))
+    assert_same_rows(
+        upkeep.apply_retention(spark, **arguments, archive=at("archive")),
+        [(*measurement("a", 0, 21.0, count=12), True), (*measurement("a", -31), True)],
+    )
+
+
 def test_the_audit_names_the_checks_that_a_row_fails(spark, at, daily_with):
     daily = daily_with(
         measurement("sound", 1, 6.0),
