@@ -182,6 +182,7 @@ def backfill(
     """Build the days and months of every channel over the whole history, in one step.
 
     This creates the table. If it exists, rows for which no measurements are left stay as they are.
+    ``replace_windows`` can later rewrite one channel's period without touching the rest.
     """
     table = consolidation_table(spark, consolidations)
     rows = read_measurements(spark, measurements)

@@ -92,7 +92,7 @@ def _with_peer_activity(days: DataFrame) -> DataFrame:
     groups = aggregate(
         days, group_day, "sum(coalesce(ratio, 0)) AS ratios", "count(ratio) AS peers"
     )
-    return spread_join(days, groups, group_day).selectExpr(
+    return spread_join(days, materialize(groups), group_day).selectExpr(
         "source_id",
         "usage_day",
         "observed",

@@ -96,7 +96,7 @@ def _signs(measurements: DataFrame, peer_groups: DataFrame, calendar: Calendar)
         "*", f"rank() OVER (PARTITION BY {', '.join(_PEERS)} ORDER BY usage_day DESC) AS days_left"
     )
     return aggregate(
-        spread_join(days, peer_days, [*_PEERS, "usage_day"]),
+        spread_join(days, materialize(peer_days), [*_PEERS, "usage_day"]),
         [*SERIES, "peer_group"],
         "asinh(max(usual)) AS level",
         "sqrt(avg(pow(ratio - peer_ratio, 2))) AS pattern",

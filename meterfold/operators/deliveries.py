@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterfold.functions.instants import DAY_MICROS, micros_between, whole_seconds
 from meterfold.operators.ordered import OrderedGroups
-from meterfold.operators.relational import aggregate, latest_per_key, spread_join
+from meterfold.operators.relational import aggregate, latest_per_key
 from meterfold.schemas import MEASUREMENT_KEY, MEASURES
 from meterfold.sources.scratch import materialize
 
@@ -27,8 +27,9 @@ def stored_rows_of(stored: DataFrame, lines: DataFrame) -> DataFrame:
     Most lines are for days that the table does not hold yet. Only the late ones are looked up,
     and while these are few, Spark broadcasts them and the table is not shuffled.
     """
-    day = "date(measured_at) AS day"
-    late = spread_join(lines.selectExpr(*_KEY, day), stored.selectExpr(day).distinct(), ["day"])
+    day = "unix_date(date(measured_at))"
+    stored_days = [str(number) for (number,) in stored.selectExpr(day).distinct().collect()]
+    late = lines.where(f"{day} IN ({', '.join(stored_days) or 'NULL'})")
     return stored.join(materialize(late.select(*_KEY).distinct()), _KEY, "left_semi")
 
 
@@ -96,6 +97,9 @@ def revisions(stored: DataFrame, lines: DataFrame) -> DataFrame:
     revised = groups.with_neighbours(versions, succession).where(
         "replaces OR replaced_at IS NOT NULL"
     )
+    if groups.cuts:
+        # Each step over cut groups reads its input twice, so the lineage must not grow longer.
+        revised = materialize(revised)
     return groups.with_running_total(revised, "version_no", "1").selectExpr(
         *_KEY, "int(version_no) AS version_no", "line_id", *MEASURES, "replaced_at"
     )

@@ -24,7 +24,8 @@ class StoragePath:
     """A file or folder of a Hadoop file system; ``str()`` gives the location for Spark."""
 
     def __init__(self, spark: SparkSession, location: str | StoragePath) -> None:
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = self._jvm.org.apache.hadoop.fs.Path
         path = self._path_class(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(path).toString()
@@ -123,14 +124,15 @@ class StoragePath:
     def _path(self) -> JavaObject:
         return self._path_class(self._location)
 
-    def _visible_names(self) -> Iterator[str]:
+    def _visible_names(self) -> list[str]:
         path = self._path
         if not self._files.isDirectory(path):
-            return
-        for status in self._files.listStatus(path):
-            name = status.getPath().getName()
-            if not name.startswith(("_", ".")):
-                yield name
+            return []
+        # A stream leaves thousands of entries, so they leave the JVM as one text, not one by one.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(path))
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = (entry.rpartition("/")[2] for entry in joined.split("\0"))
+        return [name for name in names if name and not name.startswith(("_", "."))]
 
     def _at(self, location: str) -> StoragePath:
         other = copy.copy(self)

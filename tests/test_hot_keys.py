@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from meterfold.operators import ordered
+from meterfold.operators import ordered, rollup
+from meterfold.operators.measurements import tagged
 from meterfold.operators.ordered import WHOLE, OrderedGroups
 from meterfold.operators.relational import aggregate, spread_join
 from meterfold.plans import named_queries, sql
+from meterfold.sources.scratch import materialize
+from tests.builders import CALENDAR
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
 
 FORBIDDEN_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython"]
@@ -70,7 +73,8 @@ def test_cutting_changes_no_result(spark, snapshots, everything_is_hot, monkeypa
     assert_matches_sql(result, snapshots["awkward"], sql.statement(name))
 
 
-def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark, settings):
+@pytest.fixture
+def everything_is_large(settings):
     settings(
         {
             "spark.sql.shuffle.partitions": "32",
@@ -79,6 +83,43 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
+
+
+@pytest.fixture
+def flooded(spark):
+    """2,000 meters report 30 day ends each, and a gateway sends a third of all rows."""
+    seconds = "if(id % 3 = 0, id * 20, (id DIV 3000) * 86400)"
+    return spark.range(90_000).selectExpr(
+        "if(id % 3 = 0, 'gateway', string(id % 3000)) AS source_id",
+        "'GDT' AS channel",
+        f"TIMESTAMP_NTZ '2016-04-01 22:00:00' + INTERVAL 1 SECOND * {seconds} AS measured_at",
+        *(f"double(id) AS {name}" for name in ["sum_value", "max_value", "min_value"]),
+        "1L AS reading_count",
+    )
+
+
+def one_postal_code(measurements):
+    series = measurements.select("source_id", "channel").distinct()
+    return materialize(series.selectExpr("*", "'zipCode' AS tag_key", "'1' AS tag_value"))
+
+
+def test_a_flood_is_merged_before_it_meets_the_tags(flooded):
+    parts = rollup.day_parts(flooded, CALENDAR.day_of())
+    assert parts.groupBy("source_id", "usage_day").count().agg(F.max("count")).first()[0] == 25
+    whole_days = rollup.per_series(flooded, usage_day=CALENDAR.day_of())
+    tags = one_postal_code(flooded)
+    assert_same_rows(
+        rollup.per_tag(parts, tags, "usage_day"), rollup.per_tag(whole_days, tags, "usage_day")
+    )
+
+
+def test_a_flood_that_cannot_be_merged_is_split_in_the_join(flooded, everything_is_large):
+    detail = tagged(flooded, one_postal_code(flooded))
+    assert detail.toArrow().num_rows == 90_000
+    assert "skew=true" in plan_of(detail)
+
+
+def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark, everything_is_large):
     rows = spark.range(90_000).selectExpr(
         "if(id % 3 = 0, 0, id) AS name", "md5(string(id)) AS text"
     )
