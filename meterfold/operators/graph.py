@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterfold.operators.relational import aggregate, spread_join
-from meterfold.sources.scratch import materialize, materialize_counting
+from meterfold.sources.scratch import materialize
 
 _MERGE_BRANCHES = ("sum(size) AS size", "max(depth) AS depth", "sum(total) AS total")
 
@@ -28,9 +28,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
         .selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     )
     while True:
-        edges = _small_star(_large_star(edges))
-        edges, moved = materialize_counting(edges, "moved")
-        if not moved:
+        edges = materialize(_small_star(_large_star(edges)))
+        if edges.where("moved").isEmpty():
             return edges.selectExpr("high AS node", "low AS root")
 
 
@@ -148,8 +147,8 @@ def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
     ).selectExpr("node", "parent AS target", "1 AS hops", "found IS NOT NULL AS found")
     searched = 0
     while True:
-        steps, newly_found = materialize_counting(_settled(steps), f"found AND hops > {searched}")
-        if not newly_found:
+        steps = materialize(_settled(steps))
+        if steps.where(f"found AND hops > {searched}").isEmpty():
             return steps.where("found").drop("found")
         searched = max(2 * searched, 1)
         onward = (

@@ -11,6 +11,7 @@ import logging
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -32,6 +33,11 @@ class Batch:
     label: str
     folder: StoragePath
 
+    @cached_property
+    def size(self) -> int:
+        """The number of bytes that the finished batch holds."""
+        return self.folder.size()
+
 
 class BatchFolder:
     """The batches under one location."""

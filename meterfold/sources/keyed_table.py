@@ -24,11 +24,12 @@ from meterfold.sources.paths import StoragePath
 _FULL = "full"
 _CHANGES = "changes"
 _MONTH = "stored_month"
+# Spark's name for the partition of null.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
-# A month is compacted once it has a few changes that outweigh its first copy, or many of any size.
-_FEW_CHANGES = 8
-_MANY_CHANGES = 64
+# A month is compacted once it has this many changes and they outweigh its first copy, so that
+# compaction never writes more than twice what the upserts did.
+_CHANGES_BEFORE_COMPACTION = 8
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ class KeyedTable:
     def months(self) -> list[date]:
         """The first dates of the months that have been written."""
         values = (name.removeprefix(f"{_MONTH}=") for name in self._histories())
-        return sorted(date.fromisoformat(value) for value in values if "0001" <= value < ":")
+        return sorted(date.fromisoformat(value) for value in values if value != _NO_MONTH)
 
     def read(self, months: Iterable[date] | None = None) -> DataFrame:
         """The rows of the given months, or all, as they are now; later writes do not show."""
@@ -202,11 +203,8 @@ def _folder_name(month: date) -> str:
 
 
 def _change_bytes(history: Sequence[Batch]) -> int:
-    return sum(part.folder.size() for part in history[1:])
+    return sum(part.size for part in history[1:])
 
 
 def _is_due(history: Sequence[Batch]) -> bool:
-    changes = len(history) - 1
-    return changes >= _MANY_CHANGES or (
-        changes >= _FEW_CHANGES and _change_bytes(history) > history[0].folder.size()
-    )
+    return len(history) > _CHANGES_BEFORE_COMPACTION and _change_bytes(history) > history[0].size

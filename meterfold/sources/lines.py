@@ -10,7 +10,8 @@ from meterfold.sources.paths import StoragePath
 from meterfold.sources.scratch import materialize
 
 # The path of the file that a row comes from. Spark reports it with URL escapes, but leaves '+'.
-FILE_PATH_SQL = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+FILE_PATH_SQL = """if(contains(_metadata.file_path, '%'),
+    url_decode(replace(_metadata.file_path, '+', '%2B')), _metadata.file_path)"""
 
 
 def holds_table(spark: SparkSession, location: str) -> bool:

@@ -50,12 +50,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def materialize_counting(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of the written rows that meet a SQL condition."""
-    written = materialize(rows)
-    return written, written.where(condition).count()
-
-
 def _shared_root(spark: SparkSession) -> StoragePath:
     context = spark.sparkContext
     root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()

@@ -146,14 +146,20 @@ class TextTree:
     def _lines(self, folders: Sequence[StoragePath]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, TREE_LISTING)
-        first = str(self.root).rstrip("/").count("/") + 2
-        folder = f"array_join(slice(parts, {first}, size(parts) - {first}), '/')"
+        root_parts = str(self.root).rstrip("/").count("/") + 1
+        below_root = f"substring(path, length(substring_index(path, '/', {root_parts})) + 2)"
+        folder = "left(below_root, length(below_root) - length(file_name) - 1)"
         return (
             text_files(self.spark, *folders)
-            .selectExpr(f"split({FILE_PATH_SQL}, '/') AS parts", "value")
+            .selectExpr(f"{FILE_PATH_SQL} AS path", "value")
+            .selectExpr(
+                f"{below_root} AS below_root",
+                "substring_index(path, '/', -1) AS file_name",
+                "value",
+            )
             .selectExpr(
                 f"replace({folder}, '{self._colon}', ':') AS folder",
-                "element_at(parts, -1) AS file_name",
+                "file_name",
                 "value AS line_text",
             )
         )

@@ -38,6 +38,7 @@ class Feed:
         """Call ``handle`` with each micro-batch and a label that stays the same on a replay.
 
         Lines of text files get ids that rise in order of delivery, and the same ones on a replay.
+        They start again with a new checkpoint, so a table that keeps them must keep its checkpoint.
         """
 
         def handle_rows(batch: DataFrame, batch_id: int) -> None:

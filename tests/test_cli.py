@@ -1,8 +1,11 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
-from meterfold.cli import main
+from meterfold.cli import JOBS, main
+from meterfold.plans import named_queries
 from tests.builders import april_row, label, line, write_text
 from tests.comparison import assert_same_rows
 
@@ -34,6 +37,19 @@ def test_from_text_files_to_printed_and_saved_rollups(spark, at, run, capsys):
     assert "already exists" in capsys.readouterr().err
 
 
+def test_every_command_has_help_and_is_documented(run, capsys):
+    root = Path(__file__).parents[1]
+    readme, catalogue = (
+        (root / name).read_text(encoding="utf-8") for name in ["README.md", "docs/queries.md"]
+    )
+    assert [name for name in named_queries() if f"`{name}`" not in catalogue] == []
+    for command in (job.__name__.replace("_", "-") for job in JOBS):
+        assert f"`{command}`" in readme
+        with pytest.raises(SystemExit, match="0"):
+            run(f"{command} --help")
+        assert f"meterfold {command}" in capsys.readouterr().out
+
+
 def test_a_named_query_takes_another_scope(spark, at, run, snapshots):
     scope = APRIL_GAS.replace("GDT", "ELC")
     assert run(f"query month_rollup --folder {snapshots['sample']} {scope} --save @power") == 0

@@ -1,5 +1,7 @@
 """Streams give the results of their SQL whatever the batches, and across stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 from pathlib import Path
 
@@ -10,11 +12,13 @@ from meterfold.plans import sql, streams
 from meterfold.plans.snapshot import Snapshot
 from meterfold.sources.batches import BatchFolder
 from meterfold.sources.lines import read_lines
+from meterfold.sources.scratch import scratch_folder
 from meterfold.sources.text_tree import TextTree
 from meterfold.streaming.alerts import stream_silences
 from meterfold.streaming.day_close import stream_day_close
 from meterfold.streaming.feed import Feed
 from meterfold.streaming.loading import stream_measurements
+from meterfold.streaming.rollups import stream_month_rollups
 from meterfold.streaming.volume import stream_volume
 from tests.awkward import awkward_tables
 from tests.builders import (
@@ -95,6 +99,36 @@ def test_text_files_are_streamed_in_order_of_delivery(spark, at, quarantine):
     assert_same_rows(counts.select("outcome", "line_count"), [("accepted", 4), ("fields", 1)])
 
 
+def test_a_running_stream_compacts_its_table_and_frees_its_scratch_space(spark, at, quarantine):
+    def drop(day):
+        rows = [measurement("a", day)]
+        write_table(at("next.parquet"), rows, schemas.MEASUREMENTS, arrival=day)
+        Path(at("next.parquet")).rename(at(f"feed/{day}.parquet"))
+
+    Path(at("feed")).mkdir()
+    shared = scratch_folder(spark).parent
+    folders_before = len(shared.children())
+    arguments = {
+        "feed": Feed(at("feed"), at("checkpoint"), files_per_batch=1, interval="100 milliseconds"),
+        "tags": write_text(at("tags.txt"), "(a,GDT,zipCode,1)"),
+        "rollups": at("months"),
+        "calendar": CALENDAR,
+        "quarantine": quarantine,
+    }
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_month_rollups, spark, **arguments)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            for day in range(1, 11):
+                drop(day)
+            query.processAllAvailable()
+            query.stop()
+    assert_same_rows(job.result().select("sum_value", "latest_at"), [(100.0, day_end(10))])
+    assert list(Path(at("months")).glob("batch=*.full.*"))
+    assert len(shared.children()) == folders_before
+
+
 @pytest.fixture
 def deliver(at):
     """Drops a file of lines that arrive some hours after the end of 1 April."""
