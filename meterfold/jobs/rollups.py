@@ -93,8 +93,9 @@ def resume_days_to_text(
     open_days = target.unfinished("day", scope.period.day_ends)
     if not open_days:
         return target.read("day", [])
-    inputs = read_inputs(spark, measurements, tags, scope, quarantine, tag_filter)
-    days = rollup.day_consolidations(*inputs, scope)
+    rest = Scope(scope.channel, scope.period.narrowed_to(open_days))
+    inputs = read_inputs(spark, measurements, tags, rest, quarantine, tag_filter)
+    days = rollup.day_consolidations(*inputs, rest)
     return target.read("day", target.complete("day", open_days, days))
 
 

@@ -73,7 +73,12 @@ def refresh_late_data(
     winners = materialize(read_winning_lines(spark, lines, quarantine))
     before = scope.select(read_measurements(spark, measurements, scope.period))
     after = after_load(before, materialize(scope.select(winners)))
-    groups = scope_consolidations(after, usable_tags, scope, flags=["changed"])
+    changed_days = after.where("changed").select(scope.calendar.day_of().alias("usage_day"))
+    day_ends = changed_days.distinct().select(scope.calendar.closing_label("usage_day")).collect()
+    # This filter reaches the rows before their join, so days without a change are not rolled up.
+    groups = scope_consolidations(after, usable_tags, scope, flags=["changed"]).where(
+        (F.col("granularity") == "month") | F.col("window_end").isin([end for (end,) in day_ends])
+    )
     refreshed = materialize(groups.where("changed").drop("changed"))
     rollups.upsert(refreshed)
     daily.upsert(winners)

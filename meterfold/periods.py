@@ -6,6 +6,7 @@ start and closed at its end: midnight belongs to the day before.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta, timezone
 
@@ -159,6 +160,12 @@ class Period:
         """The label of each day's end."""
         return [end for _, end in self.day_labels]
 
+    def narrowed_to(self, day_ends: Collection[str]) -> Period:
+        """The shortest part of the period that holds its days with the given end labels."""
+        days = [day for day, end in zip(self.days, self.day_ends, strict=True) if end in day_ends]
+        calendar = self.calendar
+        return Period(calendar.opening(days[0]), min(calendar.closing(days[-1]), self.end))
+
     def contains(self, instant: str = "measured_at") -> Column:
         """Whether an instant lies in the period, in a form that reaches the scan."""
         return F.expr(

@@ -65,3 +65,10 @@ def test_labels_of_a_time_that_the_session_zone_skips(spark):
     assert evaluate(spark, [skipped], parse_instant("'2016-03-27T02:30:00.250-00:15'")) == [
         (datetime(2016, 3, 27, 2, 45, 0, 250_000),)
     ]
+
+
+def test_a_period_is_narrowed_to_some_of_its_days_but_never_widened():
+    period = Period.parse("2016-04-01T06:00:00+02:00", "2016-04-04T12:00:00+02:00")
+    _, second, _, last = period.day_ends
+    assert period.narrowed_to([second]).day_ends == [second]
+    assert period.narrowed_to([last, second]) == Period.parse(period.day_ends[0], period.labels[1])
