@@ -50,7 +50,8 @@ def weather_adjusted_months(
     """Each tag's use per month, and what it would have been had every day been averagely cold.
 
     This makes a cold month comparable with a mild one. Days without a temperature, and sources
-    whose use is not known to rise with the cold, count as they were reported.
+    whose use is not known to rise with the cold, count as they were reported. A repeated tag counts
+    again in the sums, but its source is one in ``source_count``.
     """
     cold = materialize(cold_by_day(measurements, calendar, heating_limit))
     usual_cold = cold.selectExpr("coalesce(avg(cold), 0)").first()[0]
@@ -66,8 +67,8 @@ def weather_adjusted_months(
         with_tags(months.join(_fitted_lines(days, min_days), "source_id", "left"), tags),
         [*TAG, "month_start"],
         "count(*) AS source_count",
-        "sum(total) AS sum_value",
-        "sum(total - greatest(use_per_degree, 0) * extra_cold) AS adjusted_sum",
+        "sum(total * copies) AS sum_value",
+        "sum((total - greatest(use_per_degree, 0) * extra_cold) * copies) AS adjusted_sum",
     )
 
 

@@ -48,7 +48,8 @@ def net_rollup(
     """Per tag, the use of its meters before and after what they pass on to their submeters.
 
     A plain rollup counts use twice where a meter and its submeter carry the same tag; ``net_sum``
-    does not. A submeter with several parents is taken to draw equally from each.
+    does not. A submeter with several parents is taken to draw equally from each. A repeated tag
+    counts again in the sums, but its meter is one in ``source_count``.
     """
     totals = materialize(series_totals(scope.select(measurements)))
     links = links.where("node != parent").withColumnRenamed("node", "source_id")
@@ -61,9 +62,9 @@ def net_rollup(
         with_tags(meters, tags),
         TAG,
         "count(*) AS source_count",
-        "sum(total) AS gross_sum",
-        "sum(passed_on) AS passed_on_sum",
-        "sum(total - passed_on) AS net_sum",
+        "sum(total * copies) AS gross_sum",
+        "sum(passed_on * copies) AS passed_on_sum",
+        "sum((total - passed_on) * copies) AS net_sum",
     )
 
 

@@ -40,7 +40,10 @@ def fill_gaps(measurements: DataFrame, calendar: Calendar, longest_gap: int = 7)
 
 
 def filled_months(measurements: DataFrame, tags: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per tag, channel and month, the use and days reported and those that ``fill_gaps`` adds."""
+    """Per tag, channel and month, the use and days reported and those that ``fill_gaps`` adds.
+
+    A repeated tag counts again, in the days as in the use.
+    """
     months = aggregate(
         fill_gaps(measurements, calendar),
         [*SERIES, F.trunc("usage_day", "month").alias("month_start")],
@@ -53,7 +56,7 @@ def filled_months(measurements: DataFrame, tags: DataFrame, calendar: Calendar)
     return aggregate(
         with_tags(months, tags),
         [*TAG, "channel", "month_start"],
-        *(f"sum({name}) AS {name}" for name in figures),
+        *(f"sum({name} * copies) AS {name}" for name in figures),
     )
 
 

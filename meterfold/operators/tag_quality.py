@@ -146,15 +146,11 @@ def spelling_variants(tags: DataFrame) -> DataFrame:
 
 
 def respelled(tags: DataFrame) -> DataFrame:
-    """The distinct tags of each series once all are written in their commonest spelling."""
-    return (
-        spread_join(tags, spelling_variants(tags), TAG, "left")
-        .selectExpr(
-            *SERIES,
-            "coalesce(best_key, tag_key) AS tag_key",
-            "coalesce(best_value, tag_value) AS tag_value",
-        )
-        .distinct()
+    """Every tag row in its commonest spelling. A series with two spellings has a repeated tag."""
+    return spread_join(tags, spelling_variants(tags), TAG, "left").selectExpr(
+        *SERIES,
+        "coalesce(best_key, tag_key) AS tag_key",
+        "coalesce(best_value, tag_value) AS tag_value",
     )
 
 

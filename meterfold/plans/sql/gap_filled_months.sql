@@ -5,5 +5,5 @@ SELECT tag_key, tag_value, CAST(date_trunc('month', usage_day) AS DATE) AS month
        count(*) FILTER (NOT estimated) AS reported_days,
        count(*) FILTER (estimated) AS estimated_days
 FROM filled_gas_days
-JOIN (SELECT DISTINCT * FROM usable_tags WHERE channel = 'GDT') USING (source_id)
+JOIN (SELECT * FROM usable_tags WHERE channel = 'GDT') USING (source_id)
 GROUP BY ALL

@@ -8,7 +8,7 @@ WITH totals AS (
     SELECT *, (SELECT coalesce(sum(share), 0) FROM shares WHERE parent_id = source_id) AS passed_on
     FROM totals
 )
-SELECT tag_key, tag_value, count(*) AS source_count, sum(total) AS gross_sum,
+SELECT tag_key, tag_value, count(DISTINCT source_id) AS source_count, sum(total) AS gross_sum,
        sum(passed_on) AS passed_on_sum, sum(total - passed_on) AS net_sum
-FROM meters JOIN (SELECT DISTINCT * FROM usable_tags) USING (source_id, channel)
+FROM meters JOIN usable_tags USING (source_id, channel)
 GROUP BY ALL

@@ -1,7 +1,7 @@
 -- with: spelling_families, april_gas
 WITH respelled AS (
-    SELECT DISTINCT source_id, channel, coalesce(best_key, tag_key) AS tag_key,
-                    coalesce(best_value, tag_value) AS tag_value
+    SELECT source_id, channel, coalesce(best_key, tag_key) AS tag_key,
+           coalesce(best_value, tag_value) AS tag_value
     FROM source_tags LEFT JOIN spelling_families USING (tag_key, tag_value)
 )
 SELECT tag_key, tag_value, sum(sum_value) AS sum_value, min(min_value) AS min_value,

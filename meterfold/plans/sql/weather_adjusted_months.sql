@@ -11,5 +11,5 @@ SELECT zip_code, CAST(date_trunc('month', usage_day) AS DATE) AS month_start,
        sum(total - coalesce(slope * extra_cold, 0)) AS adjusted_sum
 FROM days
 LEFT JOIN slopes USING (source_id)
-JOIN (SELECT DISTINCT * FROM zip_tags) USING (source_id, channel)
+JOIN zip_tags USING (source_id, channel)
 GROUP BY ALL
