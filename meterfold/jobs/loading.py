@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterfold import schemas
 from meterfold.operators import deliveries
-from meterfold.operators.mending import mended_lines
+from meterfold.operators.mending import faulty_lines
 from meterfold.operators.parsing import (
     MEASUREMENT_FIELDS,
     accepted,
@@ -48,9 +48,15 @@ def validate_measurements(spark: SparkSession, *, lines: str, quarantine: Quaran
     return parsed.select("line_id", "problem", *MEASUREMENT_FIELDS)
 
 
-def mend_lines(spark: SparkSession, *, lines: str, output: str) -> DataFrame:
-    """Write the lines that known repairs put right, to be looked over and loaded from there."""
-    return publish(mended_lines(read_deliveries(spark, lines)).drop(*MEASUREMENT_FIELDS), output)
+def mend_lines(spark: SparkSession, *, lines: str, output: str, quarantine: Quarantine) -> DataFrame:
+    """Write the lines that known repairs put right, to be looked over and loaded from there.
+
+    Faulty lines that stay unmended go to the quarantine. Returns both, the latter with a problem.
+    """
+    require_absent(spark, output)
+    faulty = materialize(faulty_lines(read_deliveries(spark, lines)))
+    publish(quarantine.screen(faulty, "unmended_lines"), output)
+    return faulty
 
 
 def load_measurements(

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from meterfold.operators.parsing import accepted, parse_measurement_lines
+from meterfold.operators.parsing import parse_measurement_lines
 
 # Each repair with the pattern that it replaces and the replacement, in the order of application.
+# None adds or removes a comma, so every field stays in its place.
 _REPAIRS = {
-    "quotes": (r'"', ""),
+    "quotes": (r'(?<![^,])\s*+"([^",]*+)"\s*+(?![^,])', "$1"),
     "invisible_characters": (r"[\x7f\xa0\x{200b}\x{feff}]", ""),
     "stamp_in_seconds": (r"\A((?:[^,]*+,){2}\s*+\d{10})(?=\s*+,)", r"$1\000"),
     "decimal_stamp": (r"\A((?:[^,]*+,){2}\s*+\d{13})\.0++(?=\s*+,)", "$1"),
@@ -14,23 +15,32 @@ _REPAIRS = {
 }
 
 
-def mended_lines(lines: DataFrame) -> DataFrame:
-    """The lines that known ``repairs`` change into good ones, with their new text and fields.
+def faulty_lines(lines: DataFrame) -> DataFrame:
+    """The lines with a fault: mended by the listed ``repairs``, or unchanged with their ``problem``.
 
     These are not only rejected lines. A quoted source or a stamp in seconds loads without
-    complaint, but under a source that has no tags or on a day in 1970.
+    complaint, but under a source that has no tags or on a day in 1970. A quote that does not
+    enclose one whole field may hide a comma, so its line stays unmended as ``quoting``.
     """
-    any_fault = "|".join(f"(?:{pattern})" for pattern, _ in _REPAIRS.values())
-    mended = lines.where(f"line_text RLIKE r'{any_fault}'").selectExpr(
-        "*", "line_text AS delivered_text"
+    any_fault = "|".join(['"', *(f"(?:{pattern})" for pattern, _ in _REPAIRS.values())])
+    mended = (
+        parse_measurement_lines(lines)
+        .where(f"problem IS NOT NULL OR line_text RLIKE r'{any_fault}'")
+        .selectExpr(*lines.columns, "line_text AS delivered_text")
     )
-    kept = [name for name in mended.columns if name != "line_text"]
+    passed_on = [name for name in mended.columns if name != "line_text"]
     for name, (pattern, replacement) in _REPAIRS.items():
         mended = mended.selectExpr(
-            *kept,
+            "* EXCEPT (line_text)",
             f"if(line_text RLIKE r'{pattern}', '{name}', NULL) AS {name}",
             f"regexp_replace(line_text, r'{pattern}', r'{replacement}') AS line_text",
         )
-        kept.append(name)
-    listed = mended.selectExpr("*", f"array_compact(array({', '.join(_REPAIRS)})) AS repairs")
-    return accepted(parse_measurement_lines(listed.drop(*_REPAIRS)))
+    judged = parse_measurement_lines(mended).selectExpr(
+        "* EXCEPT (problem)", """if(contains(line_text, '"'), 'quoting', problem) AS problem"""
+    )
+    return judged.selectExpr(
+        *passed_on,
+        "if(problem IS NULL, line_text, delivered_text) AS line_text",
+        f"if(problem IS NULL, array_compact(array({', '.join(_REPAIRS)})), array()) AS repairs",
+        "problem",
+    )

@@ -58,10 +58,13 @@ def measurement_lines_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mended_measurement_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivered lines with a fault that can be repaired, each beside its repaired text."""
+    """The delivered lines with a fault, each with its repaired text or why it stays unmended."""
     data = Snapshot(spark, folder)
     return loading.mend_lines(
-        spark, lines=data.location("measurement_lines"), output=data.output("mended")
+        spark,
+        lines=data.location("measurement_lines"),
+        output=data.output("mended"),
+        quarantine=data.quarantine(),
     )
 
 

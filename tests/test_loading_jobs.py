@@ -74,17 +74,25 @@ def test_a_strict_load_leaves_the_table_unchanged(spark, at, daily):
     assert files_below(daily) == before
 
 
-def test_mended_lines_load_as_if_they_had_never_been_damaged(spark, at):
+def test_mended_lines_load_as_if_they_had_never_been_damaged(spark, at, quarantine):
     damaged = {
         line('"a"', 1): ["quotes"],
         line("\ufeffb", 1) + "\xa0": ["invisible_characters"],
         line("c", 1).replace("000,", ",", 1): ["stamp_in_seconds"],
         line("d", 1).replace("000,", "000.0,", 1) + ".00": ["decimal_stamp", "decimal_count"],
     }
-    beyond_repair = [line("e", 1) + ".5", '"source","channel"', ""]
+    beyond_repair = {
+        line("e", 1) + ".5": "count",
+        '"source","channel"': "fields",
+        "": "fields",
+        '7,GDT,1459548000000,"10,5","4,0","0,1",24': "quoting",
+    }
     lines = write_text(at("drop.csv"), line("sound", 1), *damaged, *beyond_repair)
-    mended = loading.mend_lines(spark, lines=lines, output=at("mended"))
+    faulty = loading.mend_lines(spark, lines=lines, output=at("mended"), quarantine=quarantine)
+    mended, unmended = faulty.where("problem IS NULL"), faulty.where("problem IS NOT NULL")
     assert_same_rows(mended.select("delivered_text", "repairs"), damaged.items())
+    assert_same_rows(unmended.select("line_text", "problem"), beyond_repair.items())
+    assert_same_rows(quarantine.read(spark, "unmended_lines").select(*faulty.columns), unmended)
     table = loading.load_measurements(
         spark, lines=at("mended"), measurements=at("daily"), quarantine=STRICT
     )
