@@ -1,10 +1,7 @@
 """Cluster sources by the shape of their week."""
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterfold.operators.relational import aggregate
@@ -13,7 +10,8 @@ from meterfold.periods import Calendar
 from meterfold.sources.scratch import materialize
 
 _SEED = 7
-_PROFILES_PER_TASK = 500_000
+_STARTS = 10
+_STEPS_PER_START = 20
 
 
 def week_profiles(measurements: DataFrame, calendar: Calendar) -> DataFrame:
@@ -31,21 +29,66 @@ def week_profiles(measurements: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def assign_clusters(profiles: DataFrame, clusters: int = 5) -> DataFrame:
+def assign_clusters(
+    profiles: DataFrame, clusters: int = 5, seed_sources: int = 2000, settled_share: float = 0.995
+) -> DataFrame:
     """Add each profile's k-means ``cluster``.
 
-    The random start of k-means depends on the order of the rows, so they are first put in an order
-    that depends on nothing but the data.
+    The starting centres come from the ``seed_sources`` profiles with the least hash of their id.
+    Each step is then one aggregation over all profiles, until moving the centres to their clusters'
+    means would leave ``settled_share`` of the profiles where they are. The sums are exact, so
+    partitioning has no effect.
     """
     profiles = materialize(profiles)
-    count = profiles.count()
-    if count == 0:
+    sample = profiles.orderBy(F.xxhash64("source_id"), "source_id").take(seed_sources)
+    if not sample:
         return profiles.selectExpr("*", "0 AS cluster")
-    tasks = math.ceil(count / _PROFILES_PER_TASK)
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    ordered = points.repartition(tasks, "source_id").sortWithinPartitions("source_id")
-    method = KMeans(k=clusters, seed=_SEED, maxIter=50, tol=1e-5, predictionCol="cluster")
-    return method.fit(ordered).transform(points).drop("features")
+    centres = previous = _starting_centres(np.array([row.profile for row in sample]), clusters)
+    sums = ", ".join(f"sum(CAST(profile[{day}] AS decimal(13, 12)))" for day in range(7))
+    while True:
+        groups = aggregate(
+            profiles.withColumns({"cluster": _nearest(centres), "before": _nearest(previous)}),
+            ["cluster"],
+            "count(*) AS size",
+            "count_if(cluster = before) AS stayed",
+            f"array({sums}) AS sums",
+        ).collect()
+        stayed, size = (sum(group[name] for group in groups) for name in ("stayed", "size"))
+        if centres is not previous and stayed >= settled_share * size:
+            return profiles.withColumn("cluster", _nearest(previous))
+        previous, centres = centres, centres.copy()
+        for group in groups:
+            centres[group.cluster] = np.array(group.sums, float) / group.size
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The number of the centre that is nearest to ``profile``, the first of several."""
+    squares = [
+        " + ".join(f"pow(profile[{day}] - {share!r}D, 2)" for day, share in enumerate(centre))
+        for centre in centres.tolist()
+    ]
+    ranked = (f"struct({square} AS square, {at} AS cluster)" for at, square in enumerate(squares))
+    return F.expr(f"array_min(array({', '.join(ranked)})).cluster")
+
+
+def _starting_centres(points: np.ndarray, clusters: int) -> np.ndarray:
+    """The best of several short runs of k-means++ on a sample."""
+    random, starts = np.random.default_rng(_SEED), []
+
+    def squares(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    for _ in range(_STARTS):
+        centres = random.choice(points, 1)
+        while len(centres) < clusters:
+            weights = squares(centres).min(axis=1) + np.finfo(float).tiny
+            centres = np.vstack([centres, random.choice(points, p=weights / weights.sum())])
+        for _ in range(_STEPS_PER_START):
+            nearest = squares(centres).argmin(axis=1)
+            for cluster in np.unique(nearest):
+                centres[cluster] = points[nearest == cluster].mean(axis=0)
+        starts.append(centres)
+    return min(starts, key=lambda centres: squares(centres).min(axis=1).sum())
 
 
 def mean_profiles(assigned: DataFrame) -> DataFrame:

@@ -13,8 +13,6 @@ from meterfold.sources.scratch import materialize
 
 _OF_SOURCE = "PARTITION BY source_id"
 
-# A day's ratio to its source's median is cut off here, so that a spike does not move its peers.
-_MAX_RATIO = 3
 # Ratios are added as whole numbers of this unit, so that a source's own part can be taken out of
 # the total without a trace.
 _RATIO_UNIT = 1_000_000
@@ -28,12 +26,15 @@ def estimate_days(
     scope: Scope,
     peer_key: str = SEGMENT_KEY,
     min_days: int = 10,
+    max_ratio: float = 3,
 ) -> DataFrame:
     """For each source and day: the ``observed`` total, a ``baseline`` and an ``estimate``.
 
     The baseline is the mean of the other days. The estimate follows how busy the day was for the
     source's peers, scaled by the source's median relation to them on its other days, half over all
-    of these and half over those of the same weekday.
+    of these and half over those of the same weekday. A peer's day counts as at most ``max_ratio``
+    times its median, so that one spike moves no other source. An estimate that is not finite gives
+    way to the baseline.
     """
     totals = day_totals(scope.select(measurements), scope.calendar)
     sources = aggregate(
@@ -42,7 +43,7 @@ def estimate_days(
         "map_from_entries(collect_list(struct(usage_day, total))) AS totals",
         "median(total) AS usual",
     ).where(f"size(totals) >= {min_days:d}")
-    ratio = f"least(greatest(observed / usual, 0), {_MAX_RATIO})"
+    ratio = f"least(greatest(observed / usual, 0), {float(max_ratio)}D)"
     days = materialize(
         with_least_value(sources, tags, peer_key, "peer_group")
         .withColumn("usage_day", scope.period.each_day())
@@ -81,7 +82,7 @@ def estimate_days(
             "usage_day",
             "observed",
             "baseline",
-            "if(abs(expected) < double('Infinity'), round(expected, 6), 0) AS estimate",
+            "if(abs(expected) < double('Infinity'), round(expected, 6), baseline) AS estimate",
         )
     )
 

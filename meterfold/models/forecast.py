@@ -10,8 +10,6 @@ from meterfold.periods import Calendar
 from meterfold.schemas import SERIES
 
 _RECENT_DAYS = 7
-# A weekday is believed to be at most this many times above or below its week.
-_MAX_WEEKDAY_FACTOR = 10
 
 
 def tag_day_totals(
@@ -24,12 +22,18 @@ def tag_day_totals(
 
 
 def forecast_days(
-    totals: DataFrame, learn_until: date, horizon: int = 7, min_days: int = 28
+    totals: DataFrame,
+    learn_until: date,
+    horizon: int = 7,
+    min_days: int = 28,
+    max_weekday_factor: float = 10,
 ) -> DataFrame:
     """Forecast the ``horizon`` days after ``learn_until`` from the days up to it alone.
 
     The forecast is the recent level times the weekday's usual ratio to its week. Both are medians,
     so a spike moves neither. Beside it stand the plain mean (``baseline``) and the ``actual``.
+    A weekday is believed to be at most ``max_weekday_factor`` times above or below its week. A
+    forecast that is not finite gives way to the baseline.
     """
     week = "PARTITION BY tag_value ORDER BY usage_day RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING"
     usual_ratio = "median(ratio) OVER (PARTITION BY tag_value, weekday)"
@@ -43,8 +47,8 @@ def forecast_days(
         )
         .selectExpr(
             "*",
-            f"""least(greatest(coalesce({usual_ratio}, 1), 1 / {_MAX_WEEKDAY_FACTOR}),
-                      {_MAX_WEEKDAY_FACTOR}) AS factor""",
+            f"""least(greatest(coalesce({usual_ratio}, 1), 1 / {float(max_weekday_factor)}D),
+                      {float(max_weekday_factor)}D) AS factor""",
         )
     )
     factors = ", ".join(f"max(if(weekday = {weekday}, factor, NULL))" for weekday in range(7))
@@ -64,7 +68,7 @@ def forecast_days(
         .selectExpr(
             "tag_value",
             "usage_day",
-            "if(abs(expected) < double('Infinity'), round(expected, 6), 0) AS forecast",
+            "if(abs(expected) < double('Infinity'), round(expected, 6), baseline) AS forecast",
             "baseline",
             "total AS actual",
         )

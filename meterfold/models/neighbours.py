@@ -3,8 +3,9 @@
 The correlation of two sources is the dot product of their centred, scaled day totals. Sorting by
 the signs of random projections (Charikar, 2002) brings correlated sources close to each other.
 Each such ordering is cut into blocks of equal size, however crowded a pattern is, and each block
-gives only its members' best matches. Orderings are added until an exact search for a sample of the
-sources shows that the matches are good enough.
+gives only its members' best matches. These are refined through the matches' own matches (Dong et
+al., "Efficient K-Nearest Neighbor Graph Construction", 2011). Passes with new orderings follow until
+an exact search for a sample of the sources shows that the matches are good enough.
 """
 
 import math
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterfold.errors import MeterfoldError
 from meterfold.operators.ordered import OrderedGroups
 from meterfold.operators.relational import aggregate, top_per_group
 from meterfold.operators.usage import day_totals
@@ -28,9 +30,6 @@ _ORDERINGS_PER_PASS = 4
 _SIGN_BITS = 32
 _HASH_BITS = 20
 
-_AUDITED_SOURCES = 400
-_AUDIT_PASS_SHARE = 0.96
-
 
 def day_patterns(measurements: DataFrame, scope: Scope) -> DataFrame:
     """The unit-length ``pattern`` of each source that has all days and is not constant."""
@@ -48,42 +47,73 @@ def day_patterns(measurements: DataFrame, scope: Scope) -> DataFrame:
 
 
 def nearest_patterns(
-    patterns: DataFrame, places: int = 5, tolerance: float = 0.03, block_size: int = 2048
+    patterns: DataFrame,
+    places: int = 5,
+    tolerance: float = 0.03,
+    block_size: int = 2048,
+    audited_sources: int = 400,
+    audit_share: float = 0.96,
 ) -> DataFrame:
     """For each source, ``places`` others by falling correlation. Correlations are exact.
 
-    For nearly all sources, the mean correlation of those named is within ``tolerance`` of the best
-    possible choice.
+    The search ends when, for ``audit_share`` of ``audited_sources`` that a hash chooses, the mean
+    correlation of those named is within ``tolerance`` of the best possible choice. It fails if a
+    pass gains nothing before that. Blocks grow with the square root of the number of sources, up
+    to ``block_size``.
     """
     if block_size < 2 * (places + 1):
         raise ValueError("a block must hold at least twice the sources that are asked for")
     patterns = materialize(patterns)
     count = patterns.count()
-    blocks = math.ceil(count / block_size)
-
-    def best(matches: DataFrame) -> DataFrame:
-        pairs = aggregate(matches, ["source_id", "similar_id"], "max(correlation) AS correlation")
-        return top_per_group(pairs, ["source_id"], "correlation DESC, similar_id", places).select(
-            "source_id", "place", "similar_id", "correlation"
-        )
-
-    def search(seed: int, orderings: int) -> DataFrame:
-        ranked = _ranked(patterns, seed, orderings)
+    blocks = math.ceil(count / np.clip(8 * math.sqrt(count), 2 * (places + 1), block_size))
+    found = _best(patterns.sparkSession.createDataFrame([], _MATCHES).limit(0), places)
+    if count < 2:
+        return found
+    ideal = materialize(_ideal_means(patterns, places, audited_sources))
+    seed, total = 0, -math.inf
+    while True:
+        ranked = _ranked(patterns, seed, _ORDERINGS_PER_PASS).join(patterns, "source_id")
         blocked = ranked.selectExpr("*", f"(rank - 1) * {blocks} DIV {count} AS block")
-        return _best_in_blocks(blocked, places)
+        matches = found.drop("place").unionByName(_best_in_blocks(blocked, places))
+        found = materialize(_best(matches, places))
+        found = materialize(_best(_with_second_neighbours(found, patterns), places))
+        if (share := _share_within(found, ideal, tolerance)) >= audit_share:
+            return found
+        exact_sum = "sum(CAST(nanvl(correlation, 0) AS decimal(10, 9)))"
+        seed, before, total = seed + 1, total, found.selectExpr(exact_sum).first()[0]
+        if total <= before:
+            raise MeterfoldError(
+                f"pass {seed} found no better matches, and only {share:.0%} of the audited sources "
+                "are within the tolerance; allow larger blocks or a larger tolerance"
+            )
+
+
+def _best(matches: DataFrame, places: int) -> DataFrame:
+    pairs = aggregate(matches, ["source_id", "similar_id"], "max(correlation) AS correlation")
+    return top_per_group(pairs, ["source_id"], "correlation DESC, similar_id", places).select(
+        "source_id", "place", "similar_id", "correlation"
+    )
+
 
-    if blocks <= 1:
-        return best(search(seed=0, orderings=1))
-    ideal = materialize(_ideal_means(patterns, places))
-    found, passes = materialize(best(search(0, _ORDERINGS_PER_PASS))), 1
-    while _share_within(found, ideal, tolerance) < _AUDIT_PASS_SHARE:
-        more = search(passes, _ORDERINGS_PER_PASS)
-        found, passes = materialize(best(found.drop("place").unionByName(more))), passes + 1
-    return found
+def _with_second_neighbours(found: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The matches, and for each source the few matches of its matches."""
+    candidates = (
+        found.selectExpr("source_id", "similar_id AS via")
+        .join(found.selectExpr("source_id AS via", "similar_id"), "via")
+        .where("source_id != similar_id")
+        .select("source_id", "similar_id")
+        .distinct()
+        .join(patterns, "source_id")
+        .join(patterns.selectExpr("source_id AS similar_id", "pattern AS other"), "similar_id")
+    )
+    product = "aggregate(zip_with(pattern, other, (a, b) -> a * b), 0D, (sum, part) -> sum + part)"
+    return found.drop("place").union(
+        candidates.selectExpr("source_id", "similar_id", f"greatest(least({product}, 1), -1)")
+    )
 
 
 def _ranked(patterns: DataFrame, seed: int, orderings: int) -> DataFrame:
-    """Each pattern once per ``ordering``, with its ``rank`` in it."""
+    """Each ``source_id`` once per ``ordering``, with its ``rank`` in it."""
 
     @F.arrow_udf("array<bigint>")
     def sign_codes(column: pa.Array) -> pa.Array:
@@ -94,11 +124,12 @@ def _ranked(patterns: DataFrame, seed: int, orderings: int) -> DataFrame:
         return pa.ListArray.from_arrays(np.arange(len(column) + 1) * orderings, codes)
 
     keyed = patterns.select("*", F.posexplode(sign_codes("pattern"))).selectExpr(
-        *patterns.columns,
+        "source_id",
         "pos AS ordering",
         f"shiftleft(col, {_HASH_BITS}) + pmod(xxhash64(source_id, pos, {seed}), {1 << _HASH_BITS})"
         " AS sort_key",
     )
+    keyed = materialize(keyed)
     return OrderedGroups.of(keyed, ["ordering"], "sort_key").with_running_total(keyed, "rank", "1")
 
 
@@ -122,9 +153,9 @@ def _best_in_blocks(blocked: DataFrame, places: int) -> DataFrame:
     return blocked.groupBy("ordering", "block").applyInArrow(best_matches, _MATCHES)
 
 
-def _ideal_means(patterns: DataFrame, places: int) -> DataFrame:
+def _ideal_means(patterns: DataFrame, places: int, audited_sources: int) -> DataFrame:
     """For a sample of fixed size, the mean correlation of the truly best matches."""
-    sample = patterns.orderBy(F.xxhash64("source_id")).take(_AUDITED_SOURCES)
+    sample = patterns.orderBy(F.xxhash64("source_id")).take(audited_sources)
     audited_ids = [row.source_id for row in sample]
     audited = np.array([row.pattern for row in sample])
     # Each audited source also meets itself, which takes the first place.

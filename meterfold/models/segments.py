@@ -5,9 +5,8 @@ into folds by their id, and each fold is scored by a model that has seen only th
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from meterfold.operators.relational import aggregate, top_per_group
+from meterfold.operators.relational import aggregate
 from meterfold.operators.usage import SEGMENT_KEY, finite_use, tags_of_key
 from meterfold.periods import Calendar
 
@@ -15,24 +14,21 @@ FOLDS = 5
 # The number of the model that has seen every label, for sources that come later.
 ALL_FOLDS = FOLDS
 
-# A label that fewer than one in this many sources carry is a stray spelling and is not learned.
-_RAREST_LABEL = 1000
 # Keeps a class of a few like sources from claiming no variance at all.
 _PRIOR_SQUARES = 0.05
-# Day totals are cut off here, so that features stay finite.
-_LARGEST_TOTAL = 10**12
 
 
 def behaviour(measurements: DataFrame, calendar: Calendar, min_rows: int = 14) -> DataFrame:
     """Per source, ``features`` for its level of use and for how each weekday differs from that.
 
-    They are means of logarithms, which a spike hardly moves.
+    They are means of logarithms, which a spike hardly moves. Only days with a positive, finite total
+    have a logarithm.
     """
     days = aggregate(
         finite_use(measurements).withColumn("usage_day", calendar.day_of()),
         ["source_id", "usage_day"],
         "count(*) AS row_count",
-        f"ln(least(round(sum(sum_value), 6), {_LARGEST_TOTAL})) AS log_total",
+        "ln(nullif(nanvl(round(sum(sum_value), 6), 0), double('Infinity'))) AS log_total",
     )
     weekdays = (
         f"avg(if(weekday(usage_day) = {day}, log_total, NULL)) - avg(log_total)" for day in range(7)
@@ -57,7 +53,10 @@ def with_known_segments(sources: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def fit(sources: DataFrame) -> DataFrame:
-    """A model for each ``fold`` from the labels outside it, and one from all labels."""
+    """A model for each ``fold`` from the labels outside it, and one from all labels.
+
+    Every label is a class, however few sources carry it.
+    """
     training = (
         sources.where("known_segment IS NOT NULL")
         .selectExpr(
@@ -74,18 +73,11 @@ def fit(sources: DataFrame) -> DataFrame:
         "round(avg(value), 9) AS mean",
         f"round(var_pop(value) + {_PRIOR_SQUARES} / count(*) + 1e-6, 9) AS variance",
     )
-    classes = aggregate(
+    return aggregate(
         moments,
         ["fold", "segment", "sources"],
         "sort_array(collect_list(struct(feature_no, mean, variance))) AS moments",
     )
-    labelled = aggregate(classes, ["fold"], "sum(sources) AS labelled")
-    return (
-        top_per_group(classes, ["fold"], "sources DESC, segment", _RAREST_LABEL)
-        .join(labelled, "fold")
-        .where(f"place = 1 OR sources * {_RAREST_LABEL} >= labelled")
-        .drop("place", "labelled")
-    )
 
 
 def score(sources: DataFrame, model: DataFrame) -> DataFrame:
@@ -98,9 +90,8 @@ def score(sources: DataFrame, model: DataFrame) -> DataFrame:
     misfit = """aggregate(
         zip_with(features, moments, (x, m) -> pow(x - m.mean, 2) / m.variance + ln(m.variance)),
         -ln(sources), (total, part) -> total + part / 2)"""
-    # The model has at most _RAREST_LABEL rows for each fold, whatever the data.
     ranked = aggregate(
-        sources.join(F.broadcast(model), "fold", "left"),
+        sources.join(model, "fold", "left"),
         sources.columns,
         f"sort_array(collect_list(struct({misfit} AS misfit, segment))) AS ranked",
     )

@@ -19,10 +19,6 @@ _PEERS = ["channel", "peer_group"]
 
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
-# No single sign counts for more than this many deviations.
-_MAX_DEVIATION = 20
-# A day's ratio to its series' median is cut off here, so that one spike is no pattern.
-_MAX_RATIO = 5
 
 
 def rank_suspects(
@@ -31,6 +27,8 @@ def rank_suspects(
     calendar: Calendar,
     peer_key: str = SEGMENT_KEY,
     min_peers: int = 5,
+    max_ratio: float = 5,
+    max_deviation: float | None = None,
 ) -> DataFrame:
     """Every series that has sent anything, with its ``place`` by falling ``suspicion``.
 
@@ -41,8 +39,12 @@ def rank_suspects(
 
     Peers share a channel and a value of ``peer_key``. Series without a value, or with one that
     fewer than ``min_peers`` carry, are compared with each other in the ``peer_group`` ''.
+
+    A day counts as at most ``max_ratio`` times its series' median, so that one spike is no pattern.
+    With ``max_deviation``, no sign counts for more than that, and several faults outrank one.
     """
-    signs = materialize(_signs(measurements, _peer_groups(tags, peer_key, min_peers), calendar))
+    peer_groups = _peer_groups(tags, peer_key, min_peers)
+    signs = materialize(_signs(measurements, peer_groups, calendar, max_ratio))
     quartiles = aggregate(
         signs,
         _PEERS,
@@ -52,7 +54,7 @@ def rank_suspects(
     named = ", ".join(f"struct({sign}_score AS score, '{sign}' AS sign)" for sign in _SIGNS)
     scored = materialize(
         spread_join(signs, quartiles, _PEERS)
-        .selectExpr(*SERIES, "peer_group", *map(_deviation, _SIGNS))
+        .selectExpr(*SERIES, "peer_group", *(_deviation(sign, max_deviation) for sign in _SIGNS))
         .selectExpr(
             "*",
             f"round(sqrt({' + '.join(f'pow({score}, 2)' for score in scores)}), 4) AS suspicion",
@@ -70,7 +72,9 @@ def _peer_groups(tags: DataFrame, peer_key: str, min_peers: int) -> DataFrame:
     return spread_join(members, large, _PEERS, "left_semi")
 
 
-def _signs(measurements: DataFrame, peer_groups: DataFrame, calendar: Calendar) -> DataFrame:
+def _signs(
+    measurements: DataFrame, peer_groups: DataFrame, calendar: Calendar, max_ratio: float
+) -> DataFrame:
     """The four signs of each series. A day without any finite sum counts as a gap."""
     use = F.when(is_finite("sum_value"), F.col("sum_value"))
     totals = aggregate(
@@ -79,7 +83,7 @@ def _signs(measurements: DataFrame, peer_groups: DataFrame, calendar: Calendar)
         "round(sum(sum_value), 6) AS total",
     )
     of_series = f"PARTITION BY {', '.join(SERIES)}"
-    ratio = f"least(greatest(coalesce(try_divide(total, usual), 1), 0), {_MAX_RATIO})"
+    ratio = f"least(greatest(coalesce(try_divide(total, usual), 1), 0), {float(max_ratio)}D)"
     days = materialize(
         totals.join(peer_groups, list(SERIES), "left")
         .selectExpr("*", f"median(total) OVER ({of_series}) AS usual")
@@ -105,11 +109,12 @@ def _signs(measurements: DataFrame, peer_groups: DataFrame, calendar: Calendar)
     )
 
 
-def _deviation(sign: str) -> str:
+def _deviation(sign: str, limit: float | None) -> str:
     spread = f"greatest((usual_{sign}[2] - usual_{sign}[0]) / {_QUARTILE_SPAN}, {_SIGNS[sign]})"
     excess = f"coalesce(({sign} - usual_{sign}[1]) / {spread}, 0)"
     size = f"abs({excess})" if sign == "level" else f"greatest({excess}, 0)"
-    return f"round(least({size}, {_MAX_DEVIATION}), 4) AS {sign}_score"
+    limited = size if limit is None else f"least({size}, {float(limit)}D)"
+    return f"round({limited}, 4) AS {sign}_score"
 
 
 def _places(scored: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterfold import schemas
+from meterfold import MeterfoldError, schemas
 from meterfold.jobs import learning
 from meterfold.models import clusters, estimates, forecast, neighbours, segments, suspects
 from meterfold.plans.snapshot import Snapshot
@@ -188,6 +188,30 @@ def test_a_label_does_not_affect_its_own_prediction(data):
     assert prediction(sources) == prediction(sources.withColumn("known_segment", relabelled))
 
 
+def test_a_segment_of_under_a_thousandth_of_the_sources_is_learned(spark):
+    sources = spark.range(30_000).selectExpr(
+        "string(id) AS source_id", "array(if(id < 25, 9, 2) + id % 7 / 100) AS features"
+    )
+    tags = sources.selectExpr(
+        "source_id",
+        "'segment' AS tag_key",
+        "if(features[0] > 5, 'greenhouse', 'office') AS tag_value",
+    )
+    labelled = segments.with_known_segments(sources, tags)
+    scored = segments.score(labelled, segments.fit(labelled))
+    assert scored.where("predicted_segment = known_segment").count() == 30_000
+
+
+def test_clusters_settle_on_all_profiles_from_a_small_seed(spark):
+    shares = np.random.default_rng(2).dirichlet([8] * 7, 600).round(12)
+    rows = [(f"s{number}", profile) for number, profile in enumerate(shares.tolist())]
+    profiles = frame(spark, rows, "source_id string, profile array<double>")
+    table = clusters.assign_clusters(profiles, seed_sources=10, settled_share=0.97).toPandas()
+    points, assigned = np.stack(table.profile), table.cluster.to_numpy()
+    means = np.stack([points[assigned == cluster].mean(axis=0) for cluster in range(5)])
+    assert np.mean(np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == assigned) >= 0.97
+
+
 def assert_near_best(found, ids, series):
     """Require exact correlations, falling places, and nearly the best choice for most sources."""
     truth = np.corrcoef(series)
@@ -224,6 +248,12 @@ def test_similar_sources_when_a_third_of_them_are_identical(spark):
     assert_near_best(neighbours.nearest_patterns(patterns, block_size=48), ids, series)
 
 
+def test_a_search_that_cannot_reach_its_goal_fails(data):
+    patterns = neighbours.day_patterns(data.measurements(), APRIL_GAS).limit(20)
+    with pytest.raises(MeterfoldError, match="pass 2 found no better matches"):
+        neighbours.nearest_patterns(patterns, tolerance=-1)
+
+
 def test_planted_faults_lead_the_suspect_ranking(spark):
     faults = {
         "level": lambda day, total: 500 * total,
