@@ -18,7 +18,7 @@ from meterfold.sources.lines import read_deliveries, read_lines
 from meterfold.sources.outputs import publish, require_absent
 from meterfold.sources.quarantine import Quarantine
 from meterfold.sources.scratch import materialize
-from meterfold.sources.tables import daily_table, read_measurements
+from meterfold.sources.tables import daily_table, read_measurements, read_measurements_on
 
 LEDGER = schemas.schema_of(
     file_name=schemas.TEXT,
@@ -118,7 +118,11 @@ def _enter_applied_drafts(drafts: BatchFolder, table: KeyedTable, entries: Batch
 def record_revisions(
     spark: SparkSession, *, lines: str, measurements: str, history: str
 ) -> DataFrame:
-    """Write the versions of every measurement that loading the lines would correct."""
+    """Write the versions of every measurement that loading the lines would correct.
+
+    Only the days that the lines name are read from the table.
+    """
     parsed = parse_measurement_lines(read_deliveries(spark, lines))
     good = materialize(accepted(parsed).drop("file_name", "line_text"))
-    return publish(deliveries.revisions(read_measurements(spark, measurements), good), history)
+    stored = read_measurements_on(spark, measurements, deliveries.utc_dates(good))
+    return publish(deliveries.revisions(stored, good), history)

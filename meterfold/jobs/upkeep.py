@@ -33,9 +33,14 @@ from meterfold.sources.text_tree import read_listing
 _KEY = list(CONSOLIDATION_KEY)
 
 
-def copy_measurements(spark: SparkSession, *, source: str, target: str) -> None:
-    """Make ``target`` a daily table with the rows of ``source``, which may be plain Parquet."""
-    daily_table(spark, target).upsert(read_measurements(spark, source))
+def copy_measurements(
+    spark: SparkSession, *, source: str, target: str, by_day: bool = False
+) -> None:
+    """Make ``target`` a daily table with the rows of ``source``, which may be plain Parquet.
+
+    Choose ``by_day`` for a large table or one that streams change: a late line then reads one day.
+    """
+    daily_table(spark, target, by_day).upsert(read_measurements(spark, source))
 
 
 def copy_consolidations(spark: SparkSession, *, source: str, target: str) -> None:
@@ -173,7 +178,7 @@ def apply_retention(
     originals are rewritten. Returns the table with the flag ``compacted``.
     """
     table, archived = daily_table(spark, measurements), daily_table(spark, archive)
-    old = table.read(month for month in table.months() if month <= cutoff).where(
+    old = table.read(day for day in table.dates() if day <= cutoff).where(
         F.col("measured_at") <= calendar.opening_instant(f"DATE '{cutoff.replace(day=1)}'")
     )
     if not archived.exists() and not old.where("compacted = true").isEmpty():
@@ -182,12 +187,12 @@ def apply_retention(
     due = [month for (month,) in originals.select(calendar.month_of()).distinct().collect()]
     if due:
         archived.upsert(originals)
-        months = {held for one in due for held in calendar.month(one.year, one.month).utc_months}
+        dates = {day for one in due for day in calendar.month(one.year, one.month).utc_dates}
         is_due = calendar.month_of().isin(due)
-        summaries = month_end_summaries(archived.read(months).where(is_due), calendar)
+        summaries = month_end_summaries(archived.read(dates).where(is_due), calendar)
         marked = summaries.withColumn("compacted", F.lit(True))
-        kept = table.read(months).where(~is_due)
-        table.replace_months(months, kept.unionByName(marked, allowMissingColumns=True))
+        kept = table.read(dates).where(~is_due)
+        table.replace_partitions(dates, kept.unionByName(marked, allowMissingColumns=True))
     return table.read().selectExpr(*MEASUREMENTS.names, "compacted IS TRUE AS compacted")
 
 

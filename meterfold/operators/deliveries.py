@@ -3,6 +3,8 @@
 ``lines`` are accepted lines with their ``line_id``; ``stored`` are the table's rows.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def winning_lines(lines: DataFrame, *passed_on: str) -> DataFrame:
     return latest_per_key(lines, _KEY, "line_id", [*MEASURES, *passed_on])
 
 
+def utc_dates(rows: DataFrame) -> list[date]:
+    """The UTC dates that rows are stamped with; the parser accepts three centuries at most."""
+    return [day for (day,) in rows.selectExpr("date(measured_at)").distinct().collect()]
+
+
 def stored_rows_of(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """The stored rows that have the key of a line.
 

@@ -24,6 +24,18 @@ def label_of(instant: datetime) -> str:
     return instant.isoformat(timespec="milliseconds").replace("+00:00", "Z")
 
 
+def on_utc_dates(dates: Collection[date], instant: str = "measured_at") -> Column:
+    """Whether an instant lies on one of the UTC dates, as ranges that reach the scan."""
+    wanted = set(dates)
+    firsts = sorted(day for day in wanted if day - DAY not in wanted)
+    ends = sorted(day + DAY for day in wanted if day + DAY not in wanted)
+    ranges = (
+        f"{instant} >= TIMESTAMP_NTZ '{first}' AND {instant} < TIMESTAMP_NTZ '{end}'"
+        for first, end in zip(firsts, ends, strict=True)
+    )
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def _interval_sql(length: timedelta) -> str:
     return f"INTERVAL {length // _MICROSECOND} MICROSECONDS"
 
@@ -138,11 +150,10 @@ class Period:
         return [self.start.date() + step * DAY for step in range(whole + bool(rest))]
 
     @property
-    def utc_months(self) -> list[date]:
-        """The first date of each UTC month that the period touches."""
-        start, end = (bound.astimezone(UTC) for bound in (self.start, self.end))
-        numbers = range(12 * start.year + start.month - 1, 12 * end.year + end.month)
-        return [date(number // 12, number % 12 + 1, 1) for number in numbers]
+    def utc_dates(self) -> list[date]:
+        """The UTC dates that the period touches."""
+        first, last = (bound.astimezone(UTC).date() for bound in (self.start, self.end))
+        return [first + step * DAY for step in range((last - first).days + 1)]
 
     @property
     def labels(self) -> tuple[str, str]:

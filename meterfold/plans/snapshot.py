@@ -65,10 +65,10 @@ class Snapshot:
         """A lenient quarantine in scratch space."""
         return Quarantine(self.output("quarantine"))
 
-    def copy_of_measurements(self) -> str:
+    def copy_of_measurements(self, by_day: bool = False) -> str:
         """Write a daily table that may be changed, and return its location."""
-        target = self.output("daily")
-        copy_measurements(self._spark, source=self.location("daily_measurements"), target=target)
+        source, target = self.location("daily_measurements"), self.output("daily")
+        copy_measurements(self._spark, source=source, target=target, by_day=by_day)
         return target
 
     def copy_of_consolidations(self) -> str:

@@ -12,7 +12,7 @@ def stream_load_measurements(spark: SparkSession, folder: str) -> DataFrame:
     return loading.stream_measurements(
         spark,
         feed=data.feed("measurement_lines"),
-        measurements=data.copy_of_measurements(),
+        measurements=data.copy_of_measurements(by_day=True),
         quarantine=data.quarantine(),
     )
 
@@ -23,7 +23,7 @@ def stream_day_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.stream_day_rollups(
         spark,
         feed=data.feed("measurement_lines"),
-        measurements=data.copy_of_measurements(),
+        measurements=data.copy_of_measurements(by_day=True),
         tags=data.location("source_tags"),
         rollups=data.output("days"),
         channel=GAS,

@@ -1,9 +1,10 @@
 """Parquet tables with one row per key, changed by all-or-nothing upserts.
 
 Plain Parquet has no ``MERGE``, and overwriting partitions in place loses rows when a run stops.
-So a table is a ``BatchFolder`` with a subfolder per month in each batch. An upsert writes only the
-rows that it is given, and a read lets the newest row of each key win. Only months that have been
-written more than once need a join for that, and compaction rewrites only those.
+So a table is a ``BatchFolder`` whose batches have a subfolder per *partition*, a month or a day. An
+upsert writes only the rows that it is given, and a read lets the newest row of each key win. Only
+partitions that have been written more than once need a join for that, and compaction rewrites only
+those.
 
 Nothing is ever overwritten or removed.
 """
@@ -20,14 +21,14 @@ from meterfold.operators.relational import latest_per_key
 from meterfold.sources.batches import Batch, BatchFolder
 from meterfold.sources.paths import StoragePath
 
-# A full batch takes the place of all earlier batches in the months that it holds.
+# A full batch takes the place of all earlier batches in the partitions that it holds.
 _FULL = "full"
 _CHANGES = "changes"
-_MONTH = "stored_month"
+_MONTH, _DAY = "stored_month", "stored_day"
 # Spark's name for the partition of null.
-_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
-# A month is compacted once it has this many changes and they outweigh its first copy, so that
+# A partition is compacted once it has this many changes and they outweigh its first copy, so that
 # compaction never writes more than twice what the upserts did.
 _CHANGES_BEFORE_COMPACTION = 8
 
@@ -36,7 +37,7 @@ _CHANGES_BEFORE_COMPACTION = 8
 class Layout:
     """The columns of a keyed table and the arrangement of its files.
 
-    ``day`` is SQL for a date that follows from the key; its month names a row's folder. Within
+    ``day`` is SQL for a date that follows from the key and decides a row's partition. Within
     files, rows are sorted by ``sort``, so that filters on these columns skip whole pages.
     """
 
@@ -49,12 +50,17 @@ class Layout:
 class KeyedTable:
     """A keyed table at a location. Keys are never null, and each write has one row per key.
 
-    A write that is given a ``label`` takes effect once, however often it is repeated. A month is
-    named by any of its dates.
+    A write that is given a ``label`` takes effect once, however often it is repeated.
+
+    A new table is partitioned by month, which gives few files, or ``by_day``, so that a small change
+    reads little. A table that has rows stays as it was made.
     """
 
-    def __init__(self, spark: SparkSession, location: str | StoragePath, layout: Layout) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str | StoragePath, layout: Layout, by_day: bool = False
+    ) -> None:
         self.layout = layout
+        self._new_by_day = by_day
         self._batches = BatchFolder(spark, location)
         self._stored = StructType([*layout.schema]).add("deleted", "boolean")
         self._known_parts: dict[str, dict[str, Batch]] = {}
@@ -67,26 +73,27 @@ class KeyedTable:
         """Whether a write with this label has completed."""
         return self._batches.find(label) is not None
 
-    def months(self) -> list[date]:
-        """The first dates of the months that have been written."""
-        values = (name.removeprefix(f"{_MONTH}=") for name in self._histories())
-        return sorted(date.fromisoformat(value) for value in values if value != _NO_MONTH)
+    def dates(self) -> list[date]:
+        """The first date of each partition that has been written."""
+        values = (name.partition("=")[2] for name in self._histories())
+        return sorted(date.fromisoformat(value) for value in values if value != _NO_DATE)
 
-    def read(self, months: Iterable[date] | None = None) -> DataFrame:
-        """The rows of the given months, or all, as they are now; later writes do not show."""
-        return self._read(None if months is None else set(map(_folder_name, months)))
+    def read(self, dates: Iterable[date | None] | None = None) -> DataFrame:
+        """The rows of the dates' partitions, or all, as they are now; later writes do not show."""
+        return self._current_rows(self._histories_of(dates))
 
     def read_near(self, keys: DataFrame) -> DataFrame:
-        """The rows of just those months that can hold any of the given keys."""
+        """The rows of just those partitions that can hold any of the given keys."""
         if self.layout.day is None:
             return self.read()
-        months = keys.selectExpr(f"trunc({self.layout.day}, 'month') AS month").distinct()
-        values = months.selectExpr(f"coalesce(string(month), '{_NO_MONTH}')").collect()
-        return self._read({f"{_MONTH}={value}" for (value,) in values})
-
-    def versions(self) -> DataFrame:
-        """The current rows and the replaced ones that are still kept, by a scan without a join."""
-        parts = [part for history in self._histories().values() for part in history]
+        # Dates that Python cannot hold may lie in any partition.
+        days = keys.selectExpr(f"{self.layout.day} AS day").distinct()
+        found = days.selectExpr("if(year(day) BETWEEN 1 AND 9999, day, NULL)", "isnull(day)").collect()
+        return self.read(None if (None, False) in found else [day for day, _ in found])
+
+    def versions(self, dates: Iterable[date]) -> DataFrame:
+        """Like ``read``, with the replaced rows that are still kept, by a scan without a join."""
+        parts = [part for history in self._histories_of(dates) for part in history]
         return self._visible(self._batches.read(self._stored, parts))
 
     def written_by(self, write: Batch) -> DataFrame:
@@ -109,16 +116,16 @@ class KeyedTable:
         deletions = outdated.selectExpr("*", "true AS deleted")
         self.apply(rows.unionByName(deletions, allowMissingColumns=True))
 
-    def replace_months(self, months: Iterable[date], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the given months and of all that they fall in."""
-        self._write(rows, _FULL, emptied=set(map(_folder_name, months)))
+    def replace_partitions(self, dates: Iterable[date], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the dates' partitions and of all that they fall in."""
+        self._write(rows, _FULL, emptied=self._folder_names(dates))
 
     def replace_all(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the table's whole content."""
         self._write(rows, _FULL, label, emptied=self._histories())
 
     def compact(self) -> None:
-        """Rewrite the months that have changes, so that all reads are plain scans again."""
+        """Rewrite the partitions that have changes, so that all reads are plain scans again."""
         self._compact({name: past for name, past in self._histories().items() if len(past) > 1})
 
     def superseded(self) -> list[str]:
@@ -131,7 +138,7 @@ class KeyedTable:
         return unused
 
     def _histories(self) -> dict[str, list[Batch]]:
-        """For the folder name of each month, the writes that still count, oldest first."""
+        """For the folder name of each partition, the writes that still count, oldest first."""
         histories: dict[str, list[Batch]] = {}
         for batch in self._batches.finished():
             for name, part in self._parts(batch).items():
@@ -140,7 +147,7 @@ class KeyedTable:
         return histories
 
     def _parts(self, batch: Batch) -> dict[str, Batch]:
-        """A finished batch cut into its months; a table without months is one nameless part."""
+        """A finished batch cut into its partitions; a table without any is one nameless part."""
         if self.layout.day is None:
             return {"": batch}
         if batch.folder.name not in self._known_parts:
@@ -149,15 +156,24 @@ class KeyedTable:
             }
         return self._known_parts[batch.folder.name]
 
-    def _read(self, folder_names: Collection[str] | None) -> DataFrame:
+    def _histories_of(self, dates: Iterable[date | None] | None) -> list[list[Batch]]:
         histories = self._histories()
-        wanted = histories if folder_names is None else folder_names
-        return self._current_rows([histories[name] for name in histories if name in wanted])
+        wanted = histories if dates is None else self._folder_names(dates)
+        return [history for name, history in histories.items() if name in wanted]
+
+    def _is_by_day(self) -> bool:
+        names = (name for batch in self._batches.finished() for name in self._parts(batch))
+        return next((name.startswith(_DAY) for name in names), self._new_by_day)
+
+    def _folder_names(self, dates: Iterable[date | None]) -> set[str]:
+        if self._is_by_day():
+            return {f"{_DAY}={day or _NO_DATE}" for day in dates}
+        return {f"{_MONTH}={day.replace(day=1) if day else _NO_DATE}" for day in dates}
 
     def _current_rows(self, histories: Collection[list[Batch]]) -> DataFrame:
         settled = [history[0] for history in histories if len(history) == 1]
         changed = sorted((history for history in histories if len(history) > 1), key=_change_bytes)
-        # The busiest month is joined apart, so that Spark can broadcast the others' few late rows.
+        # The busiest partition is joined apart, so that Spark can broadcast the others' late rows.
         merged = (self._merged(group) for group in (changed[:-1], changed[-1:]) if group)
         parts = [self._batches.read(self._stored, settled), *merged]
         return self._visible(reduce(DataFrame.unionByName, parts))
@@ -189,19 +205,20 @@ class KeyedTable:
             f"AS {field.dataType.simpleString()}) AS {field.name}"
             for field in (self._stored if "deleted" in given else self.layout.schema)
         ]
-        partitions = [_MONTH] if self.layout.day else []
-        columns += [f"trunc({self.layout.day}, 'month') AS {name}" for name in partitions]
+        partitions = {}
+        if day := self.layout.day:
+            partitions = {_DAY: day} if self._is_by_day() else {_MONTH: f"trunc({day}, 'month')"}
+        columns += [f"{value} AS {name}" for name, value in partitions.items()]
         typed = rows.selectExpr(*columns)
+        if _DAY in partitions:
+            # Otherwise every task would leave a small file in the folder of every day.
+            typed = typed.hint("rebalance", _DAY)
         if order := [*partitions, *self.layout.sort]:
             typed = typed.sortWithinPartitions(*order)
         writer = typed.write.format("parquet").partitionBy(*partitions)
         return self._batches.save(writer, label, kind, subfolders=filter(None, emptied))
 
 
-def _folder_name(month: date) -> str:
-    return f"{_MONTH}={month.replace(day=1)}"
-
-
 def _change_bytes(history: Sequence[Batch]) -> int:
     return sum(part.size for part in history[1:])
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterfold.errors import MeterfoldError
 from meterfold.operators.relational import aggregate
 from meterfold.schemas import AS_UTC_SQL, DELIVERIES, LINES, conform
 from meterfold.sources.batches import BatchFolder
@@ -67,15 +68,21 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def numbered_lines(lines: DataFrame, after: int = 0) -> DataFrame:
+def numbered_lines(lines: DataFrame, after: int = 0, room: int | None = None) -> DataFrame:
     """Number lines ``with_origin`` without sorting them, so that many tasks read a large file.
 
     A task numbers the lines of its file splits as it reads them. Only the list of splits, one row
     each, is put in order to find out how many lines come before each. The lines are written down
-    first because both steps must see the same splits and numbers.
+    first because both steps must see the same splits and numbers. The numbers follow ``after``, and
+    more lines than ``room`` are an error.
     """
     split = ["received_at", "file_name", "split_start"]
     landed = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS read_no"))
+    if room is not None and (count := landed.count()) > room:
+        raise MeterfoldError(
+            f"{count} lines do not fit the {room} ids of one batch; load such a backlog with a "
+            "batch job, or start the stream anew with fewer files per batch"
+        )
     splits = aggregate(landed, split, "count(*) AS lines", "max(read_no) AS last_read_no")
     shifts = splits.selectExpr(
         *split, f"sum(lines) OVER (ORDER BY {', '.join(split)}) - last_read_no AS shift"

@@ -3,7 +3,7 @@
 Jobs write keyed tables. They read those too, or Parquet or catalog tables with the same columns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from meterfold import schemas
 from meterfold.errors import MeterfoldError
 from meterfold.operators.parsing import TAG_FIELDS, parse_stored_tag_lines
-from meterfold.periods import Period
+from meterfold.periods import Period, on_utc_dates
 from meterfold.sources.catalog import in_catalog, read_table
 from meterfold.sources.keyed_table import KeyedTable, Layout
 from meterfold.sources.lines import holds_table, read_lines
@@ -37,9 +37,9 @@ CONSOLIDATION_LAYOUT = Layout(
 )
 
 
-def daily_table(spark: SparkSession, location: str) -> KeyedTable:
+def daily_table(spark: SparkSession, location: str, by_day: bool = False) -> KeyedTable:
     """The keyed table with one summary per source, channel and instant."""
-    return _writable(spark, location, DAILY_LAYOUT)
+    return _writable(spark, location, DAILY_LAYOUT, by_day)
 
 
 def consolidation_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -56,14 +56,15 @@ def read_measurements(
     spark: SparkSession, location: str, period: Period | None = None
 ) -> DataFrame:
     """Daily measurements, all of them or those of a period."""
-    if _is_plain(spark, location):
-        rows = read_checked(spark, location, schemas.MEASUREMENTS)
-    else:
-        table = _existing(spark, location, DAILY_LAYOUT)
-        rows = table.read(period and period.utc_months).select(*schemas.MEASUREMENTS.names)
+    rows = _measurements(spark, location, period and period.utc_dates)
     return rows if period is None else rows.where(period.contains())
 
 
+def read_measurements_on(spark: SparkSession, location: str, dates: Collection[date]) -> DataFrame:
+    """The daily measurements of some UTC dates."""
+    return _measurements(spark, location, dates).where(on_utc_dates(dates))
+
+
 def read_consolidations(
     spark: SparkSession, location: str, window_ends: Sequence[str] | None = None
 ) -> DataFrame:
@@ -93,6 +94,12 @@ def read_tags(
     return quarantine.screen(parsed, "stored_tags", label).select(*TAG_FIELDS)
 
 
+def _measurements(spark: SparkSession, location: str, dates: Collection[date] | None) -> DataFrame:
+    if _is_plain(spark, location):
+        return read_checked(spark, location, schemas.MEASUREMENTS)
+    return _existing(spark, location, DAILY_LAYOUT).read(dates).select(*schemas.MEASUREMENTS.names)
+
+
 def _is_plain(spark: SparkSession, location: str) -> bool:
     if in_catalog(location):
         return True
@@ -101,10 +108,12 @@ def _is_plain(spark: SparkSession, location: str) -> bool:
     return path.is_file() or (entry is not None and not entry.name.startswith("batch="))
 
 
-def _writable(spark: SparkSession, location: str, layout: Layout) -> KeyedTable:
+def _writable(
+    spark: SparkSession, location: str, layout: Layout, by_day: bool = False
+) -> KeyedTable:
     if _is_plain(spark, location):
         raise MeterfoldError(f"{location} is no keyed table; copy it into one before changing it")
-    return KeyedTable(spark, location, layout)
+    return KeyedTable(spark, location, layout, by_day)
 
 
 def _existing(spark: SparkSession, location: str, layout: Layout) -> KeyedTable:

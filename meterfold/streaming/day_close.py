@@ -10,14 +10,14 @@ from meterfold import schemas
 from meterfold.operators.parsing import parse_measurement_lines
 from meterfold.operators.rollup import day_rollup
 from meterfold.operators.usage import POSTAL_CODE_KEY, tags_of_key
-from meterfold.periods import DAY, Calendar
+from meterfold.periods import Calendar
 from meterfold.sources.batches import BatchFolder
 from meterfold.sources.keyed_table import KeyedTable
 from meterfold.sources.quarantine import Quarantine
 from meterfold.sources.tables import daily_table, read_tags
 from meterfold.sources.text_tree import TextTree
 from meterfold.streaming.feed import Feed
-from meterfold.streaming.loading import least_line_id, upsert_unless_outdated
+from meterfold.streaming.loading import upsert_unless_outdated
 
 _CLOSED = schemas.schema_of(
     window_end=schemas.TEXT, **schemas.TAG_COLUMNS, **schemas.ROLLUP_COLUMNS
@@ -43,10 +43,11 @@ def stream_day_close(
     Time is told by ``received_at``, in whose order the files must come. Lines that arrive before
     their day has ended (``early``) or after it was closed (``late``) change nothing and go to the
     quarantine. ``close_all`` closes the days still open when the feed is used up, as at the end of
-    a replay. Returns the rollups of all closed days.
+    a replay. Returns the rollups of all closed days. Those whose value has a comma or a line break
+    cannot stand in a text line; they are kept in the quarantine under ``rollups`` instead.
     """
     days = _Days(
-        on_time=daily_table(spark, f"{state}/on_time"),
+        on_time=daily_table(spark, f"{state}/on_time", by_day=True),
         closed=BatchFolder(spark, f"{state}/closed"),
         tree=TextTree(spark, tree),
         tags=tags_of_key(read_tags(spark, tags, quarantine), tag_key),
@@ -63,7 +64,7 @@ def stream_day_close(
             "problem", F.coalesce("problem", F.when(counts, timing))
         )
         lines = quarantine.screen(judged, "measurement_lines", label).where(counts)
-        upsert_unless_outdated(days.on_time, lines, least_line_id(batch), label)
+        upsert_unless_outdated(days.on_time, lines, label)
         last_due = F.date_sub(calendar.day_of(f"max(received_at) - {grace}"), 1)
         days.close_through(batch.select(last_due).first()[0])
 
@@ -99,10 +100,10 @@ class _Days:
         return self.calendar.day_of() > F.expr(f"DATE '{self.last_closed()}'")
 
     def open_rows(self) -> DataFrame:
-        """The rows of the open days, from only the months that can hold any."""
+        """The rows of the open days, from only the partitions that can hold any."""
         last = self.last_closed()
-        months = [month for month in self.on_time.months() if month + 31 * DAY >= last]
-        return self.on_time.read(months).where(self.is_open())
+        dates = [last, *(day for day in self.on_time.dates() if day > last)]
+        return self.on_time.read(dates).where(self.is_open())
 
     def close_through(self, day: date | None) -> None:
         """Close the open days up to and including a date."""

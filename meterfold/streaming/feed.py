@@ -39,11 +39,12 @@ class Feed:
 
         Lines of text files get ids that rise in order of delivery, and the same ones on a replay.
         They start again with a new checkpoint, so a table that keeps them must keep its checkpoint.
+        A batch with more lines than it has ids fails before anything is written.
         """
 
         def handle_rows(batch: DataFrame, batch_id: int) -> None:
             if self.text:
-                numbered = numbered_lines(batch, after=batch_id * _IDS_PER_BATCH)
+                numbered = numbered_lines(batch, batch_id * _IDS_PER_BATCH, _IDS_PER_BATCH)
                 batch = conform(numbered, schema, self.location)
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(batch, f"{query_id}_{batch_id}")
@@ -62,12 +63,7 @@ class Feed:
             return with_origin(reader.option("recursiveFileLookup", True).text(files))
         return reader.schema(schema).parquet(files)
 
-    def run(
-        self,
-        stream: DataFrame,
-        write: Callable[[DataFrame, int], None],
-        output_mode: str = "append",
-    ) -> None:
+    def run(self, stream: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
         """Run a stream under this feed's checkpoint, freeing each micro-batch's scratch space."""
 
         def write_in_scope(batch: DataFrame, batch_id: int) -> None:
@@ -77,7 +73,6 @@ class Feed:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
             stream.writeStream.foreachBatch(write_in_scope)
-            .outputMode(output_mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from meterfold.operators.deliveries import winning_lines
 from meterfold.operators.parsing import parse_measurement_lines
 from meterfold.operators.relational import aggregate
+from meterfold.periods import on_utc_dates
 from meterfold.schemas import DELIVERIES, MEASUREMENT_KEY, MEASURES
 from meterfold.sources.batches import Batch
 from meterfold.sources.keyed_table import KeyedTable
 from meterfold.sources.quarantine import Quarantine
+from meterfold.sources.scratch import materialize
 from meterfold.sources.tables import daily_table
 from meterfold.streaming.feed import Feed
 
@@ -20,29 +22,26 @@ def stream_measurements(
 
     Returns the table's rows that came from a streamed line.
     """
-    table = daily_table(spark, measurements)
+    table = daily_table(spark, measurements, by_day=True)
 
     def load(batch: DataFrame, label: str) -> None:
         lines = quarantine.screen(parse_measurement_lines(batch), "measurement_lines", label)
-        upsert_unless_outdated(table, lines, least_line_id(batch), label)
+        upsert_unless_outdated(table, lines, label)
 
     feed.each_batch(spark, DELIVERIES, load)
     return table.read().where("line_id IS NOT NULL").select(*MEASUREMENT_KEY, "line_id", *MEASURES)
 
 
-def least_line_id(lines: DataFrame) -> int:
-    """The least ``line_id`` of the lines, or 0 if there are none."""
-    return lines.selectExpr("coalesce(min(line_id), 0)").first()[0]
-
-
-def upsert_unless_outdated(table: KeyedTable, lines: DataFrame, least: int, label: str) -> Batch:
+def upsert_unless_outdated(table: KeyedTable, lines: DataFrame, label: str) -> Batch:
     """Upsert each key's last line except where the table holds a later line of the same key.
 
-    Only stored lines after the batch's ``least`` one can be later. When lines come in order there
-    are none, and the statistics of the files show that without reading them.
+    Only the days that the lines name are opened, and there only lines after the batch's least one
+    can be later. When lines come in order, the files' statistics show that there are none.
     """
-    key = list(MEASUREMENT_KEY)
-    later = table.versions().where(f"line_id > {least:d}")
-    latest = aggregate(later, key, "max(line_id) AS stored_id")
-    compared = winning_lines(lines).join(latest, key, "left")
+    key, winners = list(MEASUREMENT_KEY), materialize(winning_lines(lines))
+    least, dates = winners.selectExpr(
+        "coalesce(min(line_id), 0)", "collect_set(date(measured_at))"
+    ).first()
+    later = table.versions(dates).where(f"line_id > {least:d}").where(on_utc_dates(dates))
+    compared = winners.join(aggregate(later, key, "max(line_id) AS stored_id"), key, "left")
     return table.upsert(compared.where("stored_id IS NULL OR line_id > stored_id"), label)

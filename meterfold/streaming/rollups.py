@@ -1,9 +1,6 @@
 """Keep day and month rollups current as lines, summaries or tags stream in."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterfold import schemas
 from meterfold.operators.parsing import (
@@ -12,9 +9,9 @@ from meterfold.operators.parsing import (
     stored_tag_lines,
     tags_in_stored_lines,
 )
-from meterfold.operators.relational import aggregate
+from meterfold.operators.relational import spread_join
 from meterfold.operators.rollup import MERGE, day_rollup, per_series, per_tag
-from meterfold.periods import Calendar
+from meterfold.periods import Calendar, on_utc_dates
 from meterfold.scope import Scope, TagFilter, in_channel
 from meterfold.sources.batches import BatchFolder
 from meterfold.sources.keyed_table import KeyedTable, Layout
@@ -23,7 +20,8 @@ from meterfold.sources.quarantine import Quarantine
 from meterfold.sources.scratch import materialize
 from meterfold.sources.tables import daily_table, read_measurements, read_tags
 from meterfold.streaming.feed import Feed
-from meterfold.streaming.loading import least_line_id, upsert_unless_outdated
+from meterfold.streaming.loading import upsert_unless_outdated
+from meterfold.streaming.totals import merge_into
 
 DAY_ROLLUPS = Layout(
     schemas.schema_of(
@@ -70,23 +68,25 @@ def stream_day_rollups(
     """Load lines as they arrive and restate the day rollups that they touch, however late.
 
     A correction can take away a minimum or maximum, so a touched rollup is merged again from the
-    current rows of its day rather than adjusted.
+    current rows of its day rather than adjusted. Only the days that a batch names are read, and only
+    the tags of its series are merged.
     """
-    daily, table = daily_table(spark, measurements), KeyedTable(spark, rollups, DAY_ROLLUPS)
+    daily = daily_table(spark, measurements, by_day=True)
+    table = KeyedTable(spark, rollups, DAY_ROLLUPS)
     usable_tags = tag_filter.select(read_tags(spark, tags, quarantine))
 
     def restate(batch: DataFrame, label: str) -> None:
         lines = quarantine.screen(parse_measurement_lines(batch), "measurement_lines", label)
-        least = least_line_id(batch)
-        arrived = daily.written_by(upsert_unless_outdated(daily, lines, least, label))
-
-        # One value per day, and the parser accepts three centuries at most.
-        utc_date = F.expr("date(measured_at)")
-        day_ends = in_channel(arrived, channel).where(calendar.closes_day())
-        dates = [day for (day,) in day_ends.select(utc_date).distinct().collect()]
-        current = in_channel(daily.read(dates), channel).where(utc_date.isin(dates))
+        written = daily.written_by(upsert_unless_outdated(daily, lines, label))
+        arrived = materialize(in_channel(written, channel).where(calendar.closes_day()))
+        least, dates = arrived.selectExpr(
+            "coalesce(min(line_id), 0)", "collect_set(date(measured_at))"
+        ).first()
+        current = in_channel(daily.read(dates), channel).where(on_utc_dates(dates))
+        own_tags = usable_tags.join(arrived, list(schemas.SERIES), "left_semi").select(*schemas.TAG)
+        members = spread_join(usable_tags, own_tags.distinct(), schemas.TAG, "left_semi")
         touched = f"bool_or(line_id >= {least:d}) AS touched"
-        days = day_rollup(current, usable_tags, calendar, also=[touched])
+        days = day_rollup(current, members, calendar, also=[touched])
         window_end = calendar.closing_label("usage_day")
         table.upsert(days.where("touched").withColumn("window_end", window_end), label)
 
@@ -113,7 +113,7 @@ def stream_month_rollups(
         rows = batch.selectExpr("*", "measured_at AS latest_at")
         summaries = per_series(rows, also=latest, month_start=calendar.month_of())
         increments = per_tag(summaries, usable_tags, "month_start", also=latest)
-        _merge_into(table, increments, label, also=latest)
+        merge_into(table, increments, label, *MERGE, *latest)
 
     feed.each_batch(spark, schemas.MEASUREMENTS, add)
     return table.read()
@@ -142,20 +142,7 @@ def stream_tags(
         good = quarantine.screen(parse_tag_lines(batch), "tag_lines", label)
         appended = stored_tags.save(stored_tag_lines(good).write.format("text"), label)
         new_tags = tags_in_stored_lines(read_lines(spark, str(appended.folder)))
-        _merge_into(table, per_tag(summaries, tag_filter.select(new_tags)), label)
+        merge_into(table, per_tag(summaries, tag_filter.select(new_tags)), label, *MERGE)
 
     feed.each_batch(spark, schemas.NUMBERED_LINES, add)
     return table.read()
-
-
-def _merge_into(
-    table: KeyedTable, increments: DataFrame, label: str, also: Sequence[str] = ()
-) -> None:
-    """Merge rollups of new data with the stored rollups of the same keys, once per label."""
-    key = list(table.layout.key)
-    increments = increments.select(*table.layout.schema.names)
-    if table.exists():
-        increments = materialize(increments)
-        stored = table.read_near(increments).join(increments, key, "left_semi")
-        increments = aggregate(stored.unionByName(increments), key, *MERGE, *also)
-    table.upsert(increments, label)

@@ -1,14 +1,13 @@
 """Watch how many lines arrive and how many of them are bad."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterfold import schemas
-from meterfold.functions.instants import epoch_micros
 from meterfold.operators.parsing import parse_measurement_lines
 from meterfold.operators.relational import aggregate
 from meterfold.sources.keyed_table import KeyedTable, Layout
 from meterfold.streaming.feed import Feed
+from meterfold.streaming.totals import merge_into
 
 VOLUME = Layout(
     schemas.schema_of(
@@ -18,35 +17,27 @@ VOLUME = Layout(
         byte_count=schemas.LONG,
     ),
     key=("hour_start", "outcome"),
+    day="date(hour_start)",
 )
+_SUMS = ("sum(line_count) AS line_count", "sum(byte_count) AS byte_count")
 
 
-def stream_volume(
-    spark: SparkSession, *, feed: Feed, volume: str, disorder_hours: int = 24
-) -> DataFrame:
+def stream_volume(spark: SparkSession, *, feed: Feed, volume: str) -> DataFrame:
     """Count the lines of each UTC hour of arrival by ``outcome``: ``accepted`` or their problem.
 
-    The counts are Spark's own streaming state, and an hour is forgotten once the stream is
-    ``disorder_hours`` past it. Files must therefore not come further out of order than that.
+    Each batch's counts are added to the stored ones, so a file counts however late it is read.
     """
     table = KeyedTable(spark, volume, VOLUME)
-    # A watermark needs a timestamp with a zone.
-    arrival = F.timestamp_micros(epoch_micros("received_at"))
-    lines = (
-        parse_measurement_lines(feed.read(spark, schemas.DELIVERIES))
-        .withColumns({"arrival": arrival, "outcome": F.expr("coalesce(problem, 'accepted')")})
-        .withWatermark("arrival", f"{disorder_hours:d} hours")
-    )
-    counts = aggregate(
-        lines,
-        [F.window("arrival", "1 hour"), "outcome"],
-        "count(*) AS line_count",
-        "sum(coalesce(octet_length(line_text), 0)) AS byte_count",
-    ).withColumn("hour_start", F.col("window.start"))
-
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        # Spark saves its state only when a batch is read, so a replay is written and not skipped.
-        table.upsert(changed)
-
-    feed.run(schemas.conform(counts, VOLUME.schema, "counts"), store, output_mode="update")
+    hour_start = "timestampadd(HOUR, hour(received_at), CAST(date(received_at) AS TIMESTAMP_NTZ))"
+
+    def add(batch: DataFrame, label: str) -> None:
+        lines = parse_measurement_lines(batch).selectExpr(
+            f"{hour_start} AS hour_start",
+            "coalesce(problem, 'accepted') AS outcome",
+            "1 AS line_count",
+            "coalesce(octet_length(line_text), 0) AS byte_count",
+        )
+        merge_into(table, aggregate(lines, VOLUME.key, *_SUMS), label, *_SUMS)
+
+    feed.each_batch(spark, schemas.DELIVERIES, add)
     return table.read()

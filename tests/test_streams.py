@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from meterfold import schemas
+from meterfold.jobs.loading import record_revisions
 from meterfold.plans import sql, streams
 from meterfold.plans.snapshot import Snapshot
 from meterfold.sources.batches import BatchFolder
@@ -18,7 +19,7 @@ from meterfold.streaming.alerts import stream_silences
 from meterfold.streaming.day_close import stream_day_close
 from meterfold.streaming.feed import Feed
 from meterfold.streaming.loading import stream_measurements
-from meterfold.streaming.rollups import stream_month_rollups
+from meterfold.streaming.rollups import stream_day_rollups, stream_month_rollups
 from meterfold.streaming.volume import stream_volume
 from tests.awkward import awkward_tables
 from tests.builders import (
@@ -53,7 +54,7 @@ def by_line_id(row):
         (streams.stream_day_close, "measurement_lines", by_line_id, 7),
         (streams.stream_silence_alerts, "measurement_lines", by_line_id, 3),
         (streams.stream_spike_alerts, "measurement_lines", by_line_id, 4),
-        (streams.stream_delivery_volume, "measurement_lines", by_line_id, 2),
+        (streams.stream_delivery_volume, "measurement_lines", None, 2),
     ],
 )
 def test_three_batches_with_a_stop(
@@ -71,7 +72,7 @@ def test_three_batches_with_a_stop(
     with stopped_at(BatchFolder, "save", call=write_no, after=True):
         query(spark, folder)
     assert [path.name for path in Path(at("checkpoint/commits")).glob("[0-9]")] == ["0"]
-    monkeypatch.setattr(Snapshot, "copy_of_measurements", lambda _: at("daily"))
+    monkeypatch.setattr(Snapshot, "copy_of_measurements", lambda _, by_day: at("daily"))
     assert_matches_sql(query(spark, folder).toArrow(), folder, sql.statement(query.__name__))
 
     if query is streams.stream_load_measurements:
@@ -183,3 +184,43 @@ def test_a_silence_is_reported_before_the_series_returns(spark, at, deliver):
     assert_same_rows(alerts_after(deliver(72, "")), [])
     assert_same_rows(alerts_after(deliver(73, "")), [(None, 73)])
     assert_same_rows(alerts_after(deliver(80, line("a", 2))), [(day_end(1) + 80 * HOUR, 80)])
+
+
+def test_a_file_days_out_of_order_is_counted(spark, at, deliver):
+    for hours in (0, 96, 0.5):
+        counts = stream_volume(spark, feed=deliver(hours, line("a", 1)), volume=at("hours"))
+    assert_same_rows(counts.select("hour_start", "line_count"), [(day_end(1), 2), (day_end(5), 1)])
+
+
+def test_a_batch_with_more_lines_than_ids_loads_nothing(spark, at, quarantine, monkeypatch):
+    monkeypatch.setattr("meterfold.streaming.feed._IDS_PER_BATCH", 2)
+    write_text(at("drop/a.csv"), *(line("a", day) for day in (1, 2, 3)))
+    feed = Feed(at("drop"), at("checkpoint"), text=True)
+    with pytest.raises(Exception, match="3 lines do not fit the 2 ids"):
+        stream_measurements(spark, feed=feed, measurements=at("daily"), quarantine=quarantine)
+    assert not Path(at("daily")).exists()
+
+
+def test_a_late_line_reads_no_other_day(spark, at, deliver, quarantine):
+    arguments = {
+        "feed": deliver(99, *(line(source, day) for source in "ab" for day in (1, 2, 3))),
+        "measurements": at("daily"),
+        "tags": write_text(at("tags.txt"), "(a,GDT,zipCode,1)", "(b,GDT,zipCode,1)"),
+        "rollups": at("days"),
+        "channel": "GDT",
+        "calendar": CALENDAR,
+        "quarantine": quarantine,
+    }
+    stream_day_rollups(spark, **arguments)
+    other_days = list(Path(at("daily")).glob("*/stored_day=2016-04-0[13]/*.parquet"))
+    assert len(other_days) == 2
+    for file in other_days:
+        # Made-up damage: opening this file would fail.
+        file.write_text("not Parquet")
+
+    deliver(100, line("a", 2, 5.0))
+    days = stream_day_rollups(spark, **arguments).select("window_end", "sum_value")
+    assert_same_rows(days, [(label(1), 20.0), (label(2), 15.0), (label(3), 20.0)])
+    lines = write_text(at("late.csv"), line("b", 2, 6.0))
+    history = record_revisions(spark, lines=lines, measurements=at("daily"), history=at("history"))
+    assert_same_rows(history.select("version_no", "sum_value"), [(1, 10.0), (2, 6.0)])
