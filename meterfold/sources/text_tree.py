@@ -8,7 +8,8 @@ import json
 import logging
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import unquote
+from itertools import batched
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,12 @@ GRANULARITIES = ("day", "month")
 # These file systems refuse a colon in a name, so there it is written as %3A.
 _SCHEMES_WITHOUT_COLONS = ("hdfs", "viewfs", "webhdfs", "swebhdfs")
 
-# Folder paths that can be recreated as they are: visible names, nothing that leaves the root.
-_PLAIN_FOLDER = r"\A(?:[A-Za-z0-9][A-Za-z0-9_.:+-]{0,59}(?:/(?!\z)|\z)){1,3}\z"
+# A folder name that no file system would take as it is, or that would be hidden or leave the tree,
+# is percent-encoded. Two more escapes stand for an empty name and carry a long one on in a subfolder.
+_EMPTY_NAME, _CONTINUED = "%_", "%-/"
+_LONGEST_NAME = 200
+_UNESCAPED_FOLDER = f"""if(contains(folder, '%'), coalesce(try_url_decode(
+    replace(replace(replace(folder, '{_CONTINUED}'), '{_EMPTY_NAME}'), '+', '%2B')), folder), folder)"""
 
 
 def read_listing(
@@ -107,22 +112,27 @@ class TextTree:
     def restore(self, listing: DataFrame) -> None:
         """Recreate a tree from its listing, with the lines of a folder in new files.
 
-        Lines of folders whose names are not safe as paths go to the folder ``misplaced``.
+        Every folder survives, under an escaped name if need be, which ``listing`` gives back as it
+        was. The lines of a hidden file stay hidden, in a subfolder of that name.
         """
         if self.root.exists():
             raise OutputExists(f"{self.root} already exists")
         placed = listing.selectExpr(
-            f"if(folder RLIKE r'{_PLAIN_FOLDER}', folder, 'misplaced') AS destination",
-            "file_name",
-            "line_text",
-        )
-        lines = placed.where("line_text IS NOT NULL AND left(file_name, 1) NOT IN ('_', '.')")
-        with self._staged(lines.drop("file_name")) as staged:
-            for destination, files in staged.items():
-                files.move_to(self._path_of(destination))
-        finished = placed.where(f"file_name = '{SUCCESS_MARKER}'").select("destination").distinct()
-        for (destination,) in finished.collect():
-            self._path_of(destination).mark_finished()
+            "*", "if(left(file_name, 1) IN ('_', '.'), file_name, '') AS hidden"
+        ).selectExpr("*", "sha2(to_json(struct(folder, hidden)), 256) AS destination")
+        places = placed.select("folder", "hidden", "destination").distinct().collect()
+        lines = placed.where("line_text IS NOT NULL").select("destination", "line_text")
+        with self._staged(lines) as staged:
+            # In this order a folder comes before everything that lies in it.
+            for folder, hidden, destination in sorted(places):
+                target = self._path_of(folder)
+                if files := staged.get(destination):
+                    name = hidden and hidden[0] + self._escaped(hidden[1:])
+                    files.move_to(target / name if name else target)
+                if hidden == SUCCESS_MARKER:
+                    target.mark_finished()
+                elif not files:
+                    target.make_folder()
 
     def listing(self, granularities: Iterable[str] = GRANULARITIES) -> DataFrame:
         """The lines and markers below the folders of the given granularities."""
@@ -131,7 +141,13 @@ class TextTree:
         return self._lines(present).union(self._markers(present))
 
     def _path_of(self, folder: str) -> StoragePath:
-        return self.root / folder.replace(":", self._colon)
+        return self.root / "/".join(map(self._escaped, folder.split("/")))
+
+    def _escaped(self, name: str) -> str:
+        text = quote(name, safe=":+").replace(":", self._colon) or _EMPTY_NAME
+        if text.startswith(("_", ".")):
+            text = f"%{ord(text[0]):02X}{text[1:]}"
+        return _CONTINUED.join(map("".join, batched(text, _LONGEST_NAME)))
 
     @contextmanager
     def _staged(self, lines: DataFrame) -> Iterator[dict[str, StoragePath]]:
@@ -157,21 +173,19 @@ class TextTree:
                 "substring_index(path, '/', -1) AS file_name",
                 "value",
             )
-            .selectExpr(
-                f"replace({folder}, '{self._colon}', ':') AS folder",
-                "file_name",
-                "value AS line_text",
-            )
+            .selectExpr(f"{folder} AS folder", "file_name", "value AS line_text")
+            .withColumn("folder", F.expr(_UNESCAPED_FOLDER))
         )
 
     def _markers(self, branches: Sequence[StoragePath]) -> DataFrame:
         finished = [
-            f"consolidation/{branch.name}/{folder.name.replace(self._colon, ':')}"
+            f"consolidation/{branch.name}/{folder.name}"
             for branch in branches
             for folder in branch.children()
             if folder.is_finished()
         ]
         return self.spark.sql(
-            "SELECT explode(from_json(:folders, 'array<string>')), :marker, string(NULL)",
+            f"SELECT {_UNESCAPED_FOLDER}, :marker, string(NULL) "
+            "FROM explode(from_json(:folders, 'array<string>')) AS finished (folder)",
             args={"folders": json.dumps(finished), "marker": SUCCESS_MARKER},
         )

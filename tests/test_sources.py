@@ -16,7 +16,16 @@ from meterfold.sources.outputs import publish, publish_by_key, read_key
 from meterfold.sources.scratch import materialize, scratch_scope
 from meterfold.sources.tables import daily_table, read_measurements
 from meterfold.sources.text_tree import TextTree
-from tests.builders import APRIL_GAS, day_end, frame, label, measurement, write_table, write_text
+from tests.builders import (
+    APRIL_GAS,
+    day_end,
+    files_below,
+    frame,
+    label,
+    measurement,
+    write_table,
+    write_text,
+)
 from tests.comparison import assert_same_rows, plan_of
 
 PAIRS = schemas.schema_of(name=schemas.TEXT, amount=schemas.LONG)
@@ -163,6 +172,17 @@ def test_a_tree_is_restored_from_its_listing(spark, at, monkeypatch, colon):
     assert not Path(at("outside")).exists()
 
 
+def test_every_stray_folder_and_hidden_file_survives_a_restore(spark, at):
+    names = ["old copy", "é" * 150, "", "a//b/c/d", "..", "_tmp", "50%", "%41", "k=v", "a+b", "*"]
+    strays = [(f"consolidation/day/{name}", "part", f"line of {name}") for name in names]
+    hidden = [("consolidation/day/..", "..", "hidden line"), ("", "_SUCCESS", "marker line")]
+    tree = TextTree(spark, at("tree"))
+    tree.restore(frame(spark, strays + hidden, schemas.TREE_LISTING))
+    listed = tree.listing().withColumn("file_name", F.substring_index("file_name", "-", 1))
+    assert_same_rows(listed, strays)
+    assert {b"hidden line\n", b"marker line\n"} < set(files_below(at("tree")).values())
+
+
 def test_a_scope_frees_only_the_scratch_space_taken_within_it(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
