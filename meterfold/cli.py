@@ -34,6 +34,7 @@ JOBS = (
     loading.validate_measurements,
     loading.mend_lines,
     loading.gate_deliveries,
+    loading.read_ledger,
     loading.record_revisions,
     rollups.days_to_text,
     rollups.month_to_text,

@@ -12,8 +12,8 @@ from meterfold.operators.parsing import (
     parse_tag_lines,
     stored_tag_lines,
 )
-from meterfold.sources.batches import BatchFolder
-from meterfold.sources.keyed_table import KeyedTable
+from meterfold.sources.batches import BatchFolder, no_rows
+from meterfold.sources.keyed_table import KeyedTable, Layout
 from meterfold.sources.lines import read_deliveries, read_lines
 from meterfold.sources.outputs import publish, require_absent
 from meterfold.sources.quarantine import Quarantine
@@ -28,7 +28,9 @@ LEDGER = schemas.schema_of(
     loaded=schemas.FLAG,
     inserted=schemas.LONG,
     replaced=schemas.LONG,
+    checksum=schemas.LONG,
 )
+_LEDGER_LAYOUT = Layout(LEDGER, key=["file_name"])
 
 
 def load_tags(spark: SparkSession, *, export: str, tags: str, quarantine: Quarantine) -> DataFrame:
@@ -79,17 +81,23 @@ def gate_deliveries(
 ) -> DataFrame:
     """Load the files without a bad line, quarantine the others whole, and record both in a ledger.
 
-    Files that the ledger shows as loaded are skipped. Refused files are looked at again, since
-    they may have been mended. Returns the ledger's new entries.
+    The ledger has one entry per file. Loaded files are skipped, and so are refused ones until they
+    change, so a second run on the same files writes nothing. Returns the ledger's new entries.
     """
     table = daily_table(spark, measurements)
-    entries = BatchFolder(spark, ledger)
+    entries = KeyedTable(spark, ledger, _LEDGER_LAYOUT)
     drafts = BatchFolder(spark, f"{ledger}/_drafts")
     _enter_applied_drafts(drafts, table, entries)
 
-    loaded_before = entries.read(LEDGER).where("loaded")
+    loaded_before = entries.read().where("loaded")
     delivered = read_deliveries(spark, lines).join(loaded_before, "file_name", "left_anti")
-    verdicts = materialize(deliveries.file_verdicts(parse_measurement_lines(delivered)))
+    verdicts = materialize(
+        deliveries.file_verdicts(parse_measurement_lines(delivered)).join(
+            entries.read(), ["file_name", "line_count", "bad_lines", "checksum"], "left_anti"
+        )
+    )
+    if verdicts.isEmpty():
+        return no_rows(spark, LEDGER).drop("checksum")
 
     def lines_of_files(condition: str) -> DataFrame:
         files = verdicts.where(condition).select("file_name", "file_no")
@@ -101,10 +109,15 @@ def gate_deliveries(
     draft = drafts.append(deliveries.delivery_ledger(verdicts, winners, table.read_near(winners)))
     table.upsert(winners.drop("line_id"), draft.label)
     _enter_applied_drafts(drafts, table, entries)
-    return drafts.read(LEDGER, [draft]).drop("batch_no")
+    return drafts.read(LEDGER, [draft]).drop("batch_no", "checksum")
 
 
-def _enter_applied_drafts(drafts: BatchFolder, table: KeyedTable, entries: BatchFolder) -> None:
+def read_ledger(spark: SparkSession, *, ledger: str) -> DataFrame:
+    """The latest verdict of ``gate_deliveries`` on each file."""
+    return KeyedTable(spark, ledger, _LEDGER_LAYOUT).read().drop("checksum")
+
+
+def _enter_applied_drafts(drafts: BatchFolder, table: KeyedTable, entries: KeyedTable) -> None:
     """Copy the last draft into the ledger if the table has taken its files.
 
     A draft is written before the upsert, while the table still shows which keys are new. A run
@@ -112,7 +125,7 @@ def _enter_applied_drafts(drafts: BatchFolder, table: KeyedTable, entries: Batch
     """
     draft = drafts.last()
     if draft and table.has_applied(draft.label):
-        entries.append(drafts.read(LEDGER, [draft]).drop("batch_no"), draft.label)
+        entries.upsert(drafts.read(LEDGER, [draft]), draft.label)
 
 
 def record_revisions(

@@ -51,7 +51,8 @@ def after_load(stored: DataFrame, winners: DataFrame) -> DataFrame:
 def file_verdicts(parsed: DataFrame) -> DataFrame:
     """Per file, its lines and bad lines. Only a file without a bad line may be ``loaded``.
 
-    ``file_no`` stands for the file where its name would make millions of rows wide.
+    ``file_no`` stands for the file where its name would make millions of rows wide, and
+    ``checksum`` tells whether a file has changed.
     """
     return aggregate(
         parsed,
@@ -61,6 +62,7 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
         "count(problem) AS bad_lines",
         "min(line_id) FILTER (WHERE problem IS NOT NULL) AS first_bad_line_id",
         "count(problem) = 0 AS loaded",
+        "sum(hash(received_at, line_text)) AS checksum",
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterfold.errors import RejectedInput
 from meterfold.operators.parsing import accepted, rejected
 from meterfold.sources.batches import BatchFolder
+from meterfold.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -35,17 +36,25 @@ class Quarantine:
         return accepted(parsed)
 
     def hold(self, bad_rows: DataFrame, subject: str, label: str | None = None) -> None:
-        """Keep bad rows, once per ``label`` if there is one."""
-        if not self.strict:
-            folder = self._folder(bad_rows.sparkSession, subject)
-            # Without rebalancing, every task of a large scan would leave a tiny file.
-            batch = folder.append(bad_rows.hint("rebalance"), label)
-            if _log.isEnabledFor(logging.INFO):
-                counts = folder.read(bad_rows.schema, [batch]).groupBy("problem").count()
-                _log.info("quarantined %s: %s", subject, dict(counts.collect()) or "none")
-        elif example := bad_rows.first():
-            shown = {"problem": example["problem"], **example.asDict()}
-            raise RejectedInput(f"bad {subject}, such as {str(shown):.{_EXAMPLE_CHARACTERS}}")
+        """Keep bad rows: once per ``label``, or without one those that are not held yet.
+
+        A job that runs again on the same input therefore adds nothing.
+        """
+        if self.strict:
+            if example := bad_rows.first():
+                shown = {"problem": example["problem"], **example.asDict()}
+                raise RejectedInput(f"bad {subject}, such as {str(shown):.{_EXAMPLE_CHARACTERS}}")
+            return
+        folder = self._folder(bad_rows.sparkSession, subject)
+        if label is None and folder.last():
+            bad_rows = materialize(bad_rows.exceptAll(folder.read(bad_rows.schema).drop("batch_no")))
+            if bad_rows.isEmpty():
+                return
+        # Without rebalancing, every task of a large scan would leave a tiny file.
+        batch = folder.append(bad_rows.hint("rebalance"), label)
+        if _log.isEnabledFor(logging.INFO):
+            counts = folder.read(bad_rows.schema, [batch]).groupBy("problem").count()
+            _log.info("quarantined %s: %s", subject, dict(counts.collect()) or "none")
 
     def read(self, spark: SparkSession, subject: str, label: str | None = None) -> DataFrame:
         """What has been held under a subject, by all runs or under one label."""

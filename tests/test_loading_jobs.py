@@ -63,7 +63,14 @@ def test_the_last_delivered_line_wins_and_a_second_load_changes_nothing(
             spark, lines=at("drop"), measurements=daily, quarantine=quarantine
         )
         assert_same_rows(table, expected)
-    assert quarantine.read(spark, "measurement_lines").first().problem == "time"
+    assert_same_rows(quarantine.read(spark, "measurement_lines").select("problem"), [("time",)])
+
+
+def test_a_later_load_adds_only_its_new_rejects(spark, at, daily, quarantine):
+    for name in ("first", "second"):
+        write_text(at(f"drop/{name}.csv"), "junk", "junk")
+        loading.load_measurements(spark, lines=at("drop"), measurements=daily, quarantine=quarantine)
+    assert quarantine.read(spark, "measurement_lines").count() == 4
 
 
 def test_a_strict_load_leaves_the_table_unchanged(spark, at, daily):
@@ -115,8 +122,13 @@ def test_a_refused_file_is_kept_whole_and_loads_once_it_is_mended(
     assert quarantine.read(spark, "refused_files").count() == 2
     assert read_measurements(spark, daily).where("source_id = 'a'").first().sum_value == 2.0
 
+    before = files_below(at("."))
+    assert_same_rows(gate(), [])
+    assert files_below(at(".")) == before
+
     write_text(at("drop/bad.csv"), line("a", 1, 3.0), arrival=3)
     assert_same_rows(gate(), [("bad.csv", True, 0, 1)])
+    assert_same_rows(loading.read_ledger(spark, ledger=at("ledger")).select("loaded"), [(True,)] * 2)
 
 
 @pytest.mark.parametrize("after", [False, True])
