@@ -92,18 +92,19 @@ def pack_pieces(
     Every row is placed once, repeated or not; pieces of equal length are interchangeable. Other
     columns pass through unless they have the name of a result. No pieces give no rows.
     """
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shuffle_partitions(pieces)))
     stored = materialize(
-        pieces.drop("sequence_id", "offset").select(
-            F.struct("*").alias("row"),
-            F.col("length").cast("int").alias("length"),
-            salt.alias("salt"),
-            F.struct("doc_id", "piece", F.monotonically_increasing_id().alias("tie")).alias("order"),
+        pieces.drop("sequence_id", "offset").selectExpr(
+            "struct(*) AS row",
+            "doc_id",
+            "piece",
+            "CAST(length AS int) AS length",
+            "monotonically_increasing_id() AS row_no",
         )
     )
-    ranked, short = _ranked_by_length(stored, capacity)
-    pools = max(1, math.ceil(short / evolution.pool_size))
-    dealt = ranked.where(f"length < {capacity:d}").withColumn("pool", F.col("rank") % pools)
+    is_full = F.col("length").eqNullSafe(capacity)
+    ranked, count = _ranked_by_length(stored.where(~is_full).drop("row"), capacity)
+    pools = max(1, math.ceil(count / evolution.pool_size))
+    dealt = ranked.withColumn("pool", F.col("rank") % pools)
     problems = aggregate(dealt, ["pool"], "sort_array(collect_list(length)) AS lengths")
     places = (
         _best_packings(problems, capacity, evolution)
@@ -114,11 +115,11 @@ def pack_pieces(
             "sum(item.lengths) OVER (PARTITION BY pool, item.packing ORDER BY slot DESC)"
             " - item.lengths AS offset",
         )
+        .join(ranked.select("rank", "row_no"), "rank")
     )
-    # A full piece is a sequence of its own, and its rank is above the ids of all shared ones.
-    return ranked.join(places, "rank", "left").selectExpr(
-        "row.*", "coalesce(sequence_id, rank) AS sequence_id", "coalesce(offset, 0) AS offset"
-    )
+    sharing = stored.where(~is_full).join(places, "row_no").select("row.*", "sequence_id", "offset")
+    # A full piece is a sequence of its own, numbered above the shared ones, and is never shuffled.
+    return sharing.union(stored.where(is_full).selectExpr("row.*", f"{count:d} + row_no", "0L"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -176,12 +177,14 @@ def _run_epoch(packings: DataFrame, capacity: int, evolution: Evolution, epoch:
 
 
 def _ranked_by_length(pieces: DataFrame, capacity: int) -> tuple[DataFrame, int]:
-    """Number the pieces from 0 by length in ``rank``, and count those that are not full.
+    """Number short pieces from 0 by length in ``rank``, and count them.
 
     Pieces are numbered within salted parts, as most may have one length. What is collected is one
     count for each possible length.
     """
-    parts = materialize(pieces.groupBy("length", "salt").count())
+    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shuffle_partitions(pieces)))
+    salted = pieces.withColumn("salt", salt)
+    parts = materialize(salted.groupBy("length", "salt").count())
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(parts.groupBy(valid).sum("count").collect())
     if None in counts:
@@ -193,8 +196,8 @@ def _ranked_by_length(pieces: DataFrame, capacity: int) -> tuple[DataFrame, int]
         f"array({', '.join(f'{count}L' for count in up_to)})[length - 1] - count"
         " + sum(count) OVER (PARTITION BY length ORDER BY salt) AS first_rank",
     )
-    in_part = F.row_number().over(Window.partitionBy("length", "salt").orderBy("order"))
-    ranked = pieces.join(firsts, ["length", "salt"]).select(
-        "row", "length", (F.col("first_rank") + in_part - 1).alias("rank")
+    in_part = Window.partitionBy("length", "salt").orderBy("doc_id", "piece", "row_no")
+    ranked = salted.join(firsts, ["length", "salt"]).select(
+        "row_no", "length", (F.col("first_rank") + F.row_number().over(in_part) - 1).alias("rank")
     )
-    return ranked, up_to[-1]
+    return materialize(ranked), up_to[-1]
