@@ -1,6 +1,8 @@
-"""Graph searches whose number of steps grows with the logarithm of the longest path.
+"""Searches over links between meters, to any depth and with loops allowed.
 
-Every step is written to shared storage, so plans stay short and a lost executor costs one step.
+Chains of nodes with a single parent are crossed in jumps that double in length. Only *forks*, the
+nodes with several parents, are searched by a moving frontier, over links that skip those chains.
+The state of each iteration is written to shared storage, so a lost executor costs one step.
 """
 
 import math
@@ -9,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterfold.operators.relational import aggregate, spread_join
-from meterfold.sources.scratch import materialize
+from meterfold.sources.scratch import iterate, materialize
 
 _MERGE_BRANCHES = ("sum(size) AS size", "max(depth) AS depth", "sum(total) AS total")
+_LEAST_DEPTH = "min(depth) AS depth"
+_SHORTCUT_ROWS_PER_LINK = 32
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -27,10 +31,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
         .where("a != b")
         .selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     )
-    while True:
-        edges = materialize(_small_star(_large_star(edges)))
-        if edges.where("moved").isEmpty():
-            return edges.selectExpr("high AS node", "low AS root")
+
+    def contract(edges: DataFrame) -> DataFrame:
+        return _small_star(_large_star(edges))
+
+    return iterate(contract(edges), contract, "moved").selectExpr("high AS node", "low AS root")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -61,25 +66,44 @@ def descendant_totals(links: DataFrame, totals: DataFrame) -> DataFrame:
     ways. So the trees that hang between junctions are added up as sums, with one row per node,
     and only junctions are listed under their ancestors, each standing for its whole tree.
     """
-    links = links.where("node != parent").withColumnRenamed("parent", "target")
-    forks = aggregate(links, ["node"], "count(*) > 1 AS forked")
-    steps = materialize(spread_join(links, forks, ["node"]))
-    jump_tables, looped = _jump_tables(steps)
-    junctions = materialize(steps.where("forked").select("node").union(looped).distinct())
-    tree_steps = steps.join(junctions, "node", "left_anti")
+    plain, forked = _by_parent_count(links)
+    jump_tables, in_rings = _jump_tables(plain)
+    chain_ends = _chain_ends(jump_tables)
+    contracted = _contracted(forked, chain_ends)
+    forks = forked.select("node").distinct()
+    between_forks = _fewest_hops(
+        forks, contracted.join(forks.toDF("target"), "target", "left_semi"), ["origin", "node"]
+    )
+
+    def climbed(starts: DataFrame, keys: list[str], *merges: str) -> DataFrame:
+        """The rows at their nodes and at all nodes up the chains from there, merged by keys."""
+        for level, jumps in enumerate(jump_tables):
+            starts = aggregate(_stay_and_jump(starts, jumps, 2**level), keys, *merges)
+        return materialize(starts)
 
     def alone(nodes: DataFrame) -> DataFrame:
         weighed = nodes.join(totals, "node", "left")
         return weighed.selectExpr("node", "1L AS size", "0 AS depth", "total")
 
+    ways_back = between_forks.selectExpr("origin AS target", "node")
+    loop_starts = contracted.join(ways_back, ["target", "node"], "left_semi")
+    looped = climbed(loop_starts.selectExpr("parent AS node", "0 AS depth"), ["node"], _LEAST_DEPTH)
+    junctions = materialize(forks.union(in_rings).union(looped.select("node")).distinct())
+    tree_steps = plain.join(junctions, "node", "left_anti")
+
+    # A junction's ancestors lie on its own chain and on those above the forks that it reaches.
+    first_forks = junctions.join(chain_ends, "node", "left").selectExpr(
+        "node AS junction", "coalesce(target, node) AS origin", "coalesce(hops, 0) AS approach"
+    )
+    entries = (
+        first_forks.join(between_forks, "origin")
+        .join(forked, "node")
+        .selectExpr("junction", "target AS node", "approach + hops + 1 AS depth")
+        .union(junctions.selectExpr("node", "node", "0"))
+    )
+    reached = climbed(entries, ["junction", "node"], _LEAST_DEPTH)
     # Sums that climb into a loop keep circling, but those of looped nodes are never read.
-    branches = alone(tree_steps)
-    reached = junctions.selectExpr("node AS junction", "node", "0 AS depth")
-    for level, jumps in enumerate(jump_tables):
-        climbed = _stay_and_jump(branches, jumps.where("NOT forked"), 2**level)
-        branches = aggregate(climbed, ["node"], *_MERGE_BRANCHES)
-        climbed = _stay_and_jump(reached, jumps, 2**level)
-        reached = aggregate(climbed, ["junction", "node"], "min(depth) AS depth")
+    branches = climbed(alone(tree_steps), ["node"], *_MERGE_BRANCHES)
 
     children = branches.join(tree_steps, "node").selectExpr(
         "target AS node", "size", "depth + 1 AS depth", "total"
@@ -94,12 +118,36 @@ def descendant_totals(links: DataFrame, totals: DataFrame) -> DataFrame:
     return aggregate(in_own_tree.union(through_junctions), ["node"], *_MERGE_BRANCHES)
 
 
-def _jump_tables(steps: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """Where walks of 1, 2, 4, ... links end, enough of them to add up to any path's length.
+def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each ``node`` that can reach one of ``targets`` (one column), the nearest ``target``.
+
+    Also returns its ``hops``; ties go to the least target. Nodes that are targets themselves give
+    no row. The best find is passed down from the targets, so every step has one row per node.
+    """
+    targets = targets.toDF("node")
+    plain, forked = _by_parent_count(links.join(targets, "node", "left_anti"))
+    chain_ends = _chain_ends(_jump_tables(plain)[0])
+    downward = _contracted(forked, chain_ends).selectExpr("target AS node", "node AS target", "hops")
+    found = _fewest_hops(targets, downward, ["node"])
+    at_ends = found.selectExpr("node AS target", "origin", "hops AS beyond")
+    on_chains = chain_ends.join(at_ends, "target").selectExpr("node", "origin", "hops + beyond")
+    return found.where("hops > 0").selectExpr("node", "origin AS target", "hops").union(on_chains)
+
+
+def _by_parent_count(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links from ``node`` to ``target`` of the nodes with one parent, and those of forks."""
+    links = links.where("node != parent").selectExpr("node", "parent AS target")
+    forks = aggregate(links, ["node"], "count(*) > 1 AS forked")
+    steps = materialize(spread_join(links, forks, ["node"]))
+    return steps.where("NOT forked").drop("forked"), steps.where("forked").drop("forked")
+
+
+def _jump_tables(plain: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Where 1, 2, 4, ... single-parent links lead, enough tables to add up to any chain's length.
 
-    Also returns the nodes on or between loops, which both start and end walks of every length.
+    Also returns the nodes of rings, which both start and end jumps of every length.
     """
-    tables, longest_path, count_before = [steps], math.inf, None
+    tables, longest_path, count_before = [plain], math.inf, None
     while True:
         jumps, reach = tables[-1], 2 ** len(tables) - 1
         inner = jumps.select("node").intersect(jumps.select("target"))
@@ -108,14 +156,79 @@ def _jump_tables(steps: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         longest_path = min(longest_path, reach + count)
         if count in (0, count_before) and reach >= longest_path:
             return tables, inner
-        onward = jumps.selectExpr("node AS target", "target AS beyond", "forked AS forked_later")
-        doubled = jumps.join(onward, "target").selectExpr(
-            "node", "beyond AS target", "forked OR forked_later AS forked"
-        )
-        tables.append(materialize(doubled.distinct()))
+        onward = jumps.selectExpr("node AS target", "target AS beyond")
+        doubled = jumps.join(onward, "target").selectExpr("node", "beyond AS target")
+        tables.append(materialize(doubled))
         count_before = count
 
 
+def _chain_ends(jump_tables: list[DataFrame]) -> DataFrame:
+    """For each ``node`` with one parent, the ``target`` where its chain ends, and the ``hops``.
+
+    A chain that runs into a ring ends somewhere on it.
+    """
+    walks = jump_tables[0].selectExpr("node", "node AS target", "0 AS hops")
+    for level, jumps in reversed(list(enumerate(jump_tables))):
+        onward = jumps.selectExpr("node AS target", "target AS beyond")
+        walks = walks.join(onward, "target", "left").selectExpr(
+            "node",
+            "coalesce(beyond, target) AS target",
+            f"hops + if(beyond IS NULL, 0, {2**level:d}) AS hops",
+        )
+    return materialize(walks)
+
+
+def _contracted(forked: DataFrame, chain_ends: DataFrame) -> DataFrame:
+    """Each link from a fork to a ``parent``, carried on to the ``target`` that ends that chain."""
+    onward = chain_ends.withColumnRenamed("node", "parent")
+    return (
+        forked.withColumnRenamed("target", "parent")
+        .join(onward, "parent", "left")
+        .selectExpr(
+            "node", "parent", "coalesce(target, parent) AS target", "1 + coalesce(hops, 0) AS hops"
+        )
+    )
+
+
+def _fewest_hops(origins: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+    """The shortest ways from the origins, as ``origin``, ``node`` and ``hops``, one per ``keys``.
+
+    Each round follows links only from the ways that the round before has found or shortened.
+    """
+    links = _with_shortcuts(links).withColumnRenamed("hops", "length")
+
+    def advance(known: DataFrame) -> DataFrame:
+        frontier = known.where("fresh").join(links, "node")
+        ways = known.withColumn("fresh", F.lit(False)).union(
+            frontier.selectExpr("origin", "target", "hops + length", "true")
+        )
+        best = aggregate(ways, keys, "min(struct(hops, origin, fresh)) AS best")
+        return best.select("best.origin", "node", "best.hops", "best.fresh")
+
+    start = origins.selectExpr("node AS origin", "node", "0 AS hops", "true AS fresh")
+    return iterate(start, advance, "fresh").drop("fresh")
+
+
+def _with_shortcuts(links: DataFrame) -> DataFrame:
+    """Add links that span several, so that a frontier needs fewer rounds for the same result.
+
+    Each joining of the links with themselves is sized first, and made only if it stays linear.
+    """
+    links = materialize(links.select("node", "target", "hops"))
+    count, count_before = links.count(), 0
+    allowance = _SHORTCUT_ROWS_PER_LINK * count
+    while count > count_before:
+        exits = aggregate(links, ["node"], "count(*) AS exits").withColumnRenamed("node", "target")
+        size = links.join(exits, "target").selectExpr("sum(exits)").first()[0]
+        if size is None or size > allowance:
+            break
+        onward = links.selectExpr("node AS target", "target AS beyond", "hops AS further")
+        longer = links.join(onward, "target").selectExpr("node", "beyond", "hops + further")
+        links = materialize(aggregate(links.union(longer), ["node", "target"], "min(hops) AS hops"))
+        count, count_before = links.count(), count
+    return links
+
+
 def _stay_and_jump(rows: DataFrame, jumps: DataFrame, length: int) -> DataFrame:
     """Each row as it is, and once more at each ``target`` of its node, ``length`` links deeper."""
     copies = rows.selectExpr("*", "explode(array(false, true)) AS moves")
@@ -129,41 +242,3 @@ def _stay_and_jump(rows: DataFrame, jumps: DataFrame, length: int) -> DataFrame:
             }
         )
     )
-
-
-def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each ``node`` that can reach one of ``targets`` (one column), the nearest ``target``.
-
-    Also returns its ``hops``; ties go to the least target. Nodes that are targets themselves give
-    no row. A node that has found nothing within some distance keeps only its ancestors at exactly
-    that distance, so a chain needs one row per node however long it is.
-    """
-    targets = targets.toDF("node")
-    steps = spread_join(
-        links.join(targets, "node", "left_anti"),
-        targets.selectExpr("node AS parent", "true AS found"),
-        ["parent"],
-        "left",
-    ).selectExpr("node", "parent AS target", "1 AS hops", "found IS NOT NULL AS found")
-    searched = 0
-    while True:
-        steps = materialize(_settled(steps))
-        if steps.where(f"found AND hops > {searched}").isEmpty():
-            return steps.where("found").drop("found")
-        searched = max(2 * searched, 1)
-        onward = (
-            steps.where("NOT found")
-            .selectExpr("node", "target AS via")
-            .join(steps.withColumnRenamed("node", "via"), "via")
-            .selectExpr("node", "target", f"hops + {searched} AS hops", "found")
-        )
-        steps = steps.where("found").unionByName(onward)
-
-
-def _settled(steps: DataFrame) -> DataFrame:
-    """Keep only the best find of each node, and the distinct open steps of the other nodes."""
-    best = aggregate(steps.where("found"), ["node"], "min(struct(hops, target)) AS best")
-    still_open = steps.where("NOT found").distinct().join(best, "node", "left_anti")
-    return still_open.unionByName(
-        best.selectExpr("node", "best.target", "best.hops", "true AS found")
-    )

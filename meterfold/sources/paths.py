@@ -103,22 +103,18 @@ class StoragePath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-    def new_temporary_child(self, prefix: str) -> StoragePath:
+    def new_temporary_child(self, prefix: str) -> TemporaryFolder:
         """Make a folder with a new name in this one; it is removed when the application ends."""
-        child = self / f"{prefix}-{unique_name()}"
-        child.make_folder()
-        self._files.deleteOnExit(child._path)
-        return child
+        return TemporaryFolder(self, prefix)
 
     @contextmanager
     def borrowed_child(self, prefix: str) -> Iterator[StoragePath]:
         """Like ``new_temporary_child``, but the folder is removed when the block ends."""
         child = self.new_temporary_child(prefix)
         try:
-            yield child
+            yield child.path
         finally:
-            self._files.delete(child._path, True)
-            self._files.cancelDeleteOnExit(child._path)
+            child.remove()
 
     @property
     def _path(self) -> JavaObject:
@@ -138,3 +134,17 @@ class StoragePath:
         other = copy.copy(self)
         other._location = location
         return other
+
+
+class TemporaryFolder:
+    """A new folder that this run has made, and so may remove."""
+
+    def __init__(self, parent: StoragePath, prefix: str) -> None:
+        self.path = parent / f"{prefix}-{unique_name()}"
+        self.path.make_folder()
+        self.path._files.deleteOnExit(self.path._path)
+
+    def remove(self) -> None:
+        """Remove the folder now and not when the application ends."""
+        self.path._files.delete(self.path._path, True)
+        self.path._files.cancelDeleteOnExit(self.path._path)

@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -24,7 +24,7 @@ def scratch_folder(spark: SparkSession) -> StoragePath:
     """
     if scope := _open_scope.get():
         return scope / unique_name()
-    return _shared_root(spark).new_temporary_child(_PREFIX)
+    return _shared_root(spark).new_temporary_child(_PREFIX).path
 
 
 @contextmanager
@@ -44,10 +44,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and it tells the optimizer
     the true size of the rows.
     """
-    spark = rows.sparkSession
-    location = str(scratch_folder(spark))
-    rows.write.mode("append").parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: str
+) -> DataFrame:
+    """Apply ``step`` again and again while any row meets the SQL condition ``unsettled``.
+
+    Each state is written as by ``materialize``, and removed once the next one stands.
+    """
+    home, previous = scratch_folder(rows.sparkSession), None
+    while True:
+        current = home.new_temporary_child("state")
+        rows = _stored(rows, current.path)
+        if previous:
+            previous.remove()
+        if rows.where(unsettled).isEmpty():
+            return rows
+        rows, previous = step(rows), current
+
+
+def _stored(rows: DataFrame, folder: StoragePath) -> DataFrame:
+    rows.write.mode("append").parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
 def _shared_root(spark: SparkSession) -> StoragePath:

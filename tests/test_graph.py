@@ -7,6 +7,7 @@ import pytest
 
 from meterfold import schemas
 from meterfold.operators import graph, hierarchy
+from meterfold.sources import scratch
 from tests.builders import APRIL_GAS, frame, measurement
 from tests.comparison import assert_same_rows
 
@@ -98,3 +99,19 @@ def test_nearest_targets(spark, links):
         frame(spark, [(target,) for target in targets], "target string"),
     )
     assert_same_rows(found.select("node", "target", "hops"), expected)
+
+
+def test_a_chain_with_two_parents_each_needs_only_linear_steps(spark, monkeypatch):
+    """Each meter names the next two. Listing ancestors would take 45,000 rows."""
+    length, sizes, store = 300, [], scratch._stored
+
+    def store_and_count(rows, folder):
+        stored = store(rows, folder)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "_stored", store_and_count)
+    links = spark.range(length).selectExpr("id AS node", "explode(array(id + 1, id + 2)) AS parent")
+    found = graph.nearest_targets(links, spark.range(length, length + 1))
+    assert_same_rows(found, [(node, length, (length - node + 1) // 2) for node in range(length)])
+    assert max(sizes) <= 16 * length

@@ -13,7 +13,7 @@ from meterfold.sources import text_tree
 from meterfold.sources.keyed_table import KeyedTable, Layout
 from meterfold.sources.lines import read_deliveries
 from meterfold.sources.outputs import publish, publish_by_key, read_key
-from meterfold.sources.scratch import materialize, scratch_scope
+from meterfold.sources.scratch import iterate, materialize, scratch_scope
 from meterfold.sources.tables import daily_table, read_measurements
 from meterfold.sources.text_tree import TextTree
 from tests.builders import (
@@ -192,6 +192,12 @@ def test_a_scope_frees_only_the_scratch_space_taken_within_it(spark):
     assert outside.count() == 3
 
 
+def test_an_iteration_keeps_only_its_last_state(spark):
+    last = iterate(spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id"), "id < 3")
+    assert last.first().id == 3
+    assert len(list(Path(urlparse(last.inputFiles()[0]).path).parents[1].iterdir())) == 1
+
+
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
