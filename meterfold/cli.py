@@ -16,7 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from meterfold.errors import MeterfoldError
-from meterfold.jobs import chain, exports, learning, loading, rollups, upkeep
+from meterfold.jobs import chain, exports, intake, learning, loading, rollups, upkeep
 from meterfold.periods import Calendar, Period
 from meterfold.plans import named_queries
 from meterfold.scope import Scope, TagFilter
@@ -29,7 +29,9 @@ from meterfold.streaming import rollups as stream_rollups
 from meterfold.streaming.feed import Feed
 
 JOBS = (
+    intake.take_in_text,
     loading.load_tags,
+    loading.update_tag_history,
     loading.load_measurements,
     loading.validate_measurements,
     loading.mend_lines,
@@ -46,10 +48,13 @@ JOBS = (
     rollups.run_requests,
     rollups.backfill,
     rollups.local_days,
+    rollups.dated_days,
     rollups.selected_days,
     chain.raw_to_consolidations,
+    chain.load_into_catalog,
     upkeep.copy_measurements,
     upkeep.copy_consolidations,
+    upkeep.copy_tag_history,
     upkeep.compact_tables,
     upkeep.refresh_late_data,
     upkeep.replace_windows,
@@ -94,6 +99,10 @@ def _condition(condition: str) -> Column:
     return F.expr(condition)
 
 
+def _mapping(text: str) -> dict[str, str]:
+    return dict(pair.strip().split("=") for pair in text.split(","))
+
+
 # Arguments of these types are built from several options: those of the callable beside them.
 _BUILDERS: dict[type, Callable] = {
     Scope: _scope,
@@ -104,7 +113,7 @@ _BUILDERS: dict[type, Callable] = {
     Quarantine: Quarantine,
     Feed: Feed,
 }
-_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, dict: _mapping}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:

@@ -12,11 +12,12 @@ from meterfold.jobs.rollups import read_inputs
 from meterfold.operators.rollup import scope_consolidations
 from meterfold.schemas import CONSOLIDATIONS
 from meterfold.scope import Scope, TagFilter
+from meterfold.sources.catalog import table_location
 from meterfold.sources.lines import text_files
 from meterfold.sources.outputs import publish, require_absent
 from meterfold.sources.paths import StoragePath
 from meterfold.sources.quarantine import Quarantine
-from meterfold.sources.tables import consolidation_table, daily_table
+from meterfold.sources.tables import consolidation_target, daily_table, measurement_target
 from meterfold.sources.text_tree import TextTree
 
 _log = logging.getLogger(__name__)
@@ -43,7 +44,7 @@ def raw_to_consolidations(
     if the tag folder or a text folder of the period exists. Returns the consolidation table.
     """
     run, text_tree = StoragePath(spark, run_folder), TextTree(spark, tree)
-    table = consolidation_table(spark, consolidations)
+    table = consolidation_target(spark, consolidations)
     window_ends = {"day": scope.period.day_ends, "month": scope.period.labels[1:]}
     rollup_folder = run / "rollups"
 
@@ -90,6 +91,34 @@ def raw_to_consolidations(
     return table.read()
 
 
+def load_into_catalog(
+    spark: SparkSession,
+    *,
+    lines: str,
+    tags: str,
+    daily_name: str,
+    rollup_name: str,
+    scope: Scope,
+    quarantine: Quarantine,
+    daily_columns: dict | None = None,
+    rollup_columns: dict | None = None,
+    tag_filter: TagFilter = TagFilter(),
+) -> DataFrame:
+    """Upsert lines, and then the period's days and month, straight into two catalog tables.
+
+    The column mappings go from the library's names to a table's own, like ``measured_at=date``.
+    Both tables are checked before anything is written. Running again, also after a stop, leaves
+    what one run leaves. Returns the rollup table under its own column names.
+    """
+    measurements = table_location(daily_name, daily_columns)
+    daily = measurement_target(spark, measurements)
+    rollups = consolidation_target(spark, table_location(rollup_name, rollup_columns))
+    daily.upsert(loading.read_winning_lines(spark, lines, quarantine))
+    inputs = read_inputs(spark, measurements, tags, scope, quarantine, tag_filter)
+    rollups.upsert(scope_consolidations(*inputs, scope))
+    return spark.table(rollup_name)
+
+
 def stage_counts(spark: SparkSession, run_folder: str) -> dict[str, int]:
     """The number of rows that each finished stage of a run has left."""
     records = (StoragePath(spark, run_folder) / "stages").children()

@@ -1,9 +1,12 @@
 """Bring delivered text into the stored tags and the daily table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterfold import schemas
 from meterfold.operators import deliveries
+from meterfold.operators.dated_tags import after_export
 from meterfold.operators.mending import faulty_lines
 from meterfold.operators.parsing import (
     MEASUREMENT_FIELDS,
@@ -18,7 +21,13 @@ from meterfold.sources.lines import read_deliveries, read_lines
 from meterfold.sources.outputs import publish, require_absent
 from meterfold.sources.quarantine import Quarantine
 from meterfold.sources.scratch import materialize
-from meterfold.sources.tables import daily_table, read_measurements, read_measurements_on
+from meterfold.sources.tables import (
+    daily_table,
+    dated_tag_table,
+    measurement_target,
+    read_measurements,
+    read_measurements_on,
+)
 
 LEDGER = schemas.schema_of(
     file_name=schemas.TEXT,
@@ -43,6 +52,20 @@ def load_tags(spark: SparkSession, *, export: str, tags: str, quarantine: Quaran
     return publish(stored_tag_lines(good), tags, file_format="text").toDF("stored_line")
 
 
+def update_tag_history(
+    spark: SparkSession, *, export: str, history: str, taken_at: datetime, quarantine: Quarantine
+) -> DataFrame:
+    """Bring the dated tags in line with a full registry export, and return them.
+
+    Tags that are gone end at ``taken_at`` and new ones start then, so past days keep their tags.
+    The table changes in one step, and loading the same export again leaves it as it is.
+    """
+    table = dated_tag_table(spark, history)
+    exported = quarantine.screen(parse_tag_lines(read_lines(spark, export)), "tag_lines")
+    table.replace_all(after_export(table.read(), exported, taken_at))
+    return table.read()
+
+
 def validate_measurements(spark: SparkSession, *, lines: str, quarantine: Quarantine) -> DataFrame:
     """Parse delivered lines without loading them, and quarantine the bad ones with their reason."""
     parsed = parse_measurement_lines(read_deliveries(spark, lines))
@@ -65,7 +88,7 @@ def load_measurements(
     spark: SparkSession, *, lines: str, measurements: str, quarantine: Quarantine
 ) -> DataFrame:
     """Upsert delivered lines into the daily table; of several for one key, the last one wins."""
-    table = daily_table(spark, measurements)
+    table = measurement_target(spark, measurements)
     table.upsert(read_winning_lines(spark, lines, quarantine))
     return read_measurements(spark, measurements)
 

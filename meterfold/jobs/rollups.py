@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from meterfold import schemas
 from meterfold.functions.measures import is_complete
 from meterfold.operators import requests as request_operators
-from meterfold.operators import rollup, tag_rollups, time_rollups
+from meterfold.operators import dated_tags, rollup, tag_rollups, time_rollups
 from meterfold.operators.consolidations import day_folder_lines, lines_of_key, lookup
 from meterfold.periods import Calendar
 from meterfold.scope import Scope, TagFilter, in_channel
 from meterfold.sources.outputs import publish, require_absent
 from meterfold.sources.quarantine import Quarantine
 from meterfold.sources.tables import (
-    consolidation_table,
+    consolidation_target,
     read_checked,
     read_consolidations,
+    read_dated_tags,
     read_measurements,
     read_tags,
 )
@@ -110,7 +111,7 @@ def days_to_table(
     tag_filter: TagFilter = TagFilter(),
 ) -> DataFrame:
     """Upsert the period's day rollups into the consolidation table, and return the table."""
-    table = consolidation_table(spark, consolidations)
+    table = consolidation_target(spark, consolidations)
     inputs = read_inputs(spark, measurements, tags, scope, quarantine, tag_filter)
     table.upsert(rollup.day_consolidations(*inputs, scope))
     return table.read()
@@ -127,7 +128,7 @@ def month_to_table(
     tag_filter: TagFilter = TagFilter(),
 ) -> DataFrame:
     """Upsert the whole period's rollup into the consolidation table, and return the table."""
-    table = consolidation_table(spark, consolidations)
+    table = consolidation_target(spark, consolidations)
     inputs = read_inputs(spark, measurements, tags, scope, quarantine, tag_filter)
     table.upsert(rollup.month_consolidations(*inputs, scope))
     return table.read()
@@ -185,7 +186,7 @@ def backfill(
     This creates the table. If it exists, rows for which no measurements are left stay as they are.
     ``replace_windows`` can later rewrite one channel's period without touching the rest.
     """
-    table = consolidation_table(spark, consolidations)
+    table = consolidation_target(spark, consolidations)
     rows = read_measurements(spark, measurements)
     usable_tags = tag_filter.select(read_tags(spark, tags, quarantine))
     table.upsert(rollup.history_consolidations(rows, usable_tags, calendar))
@@ -208,6 +209,20 @@ def local_days(
     return time_rollups.local_day_rollup(rows, usable_tags, zone).drop("channel")
 
 
+def dated_days(
+    spark: SparkSession,
+    *,
+    measurements: str,
+    history: str,
+    scope: Scope,
+    tag_filter: TagFilter = TagFilter(),
+) -> DataFrame:
+    """Roll up each day under the tags that the dated tags in ``history`` give for that day."""
+    rows = read_measurements(spark, measurements, scope.period)
+    usable_tags = tag_filter.select(read_dated_tags(spark, history))
+    return dated_tags.dated_day_rollup(rows, usable_tags, scope)
+
+
 def selected_days(
     spark: SparkSession,
     *,

@@ -23,8 +23,10 @@ from meterfold.sources.scratch import materialize
 from meterfold.sources.tables import (
     consolidation_table,
     daily_table,
+    dated_tag_table,
     months_of_labels,
     read_consolidations,
+    read_dated_tags,
     read_measurements,
     read_tags,
 )
@@ -48,6 +50,11 @@ def copy_consolidations(spark: SparkSession, *, source: str, target: str) -> Non
     consolidation_table(spark, target).upsert(read_consolidations(spark, source))
 
 
+def copy_tag_history(spark: SparkSession, *, source: str, target: str) -> None:
+    """Make ``target`` a table of dated tags with just the rows of ``source``."""
+    dated_tag_table(spark, target).replace_all(read_dated_tags(spark, source))
+
+
 def compact_tables(spark: SparkSession, *, measurements: str, consolidations: str) -> DataFrame:
     """Fold each table's changes into one copy, and list the folders that are no longer read."""
     folders = []

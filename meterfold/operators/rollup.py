@@ -21,7 +21,7 @@ from meterfold.scope import Scope
 
 _EXTREMES = ("min(min_value) AS min_value", "max(max_value) AS max_value")
 MERGE = ("sum(sum_value) AS sum_value", *_EXTREMES, "sum(counter) AS counter")
-_WEIGHTED_MERGE = (
+WEIGHTED_MERGE = (
     "sum(sum_value * copies) AS sum_value",
     *_EXTREMES,
     "sum(counter * copies) AS counter",
@@ -72,7 +72,7 @@ def per_tag(
 ) -> DataFrame:
     """Merge series summaries per tag, channel and window. A repeated tag counts again."""
     keys = [*TAG, "channel", *windows]
-    return aggregate(with_tags(summaries, tags), keys, *_WEIGHTED_MERGE, *also)
+    return aggregate(with_tags(summaries, tags), keys, *WEIGHTED_MERGE, *also)
 
 
 def day_rollup(

@@ -40,7 +40,10 @@ def _interval_sql(length: timedelta) -> str:
     return f"INTERVAL {length // _MICROSECOND} MICROSECONDS"
 
 
-def _instant_sql(instant: datetime) -> str:
+def instant_sql(instant: datetime) -> str:
+    """An instant with a UTC offset as a SQL literal."""
+    if instant.utcoffset() is None:
+        raise ValueError(f"{instant} needs a UTC offset")
     return f"TIMESTAMP_NTZ '{instant.astimezone(UTC).replace(tzinfo=None).isoformat()}'"
 
 
@@ -86,7 +89,7 @@ class Calendar:
 
     def closes_day(self, instant: str = "measured_at") -> Column:
         """Whether an instant is exactly the end of a day."""
-        any_day_end = _instant_sql(self.closing(date(2000, 1, 1)))
+        any_day_end = instant_sql(self.closing(date(2000, 1, 1)))
         return micros_between(any_day_end, instant) % DAY_MICROS == 0
 
     def opening_instant(self, day: str) -> Column:
@@ -180,7 +183,7 @@ class Period:
     def contains(self, instant: str = "measured_at") -> Column:
         """Whether an instant lies in the period, in a form that reaches the scan."""
         return F.expr(
-            f"{instant} > {_instant_sql(self.start)} AND {instant} <= {_instant_sql(self.end)}"
+            f"{instant} > {instant_sql(self.start)} AND {instant} <= {instant_sql(self.end)}"
         )
 
     def each_day(self) -> Column:

@@ -10,14 +10,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterfold.plans import learning, loading, quality, reports, rollups, streams, tags, upkeep
+from meterfold.plans import (
+    history,
+    learning,
+    loading,
+    quality,
+    reports,
+    rollups,
+    streams,
+    tags,
+    upkeep,
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query by its name."""
     return {
         name: function
-        for module in (loading, rollups, upkeep, reports, tags, quality, streams, learning)
+        for module in (loading, rollups, upkeep, reports, tags, history, quality, streams, learning)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -12,7 +12,12 @@ from meterfold.sources.lines import read_lines
 from meterfold.sources.paths import StoragePath
 from meterfold.sources.quarantine import Quarantine
 from meterfold.sources.scratch import scratch_folder
-from meterfold.sources.tables import read_checked, read_consolidations, read_measurements
+from meterfold.sources.tables import (
+    read_checked,
+    read_consolidations,
+    read_dated_tags,
+    read_measurements,
+)
 from meterfold.streaming.feed import Feed
 
 # Reports cover gas in April 2016, and their days turn at midnight at +02:00.
@@ -49,6 +54,10 @@ class Snapshot:
         """The registry's tags that rollups use."""
         return TagFilter().select(self.tags())
 
+    def dated_tags(self) -> DataFrame:
+        """Every row of the registry with dates."""
+        return read_dated_tags(self._spark, self.location("tag_history"))
+
     def consolidations(self) -> DataFrame:
         """The consolidation table."""
         return read_consolidations(self._spark, self.location("consolidations"))

@@ -17,20 +17,28 @@ def stated_queries() -> list[str]:
 
 def statement(name: str) -> str:
     """One query's SQL with all its steps, over views named after the snapshot's tables."""
+    return with_steps(_read(name))
+
+
+def with_steps(query_text: str) -> str:
+    """A query in the form of the files here, with the steps that it names put before it."""
     steps: dict[str, str] = {}
 
-    def body(path: str) -> str:
-        text = files(__name__).joinpath(f"{path}.sql").read_text(encoding="utf-8")
+    def body(text: str) -> str:
         if not text.startswith(_HEADER):
             return text
         header, _, rest = text.partition("\n")
         for step in header.removeprefix(_HEADER).replace(",", " ").split():
             if step not in steps:
-                steps[step] = body(f"steps/{step}")
+                steps[step] = body(_read(f"steps/{step}"))
         return rest
 
-    query = body(name)
+    query = body(query_text)
     if not steps:
         return query
     definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{query})"
+
+
+def _read(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

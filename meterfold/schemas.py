@@ -45,6 +45,7 @@ MEASUREMENT_COLUMNS = {
 
 MEASUREMENTS = schema_of(**MEASUREMENT_COLUMNS)
 TAGS = schema_of(**SERIES_COLUMNS, **TAG_COLUMNS)
+DATED_TAGS = schema_of(**SERIES_COLUMNS, **TAG_COLUMNS, valid_from=INSTANT, valid_until=INSTANT)
 CONSOLIDATIONS = schema_of(**dict.fromkeys(CONSOLIDATION_KEY, TEXT), **ROLLUP_COLUMNS)
 LINES = schema_of(line_text=TEXT)
 NUMBERED_LINES = schema_of(line_id=LONG, line_text=TEXT)

@@ -1,11 +1,28 @@
 """Tables and views of the session's catalogs, named by locations like ``table:meters.daily``.
 
-This is the way to a store that has a Spark connector of its own.
+A table that has column names of its own lists them after its name, each beside the library's:
+``table:meters.daily(source_id=source, measured_at=date)``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Mapping
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampType
+
+from meterfold.errors import MeterfoldError, SchemaMismatch
+from meterfold.functions.instants import epoch_micros
+from meterfold.schemas import conform
+from meterfold.sources.keyed_table import Layout
+from meterfold.sources.paths import StoragePath, unique_name
+from meterfold.sources.scratch import materialize
 
 _PREFIX = "table:"
+_LOCATION = re.compile(rf"{_PREFIX}(?P<name>[^(]+)(\((?P<columns>.*)\))?")
+_FILE_FORMATS = ("parquet", "orc", "json", "csv")
+_VERSIONS = ".versions"
 
 
 def in_catalog(location: str) -> bool:
@@ -13,11 +30,21 @@ def in_catalog(location: str) -> bool:
     return location.startswith(_PREFIX)
 
 
+def table_location(name: str, columns: Mapping[str, str] | None = None) -> str:
+    """The location of a table; ``columns`` maps the library's column names to its own."""
+    return f"{_PREFIX}{name}({', '.join(map('='.join, (columns or {}).items()))})"
+
+
 def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """The catalog table, or else the Parquet files, at a location."""
-    if in_catalog(location):
-        return spark.table(location.removeprefix(_PREFIX))
-    return spark.read.parquet(location)
+    """The catalog table under the library's column names, or else the Parquet files."""
+    if not in_catalog(location):
+        return spark.read.parquet(location)
+    name, columns = _parse(location)
+    table = spark.table(name)
+    if missing := [own for own in columns.values() if own not in table.columns]:
+        raise SchemaMismatch(f"{name} lacks the mapped columns {', '.join(missing)}")
+    known_as = {own: known for known, own in columns.items()}
+    return table.toDF(*(known_as.get(own, own) for own in table.columns))
 
 
 def insert_into(rows: DataFrame, location: str) -> None:
@@ -25,5 +52,98 @@ def insert_into(rows: DataFrame, location: str) -> None:
 
     The store decides what a repeated key means; one with primary keys takes it as an upsert.
     """
-    name = location.removeprefix(_PREFIX)
-    rows.select(*rows.sparkSession.table(name).columns).write.insertInto(name)
+    columns = read_table(rows.sparkSession, location).columns
+    rows.select(*map(_quoted, columns)).write.insertInto(_parse(location)[0])
+
+
+class CatalogTable:
+    """An existing catalog table that jobs upsert into. Opening it checks its columns.
+
+    A store with a connector of its own is handed the rows, and its primary key makes that an
+    upsert. A table of plain files cannot replace rows, and overwriting it would lose them if the
+    run stopped. Its new content is written to a folder beside the old, and the catalog is then
+    pointed there. If it has partitions, only those that get rows are written and repointed, one
+    after the other. No old file is removed.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, layout: Layout) -> None:
+        self.layout = layout
+        self._spark, self._location, self._name = spark, location, _parse(location)[0]
+        self.read()
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {self._name}").collect()
+        provider = {row.col_name: row.data_type for row in described}.get("Provider", "")
+        self._holds_files = provider.lower() in _FILE_FORMATS
+        columns = spark.catalog.listColumns(self._name)
+        self._partitions = [column.name for column in columns if column.isPartition]
+        own_key = {_parse(location)[1].get(name, name) for name in layout.key}
+        is_bucketed = any(column.isBucket for column in columns)
+        if self._holds_files and (is_bucketed or not own_key.issuperset(self._partitions)):
+            raise MeterfoldError(f"{self._name} may be partitioned only by its key, and not bucketed")
+
+    def read(self) -> DataFrame:
+        """The rows as they are now, in the library's names and types."""
+        return conform(read_table(self._spark, self._location), self.layout.schema, self._name)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert rows, replacing the values of the stored rows that have the same keys."""
+        stored = read_table(self._spark, self._location)
+        given = self.layout.schema.names
+        typed = rows.select(*(_as_type(name, stored.schema[name].dataType) for name in given))
+        if self._holds_files:
+            self._rewrite(stored, materialize(typed))
+        else:
+            insert_into(stored.limit(0).unionByName(typed, allowMissingColumns=True), self._location)
+
+    def _rewrite(self, stored: DataFrame, changes: DataFrame) -> None:
+        key, own_names = list(self.layout.key), self._spark.table(self._name).columns
+        if touched := [stored.columns[own_names.index(own)] for own in self._partitions]:
+            values = changes.select(*map(F.collect_set, touched)).first()
+            for name, wanted in zip(touched, values, strict=True):
+                stored = stored.where(F.col(name).isin(wanted))
+        if others := [_quoted(name) for name in stored.columns if name not in changes.columns]:
+            changes = changes.join(stored.select(*key, *others), key, "left")
+        merged = stored.join(changes.select(*key), key, "left_anti").unionByName(changes)
+
+        described = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self._name}").collect()
+        details = {row.col_name: row.data_type for row in described}
+        home = StoragePath(self._spark, details["Location"])
+        is_version = home.parent.name.endswith(_VERSIONS)
+        target = (home.parent if is_version else home.parent / f"{home.name}{_VERSIONS}") / unique_name()
+        content = merged.select(*map(_quoted, stored.columns)).toDF(*own_names)
+        content.write.format(details["Provider"]).partitionBy(*self._partitions).save(str(target))
+        self._point_at(target, [])
+        self._spark.catalog.refreshTable(self._name)
+
+    def _point_at(self, folder: StoragePath, values: list[str]) -> None:
+        """Let the table, or each partition that lies below a folder, read from there."""
+        if len(values) < len(self._partitions):
+            for child in folder.children():
+                self._point_at(child, [*values, unquote(child.name.partition("=")[2])])
+            return
+        pairs = (f"{_quoted(own)} = {_text(value)}" for own, value in zip(self._partitions, values))
+        partition, place = f"PARTITION ({', '.join(pairs)})" if values else "", _text(str(folder))
+        if partition:
+            self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {partition} LOCATION {place}")
+        self._spark.sql(f"ALTER TABLE {self._name} {partition} SET LOCATION {place}")
+
+
+def _parse(location: str) -> tuple[str, dict[str, str]]:
+    parts = _LOCATION.fullmatch(location)
+    pairs = [pair.split("=") for pair in (parts and parts["columns"] or "").split(",") if pair]
+    if parts is None or any(len(pair) != 2 for pair in pairs):
+        raise MeterfoldError(f"{location} is not of the form table:name(column=own_name, ...)")
+    return parts["name"].strip(), {known.strip(): own.strip() for known, own in pairs}
+
+
+def _as_type(name: str, stored: DataType) -> Column:
+    """A column in the table's type; a cast would read an instant in the session's zone."""
+    is_zoned = stored == TimestampType()
+    return (F.timestamp_micros(epoch_micros(name)) if is_zoned else F.col(name).cast(stored)).alias(name)
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
+def _text(value: str) -> str:
+    return "'" + re.sub(r"[\\']", r"\\\g<0>", value) + "'"

@@ -1,6 +1,9 @@
 """Raw lines, from headerless text files or from a table that holds one row per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from meterfold.errors import MeterfoldError
 from meterfold.operators.relational import aggregate
@@ -14,6 +17,10 @@ from meterfold.sources.scratch import materialize
 FILE_PATH_SQL = """if(contains(_metadata.file_path, '%'),
     url_decode(replace(_metadata.file_path, '+', '%2B')), _metadata.file_path)"""
 
+_PIECE = r"\Afile_name=([^/]+)/piece=(-?\d+)/[^/]+\z"
+# Spark's name for the partition of an empty text.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 
 def holds_table(spark: SparkSession, location: str) -> bool:
     """Whether a location is in the catalog, or it or its first file is named ``*.parquet``."""
@@ -76,16 +83,55 @@ def numbered_lines(lines: DataFrame, after: int = 0, room: int | None = None) ->
     first because both steps must see the same splits and numbers. The numbers follow ``after``, and
     more lines than ``room`` are an error.
     """
-    split = ["received_at", "file_name", "split_start"]
-    landed = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS read_no"))
+    landed = _landed(lines)
     if room is not None and (count := landed.count()) > room:
         raise MeterfoldError(
             f"{count} lines do not fit the {room} ids of one batch; load such a backlog with a "
             "batch job, or start the stream anew with fewer files per batch"
         )
-    splits = aggregate(landed, split, "count(*) AS lines", "max(read_no) AS last_read_no")
-    shifts = splits.selectExpr(
-        *split, f"sum(lines) OVER (ORDER BY {', '.join(split)}) - last_read_no AS shift"
+    numbered = _numbered(landed, ["received_at", "file_name", "split_start"], within=[])
+    return numbered.selectExpr("*", f"{after:d} + line_no AS line_id")
+
+
+def traced_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Each ``line_text`` with its ``file_name`` below the location and its ``line_no`` from 1.
+
+    A file may come in pieces, as ``file_name=<name>/piece=<number>/`` folders of one file each,
+    which is how Spark writes text partitioned by these columns. Its lines are numbered through.
+    """
+    root = StoragePath(spark, location)
+    depth = str(root.parent if root.is_file() else root).rstrip("/").count("/") + 1
+    lines = text_files(spark, root).selectExpr(
+        f"{FILE_PATH_SQL} AS path", "_metadata.file_block_start AS split_start", "value AS line_text"
     )
-    shifted = landed.join(materialize(shifts), split)
-    return shifted.selectExpr("*", f"{after:d} + read_no + shift AS line_id")
+
+    def with_file_names(splits: DataFrame) -> DataFrame:
+        below = f"substring(path, length(substring_index(path, '/', {depth})) + 2)"
+        name, piece = (f"regexp_extract({below}, r'{_PIECE}', {group})" for group in (1, 2))
+        given = f"url_decode(replace(replace({name}, '{_NO_NAME}'), '+', '%2B'))"
+        return splits.selectExpr(
+            "*",
+            f"if({piece} = '', {below}, {given}) AS file_name",
+            f"try_cast({piece} AS BIGINT) AS piece",
+        )
+
+    numbered = _numbered(_landed(lines), ["piece", "path", "split_start"], ["file_name"], with_file_names)
+    return numbered.select("file_name", "line_no", "line_text")
+
+
+def _landed(lines: DataFrame) -> DataFrame:
+    return materialize(lines.selectExpr("*", "monotonically_increasing_id() AS read_no"))
+
+
+def _numbered(
+    landed: DataFrame,
+    order: list[str],
+    within: list[str],
+    describe: Callable[[DataFrame], DataFrame] = lambda splits: splits,
+) -> DataFrame:
+    """Add ``line_no`` by putting the splits in order; ``describe`` adds columns to the splits."""
+    split = [name for name in landed.columns if name not in ("line_text", "read_no")]
+    splits = describe(aggregate(landed, split, "count(*) AS lines", "max(read_no) AS last_read_no"))
+    through = F.sum("lines").over(Window.partitionBy(*within).orderBy(*order))
+    shifts = materialize(splits.withColumn("shift", through - F.col("last_read_no")))
+    return landed.join(shifts, split).selectExpr("*", "read_no + shift AS line_no")

@@ -1,6 +1,6 @@
 """The daily measurement table, the consolidation table and the tags.
 
-Jobs write keyed tables. They read those too, or Parquet or catalog tables with the same columns.
+Jobs write keyed tables, and loads and rollups also catalog tables. They read both, or plain Parquet.
 """
 
 from collections.abc import Collection, Sequence
@@ -14,7 +14,7 @@ from meterfold import schemas
 from meterfold.errors import MeterfoldError
 from meterfold.operators.parsing import TAG_FIELDS, parse_stored_tag_lines
 from meterfold.periods import Period, on_utc_dates
-from meterfold.sources.catalog import in_catalog, read_table
+from meterfold.sources.catalog import CatalogTable, in_catalog, read_table
 from meterfold.sources.keyed_table import KeyedTable, Layout
 from meterfold.sources.lines import holds_table, read_lines
 from meterfold.sources.paths import StoragePath
@@ -36,6 +36,9 @@ CONSOLIDATION_LAYOUT = Layout(
     sort=("channel", "tag_key", "window_end"),
 )
 
+# Dated tags have no key, so a change writes the whole table anew.
+DATED_TAG_LAYOUT = Layout(schemas.DATED_TAGS, key=())
+
 
 def daily_table(spark: SparkSession, location: str, by_day: bool = False) -> KeyedTable:
     """The keyed table with one summary per source, channel and instant."""
@@ -47,6 +50,32 @@ def consolidation_table(spark: SparkSession, location: str) -> KeyedTable:
     return _writable(spark, location, CONSOLIDATION_LAYOUT)
 
 
+def measurement_target(spark: SparkSession, location: str) -> KeyedTable | CatalogTable:
+    """The daily table of a job that only upserts, which may be a catalog table."""
+    if in_catalog(location):
+        return CatalogTable(spark, location, Layout(schemas.MEASUREMENTS, schemas.MEASUREMENT_KEY))
+    return daily_table(spark, location)
+
+
+def consolidation_target(spark: SparkSession, location: str) -> KeyedTable | CatalogTable:
+    """The consolidation table of a job that only upserts, which may be a catalog table."""
+    if in_catalog(location):
+        return CatalogTable(spark, location, CONSOLIDATION_LAYOUT)
+    return consolidation_table(spark, location)
+
+
+def dated_tag_table(spark: SparkSession, location: str) -> KeyedTable:
+    """The table with one row per tag and period of validity."""
+    return _writable(spark, location, DATED_TAG_LAYOUT)
+
+
+def read_dated_tags(spark: SparkSession, location: str) -> DataFrame:
+    """Tags with their periods of validity."""
+    if _is_plain(spark, location):
+        return read_checked(spark, location, schemas.DATED_TAGS)
+    return _existing(spark, location, DATED_TAG_LAYOUT).read()
+
+
 def read_checked(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Plain Parquet or a catalog table, checked against a schema."""
     return schemas.conform(read_table(spark, location), schema, location)

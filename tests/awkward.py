@@ -35,6 +35,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "consolidations": _consolidations(rng),
         "rollup_lines": _tree(rng),
         "run_requests": _requests(rng),
+        "tag_history": _dated_tags(rng, tags),
     }
 
 
@@ -118,6 +119,14 @@ def _tags(rng: random.Random) -> list[tuple]:
     return tags + rng.sample(tags, 30)
 
 
+def _dated_tags(rng: random.Random, tags: list[tuple]) -> list[tuple]:
+    bounds = [None] * 6 + [datetime(1970, 1, 1), datetime(2099, 1, 1)]
+    bounds += [day_end(day) for day in (0, 9, 20, 30, 67, 90)]
+    bounds += [day_end(9) - MICROSECOND, day_end(20) + HOUR, day_end(67) + MICROSECOND]
+    rows = [(*tag, *rng.choices(bounds, k=2)) for tag in tags for _ in range(rng.randint(0, 4))]
+    return rows + rng.sample(rows, 30)
+
+
 def _tag_lines(rng: random.Random, tags: list[tuple], form: str) -> list[str | None]:
     texts = (",".join(field or "" for field in tag) for tag in rng.choices(tags, k=len(tags)))
     return [text and form.format(text) for text in (_damaged(rng, text) for text in texts)]

@@ -28,6 +28,7 @@ SNAPSHOT_TABLES = {
     "tag_lines": schemas.NUMBERED_LINES,
     "stored_tag_lines": schemas.LINES,
     "source_tags": schemas.TAGS,
+    "tag_history": schemas.DATED_TAGS,
     "consolidations": schemas.CONSOLIDATIONS,
     "rollup_lines": schemas.TREE_LISTING,
     "run_requests": schemas.REQUESTS,

@@ -1,16 +1,18 @@
 """Loads from text files: quarantine, strict mode and restarts. The bad lines are made up."""
 
+from datetime import UTC
 from pathlib import Path
 
 import pytest
 
 from meterfold import OutputExists, RejectedInput, schemas
-from meterfold.jobs import loading
+from meterfold.jobs import intake, loading
 from meterfold.sources.batches import BatchFolder
 from meterfold.sources.keyed_table import KeyedTable
-from meterfold.sources.tables import daily_table, read_measurements, read_tags
+from meterfold.sources.tables import daily_table, read_dated_tags, read_measurements, read_tags
 from tests.builders import (
     STRICT,
+    day_end,
     files_below,
     frame,
     line,
@@ -138,3 +140,56 @@ def test_a_gate_stopped_at_its_upsert_enters_each_file_once(spark, at, gate, aft
     gate()
     ledger = BatchFolder(spark, at("ledger")).read(loading.LEDGER)
     assert_same_rows(ledger.where("loaded").select("inserted", "replaced"), [(1, 1)])
+
+
+def test_every_raw_line_is_traced_once_to_its_file_and_number(spark, at, quarantine, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCostInBytes": "1"})
+    texts = [line("a", day) for day in range(1, 12)]
+    write_text(at("drop/may/a +%.csv"), "\ufeff" + texts[0] + "\r", " junk\u2028 \r\r")
+    write_text(at("drop/file_name=x%2Fy/piece=10/part"), *texts[4:])
+    write_text(at("drop/file_name=x%2Fy/piece=9/part"), *texts[:4])
+    arguments = {
+        "export": write_text(at("tags"), "s,GDT,k,v", "s,GDT"),
+        "lines": at("drop"),
+        "line_table": at("table"),
+        "quarantine": quarantine,
+    }
+    expected = [
+        ("tag", "tags", 1, "s,GDT,k,v", True),
+        ("tag", "tags", 2, "s,GDT", False),
+        ("measurement", "may/a +%.csv", 1, texts[0], True),
+        ("measurement", "may/a +%.csv", 2, " junk\u2028 ", False),
+        ("measurement", "may/a +%.csv", 3, "", False),
+        *(("measurement", "x/y", number, text, True) for number, text in enumerate(texts, 1)),
+    ]
+    assert_same_rows(intake.take_in_text(spark, **arguments), expected)
+    rejects = [(*row[:4], "fields") for row in expected if not row[4]]
+    assert_same_rows(quarantine.read(spark, "raw_lines"), rejects)
+
+    before = files_below(at("."))
+    assert_same_rows(intake.take_in_text(spark, **arguments), expected)
+    assert files_below(at(".")) == before
+
+
+def test_exports_end_and_start_dated_tags(spark, at, quarantine):
+    def update(day, *texts, quarantine=quarantine):
+        return loading.update_tag_history(
+            spark,
+            export=write_text(at(f"export{day}.csv"), *texts),
+            history=at("history"),
+            taken_at=day_end(day).replace(tzinfo=UTC),
+            quarantine=quarantine,
+        ).drop("source_id", "channel")
+
+    update(1, "s,GDT,zipCode,1", "s,GDT,tariff,day")
+    with stopped_at(KeyedTable, "replace_all", after=True):
+        update(5, "s,GDT,zipCode,2", "s,GDT,tariff,day")
+    expected = [
+        ("zipCode", "1", day_end(1), day_end(5)),
+        ("zipCode", "2", day_end(5), None),
+        ("tariff", "day", day_end(1), None),
+    ]
+    assert_same_rows(update(5, "s,GDT,zipCode,2", "s,GDT,tariff,day"), expected)
+    with pytest.raises(RejectedInput):
+        update(9, "junk", quarantine=STRICT)
+    assert_same_rows(read_dated_tags(spark, at("history")).drop("source_id", "channel"), expected)
