@@ -23,7 +23,9 @@ from meterfold.llm.tasks import in_slices
 from meterfold.operators.relational import aggregate
 from meterfold.sources.scratch import materialize, scratch_scope
 
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 6)
+# A weight costs this much, divided by the evidence for its term, as in the adaptive lasso.
+_WEIGHT_COST = 3.0
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 # Latin-1, general and ideographic punctuation, which separates words as that of ASCII does.
 _WIDE_PUNCTUATION = "[\u0080-¿ -⁯　-〃]"
@@ -46,7 +48,7 @@ class Sampling:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine whose features are the hashed ``terms``, in that order."""
+    """A machine whose features are that each of the hashed ``terms`` occurs, then that it recurs."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -58,7 +60,7 @@ class ToxicityModel:
         """
         known = pd.Index(self.terms)
         return in_slices(
-            lambda texts: pa.array(self.machine.probabilities(*_known_terms(texts, known))),
+            lambda texts: pa.array(self.machine.probabilities(*_features(texts, known))),
             "double",
             or_empty(text),
         )
@@ -106,7 +108,7 @@ def train_toxicity(
         terms, evidence = _vocabulary(examples, sampling)
         known = pd.Index(terms)
         features = in_slices(
-            lambda batch: arrays.lists(*_known_terms(batch, known)), "array<int>", "text"
+            lambda batch: arrays.lists(*_features(batch, known)), "array<int>", "text"
         )
         rows = examples.select("version", "toxic", features.alias("features"))
         sample = rows.distinct().toArrow().sort_by("version")
@@ -115,8 +117,7 @@ def train_toxicity(
         lists.flatten().to_numpy(),
         arrays.bounds_of(lists.value_lengths().to_numpy()),
         sample["toxic"].to_numpy(),
-        # The less a term says by itself, the more its weight costs, as in the adaptive lasso.
-        sampling.min_evidence / np.maximum(evidence, 1),
+        np.tile(_WEIGHT_COST / np.maximum(evidence, 1), 2),
         training,
     )
     return ToxicityModel(terms, machine)
@@ -163,30 +164,33 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
     data, bounds = arrays.utf8(plain)
     starts, ends, word_bounds = arrays.runs(_IN_WORD.take(data), bounds)
-    rows, long = arrays.owners(word_bounds), np.flatnonzero(ends - starts > _STEM_BYTES)
-    stems = ~arrays.span_hashes(data, starts[long], starts[long] + _STEM_BYTES)
-    hashes = np.concatenate([arrays.span_hashes(data, starts, ends), stems])
-    return hashes.view(np.int64), np.concatenate([rows, rows[long]])
+    rows = arrays.owners(word_bounds)
+    hashes, owners = [arrays.span_hashes(data, starts, ends)], [rows]
+    for size in _STEM_BYTES:
+        long = np.flatnonzero(ends - starts > size)
+        hashes.append(~arrays.span_hashes(data, starts[long], starts[long] + size))
+        owners.append(rows[long])
+    return np.concatenate(hashes).view(np.int64), np.concatenate(owners)
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
     hashes, rows = _terms(texts)
     numbers, terms = pd.factorize(hashes)
-    numbers, bounds = _once_per_row(numbers, rows, len(texts))
+    numbers, bounds = _once_per_row(rows << 32 | numbers, len(texts))
     return arrays.lists(terms[numbers], bounds)
 
 
-def _known_terms(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+def _features(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text, and their bounds."""
     hashes, rows = _terms(texts)
     numbers = known.get_indexer(hashes)
     found = np.flatnonzero(numbers >= 0)
-    return _once_per_row(numbers[found], rows[found], len(texts))
+    pairs = np.sort(rows[found] << 32 | numbers[found])
+    return _once_per_row(pairs + len(known) * (np.diff(pairs, prepend=-1) == 0), len(texts))
 
 
-def _once_per_row(
-    numbers: np.ndarray, rows: np.ndarray, row_count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(rows << 32 | numbers)
+def _once_per_row(pairs: np.ndarray, row_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers of each row and their bounds, from pairs with the row in the high half."""
+    pairs = np.sort(pairs)
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
     return pairs.astype(np.int32), np.searchsorted(pairs, np.arange(row_count + 1) << 32)
