@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from meterfold.llm import arrays
@@ -15,9 +16,13 @@ from meterfold.llm import arrays
 # Slices of this many bytes repay looking their words up among the remembered ones.
 SLICE_BYTES = 1 << 22
 _REMEMBERED_BYTES = 1 << 24
-_WORDS_PER_CALL = 2048
+_LONGEST_PLAIN_WORD = 1024
 # The first bytes of white space: controls and the space, then those of the non-ASCII blanks.
 _MAY_OPEN_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# The pattern by which byte-level tokenizers split text, and the bytes that their vocabularies write
+# as themselves. The other bytes are written, in order, as the characters from U+0100 on.
+_SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
+_PRINTED_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -36,7 +41,7 @@ class ByteLevelBpe:
     def __init__(self, path: str | Path) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         definition = json.loads(self._definition)
-        if not _splits_at_words(definition):
+        if not _is_plain_byte_level(definition):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
         sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
@@ -46,10 +51,7 @@ class ByteLevelBpe:
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and the bounds of each text's ids."""
-        opens = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        opens[spaces] = ~_MAY_OPEN_BLANK[data[spaces + 1]]
-        opens[bounds - 1] = False
+        opens = _word_openings(data, bounds)
         opens[bounds] = True
         cuts = np.flatnonzero(opens)
         words = arrays.from_utf8(data, cuts).dictionary_encode()
@@ -66,25 +68,48 @@ class ByteLevelBpe:
         unknown = np.flatnonzero(places[:-1] < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new = words.take(unknown)
-        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
         self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(places[:-1])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        [encoding] = self._tokenizer.encode_batch_fast(
-            [words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()],
-            is_pretokenized=True,
-            add_special_tokens=False,
-        )
-        ids = np.array(encoding.ids, np.int32)
+        """Words that open with their space can be joined, and tiktoken encodes them in one call.
+
+        It is five times faster with the same vocabulary. The first words of texts and overlong
+        words, which could exhaust its pattern matcher, go to the tokenizer itself.
+        """
+        data, bounds = arrays.utf8(words)
+        sizes = np.diff(bounds)
+        is_plain = _word_openings(data, bounds)[bounds[:-1]] & (sizes <= _LONGEST_PLAIN_WORD)
+        joined = data[np.repeat(is_plain, sizes)].tobytes().decode()
+        others = [word.decode() for word in words.filter(~is_plain).to_pylist()]
+        rest = self._tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False).ids
+        ids = np.concatenate(
+            [self._ranks.encode_to_numpy(joined, allowed_special="all"), np.array(rest, np.uint32)]
+        ).view(np.int32)
+        order = np.argsort(~is_plain, kind="stable")
         token_bounds = arrays.bounds_of(self.token_bytes[ids])
-        return arrays.lists(ids, np.searchsorted(token_bounds, arrays.utf8(words)[1]))
+        by_word = arrays.lists(ids, np.searchsorted(token_bounds, arrays.bounds_of(sizes[order])))
+        return by_word.take(np.argsort(order, kind="stable"))
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
+    @cached_property
+    def _ranks(self) -> tiktoken.Encoding:
+        definition = json.loads(self._definition)
+        added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        unprinted = dict(enumerate(sorted(set(range(256)) - _PRINTED_BYTES), start=0x100))
+        ranks = {
+            token.translate(unprinted).encode("latin-1"): number
+            for token, number in definition["model"]["vocab"].items()
+            if token not in added
+        }
+        return tiktoken.Encoding(
+            "words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added
+        )
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # A task has one core, which a pool of threads would only fight over.
@@ -95,14 +120,25 @@ class ByteLevelBpe:
         return tokenizer
 
 
-def _splits_at_words(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+def _word_openings(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether each position up to the end holds a space before a non-blank of the same text."""
+    opens = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == 0x20)
+    opens[spaces] = ~_MAY_OPEN_BLANK[data[spaces + 1]]
+    opens[bounds - 1] = False
+    return opens
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
+        and model["type"] == "BPE"
+        and not model["dropout"]
+        and all(np.diff([model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]) > 0)
         and not any(
             token["lstrip"] or token["rstrip"] or " " in token["content"]
             for token in definition["added_tokens"]
