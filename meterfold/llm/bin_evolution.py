@@ -67,7 +67,8 @@ class Island:
         new_numbers = np.unique(donor[injected], return_inverse=True)[1]
         child[injected] = np.count_nonzero(~dissolved) + new_numbers
         displaced = np.flatnonzero(child == _UNPLACED)
-        return self._best_fit(child, displaced[np.argsort(-self._lengths[displaced], kind="stable")])
+        longest_first = np.argsort(-self._lengths[displaced], kind="stable")
+        return self._best_fit(child, displaced[longest_first])
 
     def cost(self, packing: np.ndarray) -> tuple[int, int]:
         """Fewer bins are better, and then fuller ones, which bring the others nearer to empty."""

@@ -21,7 +21,7 @@ _LONGEST_PLAIN_WORD = 1024
 _MAY_OPEN_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # The pattern by which byte-level tokenizers split text, and the bytes that their vocabularies write
 # as themselves. The other bytes are written, in order, as the characters from U+0100 on.
-_SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
+_SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 _PRINTED_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 
 
@@ -44,7 +44,8 @@ class ByteLevelBpe:
         if not _is_plain_byte_level(definition):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
-        sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+        for token in definition["added_tokens"]:
+            sizes[token["id"]] = len(token["content"].encode())
         self.token_bytes = np.zeros(max(sizes) + 1, np.int32)
         self.token_bytes[list(sizes)] = list(sizes.values())
         self._forget()
@@ -138,9 +139,14 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and model["type"] == "BPE"
         and not model["dropout"]
-        and all(np.diff([model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]) > 0)
+        and _merges_in_order_of_ids(model)
         and not any(
             token["lstrip"] or token["rstrip"] or " " in token["content"]
             for token in definition["added_tokens"]
         )
     )
+
+
+def _merges_in_order_of_ids(model: dict) -> bool:
+    ids = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    return ids == sorted(ids)

@@ -60,9 +60,9 @@ class FactorizationMachine:
                 rows = random.choice(count, min(training.batch_size, count), replace=False)
                 batch = features[arrays.ranges(bounds[rows], sizes[rows])].astype(np.int64)
                 gradients = machine._gradients(batch, arrays.bounds_of(sizes[rows]), labels[rows])
-                bias.step(gradients[0], absolute_cost=0, square_cost=0)
-                weights.step(gradients[1], absolute_cost=weight_costs / count, square_cost=0)
-                factors.step(gradients[2], absolute_cost=0, square_cost=training.factor_cost / count)
+                bias.step(gradients[0])
+                weights.step(gradients[1], absolute_cost=weight_costs / count)
+                factors.step(gradients[2], square_cost=training.factor_cost / count)
         return machine
 
     def probabilities(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -99,7 +99,7 @@ class _AdaGrad:
         self._squares = np.full_like(values, 1e-4)
 
     def step(
-        self, gradient: np.ndarray, absolute_cost: np.ndarray | float, square_cost: float
+        self, gradient: np.ndarray, absolute_cost: np.ndarray | float = 0, square_cost: float = 0
     ) -> None:
         self._squares += gradient**2
         rates = self._rate / np.sqrt(self._squares)

@@ -101,7 +101,7 @@ class FMIndex:
 
 
 def _suffix_array(text: np.ndarray) -> np.ndarray:
-    """Sort the suffixes by prefix doubling. Each zero ends a passage and differs from all others."""
+    """Sort the suffixes by prefix doubling. Each zero ends a passage and equals no other."""
     ends = np.flatnonzero(text == 0)
     ranks = text.astype(np.int64) + len(ends)
     ranks[ends] = np.arange(len(ends))

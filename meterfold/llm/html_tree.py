@@ -78,7 +78,7 @@ class Block:
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The block elements and the blocks of text, both in page order. Any text can be parsed."""
     parser = _PageParser()
-    parser.feed(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
+    parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     if not _UNFINISHED_MARKUP.match(parser.rawdata):
         parser.close()
     parser.end_block()

@@ -47,9 +47,10 @@ class PieceModel:
         probe = " ﬁ  Ａ\n"
         unchanged = f" {probe}".replace(" ", _SPACE_MARK)
         if len(self._byte_ids) != 256 or model.normalize(probe) != unchanged:
-            raise ValueError(f"{path} lacks byte fallback or normalizes text, so it is not lossless")
+            raise ValueError(f"{path} loses text: it normalizes it or lacks byte fallback")
         self._unknown_id = model.unk_id()
-        self._surfaces = pa.array([_surface(model, number) for number in numbers], pa.large_binary())
+        surfaces = [_surface(model, number) for number in numbers]
+        self._surfaces = pa.array(surfaces, pa.large_binary())
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         pieces = {
             model.id_to_piece(number).replace(_SPACE_MARK, " "): number

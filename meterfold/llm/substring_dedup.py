@@ -33,7 +33,9 @@ from meterfold.operators.relational import aggregate, spread_join
 from meterfold.sources.scratch import materialize
 
 # Words [start, end) of a document. A row with a passage is yet to be searched; one without repeats.
-_STRETCH = "doc_id long, version long, start long, end long, anchor long, salts long, passage binary"
+_STRETCH = (
+    "doc_id long, version long, start long, end long, anchor long, salts long, passage binary"
+)
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 

@@ -28,7 +28,7 @@ _STEM_BYTES = (4, 6)
 _WEIGHT_COST = 3.0
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 # Latin-1, general and ideographic punctuation, which separates words as that of ASCII does.
-_WIDE_PUNCTUATION = "[\u0080-¿ -⁯　-〃]"
+_WIDE_PUNCTUATION = "[\u0080-\u00bf\u2000-\u206f\u3000-\u3003]"
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class Sampling:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine whose features are that each of the hashed ``terms`` occurs, then that it recurs."""
+    """A machine with two features for each of the hashed ``terms``: it occurs, and it recurs."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -190,7 +190,7 @@ def _features(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray]
 
 
 def _once_per_row(pairs: np.ndarray, row_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct numbers of each row and their bounds, from pairs with the row in the high half."""
+    """Each row's distinct numbers and their bounds. A pair holds its row in the high half."""
     pairs = np.sort(pairs)
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
     return pairs.astype(np.int32), np.searchsorted(pairs, np.arange(row_count + 1) << 32)

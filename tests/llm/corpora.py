@@ -12,9 +12,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "  two  spaces, a\ttab and\n\n\nlines  ",
     "it's 1234 o'clock; we'll see \n next",
-    "Éaiantre größer ñandú 日本語の文章 🙂👍🏽 é",
-    "no\xa0break \xa0 and   wide 　 blanks \x85 \x1c \x00",
-    "▁marked▁ <s> <|endoftext|> \\ �",
+    "Éaiantre größer ñandú 日本語の文章 🙂👍🏽 e\u0301",
+    "no\xa0break \xa0 and \u2028 wide \u3000 blanks \x85 \x1c \x00",
+    "▁marked▁ <s> <|endoftext|> \\ \ufffd",
 ]
 
 # Names that the operators use for their results or their own work.

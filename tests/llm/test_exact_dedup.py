@@ -8,11 +8,12 @@ from meterfold.llm.tasks import with_group_totals
 from tests.llm.corpora import ODD_TEXTS, numbered, table, with_clashes
 
 LONG = "x" * 2_000_000
-TEXTS = [*ODD_TEXTS, "same", "Same", "same ", "same", "é", "é", "same", LONG + "a", LONG + "b"]
+TEXTS = [*ODD_TEXTS, "same", "Same", "same ", "same", "é", "e\u0301", "same", LONG + "a", LONG + "b"]
 
 
 def marks(rows) -> list[tuple]:
-    return sorted(map(tuple, rows.select("doc_id", "keep_id", "group_size", "kept").collect()), key=str)
+    found = rows.select("doc_id", "keep_id", "group_size", "kept").collect()
+    return sorted(map(tuple, found), key=str)
 
 
 @pytest.mark.parametrize(

@@ -18,6 +18,7 @@ TWO = "Later, after a second look, the engineer found a leak, closed the valve,
 ASIDE = "Words beside the article, with commas, clauses, and enough length to look like prose."
 STORY = f"<p>{ONE}</p><p>{TWO}</p>"
 MENU = "<ul>" + '<li><a href="/a">A section of this site, with a long name</a>' * 9 + "</ul>"
+MARKUP = [" ", *'< > </ <! <![ <? -- & &# ; " = / p a h1 li td div title é'.split()]
 
 
 @pytest.mark.parametrize(
@@ -50,11 +51,11 @@ def test_markup_references_and_white_space():
 def test_long_and_deep_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + STORY) == f"{ONE} {TWO}"
     assert main_text(f"<article>{STORY * 10_000}</article>") == " ".join([ONE, TWO] * 10_000)
-    assert main_text(f"<p>&#{'9' * 5000};</p>") == "�"
+    assert main_text(f"<p>&#{'9' * 5000};</p>") == "\ufffd"
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? -- & &# ; \" = / p a h1 li td div title é".split() + [" "])))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_no_markup_makes_it_fail(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())

@@ -65,7 +65,7 @@ def test_any_ids_can_be_decoded(spark, model, library):
     word, lone_byte = library.piece_to_id("▁the"), library.piece_to_id("<0xE2>")
     rows = [(None,), ([],), ([1, word, 2],), ([word, None, 99_999],), ([lone_byte],)]
     decoded = spark.createDataFrame(rows, "ids array<int>").coalesce(1).select(model.decode("ids"))
-    assert [text for (text,) in decoded.collect()] == ["", "", "the", "the ⁇  ⁇ ", "�"]
+    assert [text for (text,) in decoded.collect()] == ["", "", "the", "the ⁇  ⁇ ", "\ufffd"]
 
 
 def test_repeated_rows_null_keys_extra_columns_and_no_rows(spark, model):

@@ -64,7 +64,8 @@ def test_evolution_beats_best_fit_decreasing_however_the_rows_lie(spark):
     pieces = pieces_of(spark, lengths)
     found = sequence_lengths(pack_pieces(pieces, 1000, effort).collect(), 1000)
     assert 80 <= len(found) < greedy
-    assert sequence_lengths(pack_pieces(pieces.repartition(5), 1000, effort).collect(), 1000) == found
+    again = pack_pieces(pieces.repartition(5), 1000, effort).collect()
+    assert sequence_lengths(again, 1000) == found
 
 
 def test_small_pools_lose_about_one_sequence_each(spark):
@@ -91,10 +92,10 @@ def test_a_piece_that_cannot_fit_is_refused(spark):
 
 def test_the_query_packs_the_corpus_tightly(spark, corpus, corpus_texts, plain_encoding):
     pieces = queries.packed_sequences(spark, corpus).collect()
-    ids = {key: np.array([*plain_encoding(text).ids, 2], "<u4") for key, text in corpus_texts.items()}
+    ids = {key: [*plain_encoding(text).ids, 2] for key, text in corpus_texts.items()}
     for piece in pieces:
         own = ids[piece.doc_id][piece.start : piece.start + piece.length]
-        assert piece.ids_crc32 == zlib.crc32(own.tobytes())
+        assert piece.ids_crc32 == zlib.crc32(np.array(own, "<u4"))
     lengths = sequence_lengths(pieces, 1024)
     assert sum(lengths) == sum(map(len, ids.values()))
     assert sum(lengths) > 0.99 * 1024 * len(lengths)

@@ -37,7 +37,9 @@ def test_fingerprints_follow_the_definition(spark):
     assert [found[at].bits % 2**64 for at in range(len(texts))] == list(map(plain_simhash, texts))
 
 
-@pytest.mark.parametrize(("radius", "cell_size", "tile_size"), [(3, 50, 8), (6, 4096, 64), (0, 9, 9)])
+@pytest.mark.parametrize(
+    ("radius", "cell_size", "tile_size"), [(3, 50, 8), (6, 4096, 64), (0, 9, 9)]
+)
 def test_tiles_connect_what_all_pairs_connect(spark, radius, cell_size, tile_size):
     chance, values = random.Random(radius), {0, -1}
     for length in [*[8] * 100, 400]:

@@ -67,7 +67,7 @@ def test_a_repeat_at_the_end_of_a_long_text_is_cut_and_the_layout_kept(spark):
     passage = prose(1, 20)
     texts = [f"{prose(2, 250_000)} {passage}", f"Title\n\n{passage}\nLast  line\n", passage[3:]]
     found = by_id(remove_repeated_passages(numbered(spark, texts)))
-    assert [found[number].text for number in range(3)] == [texts[0], "Title\n\nLast  line\n", texts[2]]
+    assert [found[at].text for at in range(3)] == [texts[0], "Title\n\nLast  line\n", texts[2]]
     assert list(map(tuple, found[1].removed)) == [(1, 21)]
 
 

@@ -15,7 +15,7 @@ SPANNED = "doc_id long, text string, spans array<struct<start: int, end: int>>"
 def test_remembered_words_give_the_ids_of_whole_texts(plain_encoding, monkeypatch):
     monkeypatch.setattr(byte_bpe, "_REMEMBERED_BYTES", 20_000)
     encoder, chance = ByteLevelBpe(tokenizer_file(queries.BYTE_TOKENIZER)), random.Random(1)
-    parts = [*"    \n\t\xa0\x85\x1f 　 a1.'é語«", "'s", "the", "<|endoftext|>"]
+    parts = [*"    \n\t\xa0\x85\x1f\u2003\u3000\u1680a1.'é語«", "'s", "the", "<|endoftext|>"]
     for _ in range(30):
         texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(200)]
         found = arrays.lists(*encoder.encode(*arrays.utf8(pa.array(texts))))
@@ -44,19 +44,24 @@ def test_counts_agree_with_the_offsets_of_the_library(spark, tokenizer, plain_en
         )
         for (start, end), part in zip(spans, found[number].parts, strict=True):
             assert part.n_tokens == sum(start <= point < end for point in points)
-            assert part.n_crossing == sum(0 < min(b, end) - max(a, start) < b - a for a, b in offsets)
+            partly = (0 < min(b, end) - max(a, start) < b - a for a, b in offsets)
+            assert part.n_crossing == sum(partly)
 
 
 def test_null_reversed_and_overlong_spans(spark, tokenizer):
     rows = [(0, "a b c", [(None, None), None, (4, 2), (-5, 99)]), (1, "a b c", None)]
-    found = by_id(count_span_tokens(spark.createDataFrame(rows, SPANNED), tokenizer, F.col("spans")))
+    documents = spark.createDataFrame(rows, SPANNED)
+    found = by_id(count_span_tokens(documents, tokenizer, F.col("spans")))
     assert [part[:3] for part in found[0].parts] == [(0, 5, 3), (0, 5, 3), (4, 4, 0), (0, 5, 3)]
     assert (found[1].parts, found[1].n_unassigned) == ([], 3)
 
 
-@pytest.mark.parametrize(("rule", "counts", "lost"), [("first", [1, 1, 0], 2), ("last", [1, 2, 0], 1)])
+@pytest.mark.parametrize(
+    ("rule", "counts", "lost"), [("first", [1, 1, 0], 2), ("last", [1, 2, 0], 1)]
+)
 def test_the_rule_decides_who_gets_a_token_with_the_separator(spark, tokenizer, rule, counts, lost):
-    records = spark.createDataFrame([("Hello", "world again", None)], "a string, b string, c string")
+    rows = [("Hello", "world again", None)]
+    records = spark.createDataFrame(rows, "a string, b string, c string")
     [row] = count_field_tokens(records, tokenizer, ["a", "b", "c"], " ", rule).collect()
     assert ([part.n_tokens for part in row.parts], row.n_unassigned) == (counts, lost)
 

@@ -1,5 +1,4 @@
 import random
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,11 +61,12 @@ def test_whole_texts_are_scored_in_any_case_and_punctuation(spark, model):
 def test_the_model_depends_only_on_the_data_and_can_be_stored(spark, examples, model, at):
     texts = [INSULT, prose(1, 30), None]
     train_toxicity(examples[0].repartition(5), examples[1].repartition(3)).save(spark, at("model"))
-    assert scores(spark, ToxicityModel.load(spark, at("model")), texts) == scores(spark, model, texts)
+    stored = ToxicityModel.load(spark, at("model"))
+    assert scores(spark, stored, texts) == scores(spark, model, texts)
 
 
 def test_the_sample_bounds_what_is_learned(spark, examples, model):
-    small = train_toxicity(*examples, replace(Sampling(), max_examples=1))
+    small = train_toxicity(*examples, Sampling(max_examples=1))
     assert len(small.terms) == 0 < len(model.terms)
 
 
