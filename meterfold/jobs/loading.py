@@ -73,7 +73,9 @@ def validate_measurements(spark: SparkSession, *, lines: str, quarantine: Quaran
     return parsed.select("line_id", "problem", *MEASUREMENT_FIELDS)
 
 
-def mend_lines(spark: SparkSession, *, lines: str, output: str, quarantine: Quarantine) -> DataFrame:
+def mend_lines(
+    spark: SparkSession, *, lines: str, output: str, quarantine: Quarantine
+) -> DataFrame:
     """Write the lines that known repairs put right, to be looked over and loaded from there.
 
     Faulty lines that stay unmended go to the quarantine. Returns both, the latter with a problem.

@@ -4,8 +4,8 @@ The correlation of two sources is the dot product of their centred, scaled day t
 the signs of random projections (Charikar, 2002) brings correlated sources close to each other.
 Each such ordering is cut into blocks of equal size, however crowded a pattern is, and each block
 gives only its members' best matches. These are refined through the matches' own matches (Dong et
-al., "Efficient K-Nearest Neighbor Graph Construction", 2011). Passes with new orderings follow until
-an exact search for a sample of the sources shows that the matches are good enough.
+al., "Efficient K-Nearest Neighbor Graph Construction", 2011). Passes with new orderings follow
+until an exact search for a sample of the sources shows that the matches are good enough.
 """
 
 import math

@@ -21,8 +21,8 @@ _PRIOR_SQUARES = 0.05
 def behaviour(measurements: DataFrame, calendar: Calendar, min_rows: int = 14) -> DataFrame:
     """Per source, ``features`` for its level of use and for how each weekday differs from that.
 
-    They are means of logarithms, which a spike hardly moves. Only days with a positive, finite total
-    have a logarithm.
+    They are means of logarithms, which a spike hardly moves. Only days with a positive, finite
+    total have a logarithm.
     """
     days = aggregate(
         finite_use(measurements).withColumn("usage_day", calendar.day_of()),

@@ -88,9 +88,8 @@ def _position(instant: str, if_null: int) -> Column:
 
 def _fault_stretches(history: DataFrame) -> DataFrame:
     """Sweep over the bounds of each key's periods, counting how many are valid after each."""
-    periods = history.withColumns(
-        {"opens": _position("valid_from", -_NO_LIMIT), "closes": _position("valid_until", _NO_LIMIT)}
-    ).where("opens < closes")
+    opens, closes = _position("valid_from", -_NO_LIMIT), _position("valid_until", _NO_LIMIT)
+    periods = history.withColumns({"opens": opens, "closes": closes}).where("opens < closes")
     bounds = periods.selectExpr(
         *_KEY_OF_SERIES,
         "stack(2, opens, valid_from, 1, closes, valid_until, -1) AS (opens, fault_from, step)",
@@ -123,7 +122,8 @@ def _use_within(stretches: DataFrame, measurements: DataFrame) -> DataFrame:
     """
     stretches = stretches.select(*SERIES, "opens", "closes").distinct()
     cuts = stretches.selectExpr(*SERIES, "explode(array(opens, closes)) AS at", "1 AS is_cut")
-    rows = measurements.join(stretches.select(*SERIES).distinct(), list(SERIES), "left_semi").select(
+    faulty_series = stretches.select(*SERIES).distinct()
+    rows = spread_join(measurements, faulty_series, SERIES, "left_semi").select(
         *SERIES,
         _position("measured_at", _NO_LIMIT).alias("at"),
         F.lit(0).alias("is_cut"),
@@ -135,7 +135,8 @@ def _use_within(stretches: DataFrame, measurements: DataFrame) -> DataFrame:
             "*", "2 * at + is_cut AS place"
         )
     )
-    numbered = OrderedGroups.of(points, SERIES, "place").with_running_total(points, "cuts", "is_cut")
+    groups = OrderedGroups.of(points, SERIES, "place")
+    numbered = groups.with_running_total(points, "cuts", "is_cut")
     segments = materialize(
         aggregate(
             numbered.selectExpr("*", "cuts - is_cut AS segment"),
@@ -145,11 +146,11 @@ def _use_within(stretches: DataFrame, measurements: DataFrame) -> DataFrame:
             "sum(sum_value) AS sum_value",
         )
     )
+    before = segments.selectExpr(*SERIES, "ends AS opens", "segment AS before")
+    last = segments.selectExpr(*SERIES, "ends AS closes", "segment AS last")
     covered = (
-        stretches.join(
-            segments.selectExpr(*SERIES, "ends AS opens", "segment AS before"), [*SERIES, "opens"]
-        )
-        .join(segments.selectExpr(*SERIES, "ends AS closes", "segment AS last"), [*SERIES, "closes"])
+        stretches.join(before, [*SERIES, "opens"])
+        .join(last, [*SERIES, "closes"])
         .selectExpr("*", "explode(sequence(before + 1, last)) AS segment")
     )
     return aggregate(

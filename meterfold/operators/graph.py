@@ -127,7 +127,8 @@ def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
     targets = targets.toDF("node")
     plain, forked = _by_parent_count(links.join(targets, "node", "left_anti"))
     chain_ends = _chain_ends(_jump_tables(plain)[0])
-    downward = _contracted(forked, chain_ends).selectExpr("target AS node", "node AS target", "hops")
+    upward = _contracted(forked, chain_ends)
+    downward = upward.selectExpr("target AS node", "node AS target", "hops")
     found = _fewest_hops(targets, downward, ["node"])
     at_ends = found.selectExpr("node AS target", "origin", "hops AS beyond")
     on_chains = chain_ends.join(at_ends, "target").selectExpr("node", "origin", "hops + beyond")

@@ -16,7 +16,7 @@ _REPAIRS = {
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
-    """The lines with a fault: mended by the listed ``repairs``, or unchanged with their ``problem``.
+    """The lines with a fault: mended by their ``repairs``, or unchanged with their ``problem``.
 
     These are not only rejected lines. A quoted source or a stamp in seconds loads without
     complaint, but under a source that has no tags or on a day in 1970. A quote that does not

@@ -21,7 +21,9 @@ from meterfold.sources.scratch import materialize
 
 _PREFIX = "table:"
 _LOCATION = re.compile(rf"{_PREFIX}(?P<name>[^(]+)(\((?P<columns>.*)\))?")
-_FILE_FORMATS = ("parquet", "orc", "json", "csv")
+_FILE_FORMATS = ("parquet", "orc")
+# Tables of these kinds, and views, have no primary key and cannot be rewritten without loss.
+_UNKEYED_FORMATS = ("", "avro", "csv", "hive", "json", "text")
 _VERSIONS = ".versions"
 
 
@@ -70,15 +72,16 @@ class CatalogTable:
         self.layout = layout
         self._spark, self._location, self._name = spark, location, _parse(location)[0]
         self.read()
-        described = spark.sql(f"DESCRIBE TABLE EXTENDED {self._name}").collect()
-        provider = {row.col_name: row.data_type for row in described}.get("Provider", "")
-        self._holds_files = provider.lower() in _FILE_FORMATS
+        provider = self._detail("Provider").lower()
+        if provider in _UNKEYED_FORMATS:
+            raise MeterfoldError(f"{self._name} is no Parquet, ORC or keyed table to upsert into")
+        self._holds_files = provider in _FILE_FORMATS
         columns = spark.catalog.listColumns(self._name)
         self._partitions = [column.name for column in columns if column.isPartition]
         own_key = {_parse(location)[1].get(name, name) for name in layout.key}
         is_bucketed = any(column.isBucket for column in columns)
         if self._holds_files and (is_bucketed or not own_key.issuperset(self._partitions)):
-            raise MeterfoldError(f"{self._name} may be partitioned only by its key, and not bucketed")
+            raise MeterfoldError(f"{self._name} must be unbucketed and partitioned only by its key")
 
     def read(self) -> DataFrame:
         """The rows as they are now, in the library's names and types."""
@@ -92,7 +95,8 @@ class CatalogTable:
         if self._holds_files:
             self._rewrite(stored, materialize(typed))
         else:
-            insert_into(stored.limit(0).unionByName(typed, allowMissingColumns=True), self._location)
+            padded = typed.unionByName(stored.limit(0), allowMissingColumns=True)
+            insert_into(padded, self._location)
 
     def _rewrite(self, stored: DataFrame, changes: DataFrame) -> None:
         key, own_names = list(self.layout.key), self._spark.table(self._name).columns
@@ -104,16 +108,20 @@ class CatalogTable:
             changes = changes.join(stored.select(*key, *others), key, "left")
         merged = stored.join(changes.select(*key), key, "left_anti").unionByName(changes)
 
-        described = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self._name}").collect()
-        details = {row.col_name: row.data_type for row in described}
-        home = StoragePath(self._spark, details["Location"])
-        is_version = home.parent.name.endswith(_VERSIONS)
-        target = (home.parent if is_version else home.parent / f"{home.name}{_VERSIONS}") / unique_name()
+        home = StoragePath(self._spark, self._detail("Location"))
+        versions = home.parent
+        if not versions.name.endswith(_VERSIONS):
+            versions /= f"{home.name}{_VERSIONS}"
+        target = versions / unique_name()
         content = merged.select(*map(_quoted, stored.columns)).toDF(*own_names)
-        content.write.format(details["Provider"]).partitionBy(*self._partitions).save(str(target))
+        content.write.save(str(target), self._detail("Provider"), partitionBy=self._partitions)
         self._point_at(target, [])
         self._spark.catalog.refreshTable(self._name)
 
+    def _detail(self, name: str) -> str:
+        described = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self._name}").collect()
+        return {row.col_name: row.data_type for row in described}.get(name, "")
+
     def _point_at(self, folder: StoragePath, values: list[str]) -> None:
         """Let the table, or each partition that lies below a folder, read from there."""
         if len(values) < len(self._partitions):
@@ -122,9 +130,10 @@ class CatalogTable:
             return
         pairs = (f"{_quoted(own)} = {_text(value)}" for own, value in zip(self._partitions, values))
         partition, place = f"PARTITION ({', '.join(pairs)})" if values else "", _text(str(folder))
+        alter = f"ALTER TABLE {self._name}"
         if partition:
-            self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {partition} LOCATION {place}")
-        self._spark.sql(f"ALTER TABLE {self._name} {partition} SET LOCATION {place}")
+            self._spark.sql(f"{alter} ADD IF NOT EXISTS {partition} LOCATION {place}")
+        self._spark.sql(f"{alter} {partition} SET LOCATION {place}")
 
 
 def _parse(location: str) -> tuple[str, dict[str, str]]:
@@ -137,8 +146,9 @@ def _parse(location: str) -> tuple[str, dict[str, str]]:
 
 def _as_type(name: str, stored: DataType) -> Column:
     """A column in the table's type; a cast would read an instant in the session's zone."""
-    is_zoned = stored == TimestampType()
-    return (F.timestamp_micros(epoch_micros(name)) if is_zoned else F.col(name).cast(stored)).alias(name)
+    if stored == TimestampType():
+        return F.timestamp_micros(epoch_micros(name)).alias(name)
+    return F.col(name).cast(stored)
 
 
 def _quoted(name: str) -> str:

@@ -52,8 +52,8 @@ class KeyedTable:
 
     A write that is given a ``label`` takes effect once, however often it is repeated.
 
-    A new table is partitioned by month, which gives few files, or ``by_day``, so that a small change
-    reads little. A table that has rows stays as it was made.
+    A new table is partitioned by month, which gives few files, or ``by_day``, so that a small
+    change reads little. A table that has rows stays as it was made.
     """
 
     def __init__(
@@ -78,7 +78,7 @@ class KeyedTable:
         values = (name.partition("=")[2] for name in self._histories())
         return sorted(date.fromisoformat(value) for value in values if value != _NO_DATE)
 
-    def read(self, dates: Iterable[date | None] | None = None) -> DataFrame:
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of the dates' partitions, or all, as they are now; later writes do not show."""
         return self._current_rows(self._histories_of(dates))
 
@@ -86,10 +86,11 @@ class KeyedTable:
         """The rows of just those partitions that can hold any of the given keys."""
         if self.layout.day is None:
             return self.read()
-        # Dates that Python cannot hold may lie in any partition.
-        days = keys.selectExpr(f"{self.layout.day} AS day").distinct()
-        found = days.selectExpr("if(year(day) BETWEEN 1 AND 9999, day, NULL)", "isnull(day)").collect()
-        return self.read(None if (None, False) in found else [day for day, _ in found])
+        [(name, value)] = self._partitioning().items()
+        folders = keys.selectExpr(f"'{name}=' || coalesce(string({value}), '{_NO_DATE}')")
+        wanted = {folder for (folder,) in folders.distinct().collect()}
+        histories = self._histories()
+        return self._current_rows([histories[folder] for folder in histories if folder in wanted])
 
     def versions(self, dates: Iterable[date]) -> DataFrame:
         """Like ``read``, with the replaced rows that are still kept, by a scan without a join."""
@@ -156,19 +157,23 @@ class KeyedTable:
             }
         return self._known_parts[batch.folder.name]
 
-    def _histories_of(self, dates: Iterable[date | None] | None) -> list[list[Batch]]:
+    def _histories_of(self, dates: Iterable[date] | None) -> list[list[Batch]]:
         histories = self._histories()
         wanted = histories if dates is None else self._folder_names(dates)
         return [history for name, history in histories.items() if name in wanted]
 
-    def _is_by_day(self) -> bool:
+    def _partitioning(self) -> dict[str, str]:
+        """The name and the SQL of the partition column, if the table has one."""
+        if self.layout.day is None:
+            return {}
         names = (name for batch in self._batches.finished() for name in self._parts(batch))
-        return next((name.startswith(_DAY) for name in names), self._new_by_day)
+        by_day = next((name.startswith(_DAY) for name in names), self._new_by_day)
+        return {_DAY: self.layout.day} if by_day else {_MONTH: f"trunc({self.layout.day}, 'month')"}
 
-    def _folder_names(self, dates: Iterable[date | None]) -> set[str]:
-        if self._is_by_day():
-            return {f"{_DAY}={day or _NO_DATE}" for day in dates}
-        return {f"{_MONTH}={day.replace(day=1) if day else _NO_DATE}" for day in dates}
+    def _folder_names(self, dates: Iterable[date]) -> set[str]:
+        if _DAY in self._partitioning():
+            return {f"{_DAY}={day}" for day in dates}
+        return {f"{_MONTH}={day.replace(day=1)}" for day in dates}
 
     def _current_rows(self, histories: Collection[list[Batch]]) -> DataFrame:
         settled = [history[0] for history in histories if len(history) == 1]
@@ -205,9 +210,7 @@ class KeyedTable:
             f"AS {field.dataType.simpleString()}) AS {field.name}"
             for field in (self._stored if "deleted" in given else self.layout.schema)
         ]
-        partitions = {}
-        if day := self.layout.day:
-            partitions = {_DAY: day} if self._is_by_day() else {_MONTH: f"trunc({day}, 'month')"}
+        partitions = self._partitioning()
         columns += [f"{value} AS {name}" for name, value in partitions.items()]
         typed = rows.selectExpr(*columns)
         if _DAY in partitions:

@@ -1,8 +1,6 @@
 """Raw lines, from headerless text files or from a table that holds one row per line."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterfold.errors import MeterfoldError
@@ -89,8 +87,8 @@ def numbered_lines(lines: DataFrame, after: int = 0, room: int | None = None) ->
             f"{count} lines do not fit the {room} ids of one batch; load such a backlog with a "
             "batch job, or start the stream anew with fewer files per batch"
         )
-    numbered = _numbered(landed, ["received_at", "file_name", "split_start"], within=[])
-    return numbered.selectExpr("*", f"{after:d} + line_no AS line_id")
+    order = Window.orderBy("received_at", "file_name", "split_start")
+    return _numbered(landed, order).selectExpr("*", f"{after:d} + line_no AS line_id")
 
 
 def traced_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -102,36 +100,28 @@ def traced_lines(spark: SparkSession, location: str) -> DataFrame:
     root = StoragePath(spark, location)
     depth = str(root.parent if root.is_file() else root).rstrip("/").count("/") + 1
     lines = text_files(spark, root).selectExpr(
-        f"{FILE_PATH_SQL} AS path", "_metadata.file_block_start AS split_start", "value AS line_text"
+        f"{FILE_PATH_SQL} AS path", "_metadata.file_block_start AS start", "value AS line_text"
     )
-
-    def with_file_names(splits: DataFrame) -> DataFrame:
-        below = f"substring(path, length(substring_index(path, '/', {depth})) + 2)"
-        name, piece = (f"regexp_extract({below}, r'{_PIECE}', {group})" for group in (1, 2))
-        given = f"url_decode(replace(replace({name}, '{_NO_NAME}'), '+', '%2B'))"
-        return splits.selectExpr(
-            "*",
-            f"if({piece} = '', {below}, {given}) AS file_name",
-            f"try_cast({piece} AS BIGINT) AS piece",
-        )
-
-    numbered = _numbered(_landed(lines), ["piece", "path", "split_start"], ["file_name"], with_file_names)
-    return numbered.select("file_name", "line_no", "line_text")
+    below = f"substring(path, length(substring_index(path, '/', {depth})) + 2)"
+    name, piece = (f"regexp_extract({below}, r'{_PIECE}', {group})" for group in (1, 2))
+    given = f"url_decode(replace(replace({name}, '{_NO_NAME}'), '+', '%2B'))"
+    return _numbered(
+        _landed(lines),
+        Window.partitionBy("file_name").orderBy("piece", "path", "start"),
+        f"if({piece} = '', {below}, {given}) AS file_name",
+        f"try_cast({piece} AS BIGINT) AS piece",
+    ).select("file_name", "line_no", "line_text")
 
 
 def _landed(lines: DataFrame) -> DataFrame:
     return materialize(lines.selectExpr("*", "monotonically_increasing_id() AS read_no"))
 
 
-def _numbered(
-    landed: DataFrame,
-    order: list[str],
-    within: list[str],
-    describe: Callable[[DataFrame], DataFrame] = lambda splits: splits,
-) -> DataFrame:
-    """Add ``line_no`` by putting the splits in order; ``describe`` adds columns to the splits."""
+def _numbered(landed: DataFrame, order: WindowSpec, *derived: str) -> DataFrame:
+    """Add ``line_no`` by ordering the splits, and columns that are derived once per split."""
     split = [name for name in landed.columns if name not in ("line_text", "read_no")]
-    splits = describe(aggregate(landed, split, "count(*) AS lines", "max(read_no) AS last_read_no"))
-    through = F.sum("lines").over(Window.partitionBy(*within).orderBy(*order))
-    shifts = materialize(splits.withColumn("shift", through - F.col("last_read_no")))
-    return landed.join(shifts, split).selectExpr("*", "read_no + shift AS line_no")
+    splits = aggregate(landed, split, "count(*) AS lines", "max(read_no) AS last_read_no")
+    shifts = splits.selectExpr("*", *derived).withColumn(
+        "shift", F.sum("lines").over(order) - F.col("last_read_no")
+    )
+    return landed.join(materialize(shifts), split).selectExpr("*", "read_no + shift AS line_no")

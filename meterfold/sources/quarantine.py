@@ -47,7 +47,8 @@ class Quarantine:
             return
         folder = self._folder(bad_rows.sparkSession, subject)
         if label is None and folder.last():
-            bad_rows = materialize(bad_rows.exceptAll(folder.read(bad_rows.schema).drop("batch_no")))
+            held = folder.read(bad_rows.schema).drop("batch_no")
+            bad_rows = materialize(bad_rows.exceptAll(held))
             if bad_rows.isEmpty():
                 return
         # Without rebalancing, every task of a large scan would leave a tiny file.

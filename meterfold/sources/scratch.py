@@ -47,9 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored(rows, scratch_folder(rows.sparkSession))
 
 
-def iterate(
-    rows: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: str
-) -> DataFrame:
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: str) -> DataFrame:
     """Apply ``step`` again and again while any row meets the SQL condition ``unsettled``.
 
     Each state is written as by ``materialize``, and removed once the next one stands.

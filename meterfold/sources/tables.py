@@ -1,6 +1,6 @@
 """The daily measurement table, the consolidation table and the tags.
 
-Jobs write keyed tables, and loads and rollups also catalog tables. They read both, or plain Parquet.
+Jobs write keyed tables; loads and rollups also catalog tables. All read both, or plain Parquet.
 """
 
 from collections.abc import Collection, Sequence

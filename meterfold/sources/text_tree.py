@@ -29,12 +29,13 @@ GRANULARITIES = ("day", "month")
 # These file systems refuse a colon in a name, so there it is written as %3A.
 _SCHEMES_WITHOUT_COLONS = ("hdfs", "viewfs", "webhdfs", "swebhdfs")
 
-# A folder name that no file system would take as it is, or that would be hidden or leave the tree,
-# is percent-encoded. Two more escapes stand for an empty name and carry a long one on in a subfolder.
+# A folder name that a file system might refuse, or that would be hidden or leave the tree, is
+# percent-encoded. Two more escapes stand for an empty name and carry a long one on in a subfolder.
 _EMPTY_NAME, _CONTINUED = "%_", "%-/"
 _LONGEST_NAME = 200
-_UNESCAPED_FOLDER = f"""if(contains(folder, '%'), coalesce(try_url_decode(
-    replace(replace(replace(folder, '{_CONTINUED}'), '{_EMPTY_NAME}'), '+', '%2B')), folder), folder)"""
+_UNESCAPED_FOLDER = f"""CASE WHEN contains(folder, '%') THEN coalesce(
+    try_url_decode(replace(replace(replace(folder, '{_CONTINUED}'), '{_EMPTY_NAME}'), '+', '%2B')),
+    folder) ELSE folder END"""
 
 
 def read_listing(

@@ -1,10 +1,10 @@
 """Jobs that keep tables current from file streams.
 
 All state lives in keyed tables and not in Spark's state store, for two reasons: no line is ever too
-late, so the state is as large as the tables themselves; and a source that sends a third of all lines
-would hold up the one task that owns its key. Each micro-batch is handled by the batch operators,
-which pre-aggregate and split hot keys, and each write carries the batch's label so that a replay
-after a stop changes nothing twice.
+late, so the state is as large as the tables themselves; and a source that sends a third of all
+lines would hold up the one task that owns its key. Each micro-batch is handled by the batch
+operators, which pre-aggregate and split hot keys, and each write carries the batch's label so that
+a replay after a stop changes nothing twice.
 
 Inputs that are not the stream, such as the tags, are taken as they are when a job starts.
 """

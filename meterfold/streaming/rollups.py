@@ -68,8 +68,8 @@ def stream_day_rollups(
     """Load lines as they arrive and restate the day rollups that they touch, however late.
 
     A correction can take away a minimum or maximum, so a touched rollup is merged again from the
-    current rows of its day rather than adjusted. Only the days that a batch names are read, and only
-    the tags of its series are merged.
+    current rows of its day rather than adjusted. Only the days that a batch names are read, and
+    only the tags of its series are merged.
     """
     daily = daily_table(spark, measurements, by_day=True)
     table = KeyedTable(spark, rollups, DAY_ROLLUPS)

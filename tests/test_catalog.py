@@ -7,7 +7,7 @@ import pytest
 
 from meterfold import MeterfoldError, SchemaMismatch
 from meterfold.jobs.chain import load_into_catalog
-from meterfold.sources.catalog import CatalogTable, table_location
+from meterfold.sources.catalog import CatalogTable, insert_into, table_location
 from meterfold.sources.tables import measurement_target, read_measurements
 from tests.builders import (
     APRIL_GAS,
@@ -35,8 +35,9 @@ OLD_ROLLUPS = [day_row("1", 1, 99.0), day_row("gone", 1, None)]
 @pytest.fixture
 def create(spark, at):
     def create_table(name, columns, rows, partitioning=""):
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION '{at(name)}'")
-        spark.createDataFrame(rows, columns).select(*spark.table(name).columns).write.insertInto(name)
+        storage = f"USING parquet {partitioning} LOCATION '{at(name)}'"
+        spark.sql(f"CREATE TABLE {name} ({columns}) {storage}")
+        insert_into(spark.createDataFrame(rows, columns), table_location(name))
 
     yield create_table
     for name in ("own_daily", "own_rollups"):

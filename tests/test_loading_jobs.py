@@ -71,7 +71,9 @@ def test_the_last_delivered_line_wins_and_a_second_load_changes_nothing(
 def test_a_later_load_adds_only_its_new_rejects(spark, at, daily, quarantine):
     for name in ("first", "second"):
         write_text(at(f"drop/{name}.csv"), "junk", "junk")
-        loading.load_measurements(spark, lines=at("drop"), measurements=daily, quarantine=quarantine)
+        loading.load_measurements(
+            spark, lines=at("drop"), measurements=daily, quarantine=quarantine
+        )
     assert quarantine.read(spark, "measurement_lines").count() == 4
 
 
@@ -130,7 +132,8 @@ def test_a_refused_file_is_kept_whole_and_loads_once_it_is_mended(
 
     write_text(at("drop/bad.csv"), line("a", 1, 3.0), arrival=3)
     assert_same_rows(gate(), [("bad.csv", True, 0, 1)])
-    assert_same_rows(loading.read_ledger(spark, ledger=at("ledger")).select("loaded"), [(True,)] * 2)
+    ledger = loading.read_ledger(spark, ledger=at("ledger"))
+    assert_same_rows(ledger.select("loaded"), [(True,)] * 2)
 
 
 @pytest.mark.parametrize("after", [False, True])

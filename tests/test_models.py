@@ -209,7 +209,8 @@ def test_clusters_settle_on_all_profiles_from_a_small_seed(spark):
     table = clusters.assign_clusters(profiles, seed_sources=10, settled_share=0.97).toPandas()
     points, assigned = np.stack(table.profile), table.cluster.to_numpy()
     means = np.stack([points[assigned == cluster].mean(axis=0) for cluster in range(5)])
-    assert np.mean(np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == assigned) >= 0.97
+    nearest = np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1)
+    assert np.mean(nearest == assigned) >= 0.97
 
 
 def assert_near_best(found, ids, series):

@@ -88,7 +88,8 @@ def test_the_weekend_share_is_saturday_and_sunday(spark, tmp_path):
         for source, week in use.items()
         for day, total in enumerate(week, start=4)
     ]
-    found = learning.usage_profile_clusters(spark, write_snapshot(tmp_path, daily_measurements=rows))
+    folder = write_snapshot(tmp_path, daily_measurements=rows)
+    found = learning.usage_profile_clusters(spark, folder)
     assert_same_rows(found.select("source_id", "weekend_share"), [("home", 0.5), ("office", 0.1)])
 
 
