@@ -23,14 +23,16 @@ class TreeScoring:
 
     A paragraph earns a point for reaching ``paragraph_chars``, one per comma and one per
     ``chars_per_point``; its containers get ``ancestor_shares`` of that, nearest first. A container
-    whose tag or class names it as content gains ``content_bonus`` and counts ``content_factor``
-    times. A sibling needs ``sibling_share`` of the best score. Text with more than
-    ``max_link_density`` in links is a menu.
+    is named as content by its tag or class, or by holding the headline and ``article_chars`` more;
+    it then gains ``content_bonus`` and counts ``content_factor`` times. A sibling needs
+    ``sibling_share`` of the best score. Text with more than ``max_link_density`` in links is a
+    menu.
     """
 
     paragraph_chars: int = 25
     chars_per_point: int = 100
     ancestor_shares: tuple[float, ...] = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+    article_chars: int = 80
     content_bonus: float = 5.0
     content_factor: float = 2.0
     sibling_share: float = 0.2
@@ -66,6 +68,10 @@ class TreeScoring:
         for element in reversed(elements[1:]):
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
+        for element in elements:
+            is_headline = element.tag == "h1" and element.chars > 2 * element.link_chars
+            if is_headline and element.parent.chars - element.chars >= self.article_chars:
+                element.parent.named_as_content = True
 
     def _score(self, element: Element) -> float:
         points = element.points
@@ -74,30 +80,29 @@ class TreeScoring:
         return points * (1 - _link_density(element))
 
     def _with_siblings(self, best: Element, score: float, elements: list[Element]) -> set[Element]:
-        """The best container, the siblings that continue it and the headings just above those.
-
-        Where the page names its content, an unlike container beside it is something else.
-        """
+        """The best container, the siblings that continue it and the headings just above those."""
         kept, next_is_kept = set(), False
         for sibling in reversed(elements):
-            if sibling.parent is not best.parent or not sibling.chars:
-                continue
-            if sibling is best:
-                next_is_kept = True
-            elif sibling.tag in PARAGRAPHS - HEADINGS:
-                is_prose = _link_density(sibling) < self.max_link_density / 2
-                next_is_kept = is_prose and best.tag not in ("article", "main")
-            elif sibling.tag not in HEADINGS:
-                alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
-                strong = self._score(sibling) >= self.sibling_share * score
-                if alike:
-                    next_is_kept = strong or bool(best.classes) or best.tag == "section"
-                else:
-                    next_is_kept = strong and sibling.named_as_content >= best.named_as_content
-            if next_is_kept:
-                kept.add(sibling)
+            if sibling.parent is best.parent and sibling.chars:
+                if sibling.tag not in HEADINGS:
+                    next_is_kept = sibling is best or self._continues(sibling, best, score)
+                if next_is_kept:
+                    kept.add(sibling)
         return kept
 
+    def _continues(self, sibling: Element, best: Element, score: float) -> bool:
+        """Where the page names its content, an unnamed container beside it is something else."""
+        is_prose = _link_density(sibling) < self.max_link_density / 2
+        if sibling.tag in PARAGRAPHS:
+            return is_prose and best.tag not in ("article", "main")
+        alike = is_prose and (sibling.tag, sibling.classes) == (best.tag, best.classes)
+        if alike and (best.classes or best.tag == "section"):
+            return True
+        if best.named_as_content and not sibling.named_as_content:
+            return False
+        is_strong = self._score(sibling) >= self.sibling_share * score
+        return is_strong or (alike and sibling.chars >= self.article_chars)
+
     def _is_menu(self, block: Block) -> bool:
         """A linked paragraph amid prose is prose; among other links it is an entry of a menu."""
         element = block.element

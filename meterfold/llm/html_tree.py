@@ -23,7 +23,8 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Elements that show no prose, and the elements, roles and class words of a page's frame.
+# Elements that show no prose, and the elements, roles, class words and parts of class words that
+# mark a page's frame.
 _UNSEEN_TAGS = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
@@ -34,11 +35,14 @@ _FRAME_ROLES = frozenset(
     search""".split()
 )
 _FRAME_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment commentlist comments consent cookie cookies copyright discussion disqus foot
-    footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply respond share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad adbox ads adsbygoogle adslot adv alert aside byline consent discussion disqus foot gdpr
+    legal masthead modal nav pager pagination recommended related replies reply respond responses
+    share sharing side signup social teaser toolbar topbar topnav""".split()
+)
+_FRAME_STEMS = re.compile(
+    """advert|banner|breadcrumb|comment(?!ar)|cookie|copyright|footer|header|menu|navbar|navigat
+    |newsletter|notice|popup|promo|sidebar|sponsor|subscri|widget""",
+    re.VERBOSE,
 )
 # Class words of the article itself, and words by which a class only describes the layout.
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
@@ -166,7 +170,7 @@ class _PageParser(HTMLParser):
             return _CONTENT if tag in HEADINGS else _ARTICLE_HEADER
         if tag in _FRAME_TAGS or attributes.get("role") in _FRAME_ROLES:
             return _FRAME
-        if tag != "main" and not _FRAME_WORDS.isdisjoint(words):
+        if tag != "main" and (words & _FRAME_WORDS or any(map(_FRAME_STEMS.search, words))):
             return _FRAME
         return _FORM if tag == "form" else _CONTENT
 

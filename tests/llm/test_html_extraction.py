@@ -41,6 +41,17 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == f"{ONE} {TWO}"
 
 
+def test_the_headline_tells_the_article_from_longer_comments_without_any_class():
+    comments = f"<div><b>A reader</b><p>{ASIDE}</p></div>" * 8
+    page = f"<div><p>{ASIDE}</p></div><div><h1>Leak</h1>{STORY}</div><div>{comments}</div>"
+    assert main_text(page) == f"Leak {ONE} {TWO}"
+
+
+def test_an_unnamed_article_in_several_containers_is_kept_whole():
+    page = f"<div>{MENU}</div><div>{STORY * 3}</div><div><p>{ONE}</p></div><div>Imprint</div>"
+    assert main_text(f"{page}{MENU}") == " ".join([ONE, TWO] * 3 + [ONE])
+
+
 def test_markup_references_and_white_space():
     page = """<article><header><h1>A  title</h1><p>By someone</p></header>
         <p> Fish &amp;amp; <b>ch</b>ips,\n\t&#8364;3&nbsp;or <a href="/x">more</a> </p>
