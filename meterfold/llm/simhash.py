@@ -1,16 +1,16 @@
 """Near duplicates by SimHash, compared exactly in tiles.
 
-Two fingerprints that differ in at most ``radius`` bits agree in one of ``radius + 1`` *lanes* of
-their bits, and their numbers of set bits differ by at most ``radius``. So for each lane the
-distinct fingerprints are dealt into cells by that lane's bits, and each cell is cut into tiles of
-one population count. Spark pairs the tiles of a cell whose counts are within the radius and skips
-all others; tasks compare the paired tiles by exclusive-or and bit count. No close pair is missed.
+If two fingerprints differ in at most ``radius`` bits, so do their numbers of set bits, and they
+agree in all bits of at least one of a few fixed *lanes*. So for each lane the distinct fingerprints
+are dealt into cells by that lane's bits, and each cell is cut into tiles of one population count.
+Spark pairs the tiles of a cell whose counts are within the radius and skips all others; tasks
+compare the paired tiles by exclusive-or and bit count. No close pair is missed.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -79,9 +79,9 @@ def close_links(
     """
     if not 0 <= radius < 64:
         raise ValueError("the radius must be from 0 to 63 bits")
-    lanes, cells = radius + 1, max(1, math.ceil(fingerprints.count() / cell_size))
-    masks = [_signed(sum(1 << bit for bit in range(lane, 64, lanes))) for lane in range(lanes)]
-    placed = fingerprints.select("fingerprint", F.explode(F.lit(masks)).alias("lane")).selectExpr(
+    cells = max(1, math.ceil(fingerprints.count() / cell_size))
+    lane = F.explode(F.lit(_lanes(radius, cells))).alias("lane")
+    placed = fingerprints.select("fingerprint", lane).selectExpr(
         "*",
         f"pmod(xxhash64(fingerprint & lane), {cells:d}) AS cell",
         "bit_count(fingerprint) AS ones",
@@ -164,5 +164,19 @@ def _forest(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.stack([nodes, nodes[roots]])[:, nodes != nodes[roots]]
 
 
-def _signed(bits: int) -> int:
-    return bits - (bits >> 63 << 64)
+def _lanes(radius: int, cells: int) -> list[int]:
+    """Signed bit masks of which any ``radius`` bits leave at least one untouched.
+
+    Of ``radius + spare`` blocks of bits, ``spare`` are untouched, so each choice of that many is a
+    lane. More spare blocks make more lanes, but wider ones, which can fill more cells.
+    """
+
+    def work(spare: int) -> float:
+        blocks = radius + spare
+        return math.comb(blocks, spare) * max(1, cells / 2 ** (64 * spare / blocks))
+
+    spare = min(range(1, 65 - radius), key=work)
+    count = radius + spare
+    blocks = [sum(1 << bit for bit in range(block, 64, count)) for block in range(count)]
+    masks = np.array([sum(chosen) for chosen in combinations(blocks, spare)], np.uint64)
+    return masks.view(np.int64).tolist()

@@ -1,11 +1,18 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
 
 from meterfold.llm import queries
-from meterfold.llm.simhash import close_links, drop_near_duplicates, mark_near_duplicates, simhash
+from meterfold.llm.simhash import (
+    _lanes,
+    close_links,
+    drop_near_duplicates,
+    mark_near_duplicates,
+    simhash,
+)
 from tests.llm.corpora import ODD_TEXTS, by_id, numbered, prose, table, with_clashes
 
 
@@ -54,6 +61,14 @@ def test_tiles_connect_what_all_pairs_connect(spark, radius, cell_size, tile_siz
     assert least_reachable(values, links) == least_reachable(values, expected)
 
 
+@pytest.mark.parametrize(("cells", "lane_count"), [(1, 4), (10**7, 10), (10**9, 20)])
+def test_lanes_widen_with_the_corpus_and_still_miss_nothing(cells, lane_count):
+    lanes = _lanes(3, cells)
+    assert len(lanes) == lane_count
+    for bits in combinations(range(64), 3):
+        assert any(all(not lane >> bit & 1 for bit in bits) for lane in lanes)
+
+
 def test_the_query_agrees_with_brute_force(spark, corpus, corpus_texts):
     prints = {number: plain_simhash(text) for number, text in corpus_texts.items()}
     components = least_reachable(prints, close_pairs(prints, 3))
