@@ -5,6 +5,7 @@ Genes are whole bins, as in Falkenauer, "A hybrid grouping genetic algorithm for
 """
 
 from bisect import bisect_left, insort
+from collections import defaultdict
 
 import numpy as np
 
@@ -54,7 +55,8 @@ class Island:
         """Inject some of the donor's well-filled bins into the host.
 
         The host's bins that hold an injected item would duplicate it and are dissolved. So are, as
-        a mutation, a few bins with much room. The displaced items are best-fitted, longest first.
+        a mutation, a few bins with much room. Displaced items first fill gaps in exchange for
+        shorter ones, and what is then left out is best-fitted, longest first.
         """
         fills, rooms = self._loads(donor), self._capacity - self._loads(host)
         well_filled = np.flatnonzero(fills >= np.median(fills))
@@ -66,6 +68,7 @@ class Island:
         child = np.where(dissolved, _UNPLACED, np.cumsum(~dissolved) - 1)[host]
         new_numbers = np.unique(donor[injected], return_inverse=True)[1]
         child[injected] = np.count_nonzero(~dissolved) + new_numbers
+        self._swap_into_gaps(child)
         displaced = np.flatnonzero(child == _UNPLACED)
         longest_first = np.argsort(-self._lengths[displaced], kind="stable")
         return self._best_fit(child, displaced[longest_first])
@@ -89,6 +92,20 @@ class Island:
     def _loads(self, packing: np.ndarray) -> np.ndarray:
         return np.bincount(packing - _UNPLACED, self._lengths)[1:].astype(np.int64)
 
+    def _swap_into_gaps(self, packing: np.ndarray) -> None:
+        """Let unplaced items replace shorter ones wherever that fills a bin exactly."""
+        rooms = np.append(self._capacity - self._loads(packing), 0)
+        loose = self._random.permutation(np.flatnonzero(rooms[packing]))
+        by_gap = defaultdict(list)
+        for item, gap in zip(loose.tolist(), (self._lengths + rooms[packing])[loose].tolist()):
+            by_gap[gap].append(item)
+        for item in np.flatnonzero(packing == _UNPLACED).tolist():
+            while shorter := by_gap[self._lengths[item]]:
+                other = shorter.pop()
+                if rooms[home := packing[other]]:
+                    packing[item], packing[other], rooms[home] = home, _UNPLACED, 0
+                    item = other
+
     def _best_fit(self, packing: np.ndarray, items: np.ndarray) -> np.ndarray:
         """Put each of the items, in turn, into the bin with the least room that holds it."""
         rooms = self._capacity - self._loads(packing)
