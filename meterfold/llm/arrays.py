@@ -38,7 +38,8 @@ def from_utf8(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The byte strings of ranges, which may overlap."""
-    return from_utf8(data[ranges(starts, ends - starts)], bounds_of(ends - starts))
+    content, spans = data.tobytes(), zip(starts.tolist(), ends.tolist())
+    return pa.array([content[start:end] for start, end in spans], pa.binary())
 
 
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:

@@ -8,11 +8,14 @@ template's markers cannot forge a turn, and all other texts stay as they are.
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterfold.llm.documents import or_empty
+from meterfold.llm.documents import readable
+
+_CHUNK = 512
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,7 @@ class ChatTemplate:
         ]
         return F.coalesce(
             *(F.when(self.parse(attempt) == source, attempt) for attempt in attempts),
-            F.raise_error("a turn does not survive the round trip; is it valid UTF-8?"),
+            F.raise_error("a turn does not survive the round trip"),
         )
 
     def parse(self, formatted: Column) -> Column:
@@ -80,11 +83,19 @@ class ChatTemplate:
         return F.regexp_replace(text, rf"\\(?:{'|'.join(places)})", "")
 
     def masked_texts(self, formatted: Column, spans: Column) -> Column:
-        """The unescaped texts that the spans of a loss mask cover."""
-        return F.transform(
-            spans,
-            lambda span: self.unescape(F.substr(formatted, span["start"] + 1, span["length"])),
-        )
+        """The unescaped texts that the spans of a loss mask cover.
+
+        Finding a code point means counting from the start, so the text is first cut into chunks.
+        """
+
+        def covered(chunks: Column, span: Column) -> Column:
+            skipped = F.floor(span["start"] / _CHUNK).cast("int")
+            reach = F.floor(span["length"] / _CHUNK).cast("int") + 2
+            nearby = F.array_join(F.slice(chunks, skipped + 1, reach), "")
+            return self.unescape(F.substr(nearby, span["start"] % _CHUNK + 1, span["length"]))
+
+        once = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0))
+        return F.transform(once, lambda chunks: F.transform(spans, partial(covered, chunks)))[0]
 
     def _marker_patterns(self) -> list[tuple[str, str]]:
         return [(re.escape(marker[0]), re.escape(marker[1:])) for marker in (self.start, self.end)]
@@ -109,8 +120,8 @@ def format_conversations(
         "conv_id",
         "turn",
         F.when(F.isnull("conv_id"), F.xxhash64("turn", "role", "text")).alias("orphan"),
-        or_empty("role").isin(list(trained_roles)).alias("trained"),
-        template.render(or_empty("role"), or_empty("text")).alias("rendered"),
+        readable("role").isin(list(trained_roles)).alias("trained"),
+        template.render(readable("role"), readable("text")).alias("rendered"),
     )
     so_far = (
         Window.partitionBy("conv_id", "orphan")

@@ -2,7 +2,8 @@
 
 All operators follow these rules:
 
-- A null text is the empty text, and every text is processed whole.
+- A null text is the empty text, and every text is processed whole. Operators that work on characters
+  read bytes that are not UTF-8 as the replacement character; the others keep them.
 - A document is known by its id and a hash of its text, its *version*. Rows that agree in both are
   *repeats* of one document; rows that share only the id are different documents.
 - A row without an id cannot be named in a finding, so no document removes or changes it.
@@ -21,12 +22,17 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def readable(text: Column | str) -> Column:
+    """Like ``or_empty``, with the replacement character for bytes that are not UTF-8."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def keyed(documents: DataFrame, *more: Column) -> DataFrame:
     """The ``doc_id``, ``version`` and ``text`` of each row."""
     return documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64(or_empty("text")).alias("version"),
-        "text",
+        F.col("text").cast("string").alias("text"),
         *more,
     )
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from meterfold.llm.documents import readable
 from meterfold.llm.html_tree import HEADINGS, PARAGRAPHS, Block, Element, parse_page
 from meterfold.llm.tasks import in_slices
 
@@ -119,13 +120,14 @@ def extract_main_text(pages: DataFrame, scoring: TreeScoring = TreeScoring()) ->
     Character references are decoded, white space is folded and blocks are joined by one space.
     Null, empty and articleless pages give the empty text. Pages of any length or depth are read
     whole, broken markup included, and of containers that tie the first wins. Every row is treated
-    alone, repeated or not. Other columns pass through, but an existing ``text`` is replaced.
+    alone, repeated or not. Other columns pass through, but an existing ``text`` is replaced. An
+    empty table stays empty.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
-        return pa.array([scoring.main_text(html or "") for html in htmls.to_pylist()], pa.string())
+        return pa.array(list(map(scoring.main_text, htmls.to_pylist())), pa.string())
 
-    return pages.withColumn("text", in_slices(extract, "string", "html"))
+    return pages.withColumn("text", in_slices(extract, "string", readable("html")))
 
 
 def _link_density(element: Element) -> float:

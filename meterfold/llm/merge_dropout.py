@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from meterfold.llm import arrays
-from meterfold.llm.documents import or_empty
+from meterfold.llm.documents import readable
 from meterfold.llm.tasks import in_slices
 
 # How SentencePiece writes a space in a piece, and an unknown piece in a text.
@@ -75,14 +75,14 @@ class PieceModel:
         The one exception is a literal ``▁``, which is spelled in bytes so that it does not come
         back as a space. Null and empty texts have no ids, and long ones are encoded whole. Rows
         with the same text and ``key``, which may be null, get the same ids; use a new ``seed`` for
-        each epoch of training.
+        each epoch of training. No other column matters, and a table without rows needs nothing.
         """
         if not 0 <= dropout <= 1:
             raise ValueError("dropout must be from 0 to 1")
         return in_slices(
             lambda texts, keys: self._encode(texts, keys.to_numpy(), dropout),
             "array<int>",
-            or_empty(text),
+            readable(text),
             F.xxhash64(F.lit(seed), key),
             size=_SLICE_BYTES,
         )

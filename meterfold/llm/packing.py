@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from meterfold.llm import arrays
 from meterfold.llm.bin_evolution import Island
 from meterfold.llm.byte_bpe import SLICE_BYTES, ByteLevelBpe
+from meterfold.llm.documents import readable
 from meterfold.llm.tasks import in_slices, shuffle_partitions
 from meterfold.operators.relational import aggregate
 from meterfold.sources.scratch import materialize
@@ -58,7 +59,8 @@ def cut_pieces(
     ``ids`` as little-endian unsigned 32-bit numbers. Only a document's first piece can be short.
 
     A null or empty text is one piece that holds the end id, and a long text keeps all its ids.
-    Every row is cut alone, even if repeated or without an id. Other columns are ignored.
+    Every row is cut alone, even if repeated or without an id. Other columns are ignored. An empty
+    table has no pieces.
     """
 
     def cut(texts: pa.Array) -> pa.Array:
@@ -79,7 +81,7 @@ def cut_pieces(
         return arrays.lists(pieces, piece_bounds)
 
     return documents.select(
-        "doc_id", F.inline_outer(in_slices(cut, _PIECES, "text", size=SLICE_BYTES))
+        "doc_id", F.inline_outer(in_slices(cut, _PIECES, readable("text"), size=SLICE_BYTES))
     )
 
 

@@ -138,7 +138,6 @@ def _cut_out(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         nearest = order.take(np.searchsorted(anchors[order], found.anchors), mode="clip")
         is_wanted = anchors[nearest] == found.anchors
         found = _Passages(*(field[is_wanted] for field in found))
-        passages = arrays.substrings(data, found.first_bytes, found.end_bytes)
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"].take(found.rows),
@@ -147,7 +146,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
                 "end": found.ends,
                 "anchor": found.anchors,
                 "salts": salts[nearest[is_wanted]],
-                "passage": passages.cast(pa.binary()),
+                "passage": arrays.substrings(data, found.first_bytes, found.end_bytes),
             }
         )
 
@@ -246,7 +245,7 @@ def _single_windows(
     places = (firsts + step for step in range(window))
     hashes = [arrays.span_hashes(data, words.starts[at], words.ends[at]) for at in places]
     texts = arrays.substrings(data, words.starts[firsts], words.ends[firsts + window - 1])
-    return _sequence_hashes(hashes).view(np.int64), texts.cast(pa.binary())
+    return _sequence_hashes(hashes).view(np.int64), texts
 
 
 def _repeated_windows(
@@ -291,10 +290,11 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     edges = np.stack([cut_from, cut_to], axis=1).ravel()
     kept = np.concatenate(np.split(data, edges)[::2])
     kept_bounds = bounds - arrays.bounds_of(cut_to - cut_from)[gone.bounds]
+    kept_texts = arrays.from_utf8(kept, kept_bounds).cast(pa.binary()).view(pa.string())
     first_words = words.bounds[rows]
     removed = arrays.records(start=gone.starts - first_words, end=gone.ends - first_words)
     return arrays.records(
-        text=pc.if_else(texts.is_null(), None, arrays.from_utf8(kept, kept_bounds).cast(pa.utf8())),
+        text=pc.if_else(texts.is_null(), None, kept_texts),
         n_words=np.diff(words.bounds),
         n_removed=np.diff(arrays.bounds_of(gone.ends - gone.starts)[gone.bounds]),
         removed=arrays.lists(removed, gone.bounds),

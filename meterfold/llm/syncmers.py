@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterfold.llm import arrays
+from meterfold.llm.documents import or_empty
 from meterfold.llm.tasks import in_slices
 
 FINGERPRINT_TYPE = "struct<hashes: array<bigint>, positions: array<int>>"
@@ -30,8 +31,9 @@ def with_fingerprints(
 
     A fingerprint lists the ``hashes`` of the anchors and their ``positions`` in UTF-8 bytes. A text
     too short for an anchor, the empty or null one too, is its own only anchor. Long texts are read
-    whole, and an edge that ties for the least counts as least. Every row is treated alone, and
-    other columns pass through unless they have the name of a result.
+    whole, and an edge that ties for the least counts as least. Every row is treated alone,
+    repeated or not. Other columns pass through unless they have the name of a result. An empty
+    table stays empty.
     """
     if not 1 <= s <= 8 or k <= s:
         raise ValueError("s must be from 1 to 8 bytes, and k greater than s")
@@ -41,7 +43,7 @@ def with_fingerprints(
     found = in_slices(
         lambda *columns: pa.StructArray.from_arrays(list(map(fingerprint, columns)), fields),
         f"struct<{', '.join(f'{field}: {FINGERPRINT_TYPE}' for field in fields)}>",
-        *texts.values(),
+        *map(or_empty, texts.values()),
         size=_SLICE_BYTES,
     )
     return rows.withColumns({name: found[field] for name, field in zip(texts, fields)})

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from meterfold.llm import arrays
 from meterfold.llm.byte_bpe import SLICE_BYTES, ByteLevelBpe
-from meterfold.llm.documents import or_empty
+from meterfold.llm.documents import readable
 from meterfold.llm.tasks import in_slices
 
 Rule = Literal["first", "middle", "last"]
@@ -43,9 +43,10 @@ def count_span_tokens(
 
     A null text is empty and has no tokens, and long texts are encoded whole. Spans are clipped to
     the text, a null bound is the text's own, a reversed span is empty and a null array has no
-    spans. Every row is treated alone. Other columns pass through unless named like a result.
+    spans. Every row is treated alone, repeated or not. Other columns pass through unless named
+    like a result. An empty table stays empty.
     """
-    return _count(documents, tokenizer, F.col("text"), spans, rule)
+    return _count(documents, tokenizer, readable("text"), spans, rule)
 
 
 def count_section_tokens(
@@ -67,7 +68,7 @@ def count_section_tokens(
         bounds = arrays.bounds_of(np.array([len(row) - 1 for row in cuts]))
         return _attribute(tokenizer, texts, arrays.Spans(starts, ends, bounds), halves)
 
-    return _with_counts(documents, in_slices(count, _COUNTS, or_empty("text"), size=SLICE_BYTES))
+    return _with_counts(documents, in_slices(count, _COUNTS, readable("text"), size=SLICE_BYTES))
 
 
 def count_field_tokens(
@@ -83,10 +84,10 @@ def count_field_tokens(
     """
     spans, start = [], F.lit(0)
     for field in fields:
-        end = start + F.length(or_empty(field))
+        end = start + F.length(readable(field))
         spans.append(F.struct(start.alias("start"), end.alias("end")))
         start = end + len(separator)
-    text = F.concat_ws(separator, *map(or_empty, fields))
+    text = F.concat_ws(separator, *map(readable, fields))
     return _count(records, tokenizer, text, F.array(*spans), rule)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterfold.llm import arrays
-from meterfold.llm.documents import KEY, keyed, or_empty
+from meterfold.llm.documents import KEY, keyed, readable
 from meterfold.llm.factorization import FactorizationMachine, Training
 from meterfold.llm.tasks import in_slices
 from meterfold.operators.relational import aggregate
@@ -62,7 +62,7 @@ class ToxicityModel:
         return in_slices(
             lambda texts: pa.array(self.machine.probabilities(*_features(texts, known))),
             "double",
-            or_empty(text),
+            readable(text),
         )
 
     def save(self, spark: SparkSession, location: str) -> None:
@@ -94,7 +94,7 @@ def train_toxicity(
     Copies of a text are one example, which is toxic if at least half its labels say so. Without any
     example, every text scores 0.1. The same input gives the same model however it is partitioned.
     """
-    texts = keyed(documents)
+    texts = keyed(documents).withColumn("text", readable("text"))
     marks = labels.selectExpr("doc_id", "CAST(toxic AS int) AS mark").where("mark IN (0, 1)")
     distinct = aggregate(
         texts.select(*KEY).join(marks, "doc_id"),
@@ -124,7 +124,11 @@ def train_toxicity(
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """The unchanged rows whose ``text`` scores below the threshold; each is judged alone."""
+    """The unchanged rows whose ``text`` scores below the threshold.
+
+    Each row is judged alone by its text, so repeated rows and null ids need no rule, and no other
+    column can clash. A score at the threshold is toxic. An empty table stays empty.
+    """
     return documents.where(model.score("text") < threshold)
 
 

@@ -70,6 +70,17 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     ]
 
 
+def test_a_conversation_of_very_many_turns(spark):
+    turns = spark.range(40_000).selectExpr(
+        "0 AS conv_id",
+        "id AS turn",
+        "if(id % 2 = 0, 'user', 'assistant') AS role",
+        "repeat('é🙂', 50) || id AS text",
+    )
+    [found] = read_back(turns)
+    assert found.loss == [f"{'é🙂' * 50}{turn}" for turn in range(1, 40_000, 2)]
+
+
 def test_no_rows_and_no_python(spark):
     formatted = format_conversations(turns_of(spark, []))
     assert formatted.collect() == []

@@ -61,3 +61,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, plain_
 
 def test_an_empty_corpus_gives_no_sequences(spark, folder):
     assert corpus_pipeline.run(spark, folder([], [])).collect() == []
+
+
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, folder, plain_encoding):
+    location = folder([], [(1, 0)])
+    # A deliberately corrupted text: a lone continuation byte between two letters.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'618062' AS string) AS text")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, location))
+    assert [row.length for row in docs.collect()] == [len(plain_encoding("a\ufffdb")) + 1]
