@@ -13,7 +13,7 @@ from meterfold.operators.deliveries import after_load
 from meterfold.operators.measurements import month_end_summaries
 from meterfold.operators.parsing import accepted, parse_rollup_lines, rejected
 from meterfold.operators.relational import spread_join
-from meterfold.operators.rollup import scope_consolidations
+from meterfold.operators.rollup import scope_consolidations, tags_shared_with
 from meterfold.periods import Calendar
 from meterfold.schemas import CONSOLIDATION_KEY, CONSOLIDATIONS, MEASUREMENTS
 from meterfold.scope import Scope, TagFilter, in_channel
@@ -87,8 +87,9 @@ def refresh_late_data(
     after = after_load(before, materialize(scope.select(winners)))
     changed_days = after.where("changed").select(scope.calendar.day_of().alias("usage_day"))
     day_ends = changed_days.distinct().select(scope.calendar.closing_label("usage_day")).collect()
+    affected_tags = materialize(tags_shared_with(usable_tags, after.where("changed")))
     # This filter reaches the rows before their join, so days without a change are not rolled up.
-    groups = scope_consolidations(after, usable_tags, scope, flags=["changed"]).where(
+    groups = scope_consolidations(after, affected_tags, scope, flags=["changed"]).where(
         (F.col("granularity") == "month") | F.col("window_end").isin([end for (end,) in day_ends])
     )
     refreshed = materialize(groups.where("changed").drop("changed"))

@@ -67,6 +67,12 @@ def with_tags(series_rows: DataFrame, tags: DataFrame) -> DataFrame:
     return spread_join(series_rows, counted, SERIES)
 
 
+def tags_shared_with(tags: DataFrame, series_rows: DataFrame) -> DataFrame:
+    """All rows of the tags that any of the given series carries, whose rollups these can change."""
+    carried = tags.join(series_rows.select(*SERIES).distinct(), list(SERIES), "left_semi")
+    return spread_join(tags, carried.select(*TAG).distinct(), TAG, "left_semi")
+
+
 def per_tag(
     summaries: DataFrame, tags: DataFrame, *windows: str, also: Sequence[str] = ()
 ) -> DataFrame:

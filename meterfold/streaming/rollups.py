@@ -9,8 +9,7 @@ from meterfold.operators.parsing import (
     stored_tag_lines,
     tags_in_stored_lines,
 )
-from meterfold.operators.relational import spread_join
-from meterfold.operators.rollup import MERGE, day_rollup, per_series, per_tag
+from meterfold.operators.rollup import MERGE, day_rollup, per_series, per_tag, tags_shared_with
 from meterfold.periods import Calendar, on_utc_dates
 from meterfold.scope import Scope, TagFilter, in_channel
 from meterfold.sources.batches import BatchFolder
@@ -83,10 +82,8 @@ def stream_day_rollups(
             "coalesce(min(line_id), 0)", "collect_set(date(measured_at))"
         ).first()
         current = in_channel(daily.read(dates), channel).where(on_utc_dates(dates))
-        own_tags = usable_tags.join(arrived, list(schemas.SERIES), "left_semi").select(*schemas.TAG)
-        members = spread_join(usable_tags, own_tags.distinct(), schemas.TAG, "left_semi")
         touched = f"bool_or(line_id >= {least:d}) AS touched"
-        days = day_rollup(current, members, calendar, also=[touched])
+        days = day_rollup(current, tags_shared_with(usable_tags, arrived), calendar, also=[touched])
         window_end = calendar.closing_label("usage_day")
         table.upsert(days.where("touched").withColumn("window_end", window_end), label)
 
