@@ -85,13 +85,10 @@ def refresh_late_data(
     winners = materialize(read_winning_lines(spark, lines, quarantine))
     before = scope.select(read_measurements(spark, measurements, scope.period))
     after = after_load(before, materialize(scope.select(winners)))
-    changed_days = after.where("changed").select(scope.calendar.day_of().alias("usage_day"))
-    day_ends = changed_days.distinct().select(scope.calendar.closing_label("usage_day")).collect()
-    affected_tags = materialize(tags_shared_with(usable_tags, after.where("changed")))
-    # This filter reaches the rows before their join, so days without a change are not rolled up.
-    groups = scope_consolidations(after, affected_tags, scope, flags=["changed"]).where(
-        (F.col("granularity") == "month") | F.col("window_end").isin([end for (end,) in day_ends])
-    )
+    changes = after.where("changed")
+    days = [day for (day,) in changes.select(scope.calendar.day_of()).distinct().collect()]
+    affected_tags = tags_shared_with(usable_tags, changes)
+    groups = scope_consolidations(after, affected_tags, scope, flags=["changed"], days=days)
     refreshed = materialize(groups.where("changed").drop("changed"))
     rollups.upsert(refreshed)
     daily.upsert(winners)

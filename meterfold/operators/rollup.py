@@ -8,6 +8,7 @@ NaN ranks above every number and carries into sums, and counters have 64 bits.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,18 +115,32 @@ def month_consolidations(measurements: DataFrame, tags: DataFrame, scope: Scope)
 
 
 def scope_consolidations(
-    measurements: DataFrame, tags: DataFrame, scope: Scope, *, flags: Sequence[str] = ()
+    measurements: DataFrame,
+    tags: DataFrame,
+    scope: Scope,
+    *,
+    flags: Sequence[str] = (),
+    days: Sequence[date] | None = None,
 ) -> DataFrame:
-    """The rows of both ``day_consolidations`` and ``month_consolidations``.
+    """The rows of ``month_consolidations`` and of ``day_consolidations``, for all or some ``days``.
 
-    Each boolean column in ``flags`` is passed on, true if it is for any row of the group.
+    Both come from one scan and one join. The rows that count for no day form one more summary per
+    series, and a tag's month is merged from its days and that rest. Each boolean column in
+    ``flags`` is passed on, true if it is for any row of the group.
     """
-    rows, also = scope.select(measurements), [f"bool_or({name}) AS {name}" for name in flags]
-    days = day_rollup(rows, tags, scope.calendar, also=also)
-    month = per_tag(per_series(rows, also=also), tags, also=also)
-    return _consolidations(days, _day_window(scope.calendar), *flags).union(
-        _consolidations(month, _period_window(scope.period), *flags)
+    day, also = scope.calendar.day_of(), [f"bool_or({name}) AS {name}" for name in flags]
+    counts = scope.calendar.closes_day() & (F.lit(True) if days is None else day.isin(list(days)))
+    summaries = per_series(scope.select(measurements), also=also, usage_day=F.when(counts, day))
+    parts = per_tag(summaries, tags, "usage_day", also=also).withColumn(
+        "usage_day", F.expr("explode(array_distinct(array(usage_day, NULL)))")
     )
+    of_day, of_month = _day_window(scope.calendar), _period_window(scope.period)
+    window = {
+        name: F.when(F.isnull("usage_day"), of_month[name]).otherwise(of_day[name])
+        for name in of_day
+    }
+    merged = aggregate(parts, [*TAG, "channel", "usage_day"], *MERGE, *also)
+    return _consolidations(merged, window, *flags)
 
 
 def history_consolidations(
