@@ -23,11 +23,10 @@ class TreeScoring:
     """The weights by which the main text is chosen.
 
     A paragraph earns a point for reaching ``paragraph_chars``, one per comma and one per
-    ``chars_per_point``; its containers get ``ancestor_shares`` of that, nearest first. A container
-    is named as content by its tag or class, or by holding the headline and ``article_chars`` more;
-    it then gains ``content_bonus`` and counts ``content_factor`` times. A sibling needs
-    ``sibling_share`` of the best score. Text with more than ``max_link_density`` in links is a
-    menu.
+    ``chars_per_point``; its containers get ``ancestor_shares`` of that, nearest first. There are
+    two signs of content: a tag or class that says so, and a headline with ``article_chars`` more.
+    For each, a container gains ``content_bonus`` and counts ``content_factor`` times. A sibling
+    needs ``sibling_share`` of the best one's points. Text above ``max_link_density`` is a menu.
     """
 
     paragraph_chars: int = 25
@@ -46,7 +45,7 @@ class TreeScoring:
         best = max(elements, key=self._score)
         if not self._score(best):
             return ""
-        kept = self._with_siblings(_whole_article(best), self._score(best), elements)
+        kept = self._with_siblings(_whole_article(best), best.points, elements)
         for element in elements:
             if element.parent in kept:
                 kept.add(element)
@@ -69,29 +68,29 @@ class TreeScoring:
         for element in reversed(elements[1:]):
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
-        for element in elements:
-            is_headline = element.tag == "h1" and element.chars > 2 * element.link_chars
-            if is_headline and element.parent.chars - element.chars >= self.article_chars:
-                element.parent.named_as_content = True
+        headlines = (one for one in elements if one.tag == "h1" and one.chars > 2 * one.link_chars)
+        for holder, chars in {headline.parent: headline.chars for headline in headlines}.items():
+            if holder.content_signs or holder.chars - chars >= self.article_chars:
+                holder.content_signs += holder.tag not in ("", "body")
 
     def _score(self, element: Element) -> float:
         points = element.points
-        if points and element.named_as_content:
+        for _ in range(element.content_signs if points else 0):
             points = (points + self.content_bonus) * self.content_factor
         return points * (1 - _link_density(element))
 
-    def _with_siblings(self, best: Element, score: float, elements: list[Element]) -> set[Element]:
+    def _with_siblings(self, best: Element, points: float, elements: list[Element]) -> set[Element]:
         """The best container, the siblings that continue it and the headings just above those."""
         kept, next_is_kept = set(), False
         for sibling in reversed(elements):
             if sibling.parent is best.parent and sibling.chars:
                 if sibling.tag not in HEADINGS:
-                    next_is_kept = sibling is best or self._continues(sibling, best, score)
+                    next_is_kept = sibling is best or self._continues(sibling, best, points)
                 if next_is_kept:
                     kept.add(sibling)
         return kept
 
-    def _continues(self, sibling: Element, best: Element, score: float) -> bool:
+    def _continues(self, sibling: Element, best: Element, points: float) -> bool:
         """Where the page names its content, an unnamed container beside it is something else."""
         is_prose = _link_density(sibling) < self.max_link_density / 2
         if sibling.tag in PARAGRAPHS:
@@ -99,9 +98,9 @@ class TreeScoring:
         alike = is_prose and (sibling.tag, sibling.classes) == (best.tag, best.classes)
         if alike and (best.classes or best.tag == "section"):
             return True
-        if best.named_as_content and not sibling.named_as_content:
+        if best.content_signs and not sibling.content_signs:
             return False
-        is_strong = self._score(sibling) >= self.sibling_share * score
+        is_strong = is_prose and sibling.points >= self.sibling_share * points
         return is_strong or (alike and sibling.chars >= self.article_chars)
 
     def _is_menu(self, block: Block) -> bool:
@@ -141,6 +140,6 @@ def _whole_article(best: Element) -> Element:
         outer = outer.parent
     if outer is not None:
         return outer
-    while not best.named_as_content and best.parent is not None and best.parent.chars == best.chars:
+    while not best.content_signs and best.parent is not None and best.parent.chars == best.chars:
         best = best.parent
     return best

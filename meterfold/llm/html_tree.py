@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from string import digits
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are one paragraph, and those that hold paragraphs. All others are inline.
@@ -48,7 +50,7 @@ _FRAME_STEMS = re.compile(
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _LAYOUT_WORDS = frozenset("and category has no tag with without".split())
 
-_CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_CLASS_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{64,};?")
 _UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
@@ -64,7 +66,7 @@ class Element:
     tag: str
     parent: "Element | None"
     classes: str = ""
-    named_as_content: bool = False
+    content_signs: int = 0
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -81,11 +83,11 @@ class Block:
 
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The block elements and the blocks of text, both in page order. Any text can be parsed."""
-    parser = _PageParser()
-    parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
-    if not _UNFINISHED_MARKUP.match(parser.rawdata):
-        parser.close()
-    parser.end_block()
+    html = _OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff"))
+    parser = _PageParser(wrappers=())
+    if wrappers := parser.read(html):
+        parser = _PageParser(wrappers)
+        parser.read(html)
     return parser.elements, parser.blocks
 
 
@@ -95,26 +97,45 @@ class _OpenTag:
     element: Element
     region: int
     in_link: bool
+    number: int = 0
+    prose_before: int = 0
+    headlines_before: int = 0
 
 
 class _PageParser(HTMLParser):
     CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "title")
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Collection[int]) -> None:
         super().__init__()
         self.elements = [Element("", None)]
         self.blocks: list[Block] = []
         self._open = [_OpenTag("", self.elements[0], _CONTENT, False)]
         self._open_counts: Counter[str] = Counter()
         self._texts: list[str] = []
-        self._link_chars = 0
+        self._link_chars = self._tags = self._prose = self._headlines = 0
+        self._wrappers = wrappers
+        self._prose_around_headline: dict[int, int] = {}
+
+    def read(self, html: str) -> set[int]:
+        """Parse a page. Returns the start tags, by number, that were wrongly taken for frame.
+
+        What holds a headline and most of the page's prose is a wrapper, whatever it is called.
+        """
+        self.feed(html)
+        if not _UNFINISHED_MARKUP.match(self.rawdata):
+            self.close()
+        while len(self._open) > 1:
+            self.handle_endtag(self._open[-1].tag)
+        self._end_block()
+        held = self._prose_around_headline
+        return {number for number, prose in held.items() if 2 * prose > self._prose}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             ended = _ENDED_BY.get(tag, ())
             while (last := self._open[-1].element.tag) == "p" or last in HEADINGS or last in ended:
                 self.handle_endtag(last)
-            self.end_block()
+            self._end_block()
         if tag == "br":
             self.handle_data(" ")
         if tag in _VOID:
@@ -125,26 +146,36 @@ class _PageParser(HTMLParser):
         named = tag in ("article", "main") or not _CONTENT_WORDS.isdisjoint(words)
         element = outer.element
         if tag in _BLOCKS:
-            element = Element(tag, element, attributes.get("class", ""), named)
+            element = Element(tag, element, attributes.get("class", ""), int(named))
             self.elements.append(element)
-        region = max(self._own_region(tag, attributes, words), _inherited(outer.region, tag, named))
+        self._tags += 1
+        region = _inherited(outer.region, tag, named)
+        if self._tags not in self._wrappers:
+            region = max(region, self._own_region(tag, attributes, words))
         in_link = outer.in_link or (tag == "a" and "href" in attributes)
-        self._open.append(_OpenTag(tag, element, region, in_link))
+        self._open.append(
+            _OpenTag(tag, element, region, in_link, self._tags, self._prose, self._headlines)
+        )
+        self._headlines += tag == "h1"
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
-            self.end_block()
+            self._end_block()
         closed = None
         while self._open_counts[tag] and closed != tag:
             closed = self._open[-1].tag
             if closed in _BLOCKS:
-                self.end_block()
-            self._open.pop()
+                self._end_block()
+            ended = self._open.pop()
             self._open_counts[closed] -= 1
+            if ended.region in (_FORM, _FRAME) and self._headlines > ended.headlines_before:
+                self._prose_around_headline[ended.number] = self._prose - ended.prose_before
 
     def handle_data(self, data: str) -> None:
         inner = self._open[-1]
+        if inner.region != _UNSEEN and not inner.in_link and inner.element.tag not in HEADINGS:
+            self._prose += len(data.strip())
         if inner.region == _CONTENT:
             self._texts.append(data)
             if inner.in_link:
@@ -154,8 +185,7 @@ class _PageParser(HTMLParser):
         """Skip ``<![...>`` as browsers do; the base class fails on keywords it does not know."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
-        """Close the block of text that is being gathered."""
+    def _end_block(self) -> None:
         if self._texts:
             if text := " ".join("".join(self._texts).split()):
                 self.blocks.append(Block(self._open[-1].element, text, self._link_chars))
@@ -199,7 +229,7 @@ def _class_words(attributes: dict[str, str]) -> set[str]:
     found: set[str] = set()
     for attribute in attributes.keys() & {"class", "id", "itemprop", "role"}:
         for name in attributes[attribute].split():
-            words = {word.lower() for word in _CLASS_WORD.findall(name)}
+            words = {word.lower().rstrip(digits) for word in _CLASS_WORD.findall(name)}
             if _LAYOUT_WORDS.isdisjoint(words):
                 found |= words
     return found

@@ -24,6 +24,7 @@ MARKUP = [" ", *'< > </ <! <![ <? -- & &# ; " = / p a h1 li td div title é'.spl
 @pytest.mark.parametrize(
     "page",
     [
+        f'<div class="c3ad9f">{STORY}</div><div class="ad2">{ASIDE * 3}</div>',
         f"<header>{ASIDE}</header><article>{STORY}</article><aside><p>{ASIDE}</aside>",
         f"<div>{MENU}</div><div><div>{STORY}</div></div><div>All rights reserved</div>",
         f'<div class="post">{STORY}<div id="userComments">{f"<p>{ASIDE}</p>" * 9}</div></div>',
@@ -47,6 +48,12 @@ def test_the_headline_tells_the_article_from_longer_comments_without_any_class()
     assert main_text(page) == f"Leak {ONE} {TWO}"
 
 
+@pytest.mark.parametrize("wrapper", ["<form>", '<div class="page sidebar-left">', "<header>"])
+def test_a_wrapper_that_looks_like_frame_is_looked_into(wrapper):
+    page = f'{wrapper}{MENU}<div><h1>Leak</h1>{STORY}</div><div class="sidebar">{ASIDE}</div>'
+    assert main_text(page) == f"Leak {ONE} {TWO}"
+
+
 def test_an_unnamed_article_in_several_containers_is_kept_whole():
     page = f"<div>{MENU}</div><div>{STORY * 3}</div><div><p>{ONE}</p></div><div>Imprint</div>"
     assert main_text(f"{page}{MENU}") == " ".join([ONE, TWO] * 3 + [ONE])
