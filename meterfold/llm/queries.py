@@ -28,6 +28,7 @@ TOXIC_FROM = 0.3
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 MERGE_DROPOUT = 0.1
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The results of two queries, stated independently in DuckDB's dialect.
 EXACT_DUPLICATES_SQL = """
@@ -63,7 +64,13 @@ GROUP BY doc_id
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
+    """One table of a corpus folder.
+
+    Spark's Arrow batches suit short rows. Of texts they hold tens of megabytes, several times over
+    and outside the heap, so they are made smaller unless the session has set their size itself.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8000000")
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
