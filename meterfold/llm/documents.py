@@ -2,8 +2,8 @@
 
 All operators follow these rules:
 
-- A null text is the empty text, and every text is processed whole. Operators that work on characters
-  read bytes that are not UTF-8 as the replacement character; the others keep them.
+- A null text is the empty text, and every text is processed whole. Operators that work on
+  characters read bytes that are not UTF-8 as the replacement character; the others keep them.
 - A document is known by its id and a hash of its text, its *version*. Rows that agree in both are
   *repeats* of one document; rows that share only the id are different documents.
 - A row without an id cannot be named in a finding, so no document removes or changes it.

@@ -8,7 +8,8 @@ from meterfold.llm.tasks import with_group_totals
 from tests.llm.corpora import ODD_TEXTS, numbered, table, with_clashes
 
 LONG = "x" * 2_000_000
-TEXTS = [*ODD_TEXTS, "same", "Same", "same ", "same", "é", "e\u0301", "same", LONG + "a", LONG + "b"]
+ALIKE = ["same", "Same", "same ", "same", "é", "e\u0301", "same"]
+TEXTS = [*ODD_TEXTS, *ALIKE, LONG + "a", LONG + "b"]
 
 
 def marks(rows) -> list[tuple]:

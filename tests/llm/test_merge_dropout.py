@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from meterfold.llm import merge_dropout, queries
