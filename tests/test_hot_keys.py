@@ -56,6 +56,7 @@ def test_windows_over_blocks_equal_plain_windows(lopsided, cuts):
         "stuck_source_runs",
         "measurement_revisions",
         "peer_benchmark",
+        "tag_validity_audit",
         "stream_silence_alerts",
         "stream_spike_alerts",
     ],

@@ -130,10 +130,13 @@ def test_a_repair_keeps_the_old_rows_and_is_final(spark, at, table_with):
     assert_same_rows(spark.read.parquet(at("archive")).drop("batch"), [reversed_row])
 
 
-def test_retention_neither_loses_nor_doubles_a_row(spark, at, daily_with):
+@pytest.mark.parametrize("by_day", [False, True])
+def test_retention_neither_loses_nor_doubles_a_row(spark, at, daily_with, by_day):
     old = [measurement("a", -3), measurement("a", 0), measurement("a", -1, None)]
+    source = daily_with(*old, measurement("a", 1))
+    upkeep.copy_measurements(spark, source=source, target=at("table"), by_day=by_day)
     arguments = {
-        "measurements": daily_with(*old, measurement("a", 1)),
+        "measurements": at("table"),
         "archive": at("archive"),
         "cutoff": date(2016, 4, 1),
         "calendar": CALENDAR,
