@@ -75,7 +75,7 @@ class ToxicityModel:
     def load(cls, spark: SparkSession, location: str) -> "ToxicityModel":
         """Read a model that ``save`` wrote."""
         row = spark.read.parquet(location).first()
-        shape = (len(row.factors) // max(len(row.terms), 1), len(row.terms))
+        shape = (len(row.factors) // max(len(row.weights), 1), len(row.weights))
         machine = FactorizationMachine(
             np.array(row.bias), np.array(row.weights), np.reshape(row.factors, shape)
         )
