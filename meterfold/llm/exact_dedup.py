@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from meterfold.llm.documents import KEY, keyed, or_empty, where_found, with_findings
 from meterfold.llm.tasks import settle, with_group_totals
+from meterfold.operators.relational import aggregate
 from meterfold.sources.scratch import materialize
 
 Keep = Literal["smallest", "largest"]
 ContentHash = Callable[[Column], Column]
 
+_SIEVE_WORDS = 1 << 20
+
 
 def mark_exact_duplicates(
     documents: DataFrame, keep: Keep = "smallest", content_hash: ContentHash = F.md5
@@ -65,7 +68,7 @@ def _copies(documents: DataFrame, keep: Keep, content_hash: ContentHash) -> Data
             hashed.withColumn("size", F.lit(1)), ["digest"], "doc_id", size=F.sum
         )
         suspects = materialize(groups.where("size > 1").select(*KEY, "digest").distinct())
-        members = materialize(contents.join(suspects, KEY)).withColumns(
+        members = materialize(_contents_of(suspects, contents)).withColumns(
             {"keep_id": F.col("doc_id"), "group_size": F.lit(1)}
         )
         compared = with_group_totals(
@@ -74,3 +77,16 @@ def _copies(documents: DataFrame, keep: Keep, content_hash: ContentHash) -> Data
         return compared.select(*KEY, "keep_id", "group_size").distinct()
 
     return settle(documents.sparkSession, compute)
+
+
+def _contents_of(suspects: DataFrame, contents: DataFrame) -> DataFrame:
+    """Join the suspects to their bytes, without moving most other texts.
+
+    The suspects grow with the corpus and are never broadcast. A sieve with a bit for each is, since
+    it has a fixed number of words at most. The fuller it gets, the more texts pass it in vain.
+    """
+    word, bit = f"pmod(version, {_SIEVE_WORDS:d})", "shiftleft(1L, int(version >>> 58))"
+    sieve = aggregate(suspects, [F.expr(word).alias("word")], f"bit_or({bit}) AS bits")
+    is_marked = F.expr(f"word = {word} AND bits & {bit} != 0")
+    sifted = contents.join(F.broadcast(sieve), is_marked, "left_semi")
+    return sifted.join(suspects.hint("merge"), KEY)
