@@ -24,8 +24,11 @@ from meterfold.operators.relational import aggregate
 from meterfold.sources.scratch import materialize, scratch_scope
 
 _STEM_BYTES = (4, 6)
-# A weight costs this much, divided by the evidence for its term, as in the adaptive lasso.
-_WEIGHT_COST = 3.0
+_FEATURES_PER_TERM = 3
+# A term is stray in a text that has more words than this for each of its occurrences.
+_STRAY_WORDS = 250
+# A weight costs this much, divided by the squared evidence for its term, as in the adaptive lasso.
+_WEIGHT_COST = 20.0
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 # Latin-1, general and ideographic punctuation, which separates words as that of ASCII does.
 _WIDE_PUNCTUATION = "[\u0080-\u00bf\u2000-\u206f\u3000-\u3003]"
@@ -43,12 +46,16 @@ class Sampling:
     max_examples: int = 30_000
     telling_terms: int = 8192
     common_terms: int = 256
-    min_evidence: float = 12.0
+    min_evidence: float = 8.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine with two features for each of the hashed ``terms``: it occurs, and it recurs."""
+    """A machine with three features for each of the hashed ``terms``.
+
+    They say that the term occurs, that it recurs, and that it is stray for the length of the text.
+    So the labels decide whether one bad word in a long text counts as much as in a short one.
+    """
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -117,7 +124,7 @@ def train_toxicity(
         lists.flatten().to_numpy(),
         arrays.bounds_of(lists.value_lengths().to_numpy()),
         sample["toxic"].to_numpy(),
-        np.tile(_WEIGHT_COST / np.maximum(evidence, 1), 2),
+        np.tile(_WEIGHT_COST / np.maximum(evidence, 1) ** 2, _FEATURES_PER_TERM),
         training,
     )
     return ToxicityModel(terms, machine)
@@ -163,8 +170,8 @@ def _vocabulary(examples: DataFrame, sampling: Sampling) -> tuple[np.ndarray, np
     return terms, chosen["evidence"].to_numpy()[firsts]
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word and stem, and the number of its text."""
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every word and stem, the number of its text, and each text's count of words."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
     data, bounds = arrays.utf8(plain)
     starts, ends, word_bounds = arrays.runs(_IN_WORD.take(data), bounds)
@@ -174,11 +181,11 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         long = np.flatnonzero(ends - starts > size)
         hashes.append(~arrays.span_hashes(data, starts[long], starts[long] + size))
         owners.append(rows[long])
-    return np.concatenate(hashes).view(np.int64), np.concatenate(owners)
+    return np.concatenate(hashes).view(np.int64), np.concatenate(owners), np.diff(word_bounds)
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
-    hashes, rows = _terms(texts)
+    hashes, rows, _ = _terms(texts)
     numbers, terms = pd.factorize(hashes)
     numbers, bounds = _once_per_row(rows << 32 | numbers, len(texts))
     return arrays.lists(terms[numbers], bounds)
@@ -186,11 +193,13 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
 
 def _features(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text, and their bounds."""
-    hashes, rows = _terms(texts)
+    hashes, rows, word_counts = _terms(texts)
     numbers = known.get_indexer(hashes)
     found = np.flatnonzero(numbers >= 0)
-    pairs = np.sort(rows[found] << 32 | numbers[found])
-    return _once_per_row(pairs + len(known) * (np.diff(pairs, prepend=-1) == 0), len(texts))
+    occurring, counts = np.unique(rows[found] << 32 | numbers[found], return_counts=True)
+    recurring = occurring[counts > 1] + len(known)
+    stray = occurring[counts * _STRAY_WORDS < word_counts[occurring >> 32]] + 2 * len(known)
+    return _once_per_row(np.concatenate([occurring, recurring, stray]), len(texts))
 
 
 def _once_per_row(pairs: np.ndarray, row_count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -58,6 +58,17 @@ def test_whole_texts_are_scored_in_any_case_and_punctuation(spark, model):
     assert all(0 < score < 0.1 for score in scores(spark, model, [long, *ODD_TEXTS]))
 
 
+def test_labels_can_teach_that_a_stray_mention_is_harmless(spark):
+    def text(seed: int) -> str:
+        words = 400 if seed % 2 else 40
+        return " ".join(["so"] * words + [f"n{seed}"] + [INSULT] * (seed % 4 < 2))
+
+    marks = [(seed, int(seed % 4 == 0)) for seed in range(200)]
+    model = train_toxicity(numbered(spark, list(map(text, range(200)))), labelled(spark, marks))
+    abusive, *harmless = scores(spark, model, list(map(text, range(200, 204))))
+    assert abusive > 0.9 and max(harmless) < 0.1
+
+
 def test_the_model_depends_only_on_the_data_and_can_be_stored(spark, examples, model, at):
     texts = [INSULT, prose(1, 30), None]
     train_toxicity(examples[0].repartition(5), examples[1].repartition(3)).save(spark, at("model"))
