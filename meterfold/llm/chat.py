@@ -111,20 +111,47 @@ def format_conversations(
     Returns ``conv_id``, ``formatted`` and ``loss_mask``: the ``start`` and ``length``, in code
     points from 0, of each text of a trained role. Turns are rendered and verified where they are
     read; only their concatenation needs a conversation in one place, as the one value it becomes.
+    Where a conversation may be too large for that, use ``format_conversation_parts``.
 
     A null role or text is empty, and long texts stay whole. Turns without a number come last, ties
     are ordered by their rendered text, and a repeated row is a further turn. A row without a
     ``conv_id`` stands alone with its repeats. Other columns are ignored; no rows give no rows.
     """
+    return _formatted(turns, template, trained_roles)
+
+
+def format_conversation_parts(
+    turns: DataFrame,
+    turns_per_part: int = 1024,
+    template: ChatTemplate = ChatTemplate(),
+    trained_roles: Sequence[str] = ("assistant",),
+) -> DataFrame:
+    """Like ``format_conversations``, with a row for each ``part`` of so many turn numbers.
+
+    The parts of a conversation go to different tasks, so one conversation may fill much of the
+    table. Joined in rising order, they are its whole text; the turns without a number form the
+    null part, which comes last. Each ``loss_mask`` counts from the start of its own part.
+    """
+    if turns_per_part < 1:
+        raise ValueError("a part needs at least one turn")
+    return _formatted(turns, template, trained_roles, part=F.floor(F.col("turn") / turns_per_part))
+
+
+def _formatted(
+    turns: DataFrame, template: ChatTemplate, trained_roles: Sequence[str], **divisions: Column
+) -> DataFrame:
+    """The text and the loss mask for each conversation and value of the ``divisions``."""
+    group = ["conv_id", "orphan", *divisions]
     rendered = turns.select(
         "conv_id",
         "turn",
+        *(value.alias(name) for name, value in divisions.items()),
         F.when(F.isnull("conv_id"), F.xxhash64("turn", "role", "text")).alias("orphan"),
         readable("role").isin(list(trained_roles)).alias("trained"),
         template.render(readable("role"), readable("text")).alias("rendered"),
     )
     so_far = (
-        Window.partitionBy("conv_id", "orphan")
+        Window.partitionBy(*group)
         .orderBy(F.asc_nulls_last("turn"), "rendered")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -136,7 +163,7 @@ def format_conversations(
     in_order = F.sort_array(F.collect_list(F.struct("end", "rendered")))
     return (
         rendered.withColumn("end", F.sum(size).over(so_far))
-        .groupBy("conv_id", "orphan")
+        .groupBy(*group)
         .agg(
             F.array_join(in_order["rendered"], "").alias("formatted"),
             F.sort_array(F.collect_list(F.when(F.col("trained"), text_span))).alias("loss_mask"),

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from meterfold.llm.chat import ChatTemplate, format_conversations
+from meterfold.llm.chat import ChatTemplate, format_conversation_parts, format_conversations
 from tests.llm.corpora import with_clashes
 
 
@@ -81,6 +81,20 @@ def test_a_conversation_of_very_many_turns(spark):
     assert found.loss == [f"{'é🙂' * 50}{turn}" for turn in range(1, 40_000, 2)]
 
 
+def test_parts_join_to_the_whole_conversation(spark):
+    roles = ["user", "assistant"]
+    rows = [(7, turn, roles[turn % 2], f"é<|im_end|>{turn}") for turn in range(-3, 95)]
+    turns = turns_of(spark, [*rows, rows[20], (7, None, "assistant", None)])
+    [whole] = read_back(turns)
+    loss = ChatTemplate().masked_texts(F.col("formatted"), F.col("loss_mask"))
+    parts = format_conversation_parts(turns.withColumn("part", F.lit("other")), 10)
+    parts = parts.withColumn("loss", loss).orderBy(F.asc_nulls_last("part")).collect()
+    assert [row.part for row in parts] == [*range(-1, 10), None]
+    assert "".join(row.formatted for row in parts) == whole.formatted
+    assert [text for row in parts for text in row.loss] == whole.loss
+    assert format_conversation_parts(turns.limit(0)).collect() == []
+
+
 def test_no_rows_and_no_python(spark):
     formatted = format_conversations(turns_of(spark, []))
     assert formatted.collect() == []
