@@ -5,13 +5,14 @@ loses the share of its points that is link text. The best container is kept, wit
 siblings that continue it. Pages are independent, so nothing is shuffled.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from meterfold.llm.documents import readable
-from meterfold.llm.html_tree import HEADINGS, PARAGRAPHS, Block, Element, parse_page
+from meterfold.llm.html_tree import HEADINGS, PARAGRAPHS, SUBHEADINGS, Block, Element, parse_page
 from meterfold.llm.tasks import in_slices
 
 # The Latin, Arabic, ideographic and full-width commas.
@@ -49,9 +50,8 @@ class TreeScoring:
         for element in elements:
             if element.parent in kept:
                 kept.add(element)
-        return " ".join(
-            block.text for block in blocks if block.element in kept and not self._is_menu(block)
-        )
+        shown = [block for block in blocks if block.element in kept and not self._is_menu(block)]
+        return " ".join(block.text for block in _without_box_titles(shown))
 
     def _pass_points_up(self, elements: list[Element], blocks: list[Block]) -> None:
         for block in blocks:
@@ -68,6 +68,7 @@ class TreeScoring:
         for element in reversed(elements[1:]):
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
+            element.parent.frame_chars += element.frame_chars
         headlines = (one for one in elements if one.tag == "h1" and one.chars > 2 * one.link_chars)
         for holder, chars in {headline.parent: headline.chars for headline in headlines}.items():
             if holder.content_signs or holder.chars - chars >= self.article_chars:
@@ -133,6 +134,20 @@ def _link_density(element: Element) -> float:
     return element.link_chars / element.chars if element.chars else 0.0
 
 
+def _without_box_titles(blocks: list[Block]) -> Iterator[Block]:
+    """Leave out subheadings that are all that remains of a box of links, comments or fields."""
+    with_prose = set()
+    for block in blocks:
+        element = None if block.element.tag in SUBHEADINGS else block.element
+        while element is not None and element not in with_prose:
+            with_prose.add(element)
+            element = element.parent
+    for block in blocks:
+        box = block.element.parent if block.element.tag in SUBHEADINGS else block.element
+        if box in with_prose or box.link_chars + box.frame_chars <= 2 * len(block.text):
+            yield block
+
+
 def _whole_article(best: Element) -> Element:
     """The ``article`` that holds the container, or else its outermost wrapper with no more text."""
     outer = best

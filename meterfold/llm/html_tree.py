@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from string import digits
 
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+HEADINGS = SUBHEADINGS | {"h1"}
 # Elements that are one paragraph, and those that hold paragraphs. All others are inline.
 PARAGRAPHS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
 _BLOCKS = PARAGRAPHS | frozenset(
@@ -49,6 +50,14 @@ _FRAME_STEMS = re.compile(
 # Class words of the article itself, and words by which a class only describes the layout.
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _LAYOUT_WORDS = frozenset("and category has no tag with without".split())
+# The titles of reader comments in English, German, French and Spanish, with or without a count.
+_COMMENTS_TITLE = re.compile(
+    r"""[\d\W]*(
+        (readers?'?\ |user\ )?comments? | replies | (leave|add|post)\ a\ (comment|reply)
+        | (leser)?kommentare | commentaires | comentarios
+    )[\d\W]*""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -61,12 +70,17 @@ _CONTENT, _ARTICLE_HEADER, _FORM, _FRAME, _UNSEEN = range(5)
 
 @dataclass(eq=False)
 class Element:
-    """A block element; ``parent`` is the block around it. The figures are left to the scoring."""
+    """A block element; ``parent`` is the block around it.
+
+    The parser counts the ``frame_chars`` that it leaves out. The scoring fills in the other figures
+    and adds all of them up the tree.
+    """
 
     tag: str
     parent: "Element | None"
     classes: str = ""
     content_signs: int = 0
+    frame_chars: int = 0
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -100,6 +114,7 @@ class _OpenTag:
     number: int = 0
     prose_before: int = 0
     headlines_before: int = 0
+    blocks_before: int = 0
 
 
 class _PageParser(HTMLParser):
@@ -153,9 +168,8 @@ class _PageParser(HTMLParser):
         if self._tags not in self._wrappers:
             region = max(region, self._own_region(tag, attributes, words))
         in_link = outer.in_link or (tag == "a" and "href" in attributes)
-        self._open.append(
-            _OpenTag(tag, element, region, in_link, self._tags, self._prose, self._headlines)
-        )
+        before = self._prose, self._headlines, len(self.blocks)
+        self._open.append(_OpenTag(tag, element, region, in_link, self._tags, *before))
         self._headlines += tag == "h1"
         self._open_counts[tag] += 1
 
@@ -171,6 +185,9 @@ class _PageParser(HTMLParser):
             self._open_counts[closed] -= 1
             if ended.region in (_FORM, _FRAME) and self._headlines > ended.headlines_before:
                 self._prose_around_headline[ended.number] = self._prose - ended.prose_before
+            if closed in SUBHEADINGS and self._opens_comments(ended):
+                self.blocks.pop()
+                self._open[-1].region = _FRAME
 
     def handle_data(self, data: str) -> None:
         inner = self._open[-1]
@@ -180,6 +197,8 @@ class _PageParser(HTMLParser):
             self._texts.append(data)
             if inner.in_link:
                 self._link_chars += len(" ".join(data.split()))
+        elif inner.region in (_FORM, _FRAME):
+            inner.element.frame_chars += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; the base class fails on keywords it does not know."""
@@ -191,6 +210,16 @@ class _PageParser(HTMLParser):
                 self.blocks.append(Block(self._open[-1].element, text, self._link_chars))
             self._texts, self._link_chars = [], 0
 
+    def _opens_comments(self, heading: _OpenTag) -> bool:
+        """Whether a heading is the first text of an unnamed box and says that comments follow."""
+        box = self._open[-1]
+        return (
+            box.tag in ("div", "section")
+            and not box.element.content_signs
+            and box.blocks_before == heading.blocks_before == len(self.blocks) - 1
+            and _COMMENTS_TITLE.fullmatch(self.blocks[-1].text) is not None
+        )
+
     def _own_region(self, tag: str, attributes: dict[str, str], words: set[str]) -> int:
         if tag in ("html", "body"):
             return _CONTENT

@@ -18,7 +18,7 @@ TWO = "Later, after a second look, the engineer found a leak, closed the valve,
 ASIDE = "Words beside the article, with commas, clauses, and enough length to look like prose."
 STORY = f"<p>{ONE}</p><p>{TWO}</p>"
 MENU = "<ul>" + '<li><a href="/a">A section of this site, with a long name</a>' * 9 + "</ul>"
-MARKUP = [" ", *'< > </ <! <![ <? -- & &# ; " = / p a h1 li td div title é'.split()]
+MARKUP = [" ", *'< > </ <! <![ <? -- & &# ; " = / p a h1 h2 li td div title é'.split()]
 
 
 @pytest.mark.parametrize(
@@ -42,6 +42,35 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == f"{ONE} {TWO}"
 
 
+@pytest.mark.parametrize(
+    "box",
+    [
+        f"<section><h2>12 Comments</h2>{f'<p>{ASIDE}</p>' * 12}</section>",
+        f"<div><h3><b>Kommentare</b> (2)</h3>{f'<article><p>{ASIDE}</p></article>' * 2}</div>",
+        f'<div><h3>What readers say</h3><p class="comment">{ASIDE}</p></div>',
+        f"<div><h3>Read on</h3>{MENU}</div>",
+        f"<div><h3>Write to us</h3><form>{ASIDE}<input></form></div>",
+    ],
+)
+def test_a_box_without_a_class_goes_with_its_title(box):
+    assert main_text(f"<article><p>{ONE}</p>{box}<p>{TWO}</p></article>") == f"{ONE} {TWO}"
+    assert main_text(f"<div>{STORY}</div>{box}") == f"{ONE} {TWO}"
+
+
+@pytest.mark.parametrize(
+    "markup, title",
+    [
+        ("<h2>{}</h2>", "Comments"),
+        ("<div><h2>{}</h2></div>", "Comments by the engineer"),
+        ('<div><h2>{}</h2><a href="/edit">edit</a></div>', "The repair"),
+        (f"<h2>{{}}</h2><aside>{ASIDE}</aside>", "The repair"),
+    ],
+)
+def test_the_subheadings_of_the_article_stay(markup, title):
+    page = f"<div><p>{ONE}</p>{markup.format(title)}<p>{TWO}</p></div>"
+    assert main_text(page) == f"{ONE} {title} {TWO}"
+
+
 def test_the_headline_tells_the_article_from_longer_comments_without_any_class():
     comments = f"<div><b>A reader</b><p>{ASIDE}</p></div>" * 8
     page = f"<div><p>{ASIDE}</p></div><div><h1>Leak</h1>{STORY}</div><div>{comments}</div>"
