@@ -6,16 +6,22 @@ repeated rows, rows without an id, extra columns and empty tables are treated as
 ``meterfold.llm.documents`` and each stage's operator state.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterfold.errors import MeterfoldError
 from meterfold.llm import queries
 from meterfold.llm.exact_dedup import drop_exact_duplicates
 from meterfold.llm.packing import pack_pieces
 from meterfold.llm.simhash import drop_near_duplicates
 from meterfold.llm.substring_dedup import remove_repeated_passages
 from meterfold.llm.toxicity import drop_toxic
-from meterfold.sources.scratch import materialize
+from meterfold.session import build_session
+from meterfold.sources.outputs import drafting
+from meterfold.sources.paths import StoragePath
+from meterfold.sources.scratch import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +73,56 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to shared storage."""
+    """Apply the stages to the folder's documents, writing each result to shared storage.
+
+    Once a stage is written, its working tables and the result before it are freed, so that no more
+    than two results are stored at a time. The last one is kept until the application ends.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    home, previous = scratch_folder(spark), None
+    for name, stage in STAGES:
+        current = home.new_temporary_child(name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.mode("append").parquet(str(current.path))
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(str(current.path)), current
+    return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but each result stays in ``output``, in a folder named for its stage.
+
+    A folder appears whole or not at all, and a further call goes on after the last one that is
+    there. An ``output`` that was begun from another corpus folder is refused.
+    """
+    home = StoragePath(spark, output)
+    corpus, origin = str(StoragePath(spark, sf_dir)), home / "_corpus"
+    if not origin.exists():
+        origin.write_text(corpus)
+    if (begun_from := origin.read_text()) != corpus:
+        raise MeterfoldError(f"{output} holds results for {begun_from}")
+
+    docs, done = queries.read_table(spark, sf_dir, "documents"), 0
+    for number, (name, _) in enumerate(STAGES, start=1):
+        if (home / name).exists():
+            docs, done = spark.read.parquet(str(home / name)), number
+    for name, stage in STAGES[done:]:
+        with scratch_scope(spark), drafting(spark, str(home / name)) as draft:
+            stage(spark, docs, sf_dir).write.parquet(draft)
+        docs = spark.read.parquet(str(home / name))
     return docs
+
+
+def main() -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the result of each stage")
+    parser.add_argument("--local-cores", type=int, help="run on this machine, not as submitted")
+    arguments = parser.parse_args()
+    run_into(build_session(arguments.local_cores), arguments.corpus, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
