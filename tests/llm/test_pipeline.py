@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from meterfold.errors import MeterfoldError
+from meterfold.sources.paths import StoragePath
 from meterfold.sources.scratch import materialize
 from tests.llm.corpora import prose, table, with_clashes
 
@@ -63,6 +65,36 @@ def test_an_empty_corpus_gives_no_sequences(spark, folder):
     assert corpus_pipeline.run(spark, folder([], [])).collect() == []
 
 
+def test_a_run_keeps_its_input_and_only_its_last_result(spark, folder, monkeypatch):
+    files = []
+
+    def copy(spark, docs, location):
+        working = materialize(docs)
+        files.extend([docs.inputFiles()[0], working.inputFiles()[0]])
+        return working
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", copy), ("second", copy)])
+    assert corpus_pipeline.run(spark, folder([(1, "a")], [])).count() == 1
+    assert [StoragePath(spark, file).exists() for file in files] == [True, False, False, False]
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, at, monkeypatch):
+    def appending(ending):
+        return lambda spark, docs, location: docs.withColumn("text", F.concat("text", ending))
+
+    def run_with(first, second):
+        stages = [("first", appending(first)), ("second", appending(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_into(spark, location, at("output"))
+
+    location, failure = folder([(1, "a")], []), F.raise_error("stopped").cast("string")
+    with pytest.raises(Exception, match="stopped"):
+        run_with(F.lit("b"), failure)
+    assert [row.text for row in run_with(failure, F.lit("c")).collect()] == ["abc"]
+    with pytest.raises(MeterfoldError, match="holds results for"):
+        corpus_pipeline.run_into(spark, at("other"), at("output"))
+
+
 def test_bytes_that_are_not_utf8_stop_no_stage(spark, folder, plain_encoding):
     location = folder([], [(1, 0)])
     # A deliberately corrupted text: a lone continuation byte between two letters.
