@@ -77,14 +77,14 @@ class ByteLevelBpe:
         """Words that open with their space can be joined, and tiktoken encodes them in one call.
 
         It is five times faster with the same vocabulary. The first words of texts and overlong
-        words, which could exhaust its pattern matcher, go to the tokenizer itself.
+        words are encoded one by one.
         """
         data, bounds = arrays.utf8(words)
         sizes = np.diff(bounds)
         is_plain = _word_openings(data, bounds)[bounds[:-1]] & (sizes <= _LONGEST_PLAIN_WORD)
         joined = data[np.repeat(is_plain, sizes)].tobytes().decode()
-        others = [word.decode() for word in words.filter(~is_plain).to_pylist()]
-        rest = self._tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False).ids
+        others = words.filter(~is_plain).to_pylist()
+        rest = [number for word in others for number in self._encode_alone(word)]
         ids = np.concatenate(
             [self._ranks.encode_to_numpy(joined, allowed_special="all"), np.array(rest, np.uint32)]
         ).view(np.int32)
@@ -93,6 +93,12 @@ class ByteLevelBpe:
         by_word = arrays.lists(ids, np.searchsorted(token_bounds, arrays.bounds_of(sizes[order])))
         return by_word.take(np.argsort(order, kind="stable"))
 
+    def _encode_alone(self, word: bytes) -> list[int]:
+        """Only a word that could exhaust tiktoken's pattern matcher loads a second vocabulary."""
+        if len(word) <= _LONGEST_PLAIN_WORD:
+            return self._ranks.encode(word.decode(), allowed_special="all")
+        return self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.int32()))

@@ -28,7 +28,14 @@ from pyspark.sql import functions as F
 from meterfold.llm import arrays
 from meterfold.llm.documents import KEY, keyed, with_findings
 from meterfold.llm.fm_index import FMIndex
-from meterfold.llm.tasks import in_slices, settle, shuffle_partitions, slices
+from meterfold.llm.tasks import (
+    in_slices,
+    release_memory,
+    releasing,
+    settle,
+    shuffle_partitions,
+    slices,
+)
 from meterfold.operators.relational import aggregate, spread_join
 from meterfold.sources.scratch import materialize
 
@@ -113,13 +120,18 @@ def _shared_passages(texts: DataFrame, search: RepeatSearch) -> tuple[DataFrame,
 
 
 def _search(passages: DataFrame, count: int, search: RepeatSearch) -> DataFrame:
+    def search_shard(shard: pa.Table) -> pa.Table:
+        found = _search_shard(shard, search)
+        release_memory()
+        return found
+
     shards = math.ceil(count / search.shard_passages)
     salt = "pmod(xxhash64(doc_id, start), salts)"
     return (
         passages.withColumn("shard", F.expr(f"pmod(xxhash64(anchor, {salt}), {shards:d})"))
         .repartition(shuffle_partitions(passages), "shard")
         .groupBy("shard")
-        .applyInArrow(lambda shard: _search_shard(shard, search), _STRETCH)
+        .applyInArrow(search_shard, _STRETCH)
     )
 
 
@@ -204,7 +216,7 @@ class _Passages(NamedTuple):
 
 
 def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in slices(batch["text"]))
+    return (batch[part] for batch in releasing(batches) for part in slices(batch["text"]))
 
 
 def _passages(data: np.ndarray, bounds: np.ndarray, window: int) -> _Passages:
