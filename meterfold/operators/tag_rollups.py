@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterfold.functions.measures import is_finite
+from meterfold.functions.measures import is_complete, is_finite
+from meterfold.operators.measurements import reported_days
 from meterfold.operators.relational import aggregate, spread_join
-from meterfold.operators.rollup import MERGE, per_series, with_tags
+from meterfold.operators.rollup import MERGE, as_summaries, per_series, with_tags
 from meterfold.operators.tag_quality import count_sides
 from meterfold.operators.usage import finite_use, series_totals, tags_of_key
 from meterfold.periods import Calendar, Period
 from meterfold.schemas import ROLLUP_MEASURES, SERIES, TAG
 from meterfold.scope import Scope, in_channel
+from meterfold.sources.scratch import materialize
 
 
 def has_tag(key: str, *values: str) -> Column:
@@ -26,15 +28,31 @@ def has_tag(key: str, *values: str) -> Column:
 def selector_rollup(
     measurements: DataFrame, tags: DataFrame, condition: Column, calendar: Calendar
 ) -> DataFrame:
-    """Per channel and day, the rollup of the series whose tag rows meet an aggregate condition."""
-    summaries = per_series(measurements, usage_day=calendar.day_of())
+    """Per channel and day, the rollup of the series whose tag rows meet an aggregate condition.
+
+    Measures are merged straight into their day, and sources are counted from one row of day bits
+    per series and month, so no task holds a group for each series and day.
+    """
     verdicts = tags.groupBy(*SERIES).agg(condition.alias("chosen"))
     # A condition such as "not on the night tariff" also holds for series without any tag row.
     if tags.where("false").agg(condition).first()[0]:
-        chosen = summaries.join(verdicts.where("chosen IS NOT TRUE"), list(SERIES), "left_anti")
+        listed, how = verdicts.where("chosen IS NOT TRUE"), "left_anti"
     else:
-        chosen = summaries.join(verdicts.where("chosen"), list(SERIES), "left_semi")
-    return aggregate(chosen, ["channel", "usage_day"], *MERGE, "count(*) AS source_count")
+        listed, how = verdicts.where("chosen"), "left_semi"
+    series = materialize(listed.select(*SERIES))
+    summaries = as_summaries(measurements).withColumn("usage_day", calendar.day_of())
+    months = reported_days(measurements.where(is_complete()), calendar)
+    reports = (
+        months.join(series, list(SERIES), how)
+        .selectExpr("*", "explode_outer(filter(sequence(1, 31), d -> getbit(day_bits, d) = 1)) day")
+        .selectExpr("channel", "date_add(month_start, day - 1) AS usage_day", "true AS reported")
+    )
+    return aggregate(
+        summaries.join(series, list(SERIES), how).unionByName(reports, allowMissingColumns=True),
+        ["channel", "usage_day"],
+        *MERGE,
+        "count(reported) AS source_count",
+    )
 
 
 def pair_subtotals(
