@@ -27,6 +27,10 @@ WEIGHTED_MERGE = (
     *_EXTREMES,
     "sum(counter * copies) AS counter",
 )
+# A set of days as 256 bits in four columns. Days that lie 256 apart share a bit.
+_DAY_WORDS = ("days_0", "days_1", "days_2", "days_3")
+_DAY_WORD = "int(pmod(unix_date(usage_day), 256) DIV 64)"
+_DAY_BIT = "shiftleft(1L, pmod(unix_date(usage_day), 64))"
 
 
 def as_summaries(measurements: DataFrame) -> DataFrame:
@@ -83,15 +87,30 @@ def per_tag(
 
 
 def day_rollup(
-    measurements: DataFrame, tags: DataFrame, calendar: Calendar, *, also: Sequence[str] = ()
+    measurements: DataFrame,
+    tags: DataFrame,
+    calendar: Calendar,
+    *,
+    also: Sequence[str] = (),
+    touched_by: DataFrame | None = None,
 ) -> DataFrame:
     """Roll up the rows stamped exactly at a day's end, per tag, channel and ``usage_day``.
 
     A series has at most one such row per day, so even a gateway is no hot key in the join.
+
+    With the rows ``touched_by``, a tag is merged only on the days when one of its series has such
+    a row, and on the few that share a bit with them. Each rollup that is returned is whole.
     """
     at_day_end = as_summaries(measurements).where(calendar.closes_day())
     summaries = at_day_end.withColumn("usage_day", calendar.day_of())
-    return per_tag(summaries, tags, "usage_day", also=also)
+    if touched_by is None:
+        return per_tag(summaries, tags, "usage_day", also=also)
+    marked = _with_touched_days(tags, touched_by.withColumn("usage_day", calendar.day_of()))
+    words = " ".join(f"WHEN {number} THEN {name}" for number, name in enumerate(_DAY_WORDS))
+    due = summaries.join(marked, list(SERIES)).where(
+        f"(CASE {_DAY_WORD} {words} END & {_DAY_BIT}) != 0"
+    )
+    return aggregate(due, [*TAG, "channel", "usage_day"], *WEIGHTED_MERGE, *also)
 
 
 def interval_day_rollup(measurements: DataFrame, tags: DataFrame, calendar: Calendar) -> DataFrame:
@@ -154,6 +173,19 @@ def history_consolidations(
     )
 
 
+def _with_touched_days(tags: DataFrame, rows: DataFrame) -> DataFrame:
+    """Distinct tag rows with their ``copies`` and the days on which the tag's series have rows."""
+    bits = (
+        f"bit_or(if({_DAY_WORD} = {number}, {_DAY_BIT}, 0L)) AS {name}"
+        for number, name in enumerate(_DAY_WORDS)
+    )
+    counted = aggregate(tags, [*SERIES, *TAG], "count(*) AS copies")
+    carried = spread_join(counted, aggregate(rows, SERIES, *bits), SERIES)
+    keys = [*TAG, "channel"]
+    days = aggregate(carried, keys, *(f"bit_or({name}) AS {name}" for name in _DAY_WORDS))
+    return spread_join(counted, days, keys)
+
+
 def _day_window(calendar: Calendar) -> dict[str, Column]:
     return {
         "granularity": F.lit("day"),

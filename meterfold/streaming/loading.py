@@ -43,5 +43,7 @@ def upsert_unless_outdated(table: KeyedTable, lines: DataFrame, label: str) -> B
         "coalesce(min(line_id), 0)", "collect_set(date(measured_at))"
     ).first()
     later = table.versions(dates).where(f"line_id > {least:d}").where(on_utc_dates(dates))
+    if later.isEmpty():
+        return table.upsert(winners, label)
     compared = winners.join(aggregate(later, key, "max(line_id) AS stored_id"), key, "left")
     return table.upsert(compared.where("stored_id IS NULL OR line_id > stored_id"), label)

@@ -68,7 +68,7 @@ def stream_day_rollups(
 
     A correction can take away a minimum or maximum, so a touched rollup is merged again from the
     current rows of its day rather than adjusted. Only the days that a batch names are read, and
-    only the tags of its series are merged.
+    on each day only the tags of the series that it names for that day are merged.
     """
     daily = daily_table(spark, measurements, by_day=True)
     table = KeyedTable(spark, rollups, DAY_ROLLUPS)
@@ -77,13 +77,15 @@ def stream_day_rollups(
     def restate(batch: DataFrame, label: str) -> None:
         lines = quarantine.screen(parse_measurement_lines(batch), "measurement_lines", label)
         written = daily.written_by(upsert_unless_outdated(daily, lines, label))
-        arrived = materialize(in_channel(written, channel).where(calendar.closes_day()))
+        arrived = in_channel(written, channel).where(calendar.closes_day())
         least, dates = arrived.selectExpr(
             "coalesce(min(line_id), 0)", "collect_set(date(measured_at))"
         ).first()
-        current = in_channel(daily.read(dates), channel).where(on_utc_dates(dates))
+        stored = daily.read_grouped(dates, schemas.SERIES)
+        current = in_channel(stored, channel).where(on_utc_dates(dates))
+        shared = materialize(tags_shared_with(in_channel(usable_tags, channel), arrived))
         touched = f"bool_or(line_id >= {least:d}) AS touched"
-        days = day_rollup(current, tags_shared_with(usable_tags, arrived), calendar, also=[touched])
+        days = day_rollup(current, shared, calendar, also=[touched], touched_by=arrived)
         window_end = calendar.closing_label("usage_day")
         table.upsert(days.where("touched").withColumn("window_end", window_end), label)
 
