@@ -21,6 +21,7 @@ from meterfold.sources.lines import read_deliveries, read_lines
 from meterfold.sources.outputs import publish, require_absent
 from meterfold.sources.quarantine import Quarantine
 from meterfold.sources.scratch import materialize
+from meterfold.sources.splits import small_splits
 from meterfold.sources.tables import (
     daily_table,
     dated_tag_table,
@@ -130,7 +131,8 @@ def gate_deliveries(
 
     refused = lines_of_files("NOT loaded").select(*delivered.columns, "problem")
     quarantine.hold(refused, "refused_files")
-    winners = materialize(deliveries.winning_lines(lines_of_files("loaded"), "file_no"))
+    with small_splits(spark):
+        winners = materialize(deliveries.winning_lines(lines_of_files("loaded"), "file_no"))
     draft = drafts.append(deliveries.delivery_ledger(verdicts, winners, table.read_near(winners)))
     table.upsert(winners.drop("line_id"), draft.label)
     _enter_applied_drafts(drafts, table, entries)
